@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.models.alternating import alternate
 from ratewright.models.effects import overall_mean
-from ratewright.operators.lookup import pinned
 from ratewright.operators.reshape import union_labelled
 from ratewright.operators.tallies import rated
-from ratewright.storage.scratch import materialize
 
 SWEEPS = 10
 
@@ -18,19 +17,11 @@ def backfit(ratings: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     User effects start at 0. Each sweep sets every movie's effect to its mean residual given the users,
     then every user's given the movies.
     """
-    if sweeps < 1:
-        raise ValueError(f"at least one sweep is needed, not {sweeps}")
     rows = rated(ratings).select("user_id", "movie_id", (F.col("rating") - overall_mean(ratings)).alias("deviation"))
 
-    def refit(with_other: DataFrame, key: str) -> DataFrame:
+    def mean_residual(with_other: DataFrame, key: str) -> DataFrame:
         return with_other.groupBy(key).agg(F.count("*").alias("n"), F.expr("avg(deviation - effect) AS effect"))
 
-    with pinned(rows, "movie_id") as by_movie, pinned(rows, "user_id") as by_user:
-        with_users = rows.withColumn("effect", F.lit(0.0))
-        for _ in range(sweeps):
-            movies = materialize(refit(with_users, "movie_id"))
-            users = refit(by_movie.lookup(movies.drop("n")), "user_id")
-            with_users = by_user.lookup(users.drop("n"))
-        users = materialize(users)
+    movies, users = alternate(rows, lambda first: first.withColumn("effect", F.lit(0.0)), mean_residual, sweeps)
     sides = {"movie": movies, "user": users}
     return union_labelled({kind: side.toDF("entity_id", "n", "effect") for kind, side in sides.items()}, "kind")

@@ -1,182 +1,184 @@
 """Each user's exact top movies under the final model, without scoring every user against every movie.
 
 A score is the movie's mean plus an average of some of the user's tag effects, or plus 0. An average never
-exceeds its largest part, so a movie can reach a given bar only if its mean plus the user's effect for one
-of its tags does, or its mean alone. That is the threshold algorithm of Fagin, Lotem and Naor (2003):
+exceeds its largest part, so a movie can reach a given bar only if its mean alone does, or its mean plus the
+user's effect for one of its tags. That allows the threshold algorithm of Fagin, Lotem and Naor (2003):
 
-1. Movies with the same tags rank alike for all users, so only the first k of each tag set go on sorted
-   shelves. The next ones move up just for the users who have rated movies of that set.
-2. Each user reads the start of three promising shelves. Their k-th best score there is their bar.
-3. Each user reads every shelf exactly as far as a movie could still clear that bar.
+1. Movies go on shelves, one per tag and one for all, sorted by mean.
+2. A fixed number of them from the fronts of the shelves form a showcase, on which every user is scored.
+   A user's k-th best pick there is their bar.
+3. Every user then reads each shelf for as long as a movie on it could still clear that bar.
+
+The size of the showcase only moves work between the last two steps. It never changes the result.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ratewright.concurrency import run_together
+from ratewright.functions import ColumnOrName, as_column
 from ratewright.functions.genres import SEPARATOR, tags
 from ratewright.functions.stars import cap
 from ratewright.models.effects import fit_user_tag_effects, matched_tastes, mean_taste, taste_maps
 from ratewright.operators.lookup import lookup
 from ratewright.operators.ranking import number_rows
-from ratewright.operators.reshape import union_all
-from ratewright.operators.tallies import count_by, rated, tally, tally_mean
-from ratewright.sizing import fan_out
+from ratewright.operators.repeats import absent_from
+from ratewright.operators.tallies import rated, tally, tally_mean
+from ratewright.sizing import fan_out, local_frame
 from ratewright.storage.scratch import materialize
 
 TOP_K = 10
 MIN_CANDIDATE_RATINGS = 10
-SCORE_DECIMALS = 9
-PAGE_SIZE = 16
+SHOWCASE_SIZE = 1024
+PAGE_SIZE = 64
+# Scores are compared in whole billionths, so that float noise cannot break a tie.
+POINTS_PER_STAR = 1e9
 
-# A tag names the shelf of the movies that carry it. No tag is empty or holds the separator, so those
-# forms are free to name the shelf of all movies and the shelves of movies with just one tag.
-_ALL = ""
-_ONLY = SEPARATOR
-_READER_COLUMNS = ("user_id", "tastes", "bar", "bar_movie_id")
-# Averaging equal effects can come out a few bits above them.
-_ROUNDING_SLACK = 1e-13
+# No tag is empty or holds the separator, so those forms can name the shelves that are not a tag's.
+_ALL_MOVIES = ""
+_ONLY_TAG = SEPARATOR
+# An average of equal effects can come out a few bits above them.
+_SLACK = 1e-13
 
 
 def recommend(
-    ratings: DataFrame, movies: DataFrame, k: int = TOP_K, min_ratings: int = MIN_CANDIDATE_RATINGS
+    ratings: DataFrame,
+    movies: DataFrame,
+    k: int = TOP_K,
+    min_ratings: int = MIN_CANDIDATE_RATINGS,
+    showcase_size: int = SHOWCASE_SIZE,
 ) -> DataFrame:
     """For every user, the `k` best movies they have not rated, among those with `min_ratings` ratings.
 
     Returns `user_id`, `place`, `movie_id` and `pred`. The order is by uncapped score, then movie id.
     """
+    spark = ratings.sparkSession
     ratings = rated(ratings).select("user_id", "movie_id", "rating")
-
-    def prepare_users() -> DataFrame:
-        tastes = taste_maps(fit_user_tag_effects(ratings, movies))
-        return materialize(count_by(ratings, "user_id").join(tastes, "user_id", "left"))
-
-    def prepare_movies() -> tuple[DataFrame, DataFrame]:
-        ranked = _rank_candidates(ratings, movies, min_ratings)
-        return ranked, _shelve(ranked.where(F.col("rank") <= k))
-
-    users, (candidates, pages) = run_together(ratings.sparkSession, prepare_users, prepare_movies)
-    seen = ratings.select("user_id", "movie_id")
-
-    first_look = _best(_read(_opening_requests(users, k), pages), seen, k)
-    bars = first_look.where(F.col("place") == k).selectExpr("user_id", "points AS bar", "movie_id AS bar_movie_id")
-    barred = materialize(users.join(bars, "user_id", "left"))
-
-    contenders = union_all([_read(_closing_requests(barred, pages), pages), _moved_up(barred, candidates, seen, k)])
-    best = _best(contenders, seen, k, _clears_bar(F.col("points"), F.col("movie_id")))
-    return best.select("user_id", "place", "movie_id", cap("score").alias("pred"))
-
-
-def _rank_candidates(ratings: DataFrame, movies: DataFrame, min_ratings: int) -> DataFrame:
-    """The movies with enough ratings: `mean`, sorted `tags` and `rank` among those with the same tags."""
-    candidates = (
-        tally(ratings, "movie_id")
-        .where(F.col("n") >= min_ratings)
-        .join(movies, "movie_id", "left")
-        .select("movie_id", tally_mean().alias("mean"), F.sort_array(tags()).alias("tags"))
-    )
-    return materialize(number_rows(candidates, [F.desc("mean"), "movie_id"], within=["tags"], name="rank"))
-
-
-def _shelve(leaders: DataFrame) -> DataFrame:
-    """Sort movies onto shelves, best mean first, and cut each `shelf` into numbered pages of `entries`."""
-    only = F.when(F.size("tags") == 1, F.concat(F.lit(_ONLY), F.get("tags", 0)))
-    shelves = F.concat("tags", F.array_compact(F.array(F.lit(_ALL), only)))
-    shelved = leaders.select(F.explode(shelves).alias("shelf"), "movie_id", "mean", "tags")
-    return materialize(
-        number_rows(shelved, [F.desc("mean"), "movie_id"], within=["shelf"], name="position")
-        .groupBy("shelf", F.expr(f"(position - 1) DIV {PAGE_SIZE} AS page"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", "movie_id", "mean", "tags"))).alias("entries"))
+    shelves = materialize(_shelve(ratings, movies, min_ratings))
+    showcase = _showcase(shelves, showcase_size)
+    if not showcase:
+        return local_frame(spark, [], "user_id bigint, place int, movie_id bigint, pred double")
+    shown = F.broadcast(local_frame(spark, [(movie.movie_id,) for movie in showcase], "movie_id bigint"))
+
+    users = materialize(
+        _users(ratings, movies, shown).select("user_id", "tastes", _best_of(showcase, k).alias("picks"))
     )
-
-
-def _opening_requests(users: DataFrame, k: int) -> DataFrame:
-    """The shelves of each user's favourite tag and of all movies, deep enough to hold `k` unrated ones."""
-    favourite = F.expr("array_max(transform(map_entries(tastes), e -> struct(e.value.effect, e.key AS tag, e.value.n AS n)))")
-    tag, tag_depth = F.col("favourite.tag"), F.col("favourite.n") + k
-    requests = F.stack(F.lit(3), tag, tag_depth, F.concat(F.lit(_ONLY), tag), tag_depth, F.lit(_ALL), F.col("n") + k)
+    challengers = _challengers(users, shelves.join(shown, "movie_id", "left_anti"), k)
     return (
-        fan_out(users, "user_id")
-        .withColumn("favourite", favourite)
-        .select("user_id", "tastes", requests.alias("shelf", "depth"))
+        users.select("user_id", F.inline("picks"))
+        .unionByName(absent_from(materialize(challengers), ratings))
+        .withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy(-_points("score"), "movie_id")))
+        .where(F.col("place") <= k)
+        .select("user_id", "place", "movie_id", cap("score").alias("pred"))
     )
 
 
-def _closing_requests(users: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per user and shelf, the `depth` beyond which no movie can clear the user's bar by that shelf's effect.
+def _shelve(ratings: DataFrame, movies: DataFrame, min_ratings: int) -> DataFrame:
+    """Each candidate's `mean` and `tags`, once per `shelf`, with its `position` there.
 
-    Shelves are probed at ever wider steps, which keeps their index logarithmic in size.
+    Movies with just one tag also get a shelf of their own. They pay out a user's liking for that tag in
+    full, which makes the best of them worth a place in the showcase.
     """
-    is_probe = F.expr("position = 1 OR floor(log(1.5, position)) > floor(log(1.5, position - 1))")
-    index = (
-        pages.select("shelf", F.inline("entries"))
-        .groupBy("shelf")
-        .agg(
-            F.max("position").alias("length"),
-            F.sort_array(F.collect_list(F.when(is_probe, F.struct("position", "movie_id", "mean")))).alias("probes"),
-        )
+    only = F.when(F.size("tags") == 1, F.concat(F.lit(_ONLY_TAG), F.get("tags", 0)))
+    shelved = (
+        tally(ratings, "movie_id")
+        .where(F.col("n") >= min_ratings)
+        .join(movies, "movie_id", "left")
+        .select("movie_id", tally_mean().alias("mean"), tags().alias("tags"))
+        .withColumn("shelf", F.explode(F.concat("tags", F.array_compact(F.array(F.lit(_ALL_MOVIES), only)))))
     )
-    boosts = F.expr(f"map_concat(map('{_ALL}', 0D), coalesce(transform_values(tastes, (_, t) -> t.effect), map()))")
-    wanted = fan_out(users, "user_id").select(*_READER_COLUMNS, F.explode(boosts).alias("shelf", "boost"))
-
-    def may_clear(probe: Column) -> Column:
-        return _clears_bar(_points(probe.mean + F.col("boost") + _ROUNDING_SLACK), probe.movie_id)
-
-    first_hopeless = F.get(F.filter("probes", lambda probe: ~may_clear(probe)), 0)
-    return (
-        lookup(wanted, index, "shelf", "inner")
-        .where(may_clear(F.col("probes")[0]))
-        .select(*_READER_COLUMNS, "shelf", F.coalesce(first_hopeless.position - 1, F.col("length")).alias("depth"))
+    return number_rows(shelved, [F.desc("mean"), "movie_id"], within=["shelf"], name="position")
+
+
+def _showcase(shelves: DataFrame, size: int) -> list[Row]:
+    """The `size` movies nearest to the front of any shelf, in order of their ids."""
+    fronts = shelves.where(F.col("position") <= size).groupBy("movie_id", "mean", "tags").agg(F.min("position").alias("best"))
+    return sorted(fronts.orderBy("best", "movie_id").limit(size).collect())
+
+
+def _users(ratings: DataFrame, movies: DataFrame, shown: DataFrame) -> DataFrame:
+    """Every user's `tastes`, and the showcase movies that they have `seen`."""
+    by_user = fan_out(ratings, "user_id")
+    seen = by_user.join(shown, "movie_id").groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+    tastes = taste_maps(fit_user_tag_effects(ratings, movies))
+    return by_user.select("user_id").distinct().join(seen, "user_id", "left").join(tastes, "user_id", "left")
+
+
+def _best_of(showcase: list[Row], k: int) -> Column:
+    """A user's `k` best unseen showcase movies, best first, as an array of `movie_id` and `score`."""
+    ids, means = np.array([movie.movie_id for movie in showcase]), np.array([movie.mean for movie in showcase])
+    known_tags = sorted({tag for movie in showcase for tag in movie.tags})
+    carries = np.array([np.isin(known_tags, movie.tags) for movie in showcase], dtype=float).T
+    width, depth = len(ids), min(k, len(ids))
+
+    def dense(lists: pa.Array, columns: pa.Array, values: np.ndarray | float) -> np.ndarray:
+        # What is not among the columns lands in one spare column, which is cut off.
+        matrix = np.zeros((len(lists), len(columns) + 1))
+        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+        matrix[rows, pc.index_in(lists.flatten(), columns).fill_null(len(columns))] = values
+        return matrix[:, :-1]
+
+    def pick(user_tags: pa.Array, effects: pa.Array, seen: pa.Array) -> pa.Array:
+        axes = pa.array(known_tags, user_tags.type.value_type)
+        totals, counts = (dense(user_tags, axes, values) @ carries for values in (effects.flatten().to_numpy(), 1.0))
+        scores = means + totals / np.maximum(counts, 1)
+        # One sort key: more points first, then the lower id. Seen movies come last.
+        order = np.arange(width) - width * np.floor(scores * POINTS_PER_STAR + 0.5)
+        order[dense(seen, pa.array(ids), 1.0) > 0] = np.inf
+        best = np.sort(np.partition(order, depth - 1)[:, :depth])
+        rows, places = np.nonzero(best < np.inf)
+        columns = (best[rows, places] % width).astype(int)
+        picks = pa.StructArray.from_arrays([ids[columns], scores[rows, columns]], ["movie_id", "score"])
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(seen) + 1)).astype(np.int32), picks)
+
+    @F.arrow_udf("array<struct<movie_id: bigint, score: double>>")
+    def pick_in_blocks(*inputs: pa.Array) -> pa.Array:
+        # Blocks this small keep the score matrix in the processor's cache.
+        starts = range(0, max(len(inputs[0]), 1), 128)
+        return pa.concat_arrays([pick(*[column.slice(start, 128) for column in inputs]) for start in starts])
+
+    return pick_in_blocks(F.map_keys("tastes"), F.map_values("tastes").effect, "seen")
+
+
+def _challengers(users: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """The `score` of every shelved movie that might displace one of a user's picks."""
+    # Shelves are probed at ever wider steps, which keeps their index logarithmic in size.
+    is_probe = F.expr("floor(log(1.5, position)) > floor(log(1.5, position - 1))")
+    entry = F.struct("position", "mean", "movie_id")
+    index = shelves.groupBy("shelf").agg(
+        F.min(entry).alias("first"),
+        F.max("position").alias("last"),
+        F.sort_array(F.collect_list(F.when(is_probe, entry))).alias("probes"),
     )
 
+    def may_clear(movie: Column) -> Column:
+        bar = F.col("bar")
+        margin = _points(movie.mean + F.col("boost") + _SLACK) - _points(bar.score)
+        return bar.isNull() | (margin > 0) | ((margin == 0) & (movie.movie_id < bar.movie_id))
 
-def _read(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Replace each request by the first `depth` movies of its `shelf`."""
-    reader = [name for name in requests.columns if name not in ("shelf", "depth")]
-    wanted = requests.withColumn("page", F.expr(f"explode(sequence(0, (depth - 1) DIV {PAGE_SIZE}))"))
-    return (
-        lookup(wanted, pages, ["shelf", "page"], "inner")
-        .select(*reader, "depth", F.inline("entries"))
-        .where("position <= depth")
-        .select(*reader, "movie_id", "mean", "tags")
-    )
+    def page(position: Column) -> Column:
+        return F.floor(position / PAGE_SIZE)
 
-
-def _moved_up(users: DataFrame, candidates: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """The unshelved movies that can stand in for shelved ones of the same tags which the user has rated."""
-    vacancies = (
-        lookup(seen, candidates.drop("mean"), "movie_id", "inner")
-        .groupBy("user_id", "tags")
-        .agg(F.min("rank").alias("best_seen"), F.count_distinct("rank").alias("n_seen"))
-        .where(F.col("best_seen") <= k)
-        .select("user_id", "tags", F.explode(F.sequence(F.lit(k + 1), F.col("n_seen") + k)).alias("rank"))
+    own_shelves = F.array_append(F.coalesce(F.map_keys("tastes"), F.array()), _ALL_MOVIES)
+    readers = users.select("user_id", "tastes", F.get("picks", k - 1).alias("bar"), F.explode(own_shelves).alias("shelf"))
+    first_hopeless = F.get(F.filter("probes", lambda probe: ~may_clear(probe)), 0)
+    pages = F.sequence(page(F.col("first.position")), page(F.coalesce(first_hopeless.position, "last")))
+    requests = (
+        lookup(readers, materialize(index), "shelf", "inner")
+        .withColumn("boost", F.coalesce(F.try_element_at("tastes", F.col("shelf")).effect, F.lit(0.0)))
+        .where(may_clear(F.col("first")))
+        .select(*readers.columns, "boost", F.explode(pages).alias("page"))
     )
-    stand_ins = lookup(vacancies, candidates, ["tags", "rank"], "inner")
-    return lookup(stand_ins, users, "user_id", "inner").select(*_READER_COLUMNS, "movie_id", "mean", "tags")
-
-
-def _best(contenders: DataFrame, seen: DataFrame, k: int, wanted: Column | None = None) -> DataFrame:
-    """Score the contenders and keep each user's `k` best unrated ones. A movie may come from several shelves."""
-    order = Window.partitionBy("user_id").orderBy(F.desc("points"), "movie_id")
     return (
-        contenders.withColumn("matched", matched_tastes())
-        .withColumn("score", F.col("mean") + mean_taste("matched"))
-        .withColumn("points", _points(F.col("score")))
-        .where(F.lit(True) if wanted is None else wanted)
-        .select("user_id", "movie_id", "score", "points")
-        .join(seen, ["user_id", "movie_id"], "left_anti")
-        .withColumn("place", F.dense_rank().over(order))
-        .where(F.col("place") <= k)
-        .dropDuplicates(["user_id", "place"])
+        lookup(requests, shelves.withColumn("page", page(F.col("position"))), ["shelf", "page"], "inner")
+        .where(may_clear(entry))
+        .withColumn("matched", matched_tastes())
+        .select("user_id", "movie_id", (F.col("mean") + mean_taste("matched")).alias("score"))
+        .distinct()
     )
 
 
-def _points(score: Column) -> Column:
-    """The score rounded to `SCORE_DECIMALS`, as a whole number, so that float noise cannot break a tie."""
-    return F.floor(score * 10**SCORE_DECIMALS + 0.5)
-
-
-def _clears_bar(points: Column, movie_id: Column) -> Column:
-    """Whether a movie ranks at or above the user's k-th best so far. Without one, every movie does."""
-    bar = F.col("bar")
-    return bar.isNull() | (points > bar) | ((points == bar) & (movie_id <= F.col("bar_movie_id")))
+def _points(score: ColumnOrName) -> Column:
+    return F.floor(as_column(score) * POINTS_PER_STAR + 0.5)

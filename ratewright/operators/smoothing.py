@@ -1,6 +1,6 @@
 """Local quadratic regression (LOESS; Cleveland and Devlin, 1988) over any number of series."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +38,8 @@ def smooth(
         .withColumn("x", F.expr(f"start + CAST(stop - start AS DOUBLE) * grid_index / {grid_size - 1}"))
         .withColumn("radius", F.element_at(distances, F.floor(F.size("points") * span).cast("int")))
         .withColumn("near", F.transform("points", lambda point: _weighted(point, at, F.col("radius"))))
-        .withColumn("centre", sum_over("near", lambda p: p.w * p.u) / sum_over("near", lambda p: p.w))
-        .select(*by, "grid_index", "x", "centre", F.inline("near"))
     )
-    return _quadratic_at_origin(neighbourhoods, [*by, "grid_index", "x"])
+    return _fit_quadratic(neighbourhoods).select(*by, "grid_index", "x", "trend")
 
 
 def _weighted(point: Column, at: Column, radius: Column) -> Column:
@@ -50,18 +48,31 @@ def _weighted(point: Column, at: Column, radius: Column) -> Column:
     return F.struct(offset.alias("u"), point.y.alias("y"), weight.alias("w"))
 
 
-def _quadratic_at_origin(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The value at u = 0 of each group's weighted least-squares quadratic of y on u.
+def _fit_quadratic(neighbourhoods: DataFrame) -> DataFrame:
+    """Add `trend`: the value at u = 0 of the weighted least-squares quadratic through the points `near`.
 
-    Moments are taken around the weighted `centre`, and y is projected on the orthogonal polynomials
-    1, v and v^2 - skew * v - m2. That stays accurate when a stray year puts the grid far from all points.
+    y is projected on a constant, a line and a parabola that are orthogonal under the weights. Unlike the
+    normal equations, that stays accurate when a stray year puts the grid far from all other points.
     """
-    powers = [F.expr(f"sum(w * pow(u - centre, {k})) / sum(w) AS m{k}") for k in (2, 3, 4)]
-    products = [F.expr(f"sum(w * y * pow(u - centre, {k})) / sum(w) AS y{k}") for k in (0, 1, 2)]
+    centre, level, variance, skew, slope = map(F.col, ("centre", "level", "variance", "skew", "slope"))
+
+    def mean(value: Callable[[Column], Column]) -> Column:
+        return F.try_divide(sum_over("near", lambda point: point.w * value(point)), "mass")
+
+    def line(u: Column) -> Column:
+        return u - centre
+
+    def parabola(u: Column) -> Column:
+        return line(u) * (line(u) - skew) - variance
+
+    bend = F.try_divide(
+        mean(lambda p: parabola(p.u) * (p.y - level - slope * line(p.u))), mean(lambda p: parabola(p.u) ** 2)
+    )
     return (
-        weighted.groupBy(*keys, "centre")
-        .agg(*powers, *products)
-        .withColumns({"skew": F.expr("try_divide(m3, m2)"), "slope": F.expr("try_divide(y1, m2)")})
-        .withColumn("bend", F.expr("try_divide(y2 - skew * y1 - m2 * y0, m4 - skew * m3 - m2 * m2)"))
-        .select(*keys, F.expr("y0 - slope * centre + bend * (centre * centre + skew * centre - m2) AS trend"))
+        neighbourhoods.withColumn("mass", sum_over("near", lambda p: p.w))
+        .withColumns({"centre": mean(lambda p: p.u), "level": mean(lambda p: p.y)})
+        .withColumn("variance", mean(lambda p: line(p.u) ** 2))
+        .withColumn("skew", F.try_divide(mean(lambda p: line(p.u) ** 3), variance))
+        .withColumn("slope", F.try_divide(mean(lambda p: line(p.u) * (p.y - level)), variance))
+        .withColumn("trend", level + slope * line(F.lit(0)) + bend * parabola(F.lit(0)))
     )

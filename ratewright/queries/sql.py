@@ -202,14 +202,14 @@ weighted AS (
     FROM radii JOIN points USING (genre) WHERE abs(release_yr - x) < h
     UNION ALL SELECT genre, grid_index, x, NULL, 0, 0 FROM radii),
 linear AS (
-    SELECT *, u - sum(w * u) OVER cell / sum(w) OVER cell AS p FROM weighted
-    WINDOW cell AS (PARTITION BY genre, grid_index)),
+    SELECT *, u - sum(w * u) OVER cell / sum(w) OVER cell AS p, y - sum(w * y) OVER cell / sum(w) OVER cell AS dy
+    FROM weighted WINDOW cell AS (PARTITION BY genre, grid_index)),
 quadratic AS (
     SELECT *, p * p - sum(w * p * p) OVER cell / sum(w) OVER cell
               - p * sum(w * p * p * p) OVER cell / sum(w * p * p) OVER cell AS q
     FROM linear WINDOW cell AS (PARTITION BY genre, grid_index)),
 trends AS (
     SELECT genre, grid_index, x,
-           sum(w * y) / sum(w) + sum(w * y * p) / sum(w * p * p) * max(p) FILTER (y IS NULL)
-           + sum(w * y * q) / sum(w * q * q) * max(q) FILTER (y IS NULL) AS trend
+           sum(w * y) / sum(w) + sum(w * dy * p) / sum(w * p * p) * max(p) FILTER (y IS NULL)
+           + sum(w * dy * q) / sum(w * q * q) * max(q) FILTER (y IS NULL) AS trend
     FROM quadratic GROUP BY genre, grid_index, x)"""

@@ -92,7 +92,8 @@ def _check(lines: DataFrame, pattern: str) -> DataFrame:
 
 
 def _field(delimiter: str, position: int) -> Column:
-    return F.split_part("text", F.lit(delimiter), F.lit(position))
+    # Unlike `split` and `split_part`, this compiles no regular expression for every row.
+    return F.substring_index(F.substring_index("text", delimiter, position), delimiter, -1)
 
 
 def _unquote(name: str) -> Column:

@@ -10,6 +10,9 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def is_file(self) -> bool:
         """Whether the path is a single file rather than a folder."""
         return self._fs.isFile(self._path)

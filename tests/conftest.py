@@ -3,12 +3,15 @@ import os
 import pytest
 
 from ratewright.session import build_session
+from tests.samples import awkward_tables
+from tests.support import write_data_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     # A time zone far from UTC shows up any calendar value that depends on the session.
     settings = {
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.ui.showConsoleProgress": "false",
@@ -24,3 +27,19 @@ def spark():
 def data_root():
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sf0.001", "sf0.01", "awkward"])
+def data_dir(request, data_root, awkward_dir):
+    """Runs a test on the two small sample scales and on the awkward tables."""
+    return awkward_dir if request.param == "awkward" else f"{data_root}/{request.param}"

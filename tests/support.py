@@ -9,13 +9,36 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from ratewright.sources.tables import SCHEMAS
+from ratewright.storage.files import SharedPath
 
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 
 
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_before_publishing(where: str = ""):
+    """Stop the job when it has written a version whose path holds `where`, but has not yet marked it finished."""
+    touch = SharedPath.touch
+
+    def touch_or_stop(marker):
+        if where in str(marker):
+            raise Stop
+        touch(marker)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises((Stop, StreamingQueryException)) as stopped:
+        patch.setattr(SharedPath, "touch", touch_or_stop)
+        yield
+    assert stopped.type is Stop or "Stop" in str(stopped.value)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -71,3 +94,8 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def unreadable(rows: DataFrame) -> DataFrame:
+    """The same columns, but any job that reads the rows fails."""
+    return rows.where("raise_error('must not be read again') IS NULL")
