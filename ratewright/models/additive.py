@@ -87,14 +87,10 @@ def term(name: str) -> Column:
 
 @dataclass(frozen=True)
 class FittedEffects:
-    """The overall mean and the effect tables that a set of models needs.
-
-    `within` names columns, such as a fold, that the movie, user and taste tables are keyed by as well.
-    """
+    """The overall mean and the effect tables that a set of models needs."""
 
     mu: Column
     tables: Mapping[str, DataFrame]
-    within: tuple[str, ...] = ()
 
     def predict(self, rows: DataFrame, model: str, movies: DataFrame | None = None) -> DataFrame:
         """Add one model's prediction to every row, as `pred`."""
@@ -131,31 +127,31 @@ class FittedEffects:
             )
         return joined
 
-    def _movie_lookups(self, movies: DataFrame | None) -> list[tuple[DataFrame, list[str]]]:
+    def _movie_lookups(self, movies: DataFrame | None) -> list[tuple[DataFrame, str]]:
         lookups = self._id_lookup("movie")
         if movies is None and {"time", "genre", "taste"} & set(self.tables):
             raise ValueError("time and tag terms need the catalogue")
         if {"time", "taste"} & set(self.tables):
             features = movies.select("movie_id", tags().alias("tags"), release_year().alias("release_yr"))
-            lookups.append((features, ["movie_id"]))
+            lookups.append((features, "movie_id"))
         if "genre" in self.tables:
             per_movie = genre_terms(movies, self.tables["genre"]).selectExpr(
                 "movie_id", "genre_sum AS genre_sum_term", "genre_mean AS genre_mean_term"
             )
-            lookups.append((per_movie, ["movie_id"]))
+            lookups.append((per_movie, "movie_id"))
         return lookups
 
-    def _user_lookups(self) -> list[tuple[DataFrame, list[str]]]:
+    def _user_lookups(self) -> list[tuple[DataFrame, str]]:
         lookups = self._id_lookup("user")
         if "taste" in self.tables:
-            lookups.append((self.tables["taste"], ["user_id", *self.within]))
+            lookups.append((self.tables["taste"], "user_id"))
         return lookups
 
-    def _id_lookup(self, name: str) -> list[tuple[DataFrame, list[str]]]:
+    def _id_lookup(self, name: str) -> list[tuple[DataFrame, str]]:
         if name not in self.tables:
             return []
         renamed = self.tables[name].withColumnsRenamed({"n": f"{name}_n", "effect": f"{name}_term"})
-        return [(renamed, [f"{name}_id", *self.within])]
+        return [(renamed, f"{name}_id")]
 
     def _with_time_terms(self, rows: DataFrame) -> DataFrame:
         # Four-digit years bound this table at 10,001 levels per kind. In a struct key, null matches null.

@@ -67,14 +67,16 @@ def genre_terms(movies: DataFrame, tag_effects: DataFrame) -> DataFrame:
     )
 
 
-def taste_maps(user_tag_effects: DataFrame, *keys: str) -> DataFrame:
-    """One row per user and further keys, with `tastes`: a map from tag to its `n` and `effect`.
+def taste_maps(per_user_and_tag: DataFrame) -> DataFrame:
+    """One row per user, with `tastes`: a map from each tag to its other columns, such as `n` and `effect`.
 
     A map has at most one entry per tag of the vocabulary, however many ratings lie behind it. It lets a
     row be scored by one join on the user, instead of one per tag and a regrouping.
     """
-    entry = F.struct("genre", F.struct("n", "effect"))
-    return user_tag_effects.groupBy("user_id", *keys).agg(F.map_from_entries(F.collect_list(entry)).alias("tastes"))
+    entry = F.struct("genre", F.struct(*per_user_and_tag.drop("user_id", "genre").columns))
+    # Collecting map-side would shrink nothing, so the tallies are moved first.
+    by_user = per_user_and_tag.repartition("user_id").groupBy("user_id")
+    return by_user.agg(F.map_from_entries(F.collect_list(entry)).alias("tastes"))
 
 
 def matched_tastes() -> Column:

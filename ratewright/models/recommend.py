@@ -2,43 +2,39 @@
 
 A score is the movie's mean plus an average of some of the user's tag effects, or plus 0. An average never
 exceeds its largest part, so a movie can reach a given bar only if its mean alone does, or its mean plus the
-user's effect for one of its tags. That allows the threshold algorithm of Fagin, Lotem and Naor (2003):
+user's effect for one of its tags. That allows a threshold search (Fagin, Lotem and Naor, 2003):
 
-1. Movies go on shelves, one per tag and one for all, sorted by mean.
-2. A fixed number of them from the fronts of the shelves form a showcase, on which every user is scored.
-   A user's k-th best pick there is their bar.
-3. Every user then reads each shelf for as long as a movie on it could still clear that bar.
+1. Every user is scored on a small showcase. Their k-th best pick there is their bar.
+2. Movies with the same tags get the same taste term, so each tag set is represented by its best movie.
+   These leaders stand on shelves, one per tag and one for all, which a user reads only as far down as a
+   mean could still clear their bar.
+3. Where a leader's true score clears the bar, the rest of its tag set is read in the same way.
 
-The size of the showcase only moves work between the last two steps. It never changes the result.
+The size of the showcase only moves work between the steps. It never changes the result.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.functions import ColumnOrName, as_column
-from ratewright.functions.genres import SEPARATOR, tags
-from ratewright.functions.stars import cap
+from ratewright.concurrency import run_together
+from ratewright.functions import computed_once
+from ratewright.functions.genres import tags
+from ratewright.functions.stars import MIN_STARS, cap
 from ratewright.models.effects import fit_user_tag_effects, matched_tastes, mean_taste, taste_maps
+from ratewright.models.showcase import POINTS_PER_STAR, SHOWCASE_SIZE, best_of, choose_showcase
 from ratewright.operators.lookup import lookup
-from ratewright.operators.ranking import number_rows
 from ratewright.operators.repeats import absent_from
 from ratewright.operators.tallies import rated, tally, tally_mean
-from ratewright.sizing import fan_out, local_frame
+from ratewright.sizing import local_frame
 from ratewright.storage.scratch import materialize
 
 TOP_K = 10
 MIN_CANDIDATE_RATINGS = 10
-SHOWCASE_SIZE = 1024
-PAGE_SIZE = 64
-# Scores are compared in whole billionths, so that float noise cannot break a tie.
-POINTS_PER_STAR = 1e9
-
-# No tag is empty or holds the separator, so those forms can name the shelves that are not a tag's.
-_ALL_MOVIES = ""
-_ONLY_TAG = SEPARATOR
+# Means are cut into bands, which turns "all means above a threshold" into an equi-join.
+BANDS_PER_STAR = 50
+
+# No tag is empty, so the empty string can name the shelf of all leaders.
+_ALL_LEADERS = ""
 # An average of equal effects can come out a few bits above them.
 _SLACK = 1e-13
 
@@ -56,129 +52,99 @@ def recommend(
     """
     spark = ratings.sparkSession
     ratings = rated(ratings).select("user_id", "movie_id", "rating")
-    shelves = materialize(_shelve(ratings, movies, min_ratings))
-    showcase = _showcase(shelves, showcase_size)
+    candidates = materialize(
+        tally(ratings, "movie_id")
+        .where(F.col("n") >= min_ratings)
+        .join(movies, "movie_id", "left")
+        .select("movie_id", tally_mean().alias("mean"), F.sort_array(tags()).alias("tags"))
+    )
+    showcase = choose_showcase(candidates, showcase_size)
     if not showcase:
         return local_frame(spark, [], "user_id bigint, place int, movie_id bigint, pred double")
     shown = F.broadcast(local_frame(spark, [(movie.movie_id,) for movie in showcase], "movie_id bigint"))
+    rest = candidates.join(shown, "movie_id", "left_anti")
 
-    users = materialize(
-        _users(ratings, movies, shown).select("user_id", "tastes", _best_of(showcase, k).alias("picks"))
-    )
-    challengers = _challengers(users, shelves.join(shown, "movie_id", "left_anti"), k)
-    return (
-        users.select("user_id", F.inline("picks"))
-        .unionByName(absent_from(materialize(challengers), ratings))
-        .withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy(-_points("score"), "movie_id")))
-        .where(F.col("place") <= k)
-        .select("user_id", "place", "movie_id", cap("score").alias("pred"))
-    )
+    picks = _users(ratings, movies, shown).select("user_id", "tastes", best_of(showcase, k).alias("picks"))
+    users, shelves = run_together(spark, lambda: materialize(picks), lambda: materialize(_shelve_leaders(rest)))
+    challengers = materialize(_challengers(users.withColumn("bar", F.get("picks", k - 1)), shelves, rest))
+    return _merge(users, absent_from(challengers, ratings), k)
+
+
+def _users(ratings: DataFrame, movies: DataFrame, shown: DataFrame) -> DataFrame:
+    """Every user's `tastes`, and the showcase movies that they have `seen`."""
+    seen = ratings.join(shown, "movie_id").groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+    tastes = taste_maps(fit_user_tag_effects(ratings, movies))
+    return ratings.select("user_id").distinct().join(seen, "user_id", "left").join(tastes, "user_id", "left")
+
+
+def _shelve_leaders(candidates: DataFrame) -> DataFrame:
+    """The best movie of each tag set, once per `shelf` that it stands on."""
+    return _best_movie(candidates, "tags").withColumn("shelf", F.explode(F.array_append("tags", _ALL_LEADERS)))
 
 
-def _shelve(ratings: DataFrame, movies: DataFrame, min_ratings: int) -> DataFrame:
-    """Each candidate's `mean` and `tags`, once per `shelf`, with its `position` there.
+def _best_movie(candidates: DataFrame, key: str) -> DataFrame:
+    """Per key, the highest `mean`, and the lowest `movie_id` among the means near enough to tie with it.
 
-    Movies with just one tag also get a shelf of their own. They pay out a user's liking for that tag in
-    full, which makes the best of them worth a place in the showcase.
+    Means that tie after rounding share a cell in at least one of two staggered grids.
     """
-    only = F.when(F.size("tags") == 1, F.concat(F.lit(_ONLY_TAG), F.get("tags", 0)))
-    shelved = (
-        tally(ratings, "movie_id")
-        .where(F.col("n") >= min_ratings)
-        .join(movies, "movie_id", "left")
-        .select("movie_id", tally_mean().alias("mean"), tags().alias("tags"))
-        .withColumn("shelf", F.explode(F.concat("tags", F.array_compact(F.array(F.lit(_ALL_MOVIES), only)))))
+    cells = [F.floor(F.col("mean") * (POINTS_PER_STAR / 10) + shift) for shift in (0, 0.5)]
+    lowest_ids = [F.min(F.struct(-cell, "movie_id")).movie_id for cell in cells]
+    return candidates.groupBy(key).agg(F.least(*lowest_ids).alias("movie_id"), F.max("mean").alias("mean"))
+
+
+def _challengers(users: DataFrame, shelves: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The `score` of every candidate that clears a user's `bar`, once for each shelf that led to it."""
+    own = F.arrays_zip(F.map_keys("tastes").alias("shelf"), F.map_values("tastes").effect.alias("boost"))
+    unboosted = F.struct(F.lit(_ALL_LEADERS).alias("shelf"), F.lit(0.0).alias("boost"))
+    boosts = users.select("user_id", "bar", "tastes", F.inline(F.array_append(F.coalesce(own, F.array()), unboosted)))
+    at_shelves = lookup(boosts, _best_movie(shelves, "shelf"), "shelf", "inner")
+    at_tag_sets = (
+        _read_down(at_shelves, shelves, "shelf")
+        .withColumn("matched", matched_tastes())
+        .select("user_id", "bar", "tags", "movie_id", "mean", computed_once(mean_taste("matched")).alias("boost"))
     )
-    return number_rows(shelved, [F.desc("mean"), "movie_id"], within=["shelf"], name="position")
+    return _read_down(at_tag_sets, candidates, "tags").selectExpr("user_id", "movie_id", "mean + boost AS score")
 
 
-def _showcase(shelves: DataFrame, size: int) -> list[Row]:
-    """The `size` movies nearest to the front of any shelf, in order of their ids."""
-    fronts = shelves.where(F.col("position") <= size).groupBy("movie_id", "mean", "tags").agg(F.min("position").alias("best"))
-    return sorted(fronts.orderBy("best", "movie_id").limit(size).collect())
+def _read_down(readers: DataFrame, movies: DataFrame, key: str) -> DataFrame:
+    """Take readers from the best movie of a `key` to all its movies whose mean plus `boost` clears their `bar`.
 
+    A reader without a bar has fewer than k picks so far, and reads everything.
+    """
+    bar, mean, boost = F.col("bar"), F.col("mean"), F.col("boost")
+    margin = _points(mean + boost + _SLACK) - _points(bar.score)
+    clears = bar.isNull() | (margin > 0) | ((margin == 0) & (F.col("movie_id") < bar.movie_id))
+    lowest = F.greatest(bar.score - boost - 2 / POINTS_PER_STAR, F.lit(MIN_STARS))
+
+    def band(value: Column) -> Column:
+        return F.floor(value * BANDS_PER_STAR)
+
+    requests = materialize(readers.where(clears)).withColumn("band", F.explode(F.sequence(band(lowest), band(mean))))
+    banded = movies.withColumn("band", band(mean))
+    return lookup(requests.drop("movie_id", "mean"), banded, [key, "band"], "inner").where(clears)
 
-def _users(ratings: DataFrame, movies: DataFrame, shown: DataFrame) -> DataFrame:
-    """Every user's `tastes`, and the showcase movies that they have `seen`."""
-    by_user = fan_out(ratings, "user_id")
-    seen = by_user.join(shown, "movie_id").groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
-    tastes = taste_maps(fit_user_tag_effects(ratings, movies))
-    return by_user.select("user_id").distinct().join(seen, "user_id", "left").join(tastes, "user_id", "left")
-
-
-def _best_of(showcase: list[Row], k: int) -> Column:
-    """A user's `k` best unseen showcase movies, best first, as an array of `movie_id` and `score`."""
-    ids, means = np.array([movie.movie_id for movie in showcase]), np.array([movie.mean for movie in showcase])
-    known_tags = sorted({tag for movie in showcase for tag in movie.tags})
-    carries = np.array([np.isin(known_tags, movie.tags) for movie in showcase], dtype=float).T
-    width, depth = len(ids), min(k, len(ids))
-
-    def dense(lists: pa.Array, columns: pa.Array, values: np.ndarray | float) -> np.ndarray:
-        # What is not among the columns lands in one spare column, which is cut off.
-        matrix = np.zeros((len(lists), len(columns) + 1))
-        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
-        matrix[rows, pc.index_in(lists.flatten(), columns).fill_null(len(columns))] = values
-        return matrix[:, :-1]
-
-    def pick(user_tags: pa.Array, effects: pa.Array, seen: pa.Array) -> pa.Array:
-        axes = pa.array(known_tags, user_tags.type.value_type)
-        totals, counts = (dense(user_tags, axes, values) @ carries for values in (effects.flatten().to_numpy(), 1.0))
-        scores = means + totals / np.maximum(counts, 1)
-        # One sort key: more points first, then the lower id. Seen movies come last.
-        order = np.arange(width) - width * np.floor(scores * POINTS_PER_STAR + 0.5)
-        order[dense(seen, pa.array(ids), 1.0) > 0] = np.inf
-        best = np.sort(np.partition(order, depth - 1)[:, :depth])
-        rows, places = np.nonzero(best < np.inf)
-        columns = (best[rows, places] % width).astype(int)
-        picks = pa.StructArray.from_arrays([ids[columns], scores[rows, columns]], ["movie_id", "score"])
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(seen) + 1)).astype(np.int32), picks)
-
-    @F.arrow_udf("array<struct<movie_id: bigint, score: double>>")
-    def pick_in_blocks(*inputs: pa.Array) -> pa.Array:
-        # Blocks this small keep the score matrix in the processor's cache.
-        starts = range(0, max(len(inputs[0]), 1), 128)
-        return pa.concat_arrays([pick(*[column.slice(start, 128) for column in inputs]) for start in starts])
-
-    return pick_in_blocks(F.map_keys("tastes"), F.map_values("tastes").effect, "seen")
-
-
-def _challengers(users: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
-    """The `score` of every shelved movie that might displace one of a user's picks."""
-    # Shelves are probed at ever wider steps, which keeps their index logarithmic in size.
-    is_probe = F.expr("floor(log(1.5, position)) > floor(log(1.5, position - 1))")
-    entry = F.struct("position", "mean", "movie_id")
-    index = shelves.groupBy("shelf").agg(
-        F.min(entry).alias("first"),
-        F.max("position").alias("last"),
-        F.sort_array(F.collect_list(F.when(is_probe, entry))).alias("probes"),
-    )
 
-    def may_clear(movie: Column) -> Column:
-        bar = F.col("bar")
-        margin = _points(movie.mean + F.col("boost") + _SLACK) - _points(bar.score)
-        return bar.isNull() | (margin > 0) | ((margin == 0) & (movie.movie_id < bar.movie_id))
-
-    def page(position: Column) -> Column:
-        return F.floor(position / PAGE_SIZE)
-
-    own_shelves = F.array_append(F.coalesce(F.map_keys("tastes"), F.array()), _ALL_MOVIES)
-    readers = users.select("user_id", "tastes", F.get("picks", k - 1).alias("bar"), F.explode(own_shelves).alias("shelf"))
-    first_hopeless = F.get(F.filter("probes", lambda probe: ~may_clear(probe)), 0)
-    pages = F.sequence(page(F.col("first.position")), page(F.coalesce(first_hopeless.position, "last")))
-    requests = (
-        lookup(readers, materialize(index), "shelf", "inner")
-        .withColumn("boost", F.coalesce(F.try_element_at("tastes", F.col("shelf")).effect, F.lit(0.0)))
-        .where(may_clear(F.col("first")))
-        .select(*readers.columns, "boost", F.explode(pages).alias("page"))
+def _merge(users: DataFrame, challengers: DataFrame, k: int) -> DataFrame:
+    """Rank each user's picks together with their best challengers. Most users have none and need no sorting."""
+
+    def sortable(pick: Column) -> Column:
+        return F.struct((-_points(pick.score)).alias("order"), pick.alias("pick"))
+
+    extras = (
+        challengers.select("user_id", sortable(F.struct("movie_id", "score")).alias("extra"))
+        .withColumn("rank", F.dense_rank().over(Window.partitionBy("user_id").orderBy("extra")))
+        .where(F.col("rank") <= k)
+        .groupBy("user_id")
+        .agg(F.collect_set("extra").alias("extras"))
     )
+    merged = F.slice(F.sort_array(F.concat(F.transform("picks", sortable), "extras")), 1, k).pick
+    best = F.when(F.isnull("extras"), F.col("picks")).otherwise(merged)
     return (
-        lookup(requests, shelves.withColumn("page", page(F.col("position"))), ["shelf", "page"], "inner")
-        .where(may_clear(entry))
-        .withColumn("matched", matched_tastes())
-        .select("user_id", "movie_id", (F.col("mean") + mean_taste("matched")).alias("score"))
-        .distinct()
+        users.join(materialize(extras), "user_id", "left")
+        .select("user_id", F.posexplode(best).alias("index", "pick"))
+        .select("user_id", (F.col("index") + 1).alias("place"), "pick.movie_id", cap("pick.score").alias("pred"))
     )
 
 
-def _points(score: ColumnOrName) -> Column:
-    return F.floor(as_column(score) * POINTS_PER_STAR + 0.5)
+def _points(score: Column) -> Column:
+    return F.floor(score * POINTS_PER_STAR + 0.5)

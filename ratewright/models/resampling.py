@@ -1,53 +1,51 @@
-"""Cross-validation and backtesting at the cost of one fit.
+"""Cross-validation and backtesting. All folds or years are fitted in the same passes over the ratings."""
 
-Ratings are tallied once per group and period (a fold or a year). The model for a period then comes from
-adding up each group's tallies over the other, or the earlier, periods.
-"""
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewright.functions.arrays import mean_over
 from ratewright.functions.dates import review_year
 from ratewright.functions.draws import DEFAULT_SEED, pair_fold
 from ratewright.functions.metrics import rmse
-from ratewright.models.additive import BASELINE_MODEL, FINAL_MODEL, FittedEffects
-from ratewright.models.effects import as_effects, taste_maps
-from ratewright.operators.tallies import rated, tally, user_tag_tallies
-from ratewright.sizing import collect_bounded, fan_out
+from ratewright.functions.stars import cap
+from ratewright.models.effects import taste_maps
+from ratewright.operators.features import by_tag, movie_tags
+from ratewright.operators.lookup import lookup_all
+from ratewright.operators.tallies import rated, tally, tally_mean
+from ratewright.sizing import fan_out
 from ratewright.storage.scratch import materialize
 
 FOLDS = 10
-MAX_PERIODS = 10_000
 
 
 def cross_validate(ratings: DataFrame, movies: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per `fold`, the errors of the movie and user model and of the final model, fitted on the other folds.
 
     Both are measured on the `n_scored` of the fold's `n` ratings whose user and movie occur elsewhere.
+    Each movie, user and user's tag gets an array of means, of which the k-th leaves out fold k.
     """
     pairs = fan_out(rated(ratings).select("user_id", "movie_id", "rating"), "user_id")
     rows = materialize(pairs.withColumn("fold", pair_fold(folds, seed)))
-    _, mu = _training_totals(rows, "fold", Window.partitionBy())
-
-    def from_other_folds(tallies: DataFrame, *keys: str) -> DataFrame:
-        return as_effects(_without_own(tallies, Window.partitionBy(*keys)), mu)
-
-    tables = {
-        "movie": from_other_folds(tally(rows, "movie_id", "fold"), "movie_id"),
-        "user": from_other_folds(tally(rows, "user_id", "fold"), "user_id"),
-        "taste": taste_maps(from_other_folds(user_tag_tallies(rows, movies, "fold"), "user_id", "genre"), "fold"),
-    }
-    effects = FittedEffects(mu, tables, within=("fold",))
+    means = F.array(*[F.expr(f"avg(rating) FILTER (WHERE fold != {fold})") for fold in range(folds)])
+    mu = F.get(F.lit(rows.agg(means).first()[0]).cast("array<double>"), F.col("fold"))
+    tables = [
+        (rows.groupBy("user_id").agg(means.alias("user_means")), "user_id"),
+        (taste_maps(by_tag(rows, movies).groupBy("user_id", "genre").agg(means.alias("means"))), "user_id"),
+        (materialize(rows.groupBy("movie_id").agg(means.alias("movie_means"))), "movie_id"),
+        (movie_tags(movies), "movie_id"),
+    ]
+    movie_mean, user_mean = F.expr("get(movie_means, fold)"), F.expr("get(user_means, fold)")
+    tag_means = F.expr("array_compact(transform(coalesce(tags, array()), tag -> get(tastes[tag].means, fold)))")
     return (
-        effects.attach(rows, movies)
-        .withColumn("baseline", effects.prediction(BASELINE_MODEL))
-        .withColumn("final", F.when(F.isnotnull("baseline"), effects.prediction(FINAL_MODEL)))
+        lookup_all(rows, tables)
+        .withColumns({"baseline": cap(movie_mean + user_mean - mu), "tag_means": tag_means})
+        .withColumn("final", F.when(F.isnotnull("baseline"), movie_mean + mean_over("tag_means", lambda m: m - mu)))
         .groupBy("fold")
         .agg(
             F.count("*").alias("n"),
             F.count("baseline").alias("n_scored"),
             rmse("baseline").alias("rmse_movie_user"),
-            rmse("final").alias("rmse_final"),
+            rmse(cap("final")).alias("rmse_final"),
         )
     )
 
@@ -59,33 +57,27 @@ def backtest_by_year(ratings: DataFrame) -> DataFrame:
     """
     dated = rated(ratings).where("ts IS NOT NULL")
     rows = dated.select("user_id", "movie_id", "rating", review_year().alias("review_yr"))
-    n_train, mu = _training_totals(rows, "review_yr", Window.orderBy("review_yr"))
-
-    def from_earlier_years(key: str) -> DataFrame:
-        return as_effects(_without_own(tally(rows, key, "review_yr"), Window.partitionBy(key).orderBy("review_yr")), mu)
-
-    tables = {"movie": from_earlier_years("movie_id"), "user": from_earlier_years("user_id")}
+    tables = [
+        (materialize(_earlier(rows, "movie_mean", "movie_id").drop("n")), ["movie_id", "review_yr"]),
+        (materialize(_earlier(rows, "user_mean", "user_id").drop("n")), ["user_id", "review_yr"]),
+    ]
+    # One row per calendar year.
+    overall = F.broadcast(_earlier(rows, "mu"))
     return (
-        FittedEffects(mu, tables, within=("review_yr",))
-        .predict(rows, BASELINE_MODEL)
-        .groupBy("review_yr")
+        lookup_all(rows, tables)
+        .join(overall, "review_yr", "left")
+        .withColumn("pred", cap(F.expr("movie_mean + user_mean - mu")))
+        .groupBy("review_yr", F.coalesce("n", F.lit(0)).alias("n_train"))
         .agg(F.count("*").alias("n"), F.count("pred").alias("n_scored"), rmse("pred").alias("rmse"))
-        .select("review_yr", n_train.alias("n_train"), "n", "n_scored", "rmse")
     )
 
 
-def _without_own(tallies: DataFrame, periods: WindowSpec) -> DataFrame:
-    """Replace each tally by the sum of the others in its window; drop it if there are none."""
-    return tallies.withColumns({name: F.sum(name).over(periods) - F.col(name) for name in ("n", "total")}).where("n > 0")
-
-
-def _training_totals(rows: DataFrame, period: str, periods: WindowSpec) -> tuple[Column, Column]:
-    """The size and the mean of the training set of each row's period, as lookups in constant maps."""
-    totals = collect_bounded(_without_own(tally(rows, period), periods), MAX_PERIODS, "periods")
-
-    def by_period(values: dict, kind: str) -> Column:
-        constant = F.create_map(*[F.lit(cell) for entry in values.items() for cell in entry])
-        return F.try_element_at(constant.cast(f"map<int, {kind}>"), F.col(period))
-
-    sizes = by_period({key: n for key, n, _ in totals}, "bigint")
-    return F.coalesce(sizes, F.lit(0)), by_period({key: total / n for key, n, total in totals}, "double")
+def _earlier(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Per group and year, the number `n` and the mean of the group's ratings in earlier years, if it has any."""
+    before = Window.partitionBy(*keys).orderBy("review_yr").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        tally(rows, *keys, "review_yr")
+        .withColumns({column: F.sum(column).over(before) for column in ("n", "total")})
+        .where("n > 0")
+        .select(*keys, "review_yr", "n", tally_mean().alias(name))
+    )

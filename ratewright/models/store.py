@@ -19,8 +19,6 @@ _TABLE_SCHEMAS = {
 
 def save_model(spark: SparkSession, effects: FittedEffects, path: str) -> None:
     """Publish the overall mean and all effect tables together, replacing the model at `path`."""
-    if effects.within:
-        raise ValueError(f"effects fitted within {effects.within} are for evaluation and cannot be saved")
     names = F.lit(list(effects.tables)).cast("array<string>")
     header = spark.range(1, numPartitions=1).select(effects.mu.alias("mu"), names.alias("tables"))
     parts = {"header": header, **{f"{name}_effects": table for name, table in effects.tables.items()}}

@@ -72,7 +72,7 @@ def range_distribution(ratings: DataFrame, rules: CohortRules = DEFAULT_RULES) -
 
 def keep_informative_users(ratings: DataFrame, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """The non-null ratings of active users whose ratings vary."""
-    kept = user_activity(ratings).where(rules.is_informative()).select("user_id")
+    kept = materialize(user_activity(ratings).where(rules.is_informative()).select("user_id"))
     return lookup(rated(ratings), kept, "user_id", "left_semi")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.draws import DEFAULT_SEED, pair_draw
 from ratewright.operators.lookup import lookup_all
 from ratewright.operators.ranking import number_rows
-from ratewright.sizing import collect_bounded
+from ratewright.sizing import collect_bounded, fan_out
 from ratewright.operators.tallies import count_by, rated
 from ratewright.storage.scratch import materialize
 
@@ -39,7 +39,7 @@ def split_ratings(
     seed: int = DEFAULT_SEED,
 ) -> Split:
     """Draw a stratified holdout and repair it. Every row ends up in exactly one of the two sets."""
-    drawn = materialize(draw_holdout(ratings, tiebreak, fraction, seed).drop("stratum"))
+    drawn = draw_holdout(ratings, tiebreak, fraction, seed).drop("stratum")
     kept, held_out = (drawn.where(side).drop("held_out") for side in ("NOT held_out", "held_out"))
     return repair_holdout(kept, held_out)
 
@@ -57,11 +57,12 @@ def draw_holdout(
     by the `tiebreak` columns (all columns by default). Rows without a rating are never held out.
 
     No stratum is sorted. Rows are counted per lot, the leading digits of their draw; the lots before
-    the one in which the quota runs out are held out whole, and only that one lot is ranked.
+    the one in which the quota runs out are held out whole, and only that one lot is ranked. The
+    input is read and hashed once, and the result is cheap to scan again.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    drawn = ratings.withColumn("_draw", pair_draw(seed)).withColumn("_lot", F.substring("_draw", 1, LOT_DIGITS))
+    drawn = materialize(fan_out(ratings, "user_id").withColumn("_lot", F.substring(pair_draw(seed), 1, LOT_DIGITS)))
     census = collect_bounded(count_by(rated(drawn), "rating", "_lot"), MAX_CENSUS_ROWS, "pairs of rating and lot")
     breaks, last_lots, quotas = _plan_cuts(census, Fraction(str(fraction)))
 
@@ -72,7 +73,7 @@ def draw_holdout(
     settled = placed.where(~is_contested).withColumn("held_out", F.coalesce(F.col("_lot") < last_lot, F.lit(False)))
 
     order = ["_draw", *(tiebreak or ratings.columns)]
-    contested = placed.where(is_contested)
+    contested = placed.where(is_contested).withColumn("_draw", pair_draw(seed))
     if sum(n for _, lot, n in census if lot in last_lots) <= MAX_WINDOW_ROWS:
         ranked = contested.withColumn("_rank", F.row_number().over(Window.partitionBy("stratum").orderBy(*order)))
     else:
@@ -80,7 +81,7 @@ def draw_holdout(
     decided = ranked.withColumn("held_out", F.col("_rank") <= F.try_element_at(F.lit(quotas), F.col("stratum")))
 
     columns = [*ratings.columns, "stratum", "held_out"]
-    return settled.select(*columns).unionByName(decided.select(*columns))
+    return settled.select(*columns).unionByName(materialize(decided.select(*columns)))
 
 
 def mark_known(rows: DataFrame, training: DataFrame) -> DataFrame:

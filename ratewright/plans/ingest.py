@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.concurrency import run_together
+from ratewright.sizing import fan_out
 from ratewright.sources.lines import OK, parse_movies, parse_ratings
 from ratewright.storage.parquet import write_tables
 from ratewright.storage.versions import VersionedFolder
@@ -36,11 +37,12 @@ class Ingested(NamedTuple):
 def ingest(lines: DataFrame, parse: Parser, out_dir: str) -> Ingested:
     """Parse lines with one of the formats in `ratewright.sources.lines` and publish both tables."""
     with VersionedFolder(lines.sparkSession, out_dir).publish() as folder:
-        return write_parsed(parse(lines), folder)
+        return write_parsed(lines, parse, folder)
 
 
-def write_parsed(parsed: DataFrame, folder: str) -> Ingested:
-    """Write parsed lines to `records` and `quarantine` in a new folder."""
+def write_parsed(lines: DataFrame, parse: Parser, folder: str) -> Ingested:
+    """Parse lines into `records` and `quarantine` in a new folder."""
+    parsed = parse(fan_out(lines, "line_id"))
     return Ingested(**write_tables(Ingested.of(parsed)._asdict(), folder))
 
 
@@ -48,7 +50,7 @@ def write_raw_inputs(rating_lines: DataFrame, movie_lines: DataFrame, folder: st
     """Ingest both raw files under a job's folder, and return the typed ratings and the catalogue."""
     ratings, movies = run_together(
         rating_lines.sparkSession,
-        lambda: write_parsed(parse_ratings(rating_lines), f"{folder}/ratings"),
-        lambda: write_parsed(parse_movies(movie_lines), f"{folder}/movies"),
+        lambda: write_parsed(rating_lines, parse_ratings, f"{folder}/ratings"),
+        lambda: write_parsed(movie_lines, parse_movies, f"{folder}/movies"),
     )
     return ratings.records, movies.records.drop("line_id")

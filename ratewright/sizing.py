@@ -7,23 +7,29 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MIN_FAN_OUT_BYTES = 2**19
+MAX_FAN_OUT_BYTES = 2**23
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` fit under the session's `spark.sql.autoBroadcastJoinThreshold`.
 
-    This is the optimizer's own estimate, taken from file sizes without running a job. Joins make it
-    err on the large side.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's own estimate, taken from file sizes without running a job. Joins make it err upwards."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` fit under the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a small input over all cores ahead of costly per-row work; leave a large one as it is.
+    """Spread an input of a few megabytes over all cores, ahead of costly work per row.
 
-    A few megabytes of Parquet are scanned by a single task, yet can hold a million ratings.
+    That much Parquet is scanned by a single task, yet can hold a million ratings. A larger input has
+    enough splits already, and a tiny one is not worth a shuffle; both are returned as they are.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys) if is_small(rows) else rows
+    if is_small(rows) and MIN_FAN_OUT_BYTES <= estimated_bytes(rows) <= MAX_FAN_OUT_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -7,6 +7,8 @@ makes a job fail: one that does not fit its format is `malformed` and has null f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions import computed_once
+
 OK = "ok"
 MALFORMED = "malformed"
 REPEAT = "repeat"
@@ -88,7 +90,7 @@ def _check(lines: DataFrame, pattern: str) -> DataFrame:
     """Add `text`, the line without one trailing carriage return, and whether it `fits` the pattern."""
     line = F.col("line")
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.withColumn("text", text).withColumn("fits", F.col("text").rlike(pattern))
+    return lines.withColumn("text", text).withColumn("fits", computed_once(F.col("text").rlike(pattern)))
 
 
 def _field(delimiter: str, position: int) -> Column:

@@ -4,20 +4,21 @@ import random
 
 import pytest
 
-from ratewright.models import recommend
+from ratewright.models.recommend import recommend
+from ratewright.operators.reshape import union_all
 from ratewright.queries.predictions import TOP_RECOMMENDATIONS_SQL
-from ratewright.sources.tables import read_tables
+from ratewright.sizing import local_frame
+from ratewright.sources.tables import MOVIES, read_tables
 from tests.support import assert_same_rows, run_sql, write_data_dir
 
 
 def assert_exact(spark, data_dir, showcase_size):
-    found = recommend.recommend(*read_tables(spark, data_dir, "ratings", "movies"), showcase_size=showcase_size)
+    found = recommend(*read_tables(spark, data_dir, "ratings", "movies"), showcase_size=showcase_size)
     assert_same_rows(found.toArrow(), run_sql(TOP_RECOMMENDATIONS_SQL, data_dir))
 
 
 @pytest.mark.parametrize("showcase_size", [1, 16])
-def test_on_awkward_tables(spark, awkward_dir, monkeypatch, showcase_size):
-    monkeypatch.setattr(recommend, "PAGE_SIZE", 3)
+def test_on_awkward_tables(spark, awkward_dir, showcase_size):
     assert_exact(spark, awkward_dir, showcase_size)
 
 
@@ -25,10 +26,19 @@ def test_on_sample_tables(spark, data_root):
     assert_exact(spark, f"{data_root}/sf0.01", showcase_size=64)
 
 
-def test_among_many_ties_and_with_a_user_who_has_seen_nearly_everything(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(recommend, "PAGE_SIZE", 2)
+def test_among_many_ties_and_with_a_user_who_has_seen_nearly_everything(spark, tmp_path):
     rng = random.Random(0)
     movies = [(movie, "Same", rng.choice(["A", "B", "A|B", "B|C", "A|B|C", None])) for movie in range(300)]
     ratings = [(rng.randrange(400), movie, 3.0 + movie % 3, 0) for movie in range(310) for _ in range(10)]
     ratings += [(-1, movie, 3.0 + movie % 3, 0) for movie in range(4, 310)]
     assert_exact(spark, write_data_dir(tmp_path, ratings=ratings, movies=movies), showcase_size=24)
+
+
+def test_means_that_differ_by_less_than_the_rounding_tie_by_id(spark):
+    # Each movie has one 4.5 among some 50,000 fives. Movie 1 has the lowest mean, but only by 4e-10.
+    ratings = union_all(
+        spark.range(count).selectExpr("1L AS user_id", f"{movie}L AS movie_id", "IF(id = 0, 4.5D, 5D) AS rating")
+        for movie, count in {1: 49_999, 2: 50_001, 3: 50_000}.items()
+    ).unionByName(spark.sql("SELECT 2L AS user_id, 9L AS movie_id, 3D AS rating"))
+    found = recommend(ratings, local_frame(spark, [], MOVIES), k=1, showcase_size=1)
+    assert found.select("user_id", "movie_id").collect() == [(2, 1)]
