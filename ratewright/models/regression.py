@@ -1,5 +1,6 @@
 """Linear models on top of the effects and of the catalogue."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,6 +18,7 @@ from ratewright.storage.scratch import materialize
 
 WEIGHTED_TERMS = ("movie", "user", "genre_mean", "taste_mean")
 RIDGE_PENALTY = 1.0
+MAX_DIRECT_FEATURES = 4096
 # A direction in which the terms vary less than this holds only rounding noise.
 MIN_VARIANCE = 1e-13
 
@@ -76,7 +78,10 @@ def predict_movie_means(ratings: DataFrame, movies: DataFrame, penalty: float =
         return described.select("movie_id", "n", F.lit(mean).cast("double").alias("pred"))
 
     encoder = CountVectorizer(inputCol="marks", outputCol="features", vocabSize=2**31 - 1).fit(examples)
-    # MLlib averages the errors and divides the penalty by the spread of the label.
+    # MLlib averages the errors and divides the penalty by the label's standard deviation: that of the
+    # population in its direct solver, and that of the sample in the iterative one for wide inputs.
+    if len(encoder.vocabulary) > MAX_DIRECT_FEATURES:
+        spread *= math.sqrt(count / (count - 1))
     ridge = LinearRegression(regParam=penalty * spread / count, standardization=False, tol=1e-14, maxIter=1000)
     model = ridge.fit(encoder.transform(examples))
     return model.transform(encoder.transform(described)).select("movie_id", "n", F.col("prediction").alias("pred"))

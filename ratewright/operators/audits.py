@@ -1,6 +1,6 @@
 """Find the rows and movies that break what feature extraction and the models assume."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.dates import review_year
@@ -9,12 +9,7 @@ from ratewright.functions.titles import release_year
 from ratewright.operators.features import movie_years
 from ratewright.operators.lookup import lookup
 from ratewright.operators.reshape import stack
-from ratewright.operators.tallies import count_by
-
-
-def rows_where(condition: Column) -> Column:
-    """Over rows that each stand for `n` ratings: how many ratings meet the condition, 0 if none."""
-    return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+from ratewright.operators.tallies import count_by, rows_where
 
 
 def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -22,7 +17,7 @@ def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     patterns = count_by(ratings, "movie_id", review_year().alias("review_yr"), F.isnull("rating").alias("unrated"))
     listed = movie_years(movies).withColumn("listed", F.lit(True))
     gaps = patterns.join(listed, "movie_id", "left").agg(
-        rows_where(F.lit(True)).alias("rows"),
+        rows_where().alias("rows"),
         rows_where(F.col("unrated")).alias("null_rating"),
         rows_where(F.isnull("review_yr")).alias("null_ts"),
         rows_where(F.isnull("listed")).alias("unlisted_movie"),

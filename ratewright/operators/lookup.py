@@ -10,9 +10,11 @@ side is a fresh aggregate, and most lookup tables are.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,27 +30,60 @@ SALTS_PER_PARTITION = 8
 Keys = str | Sequence[str]
 
 _SALT = "_salt"
+_TICKET = "_ticket"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` with one row per key. `how` is left, inner, left_semi or left_anti."""
+    """Join `rows` to a `table` in which no key is hot. `how` is left, inner, left_semi or left_anti."""
     return lookup_all(rows, [(table, on)], how)
 
 
 def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left") -> DataFrame:
-    """Look up several (table, keys) in turn. Neighbours with the same keys share a sample and a shuffle."""
-    joined, salting = rows, None
+    """Look up several (table, keys). Tables with the same keys share a sample and a shuffle.
+
+    Large tables are joined in the order given, so the widest belongs last. Small ones are joined after
+    them, which keeps their columns out of the shuffles.
+    """
     may_be_skewed = not is_small(rows)
+    large, small = defaultdict(list), []
     for table, on in tables:
-        keys = [on] if isinstance(on, str) else list(on)
-        if not may_be_skewed or is_small(table):
-            joined = joined.join(table, keys, how)
-            continue
-        if salting is None or list(salting.key_types) != keys:
-            salting = Salting.measure(rows, keys)
-            joined = salting.scatter(joined)
-        joined = joined.join(salting.copy(table), salting.join_keys, how)
-    return joined.select(*rows.columns, *[name for name in joined.columns if name not in (*rows.columns, _SALT)])
+        keys = (on,) if isinstance(on, str) else tuple(on)
+        if may_be_skewed and not is_small(table):
+            large[keys].append(table)
+        else:
+            small.append((table, list(keys)))
+
+    saltings = {keys: Salting.measure(rows, keys) for keys in large}
+    joined = _with_ticket(rows) if any(salting.hot_hashes for salting in saltings.values()) else rows
+    for keys, salting in saltings.items():
+        joined = salting.scatter(joined)
+        for table in large[keys]:
+            joined = joined.join(salting.copy(table), salting.join_keys, how)
+    for table, keys in small:
+        joined = joined.join(table, keys, how)
+
+    present = set(joined.columns)
+    in_order = dict.fromkeys(chain(rows.columns, *[table.columns for table, _ in tables]))
+    return joined.select(*[name for name in in_order if name in present])
+
+
+def _with_ticket(rows: DataFrame) -> DataFrame:
+    """Add a number that differs even between identical rows, from which their salt is drawn.
+
+    It must come out the same when a lost task is run again, which rules out random numbers and counters.
+    A row's position in its Parquet file does. Other rows use their partition and their ids.
+    """
+    if _is_parquet_scan(rows):
+        return rows.withColumn(_TICKET, F.hash(rows.metadataColumn("_metadata").row_index))
+    whole_numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    return rows.withColumn(_TICKET, F.hash(F.spark_partition_id(), *whole_numbers))
+
+
+def _is_parquet_scan(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
 
 
 @dataclass(frozen=True)
@@ -87,15 +122,10 @@ class Salting:
         return [*self.key_types, _SALT] if self.hot_hashes else list(self.key_types)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give every row of a hot key one of the salts.
-
-        The input partition takes part so that even identical rows are spread. Unlike a random number
-        or a row position, it is the same when a lost task is run again.
-        """
+        """Give every row of a hot key one of the salts, by its ticket."""
         if not self.hot_hashes:
             return rows
-        whole_numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-        return rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *whole_numbers), self._salts_of_key()))
+        return rows.withColumn(_SALT, F.pmod(_TICKET, self._salts_of_key()))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat the table row of every hot key once per salt."""
@@ -126,7 +156,7 @@ def pinned(rows: DataFrame, key: str) -> Iterator[PinnedRows]:
     """Salt, partition, sort and cache `rows` once, for an iterative job that looks up `key` on every pass."""
     salting = Salting.measure(rows, [key])
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = salting.scatter(rows).repartition(partitions, *salting.join_keys)
+    laid_out = salting.scatter(_with_ticket(rows)).drop(_TICKET).repartition(partitions, *salting.join_keys)
     cached = laid_out.sortWithinPartitions(*salting.join_keys).persist()
     try:
         cached.count()

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions import ColumnOrName, as_column
 from ratewright.functions.ages import AGE_BANDS, age_bucket
 from ratewright.functions.dates import review_year
 from ratewright.functions.genres import first_genre, pieces, tags
 from ratewright.functions.stars import whole_star
 from ratewright.functions.titles import release_year
-from ratewright.operators.audits import rows_where
 from ratewright.operators.ranking import number_rows
-from ratewright.operators.reshape import stack, union_all, union_labelled
+from ratewright.operators.reshape import stack, union_all
 from ratewright.operators.tallies import (
     as_means,
     count_by,
@@ -20,6 +20,7 @@ from ratewright.operators.tallies import (
     merge_tallies,
     movie_year_tallies,
     rated,
+    rows_where,
     tag_tallies,
     tally,
     with_ages,
@@ -41,7 +42,7 @@ def profile_enriched(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         count_by(ratings, "movie_id", *presence)
         .join(movies, "movie_id", "left")
         .agg(
-            rows_where(F.lit(True)).alias("n_rows"),
+            rows_where().alias("n_rows"),
             *[rows_where(F.isnull(field.name)).alias(field.name) for field in fields],
         )
     )
@@ -59,7 +60,7 @@ def headline_numbers(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         tally(ratings, "movie_id")
         .join(movies.select("movie_id", "genres", release_year().alias("release_yr")), "movie_id", "left")
         .agg(
-            rows_where(F.lit(True)).alias("n_ratings"),
+            rows_where().alias("n_ratings"),
             (F.sum("total") / F.sum("n")).alias("mean_rating"),
             F.count("*").alias("n_movies"),
             F.count_distinct("genres").alias("n_genre_combinations"),
@@ -85,53 +86,53 @@ def answer_questions(
     genres: Sequence[str] = QUESTION_GENRES,
 ) -> DataFrame:
     """The standard first questions about a training set, as rows of `question`, `label` and `n`."""
-    per_movie = count_by(ratings, "movie_id").join(movies, "movie_id", "left")
-    per_rating = count_by(ratings, "rating")
-    n_columns = F.lit(len({*ratings.columns, *movies.columns})).cast("long")
-
-    def answers(source: DataFrame, questions: dict) -> DataFrame:
-        cells = [
-            F.struct(F.lit(question).alias("question"), F.lit(label).alias("label"), answer.alias("n"))
-            for question, labelled in questions.items()
-            for label, answer in labelled.items()
-        ]
-        return source.agg(F.array(*cells).alias("answers")).select(F.inline("answers"))
-
-    def most_frequent(counts: DataFrame, key: str) -> DataFrame:
-        return counts.orderBy(F.desc("n"), key).limit(1).select(F.col(key).cast("string").alias("label"), "n")
-
-    about_movies = {
-        "size": {"rows": rows_where(F.lit(True)), "columns": n_columns},
-        "distinct": {"movies": F.count("*")},
-        "genre_contains": {genre: rows_where(F.col("genres").contains(genre)) for genre in genres},
-    }
-    about_ratings = {"rating_equals": {str(value): rows_where(F.col("rating") == value) for value in rating_values}}
-    tops = {
-        "top_title": most_frequent(merge_counts(per_movie.where("title != ''"), "title"), "title"),
-        "top_rating": most_frequent(rated(per_rating), "rating"),
-    }
-    return union_all(
-        [
-            answers(per_movie, about_movies),
-            answers(per_rating, about_ratings),
-            answers(ratings, {"distinct": {"users": F.count_distinct("user_id")}}),
-            union_labelled(tops, "question"),
-        ]
+
+    def answer(question: str, label: str | Column, n: Column) -> Column:
+        return F.struct(F.lit(question).alias("question"), F.lit(label).alias("label"), n.cast("long").alias("n"))
+
+    def most_frequent(question: str, key: str, eligible: Column) -> Column:
+        top = F.min(F.when(eligible, F.struct(-F.col("n"), key, "n")))
+        return answer(question, top[key].cast("string"), top.n)
+
+    per_title = (
+        count_by(ratings, "movie_id")
+        .join(movies, "movie_id", "left")
+        .groupBy("title")
+        .agg(
+            rows_where().alias("n"),
+            F.count("*").alias("n_movies"),
+            F.array(*[rows_where(F.col("genres").contains(genre)) for genre in genres]).alias("per_genre"),
+        )
     )
+    about_movies = [
+        answer("size", "rows", rows_where()),
+        answer("size", "columns", F.lit(len({*ratings.columns, *movies.columns}))),
+        answer("distinct", "movies", F.sum("n_movies")),
+        *[answer("genre_contains", genre, F.sum(F.get("per_genre", index))) for index, genre in enumerate(genres)],
+        most_frequent("top_title", "title", F.col("title") != ""),
+    ]
+    about_ratings = [
+        *[answer("rating_equals", str(value), rows_where(F.col("rating") == value)) for value in rating_values],
+        most_frequent("top_rating", "rating", F.isnotnull("rating")),
+    ]
+    about_users = [answer("distinct", "users", F.count_distinct("user_id"))]
+    sources = [(per_title, about_movies), (count_by(ratings, "rating"), about_ratings), (ratings, about_users)]
+    answers = union_all(source.agg(F.array(*cells).alias("answers")) for source, cells in sources)
+    return answers.select(F.inline("answers")).dropna(subset=["label"]).fillna(0, ["n"])
 
 
 def means_along_all_dimensions(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Count and mean rating per `dimension` and `label`: overall, by whole star, tag, both years and age."""
 
-    def along(tallies: DataFrame, dimensions: dict) -> DataFrame:
-        labels = {name: [value.cast("string")] for name, value in dimensions.items()}
+    def along(tallies: DataFrame, **dimensions: ColumnOrName) -> DataFrame:
+        labels = {name: [as_column(value).cast("string")] for name, value in dimensions.items()}
         return tallies.select(stack(labels, "dimension", "label"), "n", "total")
 
     by_years = merge_tallies(with_ages(movie_year_tallies(ratings), movies), "review_yr", "release_yr", "movie_age")
     parts = [
-        along(tally(ratings, "rating"), {"all": F.lit("all"), "whole_star": whole_star()}),
-        along(tag_tallies(tally(ratings, "movie_id"), movies), {"tag": F.col("genre")}),
-        along(by_years, {"review_yr": F.col("review_yr"), "release_yr": F.col("release_yr"), "age": F.col("movie_age")}),
+        along(tally(ratings, "rating"), all=F.lit("all"), whole_star=whole_star()),
+        along(tag_tallies(tally(ratings, "movie_id"), movies), tag="genre"),
+        along(by_years, review_yr="review_yr", release_yr="release_yr", age="movie_age"),
     ]
     return as_means(merge_tallies(union_all(parts), "dimension", "label"))
 

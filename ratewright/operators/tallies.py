@@ -30,6 +30,11 @@ def merge_counts(counts: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
+def rows_where(condition: Column | None = None) -> Column:
+    """An aggregate over counts: how many of the counted rows meet the condition, or all of them; 0 if none."""
+    return F.coalesce(F.sum("n" if condition is None else F.when(condition, F.col("n"))), F.lit(0))
+
+
 def tally(ratings: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Tally the non-null ratings of each group."""
     return rated(ratings).groupBy(*keys).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))

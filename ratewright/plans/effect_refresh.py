@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from ratewright.models.effects import as_effects, pooled_mean
 from ratewright.operators.reshape import stack
 from ratewright.operators.tallies import merge_tallies, rated, unit_tallies
-from ratewright.storage.batch_tables import AppendTable, MergeTable
+from ratewright.storage.batch_tables import HISTORY_BATCH, AppendTable, MergeTable
 from ratewright.storage.scratch import materialize
 
-HISTORY_BATCH = 0
-
 
 class EffectStore:
     """Stored tallies per movie and user, with a ledger of the event ids that they already count.

@@ -38,7 +38,9 @@ def write_exports(ratings: DataFrame, movies: DataFrame, folder: str) -> CsvExpo
 def _write_checked_catalogue(movies: DataFrame, path: str) -> DataFrame:
     """Write the catalogue and fail if it reads back changed. It holds every text of both exports."""
     reloaded = write_csv(movies, path)
-    digest = F.xxhash64(F.to_json(F.struct("movie_id", *[F.nullif(text, F.lit(NA)).alias(text) for text in ("title", "genres")])))
+    texts = [F.nullif(name, F.lit(NA)).alias(name) for name in ("title", "genres")]
+    digest = F.xxhash64(F.to_json(F.struct("movie_id", *texts)))
+    # The digest of a row that is in both tables cancels itself out.
     if movies.unionByName(reloaded).agg(F.bit_xor(digest)).first()[0]:
         raise ValueError(f"the catalogue does not read back unchanged from {path}; does a text hold a line break?")
     return reloaded

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.sizing import is_small, local_frame
 from ratewright.storage.versions import DELTA, FULL, Version, VersionedFolder
 
+# By convention batch 0 is the history that a table starts from, if it has one.
+HISTORY_BATCH = 0
 MAX_DELTAS = 16
 
 

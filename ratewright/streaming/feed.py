@@ -17,9 +17,9 @@ from ratewright.operators.features import by_tag
 from ratewright.operators.tallies import as_means, merge_tallies, rated, tally, unit_tallies
 from ratewright.plans.current_ratings import as_changes, current_ratings_table
 from ratewright.plans.predictions import train_and_store
-from ratewright.storage.batch_tables import AppendTable, MergeTable
+from ratewright.storage.batch_tables import HISTORY_BATCH, AppendTable, MergeTable
 from ratewright.storage.versions import VersionedFolder
-from ratewright.streaming.live_table import HISTORY_BATCH, LiveTable, Transform
+from ratewright.streaming.live_table import LiveTable, Transform
 
 
 def current_ratings(spark: SparkSession, folder: str) -> LiveTable:
@@ -31,10 +31,13 @@ def current_ratings(spark: SparkSession, folder: str) -> LiveTable:
 def movie_effects(spark: SparkSession, folder: str) -> LiveTable:
     """Each movie's count, mean and effect. The overall mean is applied on reading, so no effect goes stale."""
 
+    def changes(events: DataFrame) -> DataFrame:
+        return unit_tallies(events, "movie_id")
+
     def present(tallies: DataFrame) -> DataFrame:
         return as_means(tallies).withColumn("effect", F.col("mean_rating") - pooled_mean(tallies))
 
-    return _live_tallies(spark, folder, {"movie_id": "bigint"}, lambda events: unit_tallies(events, "movie_id"), present)
+    return _live_tallies(spark, folder, {"movie_id": "bigint"}, changes, present)
 
 
 def user_tag_means(movies: DataFrame, folder: str) -> LiveTable:

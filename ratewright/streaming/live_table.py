@@ -7,10 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ratewright.storage.batch_tables import AppendTable
-
-# Batch 0 of a table is reserved for the history that it may start from.
-HISTORY_BATCH = 0
+from ratewright.storage.batch_tables import HISTORY_BATCH, AppendTable
 
 # A copy of an event may come any time later, so no watermark can expire the ids seen. They go to disk.
 STATE_SETTINGS = {

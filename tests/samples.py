@@ -24,8 +24,8 @@ TITLES = [
     "Back\\slash \\\" (1975)",
     "Trailing backslash\\",
     "#1 Fan (1899)",
-    "Café \U0001f3ac (2008)",
-    "Wide digits (１９９９)",
+    "Cafe\u0301 \U0001f3ac (2008)",
+    "Wide digits (\uff11\uff19\uff19\uff19)",
     "Typo (9999)",
     "Ancient (0001)",
     "Tab\there (1960)",
@@ -45,7 +45,7 @@ GENRES = [
     "(untagged)",
     "A|B|C|D|E|F|G|Drama",
     "A|B|C|D|E|F|G|H|I|Drama",
-    "～|\U0001f3ac",
+    "\uff5e|\U0001f3ac",
     'Odd, "tag"',
 ]
 TAGS = ["Comedy", "Drama", "Quest", "Romance", "Thriller"]
@@ -66,10 +66,10 @@ BAD_RATING_LINES = [
     "1::2::NA::4",
     " 1::2::3::4",
     "1::2::3::4 ",
-    "1::2::3::4 ",
+    "1::2::3::4\u2028",
     "1::2::3::4\x85",
     "-1::2::3::4",
-    "١::2::3::4",
+    "\u0661::2::3::4",
     "1:::2::3::4",
     "1234567890123456789::2::3::4",
     "1::2::3::12345678901",
@@ -81,7 +81,7 @@ ODD_MOVIE_LINES = [
     "x::Bad id (1990)::Drama",
     " 5::Padded id::Drama",
     "1234567890123456789::Too long::Drama",
-    "5 ",
+    "5\u2028",
     "001::Same id again (1990)::Quest",
     "901",
     "902::",
@@ -100,7 +100,7 @@ EXPORT_LINES = [
     "NA,NA,NA,NA,NA,NA",
     '1,2,3,4,"NA",""',
     '1,2,3,4,""",""",NA',
-    '1,2,3,4," padded ","\U0001f3ac "',
+    '1,2,3,4," padded ","\U0001f3ac\u2028"',
     '1,2,3,4,"' + 'la, ""la"" ' * 20_000 + '","Drama"',
     None,
     "",

@@ -32,7 +32,8 @@ def first_csv_lines(folder):
 def test_ingest_quarantines_the_original_text_and_a_rerun_replaces_it(spark, tmp_path):
     ingest(local_frame(spark, numbered(["9::9::1::9", "old"]), LINES), parse_ratings, str(tmp_path))
     ingest(local_frame(spark, numbered([*BAD_RATING_LINES, "1::2::3::4"]), LINES), parse_ratings, str(tmp_path))
-    records, quarantine = (spark.read.parquet(str(published(spark, tmp_path) / name)) for name in ("records", "quarantine"))
+    folder = published(spark, tmp_path)
+    records, quarantine = (spark.read.parquet(str(folder / name)) for name in ("records", "quarantine"))
     assert records.drop("line_id").collect() == [(1, 2, 3.0, 4)]
     assert sorted(quarantine.select("line_id", "line").collect()) == numbered(BAD_RATING_LINES)
 
@@ -71,7 +72,13 @@ def test_an_export_that_would_lose_text_is_not_published(spark, tmp_path):
 
 def test_upsert_precedence(spark, tmp_path):
     log = [(1, 1, 2.0, 50), (1, 1, 3.0, 50), (1, 2, 5.0, 50), (1, 3, 5.0, 50), (1, 4, 5.0, None)]
-    feed = [(7, 1, 2, 1.0, 50, 0), (6, 1, 2, 4.0, 50, 0), (8, 1, 3, 1.0, 49, 0), (9, 1, 4, 1.0, 0, 0), (10, 1, 1, None, 99, 0)]
+    feed = [
+        (7, 1, 2, 1.0, 50, 0),
+        (6, 1, 2, 4.0, 50, 0),
+        (8, 1, 3, 1.0, 49, 0),
+        (9, 1, 4, 1.0, 0, 0),
+        (10, 1, 1, None, 99, 0),
+    ]
     upsert_ratings(local_frame(spark, log, RATINGS), str(tmp_path))
     merged = upsert_ratings(local_frame(spark, feed, SCHEMAS["rating_feed"]), str(tmp_path))
     assert dict(merged.select("movie_id", "rating").collect()) == {1: 3.0, 2: 1.0, 3: 5.0, 4: 1.0}
@@ -122,7 +129,8 @@ def test_the_report_command_goes_from_text_files_to_all_tables(spark, data_root,
     expected = {
         "counts_by_rating": f"rating, {counted} FROM rated GROUP BY ALL",
         "counts_by_whole_star": f"whole_star, {counted} FROM rated GROUP BY ALL",
-        "counts_by_first_genre": f"string_split(genres, '|')[1] AS first_genre, whole_star, {counted} FROM rated GROUP BY ALL",
+        "counts_by_first_genre": f"""string_split(genres, '|')[1] AS first_genre, whole_star, {counted}
+            FROM rated GROUP BY ALL""",
         "counts_by_review_year": f"review_yr, {counted} FROM rated GROUP BY ALL",
         "means_by_review_year": f"review_yr, {averaged} FROM rated WHERE review_yr NOT IN (1995, 2009) GROUP BY ALL",
         "means_by_release_year": f"release_yr, {averaged} FROM rated GROUP BY ALL",

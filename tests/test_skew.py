@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ratewright.operators.lookup import lookup, lookup_all, pinned
 from ratewright.operators.ranking import number_rows, top_with_ties
 from ratewright.sizing import local_frame
+from ratewright.storage.scratch import materialize
 from tests.support import assert_same_rows, bag, session_settings
 
 ROWS = 900_000
@@ -51,6 +52,10 @@ def test_a_lookup_spreads_even_identical_rows(facts, titles):
     assert largest_share(lookup(facts, titles, "movie_id")) < 0.15
 
 
+def test_identical_rows_are_spread_even_from_a_single_file(facts, titles):
+    assert largest_share(lookup(materialize(facts.coalesce(1)), titles, "movie_id")) < 0.15
+
+
 def test_chained_lookups_are_spread_on_each_key(spark, facts, titles):
     names = spark.range(8000).selectExpr("id AS user_id", "-id AS name")
     joined = lookup_all(facts, [(titles, "movie_id"), (names, "user_id")])
@@ -67,7 +72,9 @@ def test_pinned_rows_are_spread_and_released(facts, titles):
 
 
 def test_row_numbers_equal_those_of_a_window(spark):
-    rows = spark.range(30_000, numPartitions=5).selectExpr("IF(id % 3 = 0, 0, id % 40) AS team", "id * id % 11 AS goals")
+    rows = spark.range(30_000, numPartitions=5).selectExpr(
+        "IF(id % 3 = 0, 0, id % 40) AS team", "id * id % 11 AS goals"
+    )
     by_window = rows.withColumn("place", F.row_number().over(Window.partitionBy("team").orderBy(F.desc("goals"))))
     assert bag(number_rows(rows, [F.desc("goals")], within=["team"])) == bag(by_window)
 

@@ -42,7 +42,8 @@ def test_feed_results_survive_stops_on_either_side_of_a_write(spark, awkward_dir
     open_result(history, movies, str(folder)).catch_up(deliver(spark, inbox, "rating_feed", 0))
 
     def resume(piece):
-        return open_result(unreadable(history), movies, str(folder)).catch_up(deliver(spark, inbox, "rating_feed", piece))
+        reopened = open_result(unreadable(history), movies, str(folder))
+        return reopened.catch_up(deliver(spark, inbox, "rating_feed", piece))
 
     forget_commit(folder, 0)
     with stopped_before_publishing():
