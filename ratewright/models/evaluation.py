@@ -1,18 +1,20 @@
 """Measure models on held-out ratings. Each function scores all its models in one pass over the test rows."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.concurrency import run_together
 from ratewright.functions.ages import band
 from ratewright.functions.metrics import error, rmse, squared_error
 from ratewright.functions.stars import MAX_STARS, cap
 from ratewright.models.additive import ALL_MODELS, BASELINE_MODEL, FINAL_MODEL, fit, term
 from ratewright.models.effects import mean_taste, shrunk
-from ratewright.operators.reshape import stack
-from ratewright.operators.tallies import rated
+from ratewright.operators.reshape import aggregate_cases, stack
+from ratewright.operators.tallies import rated, rows_where
+from ratewright.storage.scratch import materialize
 
 # Bands of a user's number of training ratings, by inclusive upper end.
 ACTIVITY_BANDS = {"0": 0, "1-9": 9, "10-99": 99, "100+": float("inf")}
@@ -33,22 +35,19 @@ def compare_models(
     errors = effects.attach(rated(validation), movies).select(
         [squared_error(effects.prediction(model)).alias(model) for model in models]
     )
-    totals = errors.selectExpr(
-        "count(*) AS n",
-        *[f"struct(count(`{model}`) AS n, sqrt(avg(`{model}`)) AS rmse) AS `{model}`" for model in models],
-    )
-    return totals.unpivot("n", list(models), "model", "scored").selectExpr(
-        "model",
-        "n",
-        "n - scored.n AS n_missing",
-        "scored.rmse AS rmse_scored",
-        "IF(scored.n = n, scored.rmse, NULL) AS rmse",
+    findings = {
+        model: F.expr(f"struct(count(*) AS n, count(`{model}`) AS n_scored, sqrt(avg(`{model}`)) AS rmse_scored)")
+        for model in models
+    }
+    return aggregate_cases(errors, findings, "model").selectExpr(
+        "model", "n", "n - n_scored AS n_missing", "rmse_scored", "IF(n_scored = n, rmse_scored, NULL) AS rmse"
     )
 
 
 def rank_models(comparison: DataFrame) -> DataFrame:
     """Add `place` to a comparison and sort it: lowest `rmse` first, null last, ties by model."""
-    return comparison.withColumn("place", F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), "model")))
+    best_first = Window.orderBy(F.asc_nulls_last("rmse"), "model")
+    return comparison.withColumn("place", F.row_number().over(best_first)).orderBy("place")
 
 
 def errors_by_tag(training: DataFrame, test: DataFrame, movies: DataFrame) -> DataFrame:
@@ -85,40 +84,40 @@ def audit_range(training: DataFrame, test: DataFrame, movies: DataFrame, models:
     raw = effects.attach(rated(test), movies).select(
         "rating", *[effects.raw_prediction(model).alias(label) for label, model in models.items()]
     )
-    findings = [
-        F.struct(
+    findings = {
+        label: F.struct(
             F.count(label).alias("n"),
             F.count_if(F.col(label) > MAX_STARS + RANGE_TOLERANCE).alias("n_above"),
             F.count_if(F.col(label) < -RANGE_TOLERANCE).alias("n_below"),
             rmse(label).alias("rmse_raw"),
             rmse(cap(label)).alias("rmse_capped"),
             rmse(cap(label, lower=0.0)).alias("rmse_clamped"),
-        ).alias(label)
+        )
         for label in models
-    ]
-    return raw.agg(*findings).unpivot([], list(models), "model", "findings").select("model", "findings.*")
+    }
+    return aggregate_cases(raw, findings, "model")
 
 
 def compare_training_sets(training_sets: Mapping[str, DataFrame], test: DataFrame) -> DataFrame:
     """Fit the movie and user model on each labelled set and measure all on the rows that all can predict."""
-    labels = list(training_sets)
-    fits = run_together(
-        test.sparkSession, *[lambda rows=rows: fit(rows, models=[BASELINE_MODEL]) for rows in training_sets.values()]
-    )
     scored = rated(test).select("user_id", "movie_id", "rating")
-    for index, effects in enumerate(fits):
-        scored = effects.predict(scored, BASELINE_MODEL).withColumnRenamed("pred", f"pred_{index}")
-    in_common = F.expr(" AND ".join(f"pred_{index} IS NOT NULL" for index in range(len(fits))))
-    findings = [
-        F.struct(
-            F.lit(effects.tables["movie"].agg(F.sum("n")).first()[0] or 0).cast("long").alias("n_train"),
-            F.count_if(F.isnull(f"pred_{index}")).alias("n_missing"),
+    sizes = {}
+    for label, training in training_sets.items():
+        effects = fit(training, models=[BASELINE_MODEL])
+        sizes[label] = effects.tables["movie"].agg(rows_where()).first()[0]
+        scored = materialize(effects.predict(scored, BASELINE_MODEL).withColumnRenamed("pred", label))
+
+    in_common = reduce(and_, [F.isnotnull(label) for label in sizes])
+    findings = {
+        label: F.struct(
+            F.lit(size).cast("long").alias("n_train"),
+            F.count_if(F.isnull(label)).alias("n_missing"),
             F.count_if(in_common).alias("n_common"),
-            rmse(F.when(in_common, F.col(f"pred_{index}"))).alias("rmse"),
-        ).alias(labels[index])
-        for index, effects in enumerate(fits)
-    ]
-    return scored.agg(*findings).unpivot([], labels, "training_set", "findings").select("training_set", "findings.*")
+            rmse(F.when(in_common, F.col(label))).alias("rmse"),
+        )
+        for label, size in sizes.items()
+    }
+    return aggregate_cases(scored, findings, "training_set")
 
 
 def tune_shrinkage(
@@ -126,15 +125,14 @@ def tune_shrinkage(
 ) -> DataFrame:
     """The final model's `rmse` with its effects shrunk by each `penalty`; `is_best` marks the lowest."""
     effects = fit(training, movies, [FINAL_MODEL])
-    predictions = [
-        (effects.mu + shrunk(term("movie"), F.col("movie_n"), penalty) + mean_taste("matched", penalty))
+    predictions = {
+        penalty: [effects.mu + shrunk(term("movie"), F.col("movie_n"), penalty) + mean_taste("matched", penalty)]
         for penalty in penalties
-    ]
-    by_penalty = stack({penalty: [raw] for penalty, raw in zip(penalties, predictions, strict=True)}, "penalty", "raw")
+    }
     return (
         effects.attach(rated(test), movies)
         .where(term("movie").isNotNull())
-        .select("rating", by_penalty)
+        .select("rating", stack(predictions, "penalty", "raw"))
         .groupBy("penalty")
         .agg(F.count("*").alias("n"), rmse(cap("raw")).alias("rmse"))
         .withColumn("is_best", F.row_number().over(Window.orderBy("rmse", "penalty")) == 1)

@@ -38,6 +38,7 @@ def segment_users(ratings: DataFrame, movies: DataFrame, segments: int = SEGMENT
     assigned = kmeans.fit(points).transform(points)
 
     # The fitted centres lag one step behind the assignment, so the true means are taken afresh.
+    # There is one per segment, of at most `MAX_DIMENSIONS` values.
     centres = (
         assigned.select("segment", F.posexplode("vector").alias("axis", "value"))
         .groupBy("segment", "axis")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
-from ratewright.sizing import is_small
+from ratewright.sizing import is_small, partitions_for, shuffle_partitions
 
 SAMPLE_FRACTION = 0.002
 ROWS_PER_SALT = 20_000
@@ -112,7 +112,7 @@ class Salting:
             .collect()
         )
         wanted = math.ceil(hottest[0].n / sampled_per_salt) if hottest else 1
-        useful = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        useful = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         key_types = {key: rows.schema[key].dataType for key in keys}
         return cls(key_types, [row.key_hash for row in hottest], min(wanted, useful))
 
@@ -155,8 +155,7 @@ class PinnedRows:
 def pinned(rows: DataFrame, key: str) -> Iterator[PinnedRows]:
     """Salt, partition, sort and cache `rows` once, for an iterative job that looks up `key` on every pass."""
     salting = Salting.measure(rows, [key])
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = salting.scatter(_with_ticket(rows)).drop(_TICKET).repartition(partitions, *salting.join_keys)
+    laid_out = salting.scatter(_with_ticket(rows)).drop(_TICKET).repartition(partitions_for(rows), *salting.join_keys)
     cached = laid_out.sortWithinPartitions(*salting.join_keys).persist()
     try:
         cached.count()

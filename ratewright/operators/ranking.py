@@ -23,19 +23,23 @@ def number_rows(
         .sortWithinPartitions(*within, *order)
         .select(*rows.columns, F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias(name))
     )
-    return chain_slices(materialize(sliced), ["_slice"], name, within).select(*rows.columns, name)
+    return chain_slices(sliced, ["_slice"], name, within).select(*rows.columns, name)
 
 
 def chain_slices(rows: DataFrame, slices: Sequence[str], counter: str, within: Sequence[str] = ()) -> DataFrame:
-    """Turn a `counter` that is consecutive inside each slice into one that runs from 1 across the slices."""
+    """Turn a `counter` that is consecutive inside each slice into one that runs from 1 across the slices.
+
+    The rows are written first, because a second evaluation might slice them differently.
+    """
     keys = [*within, *slices]
+    stored = materialize(rows)
     so_far = Window.partitionBy(*within).orderBy(*slices)
-    shifts = (
-        rows.groupBy(*keys)
+    shifts = materialize(
+        stored.groupBy(*keys)
         .agg(F.count("*").alias("_size"), F.max(counter).alias("_last"))
         .select(*keys, (F.sum("_size").over(so_far) - F.col("_last")).alias("_shift"))
     )
-    return rows.join(shifts, keys).withColumn(counter, F.col(counter) + F.col("_shift")).drop("_shift")
+    return stored.join(shifts, keys).withColumn(counter, F.col(counter) + F.col("_shift")).drop("_shift")
 
 
 def place_by_count(summary: DataFrame, key: str) -> DataFrame:

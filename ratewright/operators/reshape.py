@@ -15,6 +15,12 @@ def stack(cases: Mapping[str | int, Sequence[ColumnOrName]], *names: str) -> Col
     return F.stack(F.lit(len(cases)), *cells).alias(*names)
 
 
+def aggregate_cases(rows: DataFrame, cases: Mapping[str, Column], name: str) -> DataFrame:
+    """Compute a struct of aggregates per case in one pass, and return one row per case with its key in `name`."""
+    totals = rows.agg(*[aggregates.alias(key) for key, aggregates in cases.items()])
+    return totals.unpivot([], None, name, "_case").select(name, "_case.*")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Append DataFrames by column name, keeping repeats."""
     return reduce(DataFrame.unionByName, parts)

@@ -81,4 +81,4 @@ def leaderboard(split: Split, movies: DataFrame) -> DataFrame:
     The winner is chosen and measured on the same rows, so its error is a little optimistic.
     """
     comparison = compare_models(split.training, split.validation, movies, list(REPORT_MODELS))
-    return rank_models(comparison.drop("n").replace(REPORT_MODELS, subset=["model"])).orderBy("place")
+    return rank_models(comparison.drop("n").replace(REPORT_MODELS, subset=["model"]))

@@ -32,6 +32,7 @@ def approx_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the movies that hold at least 0.2% of the log, without counting all the others."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     popular = sketches.heavy_hitters(ratings, "movie_id")
+    # At most 500 movies can each hold that share.
     titles = movies.join(F.broadcast(popular), "movie_id", "left_semi")
     return popular.join(titles, "movie_id", "left").select("movie_id", "title", F.col("n").alias("n_estimate"))
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MIN_FAN_OUT_BYTES = 2**19
-MAX_FAN_OUT_BYTES = 2**23
+MIB = 2**20
+MIN_PARTITION_BYTES = MIB
+MIN_FAN_OUT_BYTES = MIB // 2
+MAX_FAN_OUT_BYTES = 8 * MIB
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,6 +23,18 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's `spark.sql.shuffle.partitions`."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """A fixed number of partitions: the session's, or as few as one per core if the rows would not fill them."""
+    spark = rows.sparkSession
+    filled = max(estimated_bytes(rows) // MIN_PARTITION_BYTES, spark.sparkContext.defaultParallelism)
+    return min(filled, shuffle_partitions(spark))
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread an input of a few megabytes over all cores, ahead of costly work per row.
 

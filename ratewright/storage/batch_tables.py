@@ -48,7 +48,7 @@ class AppendTable:
 
 
 class MergeTable(AppendTable):
-    """A table with one row per key, into which each batch is upserted.
+    """A table with one row per non-null key, into which each batch is upserted.
 
     `merge(rows, *keys)` reduces rows to one per key, and must give the same result however the rows
     are ordered or grouped. A batch is stored as a delta that readers fold in; after `max_deltas` of

@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -38,7 +40,7 @@ class LiveTable:
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow `events`, with a batch every `interval`; without one, stop when nothing more is available."""
         if self.deduplicate:
-            events = events.dropDuplicates(["event_id"])
+            events = unique_events(events)
         with _defaults(events.sparkSession, STATE_SETTINGS):
             return start_query(events.writeStream.foreachBatch(self._store), self.checkpoint, interval)
 
@@ -62,6 +64,20 @@ class LiveTable:
             events.unpersist()
 
 
+def unique_events(events: DataFrame) -> DataFrame:
+    """The first copy of each event in a stream.
+
+    Streaming deduplication has no map-side step, so a storm of redeliveries would all go to one task.
+    Dropping the copies within each Arrow batch first leaves only a trickle of them.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    return events.mapInArrow(thin_out, events.schema).dropDuplicates(["event_id"])
+
+
 def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a query that resumes from `checkpoint`, either at an `interval` or until it has caught up."""
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

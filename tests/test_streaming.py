@@ -81,3 +81,12 @@ def test_a_running_stream_updates_the_result_after_each_batch(spark, tmp_path):
         assert any("rocksdb" in name for name in query.recentProgress[0].stateOperators[0].customMetrics)
     finally:
         query.stop()
+
+
+def test_a_storm_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    write_rows(tmp_path / "rating_feed.parquet", "rating_feed", [(1, 1, 10, 4.0, 0, 0)] * 50_000)
+    live = feed.movie_effects(spark, str(tmp_path / "result"))
+    query = live.start(stream_table(spark, str(tmp_path), "rating_feed"))
+    query.awaitTermination()
+    assert live.read().collect() == [(10, 1, 4.0, 0.0)]
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 50
