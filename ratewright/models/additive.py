@@ -11,7 +11,7 @@ The model `mean` has no terms. A term is missing, and the prediction null, for a
 never saw. Tags without an effect are skipped; if all are, `genre_mean` is missing and the other three are 0.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +34,14 @@ from ratewright.models.effects import (
     time_tallies,
 )
 from ratewright.operators.lookup import lookup_all
-from ratewright.operators.tallies import merge_tallies, movie_year_tallies, tag_tallies, tally, user_tag_tallies
+from ratewright.operators.tallies import (
+    TrainingTallies,
+    merge_tallies,
+    movie_year_tallies,
+    tag_tallies,
+    tally,
+    user_tag_tallies,
+)
 from ratewright.storage.scratch import materialize
 
 BASELINE_MODEL = "movie+user"
@@ -128,9 +135,8 @@ class FittedEffects:
         return joined
 
     def _movie_lookups(self, movies: DataFrame | None) -> list[tuple[DataFrame, str]]:
+        _require_catalogue(movies, self.tables)
         lookups = self._id_lookup("movie")
-        if movies is None and {"time", "genre", "taste"} & set(self.tables):
-            raise ValueError("time and tag terms need the catalogue")
         if {"time", "taste"} & set(self.tables):
             features = movies.select("movie_id", tags().alias("tags"), release_year().alias("release_yr"))
             lookups.append((features, "movie_id"))
@@ -163,23 +169,40 @@ class FittedEffects:
         return rows
 
 
-def fit(ratings: DataFrame, movies: DataFrame | None = None, models: Iterable[str] = ALL_MODELS) -> FittedEffects:
+def fit(ratings: DataFrame, movies: DataFrame | None = None, models: Collection[str] = ALL_MODELS) -> FittedEffects:
     """Fit the effects that `models` need on the non-null ratings. Time and tag terms need the catalogue.
 
     One pass reduces the ratings per movie, and `mu` and the movie, time and tag effects all come from
     that. User and taste effects take one pass each and stay lazy.
     """
-    needed = {TERM_TABLES[name] for model in models for name in terms_of(model)}
-    if movies is None and needed - {"movie", "user"}:
-        raise ValueError("time and tag terms need the catalogue")
-    reduced = materialize(movie_year_tallies(ratings) if "time" in needed else tally(ratings, "movie_id"))
-    per_movie = merge_tallies(reduced, "movie_id") if "time" in needed else reduced
-    mu = pooled_mean(reduced)
+    needed = _tables_of(models)
+    _require_catalogue(movies, needed)
+    tallies = TrainingTallies(
+        materialize(movie_year_tallies(ratings) if "time" in needed else tally(ratings, "movie_id")),
+        tally(ratings, "user_id"),
+        user_tag_tallies(ratings, movies) if "taste" in needed else None,
+    )
+    return fit_tallies(tallies, movies, models)
+
+
+def fit_tallies(tallies: TrainingTallies, movies: DataFrame | None, models: Collection[str]) -> FittedEffects:
+    """Like `fit`, for a job that has already reduced the ratings."""
+    by_movie, by_user, by_user_and_tag = tallies
+    mu = pooled_mean(by_movie)
     builders = {
-        "movie": lambda: as_effects(per_movie, mu),
-        "user": lambda: as_effects(tally(ratings, "user_id"), mu),
-        "time": lambda: as_effects(time_tallies(reduced, movies), mu),
-        "genre": lambda: as_effects(tag_tallies(per_movie, movies), mu),
-        "taste": lambda: taste_maps(as_effects(user_tag_tallies(ratings, movies), mu)),
+        "movie": lambda: as_effects(merge_tallies(by_movie, "movie_id"), mu),
+        "user": lambda: as_effects(by_user, mu),
+        "time": lambda: as_effects(time_tallies(by_movie, movies), mu),
+        "genre": lambda: as_effects(tag_tallies(by_movie, movies), mu),
+        "taste": lambda: taste_maps(as_effects(by_user_and_tag, mu)),
     }
-    return FittedEffects(mu, {name: build() for name, build in builders.items() if name in needed})
+    return FittedEffects(mu, {name: build() for name, build in builders.items() if name in _tables_of(models)})
+
+
+def _tables_of(models: Collection[str]) -> set[str]:
+    return {TERM_TABLES[name] for model in models for name in terms_of(model)}
+
+
+def _require_catalogue(movies: DataFrame | None, tables: Collection[str]) -> None:
+    if movies is None and set(tables) - {"movie", "user"}:
+        raise ValueError("time and tag terms need the catalogue")

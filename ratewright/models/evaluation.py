@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.ages import band
 from ratewright.functions.metrics import error, rmse, squared_error
 from ratewright.functions.stars import MAX_STARS, cap
-from ratewright.models.additive import ALL_MODELS, BASELINE_MODEL, FINAL_MODEL, fit, term
+from ratewright.models.additive import ALL_MODELS, BASELINE_MODEL, FINAL_MODEL, FittedEffects, fit, term
 from ratewright.models.effects import mean_taste, shrunk
 from ratewright.operators.reshape import aggregate_cases, stack
 from ratewright.operators.tallies import rated, rows_where
@@ -26,12 +26,16 @@ RANGE_TOLERANCE = 1e-9
 def compare_models(
     training: DataFrame, validation: DataFrame, movies: DataFrame, models: Sequence[str] = ALL_MODELS
 ) -> DataFrame:
+    """Fit the models on `training` and measure them on `validation`; see `score_models`."""
+    return score_models(fit(training, movies, models), validation, movies, models)
+
+
+def score_models(effects: FittedEffects, validation: DataFrame, movies: DataFrame, models: Sequence[str]) -> DataFrame:
     """One row per `model`, with its error on the `n` rated validation rows.
 
     `n_missing` rows lack a term, and `rmse_scored` is the error on the others. `rmse` is null if any
     are missing, so that a model cannot win by skipping the hard rows.
     """
-    effects = fit(training, movies, models)
     errors = effects.attach(rated(validation), movies).select(
         [squared_error(effects.prediction(model)).alias(model) for model in models]
     )

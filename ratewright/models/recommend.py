@@ -16,7 +16,6 @@ The size of the showcase only moves work between the steps. It never changes the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.concurrency import run_together
 from ratewright.functions import computed_once
 from ratewright.functions.genres import tags
 from ratewright.functions.stars import MIN_STARS, cap
@@ -26,7 +25,7 @@ from ratewright.operators.lookup import lookup
 from ratewright.operators.repeats import absent_from
 from ratewright.operators.tallies import rated, tally, tally_mean
 from ratewright.sizing import local_frame
-from ratewright.storage.scratch import materialize
+from ratewright.storage.scratch import materialize, materialize_all
 
 TOP_K = 10
 MIN_CANDIDATE_RATINGS = 10
@@ -65,7 +64,7 @@ def recommend(
     rest = candidates.join(shown, "movie_id", "left_anti")
 
     picks = _users(ratings, movies, shown).select("user_id", "tastes", best_of(showcase, k).alias("picks"))
-    users, shelves = run_together(spark, lambda: materialize(picks), lambda: materialize(_shelve_leaders(rest)))
+    users, shelves = materialize_all(picks, _shelve_leaders(rest))
     challengers = materialize(_challengers(users.withColumn("bar", F.get("picks", k - 1)), shelves, rest))
     return _merge(users, absent_from(challengers, ratings), k)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.operators.lookup import lookup
+from ratewright.storage.scratch import materialize
 
 
 def latest_rating(rows: DataFrame, *keys: str) -> DataFrame:
@@ -20,7 +21,9 @@ def absent_from(rows: DataFrame, other: DataFrame) -> DataFrame:
 
     `other` is taken to be the larger side. It is only filtered, not shuffled, while `rows` are small.
     """
-    shared = F.struct(*[name for name in rows.columns if name in other.columns]).alias("_shared")
-    keyed = rows.select("*", shared)
-    matches = lookup(other.select(shared), keyed.select("_shared").distinct(), "_shared", "left_semi").distinct()
-    return lookup(keyed, matches, "_shared", "left_anti").drop("_shared")
+    shared = [name for name in rows.columns if name in other.columns]
+    # In a struct, null equals null. The hash before it gives a sort-merge join a number to sort by.
+    keys = {"_hash": F.xxhash64(*shared), "_shared": F.struct(*shared)}
+    keyed = rows.withColumns(keys)
+    matches = lookup(other.withColumns(keys).select(*keys), keyed.select(*keys).distinct(), list(keys), "left_semi")
+    return lookup(keyed, materialize(matches.distinct()), list(keys), "left_anti").drop(*keys)

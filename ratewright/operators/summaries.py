@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ratewright.functions import ColumnOrName, as_column
 from ratewright.functions.ages import AGE_BANDS, age_bucket
-from ratewright.functions.dates import review_year
 from ratewright.functions.genres import first_genre, pieces, tags
 from ratewright.functions.stars import whole_star
 from ratewright.functions.titles import release_year
@@ -169,22 +168,20 @@ def rank_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return ranked.join(movies, "movie_id", "left").select("movie_id", "title", "n", "place")
 
 
-def whole_star_counts(ratings: DataFrame) -> DataFrame:
-    """The number of ratings `n` per `whole_star`."""
-    return count_by(rated(ratings), whole_star().alias("whole_star"))
+def whole_star_counts(counts: DataFrame) -> DataFrame:
+    """From counts by rating: the number `n` per `whole_star`."""
+    return merge_counts(counts, whole_star().alias("whole_star"))
 
 
-def first_genre_star_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The number of ratings `n` per `first_genre` and `whole_star`."""
-    per_movie = count_by(rated(ratings), "movie_id", whole_star().alias("whole_star"))
+def first_genre_star_counts(counts: DataFrame, movies: DataFrame) -> DataFrame:
+    """From counts by movie and rating: the number `n` per `first_genre` and `whole_star`."""
     firsts = movies.select("movie_id", first_genre().alias("first_genre"))
-    return merge_counts(per_movie.join(firsts, "movie_id", "left"), "first_genre", "whole_star")
+    return merge_counts(counts.join(firsts, "movie_id", "left"), "first_genre", whole_star().alias("whole_star"))
 
 
-def review_year_means(ratings: DataFrame, without: Sequence[int] = THIN_REVIEW_YEARS) -> DataFrame:
-    """Count and mean rating per known `review_yr`, leaving out the years in `without`."""
-    yearly = tally(ratings.where("ts IS NOT NULL"), review_year().alias("review_yr"))
-    return as_means(yearly.where(~F.col("review_yr").isin(list(without))))
+def review_year_means(yearly: DataFrame, without: Sequence[int] = THIN_REVIEW_YEARS) -> DataFrame:
+    """From one tally per `review_yr`: count and mean rating of the known years that are not in `without`."""
+    return as_means(yearly.where(F.isnotnull("review_yr") & ~F.col("review_yr").isin(list(without))))
 
 
 def age_bucket_means(age_tallies: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ stored tally can take new ratings. Half stars add up exactly in floating point,
 depend on the order of the rows.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,18 @@ from ratewright.operators.features import by_tag, movie_tags, movie_years
 from ratewright.sizing import fan_out
 
 
+class TrainingTallies(NamedTuple):
+    """The three reductions of a training set from which all effects and taste profiles follow.
+
+    `by_movie` may be split further, and must be by `review_yr` for time effects. `by_user_and_tag` is
+    the costly one, and may be None where no taste is needed.
+    """
+
+    by_movie: DataFrame
+    by_user: DataFrame
+    by_user_and_tag: DataFrame | None
+
+
 def rated(ratings: DataFrame) -> DataFrame:
     """The rows that have a rating."""
     return ratings.where("rating IS NOT NULL")
@@ -72,6 +86,11 @@ def user_tag_tallies(ratings: DataFrame, movies: DataFrame, *keys: str) -> DataF
     return tally(by_tag(rows, movies), "user_id", "genre", *keys)
 
 
+def training_tallies(ratings: DataFrame, movies: DataFrame) -> TrainingTallies:
+    """All three reductions. They are lazy, so one that is not used is not computed."""
+    return TrainingTallies(tally(ratings, "movie_id"), tally(ratings, "user_id"), user_tag_tallies(ratings, movies))
+
+
 def movie_year_tallies(ratings: DataFrame) -> DataFrame:
     """One tally per movie and `review_yr`: the finest grain that any analysis by time or tag needs."""
     return tally(ratings, "movie_id", review_year().alias("review_yr"))

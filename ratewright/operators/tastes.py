@@ -5,42 +5,42 @@ from pyspark.sql import functions as F
 
 from ratewright.operators.lookup import lookup
 from ratewright.operators.ranking import top_with_ties
-from ratewright.operators.tallies import as_means, count_by, rated, tag_tallies, tally, tally_mean, user_tag_tallies
+from ratewright.operators.tallies import TrainingTallies, as_means, tag_tallies, tally, tally_mean, user_tag_tallies
 from ratewright.storage.scratch import materialize
 
 TOP_USERS = 100
 
 
-def most_active_users(ratings: DataFrame, k: int = TOP_USERS) -> DataFrame:
-    """The `k` users with most ratings and all who tie with them: `user_id`, `n` and `place`."""
-    return top_with_ties(count_by(rated(ratings), "user_id"), "n", k)
+def most_active_users(by_user: DataFrame, k: int = TOP_USERS) -> DataFrame:
+    """From tallies by user: the `k` with most ratings and all who tie with them, with `n` and `place`."""
+    return top_with_ties(by_user.select("user_id", "n"), "n", k)
 
 
 def top_user_tag_means(ratings: DataFrame, movies: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """Count and mean per tag of just the top-`k` users, beside `user_n`, their number of ratings in all."""
-    top_users = materialize(most_active_users(ratings, k).select("user_id", F.col("n").alias("user_n")))
+    top_users = materialize(most_active_users(tally(ratings, "user_id"), k).selectExpr("user_id", "n AS user_n"))
     return as_means(user_tag_tallies(lookup(ratings, top_users, "user_id", "inner"), movies, "user_n"))
 
 
-def user_tag_means(ratings: DataFrame, movies: DataFrame, k: int = TOP_USERS) -> DataFrame:
+def user_tag_means(tallies: TrainingTallies, k: int = TOP_USERS) -> DataFrame:
     """Each `user_mean` per tag. `top_user_n` is the number of ratings of a top-`k` user, else null."""
-    means = user_tag_tallies(ratings, movies).select("user_id", "genre", tally_mean().alias("user_mean"))
-    top_users = materialize(most_active_users(ratings, k).select("user_id", F.col("n").alias("top_user_n")))
+    means = tallies.by_user_and_tag.select("user_id", "genre", tally_mean().alias("user_mean"))
+    top_users = materialize(most_active_users(tallies.by_user, k).selectExpr("user_id", "n AS top_user_n"))
     return means.join(top_users, "user_id", "left")
 
 
-def taste_profile(ratings: DataFrame, movies: DataFrame, k: int = TOP_USERS) -> DataFrame:
+def taste_profile(tallies: TrainingTallies, movies: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """`user_tag_means` with the `genre_mean` of everyone's ratings beside each."""
-    overall = tag_tallies(tally(ratings, "movie_id"), movies).select("genre", tally_mean().alias("genre_mean"))
-    profile = lookup(user_tag_means(ratings, movies, k), materialize(overall), "genre")
+    overall = tag_tallies(tallies.by_movie, movies).select("genre", tally_mean().alias("genre_mean"))
+    profile = lookup(user_tag_means(tallies, k), materialize(overall), "genre")
     return profile.select("user_id", "genre", "user_mean", "genre_mean", "top_user_n")
 
 
-def taste_spread(ratings: DataFrame, movies: DataFrame, k: int = TOP_USERS) -> DataFrame:
+def taste_spread(tallies: TrainingTallies, k: int = TOP_USERS) -> DataFrame:
     """Number, mean and sample standard deviation of the user means per tag, for the cohorts `all` and `top`."""
     cohorts = F.when(F.isnull("top_user_n"), F.lit(["all"])).otherwise(F.lit(["all", "top"]))
     return (
-        user_tag_means(ratings, movies, k)
+        user_tag_means(tallies, k)
         .withColumn("cohort", F.explode(cohorts))
         .groupBy("genre", "cohort")
         .agg(

@@ -3,24 +3,27 @@
 from pyspark.sql import DataFrame
 
 from ratewright.concurrency import run_together
+from ratewright.functions.dates import review_year
 from ratewright.functions.draws import DEFAULT_SEED
-from ratewright.models.evaluation import compare_models, rank_models
-from ratewright.operators.holdout import HOLDOUT_FRACTION, Split, split_ratings
+from ratewright.models.additive import fit_tallies
+from ratewright.models.evaluation import rank_models, score_models
+from ratewright.operators.holdout import HOLDOUT_FRACTION, split_ratings
 from ratewright.operators.smoothing import smooth
 from ratewright.operators.summaries import first_genre_star_counts, review_year_means, whole_star_counts
 from ratewright.operators.tallies import (
+    TrainingTallies,
     as_means,
-    count_by,
     merge_counts,
     merge_tallies,
-    movie_year_tallies,
     tag_tallies,
+    tally,
+    user_tag_tallies,
     with_ages,
 )
 from ratewright.operators.tastes import taste_profile
 from ratewright.plans.ingest import write_raw_inputs
 from ratewright.storage.parquet import write_table, write_tables
-from ratewright.storage.scratch import materialize
+from ratewright.storage.scratch import materialize_all
 from ratewright.storage.versions import VersionedFolder
 
 # The models of the report and the titles under which it lists them.
@@ -48,37 +51,47 @@ def build_report(
     spark = rating_lines.sparkSession
     with VersionedFolder(spark, out_dir).publish() as folder:
         ratings, movies = write_raw_inputs(rating_lines, movie_lines, folder)
-        split = split_ratings(ratings, ["line_id"], fraction, seed)
-        tables, ranking = run_together(
+        training, validation = split_ratings(ratings, ["line_id"], fraction, seed)
+        tallies = _reduce(training, movies)
+        tables, leaderboard = run_together(
             spark,
-            lambda: write_tables(exploration_tables(split.training, movies), folder),
-            lambda: write_table(leaderboard(split, movies), f"{folder}/leaderboard"),
+            lambda: write_tables(_exploration_tables(tallies, movies), folder),
+            lambda: write_table(_leaderboard(tallies, validation, movies), f"{folder}/leaderboard"),
         )
-        return {**tables, "leaderboard": ranking}
+        return {**tables, "leaderboard": leaderboard}
 
 
-def exploration_tables(training: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
+def _reduce(training: DataFrame, movies: DataFrame) -> TrainingTallies:
+    """The only three passes over the training set; every table and model is built from their results."""
+    by_movie = tally(training, "movie_id", review_year().alias("review_yr"), "rating")
+    return TrainingTallies(*materialize_all(by_movie, tally(training, "user_id"), user_tag_tallies(training, movies)))
+
+
+def _exploration_tables(tallies: TrainingTallies, movies: DataFrame) -> dict[str, DataFrame]:
     """The data of each chart in the report."""
-    by_movie_and_year = materialize(with_ages(movie_year_tallies(training), movies))
-    release_year_means = as_means(merge_tallies(by_movie_and_year, "release_yr"))
+    by_movie = tallies.by_movie
+    by_age = with_ages(by_movie, movies)
+    by_review_year = merge_tallies(by_movie, "review_yr")
+    release_year_means = as_means(merge_tallies(by_age, "release_yr"))
     return {
-        "counts_by_rating": count_by(training, "rating"),
-        "counts_by_whole_star": whole_star_counts(training),
-        "counts_by_first_genre": first_genre_star_counts(training, movies),
-        "counts_by_review_year": merge_counts(by_movie_and_year, "review_yr"),
-        "means_by_review_year": review_year_means(training),
+        "counts_by_rating": merge_counts(by_movie, "rating"),
+        "counts_by_whole_star": whole_star_counts(by_movie),
+        "counts_by_first_genre": first_genre_star_counts(by_movie, movies),
+        "counts_by_review_year": by_review_year.drop("total"),
+        "means_by_review_year": review_year_means(by_review_year),
         "means_by_release_year": release_year_means,
         "release_year_trend": smooth(release_year_means, "release_yr", "mean_rating"),
-        "means_by_age": as_means(merge_tallies(by_movie_and_year, "movie_age")),
-        "means_by_tag": as_means(tag_tallies(by_movie_and_year, movies)),
-        "user_tag_means": taste_profile(training, movies),
+        "means_by_age": as_means(merge_tallies(by_age, "movie_age")),
+        "means_by_tag": as_means(tag_tallies(by_movie, movies)),
+        "user_tag_means": taste_profile(tallies, movies),
     }
 
 
-def leaderboard(split: Split, movies: DataFrame) -> DataFrame:
+def _leaderboard(tallies: TrainingTallies, validation: DataFrame, movies: DataFrame) -> DataFrame:
     """The report's models by validation error, best first.
 
     The winner is chosen and measured on the same rows, so its error is a little optimistic.
     """
-    comparison = compare_models(split.training, split.validation, movies, list(REPORT_MODELS))
+    models = list(REPORT_MODELS)
+    comparison = score_models(fit_tallies(tallies, movies, models), validation, movies, models)
     return rank_models(comparison.drop("n").replace(REPORT_MODELS, subset=["model"]))

@@ -104,7 +104,7 @@ FROM ratings WHERE rating IS NOT NULL GROUP BY rating"""
 
 def whole_star_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ratings per whole star, which evens out the rarer half stars."""
-    return summaries.whole_star_counts(read_table(spark, data_dir, "ratings"))
+    return summaries.whole_star_counts(count_by(rated(read_table(spark, data_dir, "ratings")), "rating"))
 
 
 WHOLE_STAR_DISTRIBUTION_SQL = f"{sql.WITH_LOG} SELECT whole_star, count(*) AS n FROM rated GROUP BY whole_star"
@@ -112,7 +112,8 @@ WHOLE_STAR_DISTRIBUTION_SQL = f"{sql.WITH_LOG} SELECT whole_star, count(*) AS n
 
 def stars_by_first_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the whole stars under each movie's first-listed genre, so that every rating counts once."""
-    return summaries.first_genre_star_counts(*read_tables(spark, data_dir, "ratings", "movies"))
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    return summaries.first_genre_star_counts(count_by(rated(ratings), "movie_id", "rating"), movies)
 
 
 STARS_BY_FIRST_GENRE_SQL = f"""{sql.WITH_LOG}

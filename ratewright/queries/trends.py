@@ -37,7 +37,7 @@ FROM featured WHERE ts IS NOT NULL GROUP BY review_yr"""
 
 def mean_by_review_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the ratings of each review year but the thin 1995 and 2009."""
-    return review_year_means(read_table(spark, data_dir, "ratings"))
+    return review_year_means(tally(read_table(spark, data_dir, "ratings"), review_year().alias("review_yr")))
 
 
 MEAN_BY_REVIEW_YEAR_SQL = f"""{sql.WITH_LOG}

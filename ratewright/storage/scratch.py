@@ -2,10 +2,12 @@
 
 import tempfile
 import threading
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.concurrency import run_together
 from ratewright.storage.files import OwnFolder
 from ratewright.storage.parquet import write_table
 
@@ -29,6 +31,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables side by side."""
+    return run_together(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
