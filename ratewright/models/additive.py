@@ -121,7 +121,7 @@ class FittedEffects:
         Beside the terms come `movie_n` and `user_n`, the numbers of training ratings, and the user's
         `tastes` and their entries `matched` by the movie. Time and tag terms need the catalogue.
         """
-        joined = lookup_all(rows, self._movie_lookups(movies) + self._user_lookups())
+        joined = lookup_all(rows, self._movie_lookups(rows, movies) + self._user_lookups())
         if "time" in self.tables:
             joined = self._with_time_terms(joined)
         if "genre" in self.tables:
@@ -134,12 +134,12 @@ class FittedEffects:
             )
         return joined
 
-    def _movie_lookups(self, movies: DataFrame | None) -> list[tuple[DataFrame, str]]:
+    def _movie_lookups(self, rows: DataFrame, movies: DataFrame | None) -> list[tuple[DataFrame, str]]:
         _require_catalogue(movies, self.tables)
         lookups = self._id_lookup("movie")
         if {"time", "taste"} & set(self.tables):
             features = movies.select("movie_id", tags().alias("tags"), release_year().alias("release_yr"))
-            lookups.append((features, "movie_id"))
+            lookups.append((features.drop(*rows.drop("movie_id").columns), "movie_id"))
         if "genre" in self.tables:
             per_movie = genre_terms(movies, self.tables["genre"]).selectExpr(
                 "movie_id", "genre_sum AS genre_sum_term", "genre_mean AS genre_mean_term"
@@ -189,8 +189,9 @@ def fit_tallies(tallies: TrainingTallies, movies: DataFrame | None, models: Coll
     """Like `fit`, for a job that has already reduced the ratings."""
     by_movie, by_user, by_user_and_tag = tallies
     mu = pooled_mean(by_movie)
+    is_split = by_movie.columns != ["movie_id", "n", "total"]
     builders = {
-        "movie": lambda: as_effects(merge_tallies(by_movie, "movie_id"), mu),
+        "movie": lambda: as_effects(merge_tallies(by_movie, "movie_id") if is_split else by_movie, mu),
         "user": lambda: as_effects(by_user, mu),
         "time": lambda: as_effects(time_tallies(by_movie, movies), mu),
         "genre": lambda: as_effects(tag_tallies(by_movie, movies), mu),

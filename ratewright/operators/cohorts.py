@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratewright.operators.lookup import lookup, lookup_all
 from ratewright.operators.tallies import count_by, rated
 from ratewright.sizing import is_small
-from ratewright.storage.scratch import materialize
+from ratewright.storage.scratch import materialize, release
 
 MIN_MOVIE_RATINGS = 10
 
@@ -104,6 +104,7 @@ def keep_core(
         dropped[key] = ids
         alive = lookup_all(base, [(table.select(name), name) for name, table in dropped.items()], "left_anti")
         if not is_small(ids):
-            base = alive = materialize(alive)
-            dropped.clear()
+            alive = materialize(alive)
+            release(base, *dropped.values())
+            base, dropped = alive, {}
     return alive

@@ -39,19 +39,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
 
 
 def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left") -> DataFrame:
-    """Look up several (table, keys). Tables with the same keys share a sample and a shuffle.
+    """Look up several (table, keys), and add their columns in that order. List the widest table last."""
+    keyed = [(table, [on] if isinstance(on, str) else list(on)) for table, on in tables]
+    joined = _join_few(rows, keyed, how) if is_small(rows) else _join_many(rows, keyed, how)
+    present = set(joined.columns)
+    in_order = dict.fromkeys(chain(rows.columns, *[table.columns for table, _ in tables]))
+    return joined.select(*[name for name in in_order if name in present])
 
-    Large tables are joined in the order given, so the widest belongs last. Small ones are joined after
-    them, which keeps their columns out of the shuffles.
-    """
-    may_be_skewed = not is_small(rows)
+
+def _join_few(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str) -> DataFrame:
+    """Spark cannot broadcast the left side of a left join, so its keys first cut a large table down to size."""
+    joined = rows
+    for table, keys in tables:
+        if how != "inner" and not is_small(table):
+            table = table.join(rows.select(*keys), keys, "left_semi")
+        joined = joined.join(table, keys, how)
+    return joined
+
+
+def _join_many(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str) -> DataFrame:
+    """Large tables with the same keys share a sample and a shuffle. Small ones follow, and so add to no shuffle."""
     large, small = defaultdict(list), []
-    for table, on in tables:
-        keys = (on,) if isinstance(on, str) else tuple(on)
-        if may_be_skewed and not is_small(table):
-            large[keys].append(table)
+    for table, keys in tables:
+        if is_small(table):
+            small.append((table, keys))
         else:
-            small.append((table, list(keys)))
+            large[tuple(keys)].append(table)
 
     saltings = {keys: Salting.measure(rows, keys) for keys in large}
     joined = _with_ticket(rows) if any(salting.hot_hashes for salting in saltings.values()) else rows
@@ -61,10 +74,7 @@ def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: s
             joined = joined.join(salting.copy(table), salting.join_keys, how)
     for table, keys in small:
         joined = joined.join(table, keys, how)
-
-    present = set(joined.columns)
-    in_order = dict.fromkeys(chain(rows.columns, *[table.columns for table, _ in tables]))
-    return joined.select(*[name for name in in_order if name in present])
+    return joined
 
 
 def _with_ticket(rows: DataFrame) -> DataFrame:
@@ -155,7 +165,8 @@ class PinnedRows:
 def pinned(rows: DataFrame, key: str) -> Iterator[PinnedRows]:
     """Salt, partition, sort and cache `rows` once, for an iterative job that looks up `key` on every pass."""
     salting = Salting.measure(rows, [key])
-    laid_out = salting.scatter(_with_ticket(rows)).drop(_TICKET).repartition(partitions_for(rows), *salting.join_keys)
+    partitions = partitions_for(rows, at_least=salting.salts)
+    laid_out = salting.scatter(_with_ticket(rows)).drop(_TICKET).repartition(partitions, *salting.join_keys)
     cached = laid_out.sortWithinPartitions(*salting.join_keys).persist()
     try:
         cached.count()

@@ -17,11 +17,11 @@ _DIALECT = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, null: str = NA) -> DataFrame:
-    """Read CSV files, failing on a record that does not fit. Without a schema, an extra pass infers the types."""
+    """Read CSV files, failing on a header or record that does not fit. Without a schema, types are inferred."""
     # The reader always takes a bare empty field for null. Naming it as the null token would take a quoted
     # empty string for null too, so a token stands in that no single-line field can equal.
     token = "\n" if null == BLANK else null
-    reader = spark.read.options(**_DIALECT, nullValue=token, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, nullValue=token, mode="FAILFAST", enforceSchema=False)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 

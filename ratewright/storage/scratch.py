@@ -4,6 +4,7 @@ import tempfile
 import threading
 from functools import partial
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -28,7 +30,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several consumers share one computation, survives the loss of
     executors and tells the optimizer the true size of the result.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    path = scratch_path(rows.sparkSession, "table")
+    folder = OwnFolder(rows.sparkSession, path)
+    table = write_table(rows, f"{path}/rows")
+    _folders[table] = folder
+    return table
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -36,6 +42,13 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return run_together(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the space of materialized tables that nothing will read again. Any other DataFrame is ignored."""
+    for table in tables:
+        if table in _folders:
+            _folders.pop(table).remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:

@@ -5,13 +5,16 @@ Action has +1, Comedy +0.5 and Drama -2.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
-from ratewright.models.additive import ALL_MODELS, fit
+from ratewright.models.additive import ALL_MODELS, fit, term
 from ratewright.models.evaluation import compare_models, rank_models
+from ratewright.models.explain import slot_effects
 from ratewright.models.store import load_model, save_model
+from ratewright.operators.features import with_features
 from ratewright.sizing import local_frame
 from ratewright.sources.tables import MOVIES, RATINGS
-from tests.support import assert_same_rows, stopped_before_publishing
+from tests.support import assert_same_rows, bag, stopped_before_publishing
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +79,24 @@ def test_a_repeated_pair_does_not_double_its_taste_sum(spark, training, movies):
     assert [row.taste_sum_term for row in scored.collect()] == [2, 2]
 
 
+def test_rows_may_already_carry_their_features(training, validation, movies):
+    effects, featured = fit(training, movies, ["age"]), with_features(validation, movies)
+    predicted = effects.predict(featured, "age", movies)
+    assert predicted.columns == [*featured.columns, "pred"]
+    assert bag(predicted.select(*validation.columns, "pred")) == bag(effects.predict(validation, "age", movies))
+
+
+def test_the_slots_of_an_explanation_add_up_to_the_terms(training, validation, movies):
+    effects = fit(training, movies, ["genre_sum", "taste_mean"])
+    from_slots = (
+        slot_effects(effects, validation, movies)
+        .groupBy("user_id", "movie_id")
+        .agg(F.sum("genre_effect"), F.coalesce(F.avg("user_genre_effect"), F.lit(0.0)))
+    )
+    terms = effects.attach(validation, movies).select("user_id", "movie_id", term("genre_sum"), term("taste_mean"))
+    assert bag(from_slots) == bag(terms)
+
+
 def test_bad_requests_are_refused(training):
     with pytest.raises(ValueError, match="unknown terms"):
         fit(training, models=["movie+weather"])

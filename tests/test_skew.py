@@ -64,6 +64,15 @@ def test_chained_lookups_are_spread_on_each_key(spark, facts, titles):
     assert largest_share(joined) < 0.15
 
 
+def test_few_rows_filter_a_large_table_before_it_is_shuffled(spark, capsys):
+    rows = local_frame(spark, [(7,), (7,), (None,), (-1,)], "movie_id bigint")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = lookup(rows, spark.range(100_000).selectExpr("id AS movie_id", "id * 2 AS title"), "movie_id")
+        joined.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    assert bag(joined) == {(7, 14): 2, (None, None): 1, (-1, None): 1}
+
+
 def test_pinned_rows_are_spread_and_released(facts, titles):
     with pinned(facts, "movie_id") as by_movie:
         assert largest_share(by_movie.rows) < 0.15

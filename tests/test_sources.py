@@ -5,6 +5,7 @@ import gzip
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 
 from ratewright.sizing import local_frame
 from ratewright.sources.csv_files import BLANK, NA, read_csv, write_csv
@@ -83,6 +84,12 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
     assert rows.collect() == [(5_000_000_000, 3.5, "A, B"), (2, None, "C")]
 
 
+def test_a_csv_with_other_columns_is_refused(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("movie_id,genres,title\n1,Drama,Swapped (1990)\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv(spark, str(tmp_path / "in.csv"), MOVIES).collect()
+
+
 def test_text_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     lines = ["" if index % 50 == 7 else f"line {index}" + "\r" * (index % 2) for index in range(900)]
     (tmp_path / "a.dat").write_bytes("\n".join(lines[:100]).encode())

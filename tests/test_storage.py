@@ -3,8 +3,9 @@ import pytest
 from ratewright.operators.tallies import merge_counts
 from ratewright.sizing import collect_bounded, local_frame
 from ratewright.storage.batch_tables import AppendTable, MergeTable
-from ratewright.storage.files import OwnFolder
-from ratewright.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from ratewright.storage.files import OwnFolder, SharedPath
+from ratewright.storage.parquet import write_table
+from ratewright.storage.scratch import CHECKPOINT_SETTING, materialize, release, scratch_path
 from ratewright.storage.versions import VersionedFolder
 from tests.support import Stop, bag, session_settings
 
@@ -40,6 +41,13 @@ def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
+def test_release_removes_scratch_tables_and_nothing_else(spark, tmp_path):
+    own, other = materialize(spark.range(3)), write_table(spark.range(3), str(tmp_path / "kept"))
+    release(own, other)
+    assert not any(SharedPath(spark, path).is_file() for path in own.inputFiles())
+    assert other.count() == 3
+
+
 def test_a_bounded_collect_fails_rather_than_truncates(spark):
     assert len(collect_bounded(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="more than 2 ids"):
