@@ -34,7 +34,8 @@ def segment_users(ratings: DataFrame, movies: DataFrame, segments: int = SEGMENT
     if vectors.isEmpty():
         return vectors.select("user_id", "n", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     points = vectors.withColumn("features", array_to_vector("vector"))
-    kmeans = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=MAX_ITERATIONS)
+    # The default block solver fails when there are fewer distinct vectors than segments.
+    kmeans = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=MAX_ITERATIONS, solver="row")
     assigned = kmeans.fit(points).transform(points)
 
     # The fitted centres lag one step behind the assignment, so the true means are taken afresh.

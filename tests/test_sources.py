@@ -1,6 +1,7 @@
 """Line formats and files. The broken lines and odd texts here are made up for the tests."""
 
 import gzip
+from itertools import product
 
 import pytest
 from hypothesis import example, given, settings
@@ -66,6 +67,7 @@ def test_export_lines_give_back_any_text(spark, pairs):
 @few_examples
 @given(TEXT_PAIRS)
 @example([(title, title) for title in TITLES])
+@example([("".join(text),) * 2 for size in range(5) for text in product('\0",\\ a', repeat=size)])
 def test_csv_round_trip_changes_no_text(spark, tmp_path_factory, null, pairs):
     movies = local_frame(spark, [(index, *pair) for index, pair in enumerate(pairs) if NA not in pair], MOVIES)
     assert bag(write_csv(movies, str(tmp_path_factory.mktemp("csv") / "movies"), null)) == bag(movies)
