@@ -11,6 +11,11 @@ def pair_draw(seed: int = DEFAULT_SEED) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), "user_id", "movie_id"))
 
 
+def leading_digits(digits: int, seed: int = DEFAULT_SEED) -> Column:
+    """The first hex digits of the pair's draw, as a number."""
+    return F.conv(F.substring(pair_draw(seed), 1, digits), 16, 10).cast("long")
+
+
 def pair_fold(folds: int, seed: int = DEFAULT_SEED) -> Column:
-    """The pair's fold, from 0 to `folds` - 1, taken from the first 32 bits of its draw."""
-    return (F.conv(F.substring(pair_draw(seed), 1, 8), 16, 10).cast("long") % folds).cast("int")
+    """The pair's fold, from 0 to `folds` - 1, taken from the first eight digits of its draw."""
+    return (leading_digits(8, seed) % folds).cast("int")

@@ -78,10 +78,16 @@ def predict_movie_means(ratings: DataFrame, movies: DataFrame, penalty: float =
         return described.select("movie_id", "n", F.lit(mean).cast("double").alias("pred"))
 
     encoder = CountVectorizer(inputCol="marks", outputCol="features", vocabSize=2**31 - 1).fit(examples)
-    # MLlib averages the errors and divides the penalty by the label's standard deviation: that of the
-    # population in its direct solver, and that of the sample in the iterative one for wide inputs.
-    if len(encoder.vocabulary) > MAX_DIRECT_FEATURES:
-        spread *= math.sqrt(count / (count - 1))
-    ridge = LinearRegression(regParam=penalty * spread / count, standardization=False, tol=1e-14, maxIter=1000)
-    model = ridge.fit(encoder.transform(examples))
+    model = _ridge(penalty, count, spread, len(encoder.vocabulary)).fit(encoder.transform(examples))
     return model.transform(encoder.transform(described)).select("movie_id", "n", F.col("prediction").alias("pred"))
+
+
+def _ridge(penalty: float, examples: int, label_spread: float, features: int) -> LinearRegression:
+    """The estimator for summed squared errors plus `penalty` times the squared weights.
+
+    MLlib averages the errors and divides the penalty by the label's standard deviation: that of the
+    population in its direct solver, and that of the sample in the iterative one that wide inputs need.
+    """
+    if features > MAX_DIRECT_FEATURES:
+        label_spread *= math.sqrt(examples / (examples - 1))
+    return LinearRegression(regParam=penalty * label_spread / examples, standardization=False, tol=1e-14, maxIter=1000)

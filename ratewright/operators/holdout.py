@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.functions.draws import DEFAULT_SEED, pair_draw
+from ratewright.functions.draws import DEFAULT_SEED, leading_digits, pair_draw
 from ratewright.operators.lookup import lookup_all
 from ratewright.operators.ranking import number_rows
 from ratewright.operators.tallies import count_by, rated
@@ -20,8 +20,10 @@ from ratewright.storage.scratch import materialize
 
 HOLDOUT_FRACTION = 0.1
 QUANTILE_GROUPS = 4
+# Two hex digits make 256 lots per stratum.
 LOT_DIGITS = 2
 MAX_CENSUS_ROWS = 100_000
+# Up to this many contested rows are ranked by a plain window; more are ranked across the cluster.
 MAX_WINDOW_ROWS = 100_000
 
 
@@ -62,7 +64,7 @@ def draw_holdout(
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    drawn = materialize(fan_out(ratings, "user_id").withColumn("_lot", F.substring(pair_draw(seed), 1, LOT_DIGITS)))
+    drawn = materialize(fan_out(ratings, "user_id").withColumn("_lot", leading_digits(LOT_DIGITS, seed)))
     census = collect_bounded(count_by(rated(drawn), "rating", "_lot"), MAX_CENSUS_ROWS, "pairs of rating and lot")
     breaks, last_lots, quotas = _plan_cuts(census, Fraction(str(fraction)))
 
@@ -115,7 +117,7 @@ def inner_breaks(counts: Mapping[float, int], groups: int = QUANTILE_GROUPS) ->
     return sorted(quantiles - {values[0], values[-1]})
 
 
-def _plan_cuts(census: Sequence[tuple], fraction: Fraction) -> tuple[list[float], list[str], list[int]]:
+def _plan_cuts(census: Sequence[tuple], fraction: Fraction) -> tuple[list[float], list[int], list[int]]:
     """The inner breaks and, per stratum, the last lot to give rows and how many it gives."""
     per_rating = Counter()
     for rating, _, n in census:
@@ -129,9 +131,9 @@ def _plan_cuts(census: Sequence[tuple], fraction: Fraction) -> tuple[list[float]
     return breaks, [lot for lot, _ in cuts], [quota for _, quota in cuts]
 
 
-def _cut(lots: Mapping[str, int], quota: int) -> tuple[str, int]:
+def _cut(lots: Mapping[int, int], quota: int) -> tuple[int, int]:
     for lot in sorted(lots):
         if quota <= lots[lot]:
             return lot, quota
         quota -= lots[lot]
-    return "", 0
+    return 0, 0

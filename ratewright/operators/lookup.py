@@ -9,29 +9,19 @@ Adaptive execution alone is not enough here, because it does not split a skewed
 side is a fresh aggregate, and most lookup tables are.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType
+from pyspark.sql import DataFrame
 
-from ratewright.sizing import is_small, partitions_for, shuffle_partitions
-
-SAMPLE_FRACTION = 0.002
-ROWS_PER_SALT = 20_000
-MAX_HOT_KEYS = 1_000
-SALTS_PER_PARTITION = 8
+from ratewright.operators.salting import SALT, TICKET, Salting, with_ticket
+from ratewright.sizing import is_small, partitions_for
 
 Keys = str | Sequence[str]
 
-_SALT = "_salt"
-_TICKET = "_ticket"
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join `rows` to a `table` in which no key is hot. `how` is left, inner, left_semi or left_anti."""
@@ -67,7 +57,7 @@ def _join_many(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], h
             large[tuple(keys)].append(table)
 
     saltings = {keys: Salting.measure(rows, keys) for keys in large}
-    joined = _with_ticket(rows) if any(salting.hot_hashes for salting in saltings.values()) else rows
+    joined = with_ticket(rows) if any(salting.hot_hashes for salting in saltings.values()) else rows
     for keys, salting in saltings.items():
         joined = salting.scatter(joined)
         for table in large[keys]:
@@ -77,78 +67,6 @@ def _join_many(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], h
     return joined
 
 
-def _with_ticket(rows: DataFrame) -> DataFrame:
-    """Add a number that differs even between identical rows, from which their salt is drawn.
-
-    It must come out the same when a lost task is run again, which rules out random numbers and counters.
-    A row's position in its Parquet file does. Other rows use their partition and their ids.
-    """
-    if _is_parquet_scan(rows):
-        return rows.withColumn(_TICKET, F.hash(rows.metadataColumn("_metadata").row_index))
-    whole_numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    return rows.withColumn(_TICKET, F.hash(F.spark_partition_id(), *whole_numbers))
-
-
-def _is_parquet_scan(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
-
-
-@dataclass(frozen=True)
-class Salting:
-    """The hashes of a table's hot keys, and the number of salts that each is spread over."""
-
-    key_types: dict[str, DataType]
-    hot_hashes: list[int]
-    salts: int
-
-    @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the keys with more than `ROWS_PER_SALT` rows, by one sampled scan of the key columns.
-
-        A key beyond the `MAX_HOT_KEYS` hottest holds under a thousandth of the rows and joins unsalted.
-        """
-        sampled_per_salt = ROWS_PER_SALT * SAMPLE_FRACTION
-        hottest = (
-            rows.select(*keys)
-            .sample(SAMPLE_FRACTION, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .agg(F.count("*").alias("n"))
-            .where(F.col("n") > sampled_per_salt)
-            .orderBy(F.desc("n"))
-            .limit(MAX_HOT_KEYS)
-            .collect()
-        )
-        wanted = math.ceil(hottest[0].n / sampled_per_salt) if hottest else 1
-        useful = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        key_types = {key: rows.schema[key].dataType for key in keys}
-        return cls(key_types, [row.key_hash for row in hottest], min(wanted, useful))
-
-    @property
-    def join_keys(self) -> list[str]:
-        """The keys, with the salt if any key is hot."""
-        return [*self.key_types, _SALT] if self.hot_hashes else list(self.key_types)
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give every row of a hot key one of the salts, by its ticket."""
-        if not self.hot_hashes:
-            return rows
-        return rows.withColumn(_SALT, F.pmod(_TICKET, self._salts_of_key()))
-
-    def copy(self, table: DataFrame) -> DataFrame:
-        """Repeat the table row of every hot key once per salt."""
-        if not self.hot_hashes:
-            return table
-        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
-
-    def _salts_of_key(self) -> Column:
-        keys = ", ".join(f"CAST(`{key}` AS {kind.simpleString()})" for key, kind in self.key_types.items())
-        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return F.expr(f"IF(xxhash64({keys}) IN ({hashes}), {self.salts}, 1)")
-
-
 @dataclass(frozen=True)
 class PinnedRows:
     """Rows that are already partitioned for lookups on one key, so that only the table is shuffled."""
@@ -158,7 +76,7 @@ class PinnedRows:
 
     def lookup(self, table: DataFrame) -> DataFrame:
         """Inner-join the rows to a table with one row per key."""
-        return self.rows.join(self.salting.copy(table), self.salting.join_keys).drop(_SALT)
+        return self.rows.join(self.salting.copy(table), self.salting.join_keys).drop(SALT)
 
 
 @contextmanager
@@ -166,7 +84,7 @@ def pinned(rows: DataFrame, key: str) -> Iterator[PinnedRows]:
     """Salt, partition, sort and cache `rows` once, for an iterative job that looks up `key` on every pass."""
     salting = Salting.measure(rows, [key])
     partitions = partitions_for(rows, at_least=salting.salts)
-    laid_out = salting.scatter(_with_ticket(rows)).drop(_TICKET).repartition(partitions, *salting.join_keys)
+    laid_out = salting.scatter(with_ticket(rows)).drop(TICKET).repartition(partitions, *salting.join_keys)
     cached = laid_out.sortWithinPartitions(*salting.join_keys).persist()
     try:
         cached.count()

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions import ColumnOrName
+from ratewright.operators.salting import TICKET, with_ticket
+from ratewright.sizing import partitions_for
 from ratewright.storage.scratch import materialize
 
 
@@ -15,11 +17,12 @@ def number_rows(
     """Add a bigint row number from 1, for tables and groups of any size. Group columns must not be null.
 
     A window would sort each group in one task. Here the rows are range-partitioned into even slices
-    that are numbered independently and then shifted by the sizes of the slices before them.
+    that are numbered independently and then shifted by the sizes of the slices before them. Even a run
+    of identical rows is cut across slices.
     """
     sliced = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*within, *order, "_origin")
+        with_ticket(rows)
+        .repartitionByRange(partitions_for(rows), *within, *order, TICKET)
         .sortWithinPartitions(*within, *order)
         .select(*rows.columns, F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias(name))
     )

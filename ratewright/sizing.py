@@ -28,7 +28,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(rows: DataFrame, at_least: int) -> int:
+def partitions_for(rows: DataFrame, at_least: int = 1) -> int:
     """A fixed number of partitions: the session's, or fewer, down to one per core, if the rows would not fill them."""
     spark = rows.sparkSession
     filled = max(estimated_bytes(rows) // MIN_PARTITION_BYTES, spark.sparkContext.defaultParallelism, at_least)

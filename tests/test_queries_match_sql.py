@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from ratewright.operators import holdout, lookup
+from ratewright.operators import holdout, salting
 from ratewright.queries.index import all_queries, sql_of
 from tests.support import assert_same_rows, run_sql, session_settings
 
@@ -29,8 +29,8 @@ def sample_run(request, spark, data_root):
 def awkward_run(request, spark, awkward_dir):
     """Awkward rows, on the paths that large data takes: nothing is small, and hot keys are salted."""
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        patch.setattr(lookup, "SAMPLE_FRACTION", 0.5)
-        patch.setattr(lookup, "ROWS_PER_SALT", 20)
+        patch.setattr(salting, "SAMPLE_FRACTION", 0.5)
+        patch.setattr(salting, "ROWS_PER_SALT", 20)
         patch.setattr(holdout, "MAX_WINDOW_ROWS", 0)
         return run_selected(request, spark, awkward_dir)
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ratewright.operators import ranking
 from ratewright.operators.lookup import lookup, lookup_all, pinned
 from ratewright.operators.ranking import number_rows, top_with_ties
 from ratewright.sizing import local_frame
@@ -88,6 +89,15 @@ def test_row_numbers_equal_those_of_a_window(spark):
     assert bag(number_rows(rows, [F.desc("goals")], within=["team"])) == bag(by_window)
 
 
+def test_identical_rows_are_numbered_in_several_tasks(spark, monkeypatch):
+    slicings = []
+    monkeypatch.setattr(ranking, "materialize", lambda rows: slicings.append(rows) or materialize(rows))
+    copies = materialize(spark.range(20_000, numPartitions=1).select(F.lit(1).alias("value")))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "true", "spark.sql.shuffle.partitions": "2"}):
+        assert sorted(number_rows(copies, ["value"]).toArrow()["place"].to_pylist()) == list(range(1, 20_001))
+        assert largest_share(slicings[0]) < 0.7
+
+
 def test_all_ties_at_the_cut_stay(spark):
     counts = local_frame(spark, [("a", 5), ("b", 3), ("c", 3), ("d", 1)], "user string, n bigint")
     assert sorted(top_with_ties(counts, "n", k=2).collect()) == [("a", 5, 1), ("b", 3, 2), ("c", 3, 2)]
