@@ -1,9 +1,13 @@
 """Streams that arrive in pieces, are stopped and are resumed must end up equal to the batch answer."""
 
+from functools import partial
+
 import pytest
 
 from ratewright.queries import streams
 from ratewright.sources.tables import read_tables, stream_table
+from ratewright.storage.batch_tables import MergeTable
+from ratewright.storage.versions import VersionedFolder
 from ratewright.streaming import feed
 from ratewright.streaming.lines import read_ingested_lines, start_line_ingest
 from tests.samples import awkward_tables
@@ -51,6 +55,16 @@ def test_feed_results_survive_stops_on_either_side_of_a_write(spark, awkward_dir
     assert_same_rows(resume(2).toArrow(), run_sql(expected, awkward_dir))
 
 
+def test_a_stream_carries_on_through_rewrites_of_its_table(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "MergeTable", partial(MergeTable, max_deltas=1))
+    for piece in range(PIECES):
+        events = deliver(spark, tmp_path / "inbox", "rating_feed", piece)
+    (history,) = read_tables(spark, awkward_dir, "ratings")
+    result = feed.user_cohorts(history, str(tmp_path / "result")).catch_up(events)
+    assert_same_rows(result.toArrow(), run_sql(streams.STREAM_USER_COHORTS_SQL, awkward_dir))
+    assert [version.number for version in VersionedFolder(spark, str(tmp_path / "result" / "table")).live()] == [2, 3]
+
+
 def test_line_ingest_keeps_every_line_exactly_once(spark, awkward_dir, tmp_path):
     folder = tmp_path / "result"
     for piece in range(PIECES):
