@@ -31,30 +31,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
 def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left") -> DataFrame:
     """Look up several (table, keys), and add their columns in that order. List the widest table last."""
     keyed = [(table, [on] if isinstance(on, str) else list(on)) for table, on in tables]
-    joined = _join_few(rows, keyed, how) if is_small(rows) else _join_many(rows, keyed, how)
+    joined = _join(rows, keyed, how)
     present = set(joined.columns)
     in_order = dict.fromkeys(chain(rows.columns, *[table.columns for table, _ in tables]))
     return joined.select(*[name for name in in_order if name in present])
 
 
-def _join_few(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str) -> DataFrame:
-    """Spark cannot broadcast the left side of a left join, so its keys first cut a large table down to size."""
-    joined = rows
-    for table, keys in tables:
-        if how != "inner" and not is_small(table):
-            table = table.join(rows.select(*keys), keys, "left_semi")
-        joined = joined.join(table, keys, how)
-    return joined
+def _wanted_part(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Spark cannot broadcast the left side of a left join, so the keys of few rows cut a large table down to size."""
+    return table.join(rows.select(*keys).distinct(), keys, "left_semi") if is_small(rows) else table
 
 
-def _join_many(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str) -> DataFrame:
+def _join(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str) -> DataFrame:
     """Large tables with the same keys share a sample and a shuffle. Small ones follow, and so add to no shuffle."""
     large, small = defaultdict(list), []
     for table, keys in tables:
         if is_small(table):
             small.append((table, keys))
         else:
-            large[tuple(keys)].append(table)
+            large[tuple(keys)].append(_wanted_part(table, rows, keys))
 
     saltings = {keys: Salting.measure(rows, keys) for keys in large}
     joined = with_ticket(rows) if any(salting.hot_hashes for salting in saltings.values()) else rows

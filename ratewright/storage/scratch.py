@@ -2,6 +2,9 @@
 
 import tempfile
 import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -17,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
 _folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -32,6 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "table")
     folder = OwnFolder(rows.sparkSession, path)
+    _scope.get([]).append(folder)
     table = write_table(rows, f"{path}/rows")
     _folders[table] = folder
     return table
@@ -49,6 +54,31 @@ def release(*tables: DataFrame) -> None:
             _folders.pop(table).remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release, at the end of the block, every table that was materialized in it.
+
+    The block is given a function `keep`. It materializes a result, unless that is done already, and
+    hands it on to the enclosing scope.
+    """
+    enclosing, made = _scope.get([]), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        table = rows if rows in _folders else materialize(rows)
+        if _folders[table] in made:
+            made.remove(_folders[table])
+            enclosing.append(_folders[table])
+        return table
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
