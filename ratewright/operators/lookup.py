@@ -23,15 +23,20 @@ from ratewright.sizing import is_small, partitions_for
 Keys = str | Sequence[str]
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` in which no key is hot. `how` is left, inner, left_semi or left_anti."""
-    return lookup_all(rows, [(table, on)], how)
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", like: DataFrame | None = None) -> DataFrame:
+    """Join `rows` to a `table` in which no key is hot. `how` is left, inner, left_semi or left_anti.
 
+    Where `rows` are costly to compute, `like` can name a cheaper table with the same keys to sample instead.
+    """
+    return lookup_all(rows, [(table, on)], how, like)
 
-def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left") -> DataFrame:
+
+def lookup_all(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """Look up several (table, keys), and add their columns in that order. List the widest table last."""
     keyed = [(table, [on] if isinstance(on, str) else list(on)) for table, on in tables]
-    joined = _join(rows, keyed, how)
+    joined = _join(rows, keyed, how, rows if like is None else like)
     present = set(joined.columns)
     in_order = dict.fromkeys(chain(rows.columns, *[table.columns for table, _ in tables]))
     return joined.select(*[name for name in in_order if name in present])
@@ -42,16 +47,16 @@ def _wanted_part(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFram
     return table.join(rows.select(*keys).distinct(), keys, "left_semi") if is_small(rows) else table
 
 
-def _join(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str) -> DataFrame:
+def _join(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str, like: DataFrame) -> DataFrame:
     """Large tables with the same keys share a sample and a shuffle. Small ones follow, and so add to no shuffle."""
     large, small = defaultdict(list), []
     for table, keys in tables:
         if is_small(table):
             small.append((table, keys))
         else:
-            large[tuple(keys)].append(_wanted_part(table, rows, keys))
+            large[tuple(keys)].append(_wanted_part(table, like, keys))
 
-    saltings = {keys: Salting.measure(rows, keys) for keys in large}
+    saltings = {keys: Salting.measure(like, keys) for keys in large}
     joined = with_ticket(rows) if any(salting.hot_hashes for salting in saltings.values()) else rows
     for keys, salting in saltings.items():
         joined = salting.scatter(joined)
