@@ -1,8 +1,8 @@
 """Column expressions that several corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
+
+
+def first_of_each(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """One whole row per key, the first by `order`. Spark streams past the others without buffering them."""
+    place = unused_name(rows, "place")
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
+    return numbered.where(F.col(place) == 1).drop(place)

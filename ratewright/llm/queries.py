@@ -6,15 +6,33 @@ from pyspark.sql import functions as F
 from ratewright.llm.columns import text_or_empty
 from ratewright.llm.decontamination import find_leaks
 from ratewright.llm.identifiers import KINDS
+from ratewright.llm.licenses import scan_licenses
+from ratewright.llm.near_duplicates import near_duplicate_groups
+from ratewright.llm.odd_sketches import Sketcher
+from ratewright.llm.packing import SEQUENCE_TOKENS, packing_plan
 from ratewright.llm.sanitisation import sanitise
 from ratewright.llm.sharding import SlotMapStore, record_size, with_positions
+from ratewright.llm.similar_embeddings import embedding_groups
 from ratewright.llm.tables import read_corpus_table
+from ratewright.llm.tokens import TokenEncoder, count_tokens
+from ratewright.llm.toxicity import TOXIC_FROM, fit_toxicity
 from ratewright.llm.warc.pages import archive_pages, list_pages
 from ratewright.storage.scratch import scratch_path
 
+TOKENIZER_FILE = "word_bpe_49k.json"
 SHARDS = 8
 
 
+def is_held_out() -> Column:
+    """Whether a document belongs to the fifth whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's identifiers, and list their spans with those of the terms that give them away."""
 
@@ -63,3 +81,45 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the documents into as few sequences of 2,048 tokens as can be found, and list where each piece goes."""
+    return packing_plan(read_corpus_table(spark, data_dir, "documents"), TokenEncoder(TOKENIZER_FILE))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licenses that each document states, with the spans and the best coverage of their wordings."""
+    matches = F.col("matches")
+    spans = F.transform(matches, lambda match: F.concat_ws(":", match["license"], match["start"], match["end"]))
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size(matches).cast("bigint").alias("n_matches"),
+        F.array_join(F.array_sort(F.array_distinct(matches["license"])), ",").alias("licenses"),
+        F.array_max(matches["coverage"]).alias("coverage"),
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that have a cosine of 0.93 or more, and keep one of each group."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose word pairs are at least 80% alike, and keep one of each group."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Sketcher(shingle_words=2))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the bytes and tokens of every document, and mark those that exceed one training sequence."""
+    counts = count_tokens(read_corpus_table(spark, data_dir, "documents"), TokenEncoder(TOKENIZER_FILE))
+    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that has seen no held-out label."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = fit_toxicity(docs, training_labels(spark, data_dir)).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
