@@ -59,8 +59,8 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
 
     A response is measured from the bytes that were stored. A revisit is described by its headers alone.
     """
-    responses = read_warc(spark, path).where(F.col("record_type") == "response")
-    revisits = read_warc(spark, path, payloads=False).where(F.col("record_type") == "revisit")
+    responses = read_warc(spark, path, F.col("record_type") == "response")
+    revisits = read_warc(spark, path, F.col("record_type") == "revisit", payloads=False)
 
     def describe(records: DataFrame, length: Column, digest: Column) -> DataFrame:
         return records.select(

@@ -20,8 +20,9 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,16 +78,22 @@ BATCH_ROWS = 4096
 COMPRESSION_LEVEL = 3
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, skip_damaged: bool = False) -> DataFrame:
-    """One row of `SCHEMA` per record of a .warc or .warc.gz file, or of a folder of them.
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True, skip_damaged: bool = False
+) -> DataFrame:
+    """One row of `SCHEMA` per record that meets `where`, from a .warc or .warc.gz file or a folder of them.
 
-    A missing header is null, and `headers` holds all of them under lower-case names. Without `payloads` no
-    content is decoded, and `http_head` and `payload` are null. A damaged file is an error, unless
-    `skip_damaged` is set: it then gives its records up to the damage. An empty folder gives no rows.
+    The parts of `where` that test header columns are pushed into the scan. A missing header is null, and
+    `headers` holds all of them under lower-case names. Without `payloads` no content is decoded, and
+    `http_head` and `payload` are null. A damaged file is an error, unless `skip_damaged` is set: it then
+    gives its records up to the damage. An empty folder gives no rows.
     """
     _register(spark)
-    options = {"payloads": payloads, "skipDamaged": skip_damaged, "minPartitions": spark.sparkContext.defaultParallelism}
-    return spark.read.format(WarcDataSource.name()).options(**options).load(path)
+    partitions = spark.sparkContext.defaultParallelism
+    reader = spark.read.options(payloads=payloads, skipDamaged=skip_damaged, minPartitions=partitions)
+    # Spark 4.1 keeps the predicates last pushed into a loaded Python source for all its scans, so a DataFrame
+    # that is filtered in two ways would lose rows. No later filter is pushed through a non-deterministic one.
+    return reader.load(path, WarcDataSource.name()).where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, compress: bool = True, max_file_bytes: int = MAX_FILE_BYTES) -> None:
