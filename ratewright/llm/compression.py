@@ -20,8 +20,9 @@ from ratewright.llm.words import hash_strings, mix, offsets_of, split_alphanumer
 STEM_LETTERS = 5
 WINDOW_WORDS = 48
 LEVEL = 5
-# Zstandard stores a block as it is unless it saves some minimum. A leading run of zeros always does.
-LEAD_IN = bytes(64)
+# Zstandard stores a block as it is unless it saves some minimum, and seeks no match in its last bytes.
+# Zeros around a window take care of both.
+PADDING = bytes(32)
 
 COMMON_WORDS = 256
 MAX_TELLING_WORDS = 4096
@@ -77,7 +78,7 @@ class DictionaryPair(NamedTuple):
         starts = texts.offsets[owner] + (np.arange(len(owner)) - offsets[owner]) * WINDOW_WORDS
         bounds, coded = np.append(starts, len(texts.index)), texts.codes[texts.index]
         marked, ordinary = (_compressor(content).compress for content in self)
-        windows = (LEAD_IN + coded[start:stop].tobytes() for start, stop in pairwise(bounds.tolist()))
+        windows = (PADDING + coded[start:stop].tobytes() + PADDING for start, stop in pairwise(bounds.tolist()))
         gains = [len(ordinary(window)) - len(marked(window)) for window in windows]
         return Windows(np.array(gains, np.int64), np.diff(bounds), offsets)
 
@@ -118,7 +119,7 @@ class DictionaryTrainer:
 
         own = [np.concatenate([stem_codes[stems[side]], self._codes[words[side], 1]]) for side in (0, 1)]
         shared = common[~np.isin(common, np.concatenate(own)).any(axis=1)]
-        return DictionaryPair(*(LEAD_IN + codes.tobytes() + shared.tobytes() + LEAD_IN for codes in own))
+        return DictionaryPair(*(PADDING + codes.tobytes() + shared.tobytes() + PADDING for codes in own))
 
 
 def _telling(counts: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
