@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from ratewright.llm.words import mix, ragged, split_on_spaces
@@ -62,7 +63,7 @@ class Sketcher:
 
     def fingerprints(self, texts: pa.Array) -> dict[str, pa.Array]:
         """The columns of `FINGERPRINT`. Equal sets have equal digests."""
-        words = split_on_spaces(texts)
+        words = split_on_spaces(pc.ascii_lower(texts))
         shingles = self._shingle_hashes(words.hashes(), words.offsets)
         multipliers = np.random.default_rng(self.seed).integers(0, 2**32, self.n_samples, np.uint32) | np.uint32(1)
         samples = np.full((len(texts), self.n_samples), 2**32 - 1, np.uint32)
