@@ -38,6 +38,7 @@ from ratewright.operators.tallies import (
     TrainingTallies,
     merge_tallies,
     movie_year_tallies,
+    own_details,
     tag_tallies,
     tally,
     user_tag_tallies,
@@ -119,8 +120,12 @@ class FittedEffects:
         """Add all fitted terms to every row, shuffling the rows at most once by movie and once by user.
 
         Beside the terms come `movie_n` and `user_n`, the numbers of training ratings, and the user's
-        `tastes` and their entries `matched` by the movie. Time and tag terms need the catalogue.
+        `tastes` and their entries `matched` by the movie. Time and tag terms need the catalogue, or rows
+        with their own title and genres.
         """
+        _require_details(rows, movies, self.tables)
+        if own_details(rows, movies) == ["title", "genres"]:
+            rows = rows.withColumns({"tags": tags(), "release_yr": release_year()})
         joined = lookup_all(rows, self._movie_lookups(rows, movies) + self._user_lookups())
         if "time" in self.tables:
             joined = self._with_time_terms(joined)
@@ -135,16 +140,14 @@ class FittedEffects:
         return joined
 
     def _movie_lookups(self, rows: DataFrame, movies: DataFrame | None) -> list[tuple[DataFrame, str]]:
-        _require_catalogue(movies, self.tables)
         lookups = self._id_lookup("movie")
-        if {"time", "taste"} & set(self.tables):
+        if movies is not None and {"time", "taste"} & set(self.tables):
             features = movies.select("movie_id", tags().alias("tags"), release_year().alias("release_yr"))
             lookups.append((features.drop(*rows.drop("movie_id").columns), "movie_id"))
         if "genre" in self.tables:
-            per_movie = genre_terms(movies, self.tables["genre"]).selectExpr(
-                "movie_id", "genre_sum AS genre_sum_term", "genre_mean AS genre_mean_term"
-            )
-            lookups.append((per_movie, "movie_id"))
+            listing, key = (rows.select("genres").distinct(), "genres") if movies is None else (movies, "movie_id")
+            terms = genre_terms(listing, self.tables["genre"], key)
+            lookups.append((terms.selectExpr(key, "genre_sum AS genre_sum_term", "genre_mean AS genre_mean_term"), key))
         return lookups
 
     def _user_lookups(self) -> list[tuple[DataFrame, str]]:
@@ -170,15 +173,17 @@ class FittedEffects:
 
 
 def fit(ratings: DataFrame, movies: DataFrame | None = None, models: Collection[str] = ALL_MODELS) -> FittedEffects:
-    """Fit the effects that `models` need on the non-null ratings. Time and tag terms need the catalogue.
+    """Fit the effects that `models` need on the non-null ratings.
 
     One pass reduces the ratings per movie, and `mu` and the movie, time and tag effects all come from
     that. User and taste effects take one pass each and stay lazy.
     """
     needed = _tables_of(models)
-    _require_catalogue(movies, needed)
+    _require_details(ratings, movies, needed)
+    details = own_details(ratings, movies) if needed & {"time", "genre"} else []
+    by_movie = movie_year_tallies(ratings, *details) if "time" in needed else tally(ratings, "movie_id", *details)
     tallies = TrainingTallies(
-        materialize(movie_year_tallies(ratings) if "time" in needed else tally(ratings, "movie_id")),
+        materialize(by_movie),
         tally(ratings, "user_id"),
         user_tag_tallies(ratings, movies) if "taste" in needed else None,
     )
@@ -204,6 +209,6 @@ def _tables_of(models: Collection[str]) -> set[str]:
     return {TERM_TABLES[name] for model in models for name in terms_of(model)}
 
 
-def _require_catalogue(movies: DataFrame | None, tables: Collection[str]) -> None:
-    if movies is None and set(tables) - {"movie", "user"}:
-        raise ValueError("time and tag terms need the catalogue")
+def _require_details(rows: DataFrame, movies: DataFrame | None, tables: Collection[str]) -> None:
+    if movies is None and set(tables) - {"movie", "user"} and not {"title", "genres"} <= set(rows.columns):
+        raise ValueError("time and tag terms need the catalogue, or rows with title and genres")

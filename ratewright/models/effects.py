@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 
 from ratewright.functions import ColumnOrName
 from ratewright.functions.arrays import mean_over
-from ratewright.operators.features import movie_tags
+from ratewright.functions.genres import tags
 from ratewright.operators.lookup import lookup
 from ratewright.operators.reshape import stack
-from ratewright.operators.tallies import merge_tallies, tag_tallies, tally, tally_mean, user_tag_tallies, with_ages
+from ratewright.operators.tallies import (
+    merge_tallies,
+    movie_year_tallies,
+    tag_tallies,
+    tally,
+    tally_mean,
+    user_tag_tallies,
+    with_ages,
+)
+from ratewright.storage.scratch import materialize
 
 # Each kind of time effect and the feature that holds its level.
 TIME_LEVELS = {"release": "release_yr", "review": "review_yr", "age": "movie_age"}
@@ -33,13 +42,21 @@ def as_effects(tallies: DataFrame, mu: Column) -> DataFrame:
 
 
 def fit_effect(ratings: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """The number of ratings `n` and the `effect` of each group."""
-    return as_effects(tally(ratings, *keys), overall_mean(ratings))
+    """The number of ratings `n` and the `effect` of each group, from one scan."""
+    tallies = materialize(tally(ratings, *keys))
+    return as_effects(tallies, pooled_mean(tallies))
+
+
+def fit_time_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """`n` and `effect` per `kind` in `TIME_LEVELS` and `level`, from one scan."""
+    tallies = materialize(time_tallies(movie_year_tallies(ratings), movies))
+    return as_effects(tallies, pooled_mean(tallies.where("kind = 'review'")))
 
 
 def fit_tag_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """`n` and `effect` per tag (`genre`)."""
-    return as_effects(tag_tallies(tally(ratings, "movie_id"), movies), overall_mean(ratings))
+    """`n` and `effect` per tag (`genre`), from one scan."""
+    by_movie = materialize(tally(ratings, "movie_id"))
+    return as_effects(tag_tallies(by_movie, movies), pooled_mean(by_movie))
 
 
 def fit_user_tag_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -47,18 +64,19 @@ def fit_user_tag_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return as_effects(user_tag_tallies(ratings, movies), overall_mean(ratings))
 
 
-def time_tallies(movie_year_tallies: DataFrame, movies: DataFrame) -> DataFrame:
+def time_tallies(by_movie_and_year: DataFrame, movies: DataFrame | None) -> DataFrame:
     """One tally per `kind` in `TIME_LEVELS` and `level`. Null is a level like any other."""
     levels = stack({kind: [feature] for kind, feature in TIME_LEVELS.items()}, "kind", "level")
-    return merge_tallies(with_ages(movie_year_tallies, movies).select(levels, "n", "total"), "kind", "level")
+    return merge_tallies(with_ages(by_movie_and_year, movies).select(levels, "n", "total"), "kind", "level")
 
 
-def genre_terms(movies: DataFrame, tag_effects: DataFrame) -> DataFrame:
-    """Per movie, over its `n_matched` tags that have an effect: `genre_sum` (0 if none) and `genre_mean`."""
-    listed = movie_tags(movies).select("movie_id", F.explode_outer("tags").alias("genre"))
+def genre_terms(movies: DataFrame, tag_effects: DataFrame, key: str = "movie_id") -> DataFrame:
+    """Per `key`, over its `n_matched` tags that have an effect: `genre_sum` (0 if none) and `genre_mean`."""
+    listed = movies.select(key, F.explode_outer(tags()).alias("genre"))
     return (
-        lookup(listed, tag_effects.select("genre", "effect"), "genre")
-        .groupBy("movie_id")
+        # Until the effects are stored, the size estimate of the join behind them would rule out a broadcast.
+        lookup(listed, materialize(tag_effects.select("genre", "effect")), "genre")
+        .groupBy(key)
         .agg(
             F.count("effect").cast("int").alias("n_matched"),
             F.coalesce(F.sum("effect"), F.lit(0.0)).alias("genre_sum"),

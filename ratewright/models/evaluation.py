@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.ages import band
+from ratewright.functions.dates import review_year
 from ratewright.functions.metrics import error, rmse, squared_error
 from ratewright.functions.stars import MAX_STARS, cap
-from ratewright.models.additive import ALL_MODELS, BASELINE_MODEL, FINAL_MODEL, FittedEffects, fit, term
+from ratewright.models.additive import ALL_MODELS, BASELINE_MODEL, FINAL_MODEL, FittedEffects, fit, fit_tallies, term
 from ratewright.models.effects import mean_taste, shrunk
+from ratewright.operators.holdout import repair_and_tally
 from ratewright.operators.reshape import aggregate_cases, stack
 from ratewright.operators.tallies import rated, rows_where
 from ratewright.storage.scratch import materialize
@@ -30,7 +32,17 @@ def compare_models(
     return score_models(fit(training, movies, models), validation, movies, models)
 
 
-def score_models(effects: FittedEffects, validation: DataFrame, movies: DataFrame, models: Sequence[str]) -> DataFrame:
+def compare_after_repair(
+    training: DataFrame, holdout: DataFrame, movies: DataFrame, models: Sequence[str] = ALL_MODELS
+) -> DataFrame:
+    """`compare_models` after moving the holdout rows with an unknown user or movie into training."""
+    tallies, validation = repair_and_tally(training, holdout, movies, review_year().alias("review_yr"))
+    return score_models(fit_tallies(tallies, movies, models), validation, movies, models)
+
+
+def score_models(
+    effects: FittedEffects, validation: DataFrame, movies: DataFrame | None, models: Sequence[str]
+) -> DataFrame:
     """One row per `model`, with its error on the `n` rated validation rows.
 
     `n_missing` rows lack a term, and `rmse_scored` is the error on the others. `rmse` is null if any

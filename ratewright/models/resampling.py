@@ -12,7 +12,6 @@ from ratewright.models.effects import taste_maps
 from ratewright.operators.features import by_tag, movie_tags
 from ratewright.operators.lookup import lookup_all
 from ratewright.operators.tallies import rated, tally, tally_mean
-from ratewright.sizing import fan_out
 from ratewright.storage.scratch import materialize
 
 FOLDS = 10
@@ -24,7 +23,7 @@ def cross_validate(ratings: DataFrame, movies: DataFrame, folds: int = FOLDS, se
     Both are measured on the `n_scored` of the fold's `n` ratings whose user and movie occur elsewhere.
     Each movie, user and user's tag gets an array of means, of which the k-th leaves out fold k.
     """
-    pairs = fan_out(rated(ratings).select("user_id", "movie_id", "rating"), "user_id")
+    pairs = rated(ratings).select("user_id", "movie_id", "rating")
     rows = materialize(pairs.withColumn("fold", pair_fold(folds, seed)))
     means = F.array(*[F.expr(f"avg(rating) FILTER (WHERE fold != {fold})") for fold in range(folds)])
     mu = F.get(F.lit(rows.agg(means).first()[0]).cast("array<double>"), F.col("fold"))

@@ -1,4 +1,7 @@
-"""Attach the catalogue to ratings and derive the features that analyses and models share."""
+"""Attach the catalogue to ratings and derive the features that analyses and models share.
+
+Where a function of this library allows `movies` to be None, the rows carry their own `title` and `genres`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +24,9 @@ def movie_years(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", release_year().alias("release_yr"))
 
 
-def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def enrich(ratings: DataFrame, movies: DataFrame | None) -> DataFrame:
     """Add `title` and `genres` to every row; both are null for an unlisted movie."""
-    return lookup(ratings, movies.select("movie_id", "title", "genres"), "movie_id")
+    return ratings if movies is None else lookup(ratings, movies.select("movie_id", "title", "genres"), "movie_id")
 
 
 def with_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -36,8 +39,10 @@ def with_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def by_tag(rows: DataFrame, movies: DataFrame) -> DataFrame:
+def by_tag(rows: DataFrame, movies: DataFrame | None) -> DataFrame:
     """Repeat every row once per tag of its movie, as `genre`. A row without tags disappears."""
+    if movies is None:
+        return rows.withColumn("genre", F.explode(tags()))
     return lookup(rows, movie_tags(movies), "movie_id", "inner").select(*rows.columns, F.explode("tags").alias("genre"))
 
 

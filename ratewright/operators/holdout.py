@@ -11,12 +11,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewright.functions import ColumnOrName, computed_once
 from ratewright.functions.draws import DEFAULT_SEED, leading_digits, pair_draw
 from ratewright.operators.lookup import lookup_all
 from ratewright.operators.ranking import number_rows
-from ratewright.operators.tallies import count_by, rated
-from ratewright.sizing import collect_bounded, fan_out
-from ratewright.storage.scratch import materialize
+from ratewright.operators.tallies import (
+    TrainingTallies,
+    count_by,
+    merge_tallies,
+    rated,
+    tally,
+    unit_tallies,
+    user_tag_tallies,
+)
+from ratewright.sizing import collect_bounded
+from ratewright.storage.scratch import materialize, materialize_all
 
 HOLDOUT_FRACTION = 0.1
 QUANTILE_GROUPS = 4
@@ -34,6 +43,13 @@ class Split(NamedTuple):
     validation: DataFrame
 
 
+class TalliedSplit(NamedTuple):
+    """A `Split` whose training set is reduced to the tallies that models and reports need."""
+
+    tallies: TrainingTallies
+    validation: DataFrame
+
+
 def split_ratings(
     ratings: DataFrame,
     tiebreak: Sequence[str] | None = None,
@@ -41,9 +57,18 @@ def split_ratings(
     seed: int = DEFAULT_SEED,
 ) -> Split:
     """Draw a stratified holdout and repair it. Every row ends up in exactly one of the two sets."""
+    return repair_holdout(*hold_out(ratings, tiebreak, fraction, seed))
+
+
+def hold_out(
+    ratings: DataFrame,
+    tiebreak: Sequence[str] | None = None,
+    fraction: float = HOLDOUT_FRACTION,
+    seed: int = DEFAULT_SEED,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `draw_holdout` keeps and those that it holds out, before any repair."""
     drawn = draw_holdout(ratings, tiebreak, fraction, seed).drop("stratum")
-    kept, held_out = (drawn.where(side).drop("held_out") for side in ("NOT held_out", "held_out"))
-    return repair_holdout(kept, held_out)
+    return drawn.where("NOT held_out").drop("held_out"), drawn.where("held_out").drop("held_out")
 
 
 def draw_holdout(
@@ -59,12 +84,12 @@ def draw_holdout(
     by the `tiebreak` columns (all columns by default). Rows without a rating are never held out.
 
     No stratum is sorted. Rows are counted per lot, the leading digits of their draw; the lots before
-    the one in which the quota runs out are held out whole, and only that one lot is ranked. The
-    input is read and hashed once, and the result is cheap to scan again.
+    the one in which the quota runs out are held out whole, and only that one lot is ranked and
+    stored. All other rows are a filter of the input, which is not copied.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    drawn = materialize(fan_out(ratings, "user_id").withColumn("_lot", leading_digits(LOT_DIGITS, seed)))
+    drawn = ratings.withColumn("_lot", computed_once(leading_digits(LOT_DIGITS, seed)))
     census = collect_bounded(count_by(rated(drawn), "rating", "_lot"), MAX_CENSUS_ROWS, "pairs of rating and lot")
     breaks, last_lots, quotas = _plan_cuts(census, Fraction(str(fraction)))
 
@@ -88,21 +113,45 @@ def draw_holdout(
 
 def mark_known(rows: DataFrame, training: DataFrame) -> DataFrame:
     """Add `known`: whether both the row's user and its movie have a rating in `training`."""
-    seen = [
-        (rated(training).select(key).distinct().withColumn(f"_seen_{key}", F.lit(True)), key)
-        for key in ("movie_id", "user_id")
-    ]
-    known = F.col("_seen_movie_id").isNotNull() & F.col("_seen_user_id").isNotNull()
-    return lookup_all(rows, seen).select(*rows.columns, known.alias("known"))
+    return _mark_known(rows, *[rated(training).select(key).distinct() for key in ("movie_id", "user_id")])
 
 
 def repair_holdout(training: DataFrame, holdout: DataFrame) -> Split:
     """Move holdout rows with an unknown user or movie into training, in one pass."""
-    marked = materialize(mark_known(holdout.select(*training.columns), training))
-    moved, validation = (marked.where(side).drop("known") for side in ("NOT known", "known"))
+    moved, validation = unknown_and_known(mark_known(holdout.select(*training.columns), training))
     return Split(training.unionByName(moved), validation)
 
 
+def repair_and_tally(
+    training: DataFrame, holdout: DataFrame, movies: DataFrame, *movie_keys: ColumnOrName
+) -> TalliedSplit:
+    """`repair_holdout` for a job that needs only the training tallies, those by movie split by `movie_keys`.
+
+    The tallies double as the sets of known ids, and the moved rows are added to them. So `training` is
+    scanned once per tally and not at all for the repair.
+    """
+    by_movie, by_user = materialize_all(tally(training, "movie_id", *movie_keys), tally(training, "user_id"))
+    known = by_movie.select("movie_id").distinct(), by_user.select("user_id")
+    moved, validation = unknown_and_known(_mark_known(holdout.select(*training.columns), *known))
+
+    def with_moved(tallies: DataFrame, *keys: ColumnOrName) -> DataFrame:
+        return tallies.unionByName(unit_tallies(moved, *keys))
+
+    by_movie = with_moved(by_movie, "movie_id", *movie_keys)
+    tallies = TrainingTallies(
+        by_movie if movie_keys else merge_tallies(by_movie, "movie_id"),
+        merge_tallies(with_moved(by_user, "user_id"), "user_id"),
+        user_tag_tallies(training.unionByName(moved), movies),
+    )
+    return TalliedSplit(tallies, validation)
+
+
+def unknown_and_known(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compute the rows of `mark_known` once, and divide them by their mark."""
+    stored = materialize(marked)
+    return stored.where("NOT known").drop("known"), stored.where("known").drop("known")
+
+
 def inner_breaks(counts: Mapping[float, int], groups: int = QUANTILE_GROUPS) -> list[float]:
     """The distinct interpolated quantiles of a frequency table, without its minimum and maximum."""
     values = sorted(counts)
@@ -117,6 +166,15 @@ def inner_breaks(counts: Mapping[float, int], groups: int = QUANTILE_GROUPS) ->
     return sorted(quantiles - {values[0], values[-1]})
 
 
+def _mark_known(rows: DataFrame, movie_ids: DataFrame, user_ids: DataFrame) -> DataFrame:
+    seen = [
+        (movie_ids.withColumn("_seen_movie", F.lit(True)), "movie_id"),
+        (user_ids.withColumn("_seen_user", F.lit(True)), "user_id"),
+    ]
+    known = F.isnotnull("_seen_movie") & F.isnotnull("_seen_user")
+    return lookup_all(rows, seen).select(*rows.columns, known.alias("known"))
+
+
 def _plan_cuts(census: Sequence[tuple], fraction: Fraction) -> tuple[list[float], list[int], list[int]]:
     """The inner breaks and, per stratum, the last lot to give rows and how many it gives."""
     per_rating = Counter()

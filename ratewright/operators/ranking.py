@@ -46,7 +46,7 @@ def chain_slices(rows: DataFrame, slices: Sequence[str], counter: str, within: S
 
 
 def place_by_count(summary: DataFrame, key: str) -> DataFrame:
-    """Add `place` to a short summary (stars, years, tags): highest `n` first, ties by key, null last."""
+    """Add `place` to a short summary (stars, years, ages): highest `n` first, ties by key, null last."""
     return summary.withColumn("place", F.row_number().over(Window.orderBy(F.desc("n"), F.asc_nulls_last(key))))
 
 

@@ -18,12 +18,13 @@ from ratewright.operators.tallies import (
     merge_counts,
     merge_tallies,
     movie_year_tallies,
-    rated,
     rows_where,
     tag_tallies,
     tally,
     with_ages,
+    with_details,
 )
+from ratewright.storage.scratch import materialize
 
 # The rating values and genres that the standard questions ask about.
 QUESTION_RATINGS = (0, 3)
@@ -52,30 +53,20 @@ def profile_enriched(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return counts.select(stack(columns, "column_name", "ordinal", "data_type", "n_rows", "n_null"))
 
 
-def headline_numbers(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row: number and mean of the ratings, exact distinct counts and the range of release years."""
-    users = rated(ratings).agg(F.count_distinct("user_id"))
-    return (
-        tally(ratings, "movie_id")
-        .join(movies.select("movie_id", "genres", release_year().alias("release_yr")), "movie_id", "left")
-        .agg(
-            rows_where().alias("n_ratings"),
-            (F.sum("total") / F.sum("n")).alias("mean_rating"),
-            F.count("*").alias("n_movies"),
-            F.count_distinct("genres").alias("n_genre_combinations"),
-            F.min("release_yr").alias("first_release_yr"),
-            F.max("release_yr").alias("last_release_yr"),
-        )
-        .select(
-            "n_ratings",
-            "mean_rating",
-            users.scalar().alias("n_users"),
-            "n_movies",
-            "n_genre_combinations",
-            "first_release_yr",
-            "last_release_yr",
-        )
+def headline_numbers(by_movie: DataFrame, by_user: DataFrame, movies: DataFrame | None) -> DataFrame:
+    """One row from tallies: number and mean of the ratings, distinct counts, longest genres and release years."""
+    users = by_user.agg(F.count("*"))
+    longest = F.min(F.when(F.isnotnull("genres"), F.struct(-F.length("genres"), "genres")))["genres"]
+    totals = with_details(by_movie, movies, genres=F.col("genres"), release_yr=release_year()).agg(
+        rows_where().alias("n"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.count_distinct("genres").alias("n_genre_combinations"),
+        longest.alias("longest_genres"),
+        F.min("release_yr").alias("first_release_yr"),
+        F.max("release_yr").alias("last_release_yr"),
     )
+    return totals.select(*totals.columns[:2], users.scalar().alias("n_users"), *totals.columns[2:])
 
 
 def answer_questions(
@@ -93,8 +84,9 @@ def answer_questions(
         top = F.min(F.when(eligible, F.struct(-F.col("n"), key, "n")))
         return answer(question, top[key].cast("string"), top.n)
 
+    counts = materialize(count_by(ratings, "movie_id", "rating"))
     per_title = (
-        count_by(ratings, "movie_id")
+        merge_counts(counts, "movie_id")
         .join(movies, "movie_id", "left")
         .groupBy("title")
         .agg(
@@ -115,7 +107,7 @@ def answer_questions(
         most_frequent("top_rating", "rating", F.isnotnull("rating")),
     ]
     about_users = [answer("distinct", "users", F.count_distinct("user_id"))]
-    sources = [(per_title, about_movies), (count_by(ratings, "rating"), about_ratings), (ratings, about_users)]
+    sources = [(per_title, about_movies), (merge_counts(counts, "rating"), about_ratings), (ratings, about_users)]
     answers = union_all(source.agg(F.array(*cells).alias("answers")) for source, cells in sources)
     return answers.select(F.inline("answers")).dropna(subset=["label"]).fillna(0, ["n"])
 
@@ -127,10 +119,11 @@ def means_along_all_dimensions(ratings: DataFrame, movies: DataFrame) -> DataFra
         labels = {name: [as_column(value).cast("string")] for name, value in dimensions.items()}
         return tallies.select(stack(labels, "dimension", "label"), "n", "total")
 
-    by_years = merge_tallies(with_ages(movie_year_tallies(ratings), movies), "review_yr", "release_yr", "movie_age")
+    by_movie = materialize(movie_year_tallies(ratings, whole_star().alias("whole_star")))
+    by_years = merge_tallies(with_ages(by_movie, movies), "review_yr", "release_yr", "movie_age")
     parts = [
-        along(tally(ratings, "rating"), all=F.lit("all"), whole_star=whole_star()),
-        along(tag_tallies(tally(ratings, "movie_id"), movies), tag="genre"),
+        along(merge_tallies(by_movie, "whole_star"), all=F.lit("all"), whole_star="whole_star"),
+        along(tag_tallies(merge_tallies(by_movie, "movie_id"), movies), tag="genre"),
         along(by_years, review_yr="review_yr", release_yr="release_yr", age="movie_age"),
     ]
     return as_means(merge_tallies(union_all(parts), "dimension", "label"))
@@ -168,15 +161,21 @@ def rank_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return ranked.join(movies, "movie_id", "left").select("movie_id", "title", "n", "place")
 
 
+def rank_tags(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every tag with its number of ratings `n`, `mean_rating` and `place`, most rated first, for any vocabulary."""
+    ranked = number_rows(as_means(tag_tallies(tally(ratings, "movie_id"), movies)), [F.desc("n"), "genre"])
+    return ranked.withColumn("place", F.col("place").cast("int"))
+
+
 def whole_star_counts(counts: DataFrame) -> DataFrame:
     """From counts by rating: the number `n` per `whole_star`."""
     return merge_counts(counts, whole_star().alias("whole_star"))
 
 
-def first_genre_star_counts(counts: DataFrame, movies: DataFrame) -> DataFrame:
+def first_genre_star_counts(counts: DataFrame, movies: DataFrame | None) -> DataFrame:
     """From counts by movie and rating: the number `n` per `first_genre` and `whole_star`."""
-    firsts = movies.select("movie_id", first_genre().alias("first_genre"))
-    return merge_counts(counts.join(firsts, "movie_id", "left"), "first_genre", whole_star().alias("whole_star"))
+    firsts = with_details(counts, movies, first_genre=first_genre())
+    return merge_counts(firsts, "first_genre", whole_star().alias("whole_star"))
 
 
 def review_year_means(yearly: DataFrame, without: Sequence[int] = THIN_REVIEW_YEARS) -> DataFrame:

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from ratewright.functions import ColumnOrName
 from ratewright.functions.ages import movie_age
 from ratewright.functions.dates import review_year
-from ratewright.operators.features import by_tag, movie_tags, movie_years
-from ratewright.sizing import fan_out
+from ratewright.functions.genres import tags
+from ratewright.functions.titles import release_year
+from ratewright.operators.features import by_tag
 
 
 class TrainingTallies(NamedTuple):
     """The three reductions of a training set from which all effects and taste profiles follow.
 
-    `by_movie` may be split further, and must be by `review_yr` for time effects. `by_user_and_tag` is
-    the costly one, and may be None where no taste is needed.
+    `by_movie` may be split further, and must be by `review_yr` for time effects, and by `title` and `genres`
+    where there is no catalogue. `by_user_and_tag` is the costly one, and may be None where no taste is needed.
     """
 
     by_movie: DataFrame
@@ -74,15 +75,27 @@ def as_means(tallies: DataFrame) -> DataFrame:
     return tallies.withColumn("mean_rating", tally_mean()).drop("total")
 
 
-def tag_tallies(movie_tallies: DataFrame, movies: DataFrame, *keys: str) -> DataFrame:
+def with_details(by_movie: DataFrame, movies: DataFrame | None, **details: Column) -> DataFrame:
+    """Add values computed from title and genres to an aggregate. It has few rows per movie, so no key is hot."""
+    if movies is None:
+        return by_movie.withColumns(details)
+    return by_movie.join(movies.withColumns(details).select("movie_id", *details), "movie_id", "left")
+
+
+def own_details(ratings: DataFrame, movies: DataFrame | None) -> list[str]:
+    """The columns that a tally by movie must keep, because no catalogue can bring them back."""
+    return [name for name in ("title", "genres") if movies is None and name in ratings.columns]
+
+
+def tag_tallies(movie_tallies: DataFrame, movies: DataFrame | None, *keys: str) -> DataFrame:
     """Merge per-movie tallies by tag (`genre`) and any further keys. A rating counts in full under each tag."""
-    tagged = movie_tallies.join(movie_tags(movies), "movie_id")
+    tagged = with_details(movie_tallies, movies, tags=tags())
     return merge_tallies(tagged.withColumn("genre", F.explode("tags")), "genre", *keys)
 
 
-def user_tag_tallies(ratings: DataFrame, movies: DataFrame, *keys: str) -> DataFrame:
+def user_tag_tallies(ratings: DataFrame, movies: DataFrame | None, *keys: str) -> DataFrame:
     """One tally per user, tag (`genre`) and any further keys."""
-    rows = fan_out(rated(ratings).select("user_id", "movie_id", "rating", *keys), "user_id")
+    rows = rated(ratings).select("user_id", "movie_id", "rating", *own_details(ratings, movies), *keys)
     return tally(by_tag(rows, movies), "user_id", "genre", *keys)
 
 
@@ -91,16 +104,16 @@ def training_tallies(ratings: DataFrame, movies: DataFrame) -> TrainingTallies:
     return TrainingTallies(tally(ratings, "movie_id"), tally(ratings, "user_id"), user_tag_tallies(ratings, movies))
 
 
-def movie_year_tallies(ratings: DataFrame) -> DataFrame:
-    """One tally per movie and `review_yr`: the finest grain that any analysis by time or tag needs."""
-    return tally(ratings, "movie_id", review_year().alias("review_yr"))
+def movie_year_tallies(ratings: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """One tally per movie, `review_yr` and any further keys: the grain that analyses by time or tag need."""
+    return tally(ratings, "movie_id", review_year().alias("review_yr"), *keys)
 
 
-def with_release_year(by_movie: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add `release_yr` to an aggregate. It has few rows per movie, so no key of this join is hot."""
-    return by_movie.join(movie_years(movies), "movie_id", "left")
+def with_release_year(by_movie: DataFrame, movies: DataFrame | None) -> DataFrame:
+    """Add `release_yr` to an aggregate by movie."""
+    return with_details(by_movie, movies, release_yr=release_year())
 
 
-def with_ages(by_movie_and_year: DataFrame, movies: DataFrame) -> DataFrame:
+def with_ages(by_movie_and_year: DataFrame, movies: DataFrame | None) -> DataFrame:
     """Add `release_yr` and `movie_age` to an aggregate by movie and review year."""
     return with_release_year(by_movie_and_year, movies).withColumn("movie_age", movie_age())

@@ -29,7 +29,7 @@ def user_tag_means(tallies: TrainingTallies, k: int = TOP_USERS) -> DataFrame:
     return means.join(top_users, "user_id", "left")
 
 
-def taste_profile(tallies: TrainingTallies, movies: DataFrame, k: int = TOP_USERS) -> DataFrame:
+def taste_profile(tallies: TrainingTallies, movies: DataFrame | None, k: int = TOP_USERS) -> DataFrame:
     """`user_tag_means` with the `genre_mean` of everyone's ratings beside each."""
     overall = tag_tallies(tallies.by_movie, movies).select("genre", tally_mean().alias("genre_mean"))
     profile = lookup(user_tag_means(tallies, k), materialize(overall), "genre")

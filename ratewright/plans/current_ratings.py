@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ratewright.operators.repeats import latest_rating
 from ratewright.operators.tallies import rated
-from ratewright.sizing import fan_out
 from ratewright.storage.batch_tables import MergeTable
 
 _SCHEMA = "user_id bigint, movie_id bigint, event_id bigint, rating double, ts bigint"
@@ -29,5 +28,5 @@ def upsert_ratings(rows: DataFrame, path: str) -> DataFrame:
     Merging the same rows again changes nothing, so a merge that was stopped can simply be run again.
     """
     table = current_ratings_table(rows.sparkSession, path)
-    table.add(table.last_batch() + 1, as_changes(fan_out(rows, *_KEYS)))
+    table.add(table.last_batch() + 1, as_changes(rows))
     return table.read()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ratewright.concurrency import run_together
 from ratewright.operators.features import enrich
-from ratewright.sizing import fan_out
 from ratewright.sources.csv_files import NA, write_csv
 from ratewright.storage.versions import VersionedFolder
 
@@ -30,7 +29,7 @@ def write_exports(ratings: DataFrame, movies: DataFrame, folder: str) -> CsvExpo
     written = run_together(
         ratings.sparkSession,
         lambda: _write_checked_catalogue(movies, f"{folder}/movies.csv"),
-        lambda: write_csv(enrich(fan_out(ratings, "user_id"), movies), f"{folder}/enriched.csv"),
+        lambda: write_csv(enrich(ratings, movies), f"{folder}/enriched.csv"),
     )
     return CsvExport(*written)
 

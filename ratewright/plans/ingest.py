@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.concurrency import run_together
-from ratewright.sizing import fan_out
 from ratewright.sources.lines import OK, parse_movies, parse_ratings
-from ratewright.storage.parquet import write_tables
 from ratewright.storage.versions import VersionedFolder
 
 Parser = Callable[[DataFrame], DataFrame]
@@ -41,9 +39,15 @@ def ingest(lines: DataFrame, parse: Parser, out_dir: str) -> Ingested:
 
 
 def write_parsed(lines: DataFrame, parse: Parser, folder: str) -> Ingested:
-    """Parse lines into `records` and `quarantine` in a new folder."""
-    parsed = parse(fan_out(lines, "line_id"))
-    return Ingested(**write_tables(Ingested.of(parsed)._asdict(), folder))
+    """Parse lines in one pass into the table `lines` of a folder, which has one partition per status."""
+    parsed, path = without_parsed_text(parse(lines)), f"{folder}/lines"
+    parsed.write.partitionBy("status").parquet(path)
+    return Ingested.of(lines.sparkSession.read.schema(parsed.schema).parquet(path).select(parsed.columns))
+
+
+def without_parsed_text(parsed: DataFrame) -> DataFrame:
+    """Keep the original text only of the lines that are set aside."""
+    return parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
 
 
 def write_raw_inputs(rating_lines: DataFrame, movie_lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

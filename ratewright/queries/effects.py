@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.models import effects
 from ratewright.models.additive import fit
 from ratewright.models.explain import slot_effects
-from ratewright.operators.tallies import movie_year_tallies
 from ratewright.queries import sql
 from ratewright.queries.features import GENRE_SLOTS_SQL
 from ratewright.sources.tables import read_table, read_tables
@@ -29,8 +28,7 @@ EFFECT_USER_SQL = f"{sql.WITH_LOG} SELECT * FROM user_effects"
 
 def effect_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the mean of each release year, review year and movie age lies from the overall mean."""
-    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return effects.as_effects(effects.time_tallies(movie_year_tallies(ratings), movies), effects.overall_mean(ratings))
+    return effects.fit_time_effects(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 EFFECT_TIME_SQL = f"""{sql.WITH_LOG}

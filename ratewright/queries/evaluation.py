@@ -6,7 +6,7 @@ from ratewright.models import evaluation
 from ratewright.models.additive import ALL_MODELS, BASELINE_MODEL, FINAL_MODEL
 from ratewright.models.resampling import backtest_by_year, cross_validate
 from ratewright.operators.cohorts import keep_informative_users
-from ratewright.operators.holdout import repair_holdout, split_ratings
+from ratewright.operators.holdout import hold_out
 from ratewright.queries import sql
 from ratewright.sources.tables import read_table, read_tables
 
@@ -16,7 +16,7 @@ _EVERY_MODEL_SQL = sql.comparison({model: model for model in ALL_MODELS})
 def compare_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all fifteen additive models on the test rows, after moving the unpredictable ones into training."""
     ratings, movies, test = read_tables(spark, data_dir, "ratings", "movies", "test_ratings")
-    return evaluation.compare_models(*repair_holdout(ratings, test), movies)
+    return evaluation.compare_after_repair(ratings, test, movies)
 
 
 COMPARE_ALL_MODELS_SQL = f"""WITH {sql.MARKED_TESTS},
@@ -29,7 +29,7 @@ validation AS (SELECT * FROM marked_tests WHERE known), {sql.MODELS}
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the log, fit all fifteen additive models and rank them by validation error, best first."""
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return evaluation.rank_models(evaluation.compare_models(*split_ratings(ratings), movies))
+    return evaluation.rank_models(evaluation.compare_after_repair(*hold_out(ratings), movies))
 
 
 MODEL_LEADERBOARD_SQL = f"""WITH {sql.LOG_HOLDOUT}, {sql.REPAIRED}, {sql.MODELS}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.operators import summaries
 from ratewright.operators.histogram import histogram
 from ratewright.operators.ranking import place_by_count
-from ratewright.operators.tallies import as_means, count_by, rated, tag_tallies, tally
+from ratewright.operators.tallies import count_by, rated, tally
 from ratewright.queries import sql
 from ratewright.sources.tables import read_table, read_tables
 
@@ -27,7 +27,9 @@ FROM (SELECT count(*) AS n_rows,
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the log's size, mean rating, exact distinct counts and range of release years in one row."""
-    return summaries.headline_numbers(*read_tables(spark, data_dir, "ratings", "movies"))
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    numbers = summaries.headline_numbers(tally(ratings, "movie_id"), tally(ratings, "user_id"), movies)
+    return numbers.withColumnRenamed("n", "n_ratings").drop("longest_genres")
 
 
 DATASET_SUMMARY_SQL = f"""{sql.WITH_LOG}
@@ -131,8 +133,7 @@ SELECT bin, centre, count(rating) AS n FROM bins LEFT JOIN binned USING (bin) GR
 
 def genre_counts_and_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, average and rank the ratings under each tag."""
-    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return place_by_count(as_means(tag_tallies(tally(ratings, "movie_id"), movies)), "genre")
+    return summaries.rank_tags(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 GENRE_COUNTS_AND_MEANS_SQL = f"""{sql.WITH_LOG}

@@ -7,10 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MIB = 2**20
-MIN_PARTITION_BYTES = MIB
-MIN_FAN_OUT_BYTES = MIB // 2
-MAX_FAN_OUT_BYTES = 8 * MIB
+MIN_PARTITION_BYTES = 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -35,17 +32,6 @@ def partitions_for(rows: DataFrame, at_least: int = 1) -> int:
     return min(filled, shuffle_partitions(spark))
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread an input of a few megabytes over all cores, ahead of costly work per row.
-
-    That much Parquet is scanned by a single task, yet can hold a million ratings. A larger input has
-    enough splits already, and a tiny one is not worth a shuffle; both are returned as they are.
-    """
-    if is_small(rows) and MIN_FAN_OUT_BYTES <= estimated_bytes(rows) <= MAX_FAN_OUT_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    return rows
-
-
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary that should be tiny, and fail rather than truncate if it is not."""
     collected = rows.limit(limit + 1).collect()

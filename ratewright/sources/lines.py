@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions import computed_once
+from ratewright.functions.stars import MAX_STARS, MIN_STARS
 
 OK = "ok"
 MALFORMED = "malformed"
 REPEAT = "repeat"
 HEADER = "header"
+REJECTED = "rejected"
 
 RATING_FIELDS = {"user_id": "long", "movie_id": "long", "rating": "double", "ts": "long"}
 MOVIE_FIELDS = ("movie_id", "title", "genres")
 EXPORT_FIELDS = (*RATING_FIELDS, "title", "genres")
+MAX_TS = 9_999_999_999
 
 # The raw formats are `user_id::movie_id::rating::ts` and `movie_id::title::genres`.
 DELIMITER = "::"
@@ -86,6 +89,19 @@ def parse_export(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_usable_export(lines: DataFrame) -> DataFrame:
+    """Like `parse_export`, but only a record that models can use is `ok`. All but headers are otherwise `rejected`.
+
+    A usable record has both ids, a rating in half stars, and a time that is null or has at most ten digits.
+    """
+    rating = F.col("rating")
+    on_scale = rating.between(MIN_STARS, MAX_STARS) & (rating % 0.5 == 0)
+    usable = F.isnotnull("user_id") & F.isnotnull("movie_id") & on_scale & (F.coalesce("ts", F.lit(0)) <= MAX_TS)
+    status = F.when(usable, OK).when(F.col("status") == HEADER, HEADER).otherwise(REJECTED)
+    fields = [F.when(usable, F.col(name)).alias(name) for name in EXPORT_FIELDS]
+    return parse_export(lines).select("line_id", "line", status.alias("status"), *fields)
+
+
 def _check(lines: DataFrame, pattern: str) -> DataFrame:
     """Add `text`, the line without one trailing carriage return, and whether it `fits` the pattern."""
     line = F.col("line")

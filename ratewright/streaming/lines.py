@@ -1,11 +1,10 @@
 """Ingest raw rating lines as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratewright.plans.ingest import Ingested
-from ratewright.sources.lines import OK, parse_ratings
+from ratewright.plans.ingest import Ingested, without_parsed_text
+from ratewright.sources.lines import parse_ratings
 from ratewright.sources.tables import LINES, RATINGS
 from ratewright.streaming.live_table import start_query
 
@@ -15,7 +14,7 @@ def start_line_ingest(lines: DataFrame, folder: str, interval: str | None = None
 
     Spark's file sink commits both partitions of a batch together, so a stop loses and repeats nothing.
     """
-    parsed = parse_ratings(lines).withColumn("line", F.when(F.col("status") != OK, F.col("line")))
+    parsed = without_parsed_text(parse_ratings(lines))
     writer = parsed.writeStream.format("parquet").partitionBy("status").option("path", f"{folder}/table")
     return start_query(writer, f"{folder}/checkpoint", interval)
 

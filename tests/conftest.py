@@ -26,7 +26,7 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample tables")
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +40,6 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "awkward"])
-def data_dir(request, data_root, awkward_dir):
+def data_dir(request, awkward_dir):
     """Runs a test on the two small sample scales and on the awkward tables."""
-    return awkward_dir if request.param == "awkward" else f"{data_root}/{request.param}"
+    return awkward_dir if request.param == "awkward" else f"{request.getfixturevalue('data_root')}/{request.param}"

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -11,10 +12,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from ratewright.sources.tables import SCHEMAS
 from ratewright.storage.files import SharedPath
+from ratewright.storage.scratch import scratch_path
 
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 
@@ -99,3 +101,38 @@ def session_settings(spark, settings: dict[str, str]):
 def unreadable(rows: DataFrame) -> DataFrame:
     """The same columns, but any job that reads the rows fails."""
     return rows.where("raise_error('must not be read again') IS NULL")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark):
+    """A list that fills with the physical plan of everything that the block writes, collects or counts."""
+    plans = []
+
+    def record(owner, name):
+        action = getattr(owner, name)
+
+        def recording(self, *args, **options):
+            plans.append(physical_plan(self._df if owner is DataFrameWriter else self))
+            return action(self, *args, **options)
+
+        patch.setattr(owner, name, recording)
+
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for name in ("parquet", "csv", "saveAsTable"):
+            record(DataFrameWriter, name)
+        for name in ("collect", "count", "isEmpty"):
+            record(type(spark.range(0)), name)
+        yield plans
+
+
+def steps_above(plan: str, scan: str) -> list[str]:
+    """For each scan whose line holds `scan`, the part of the plan between it and the join above it."""
+    return [above.rpartition("Join")[2] for above in plan.split(scan)[:-1]]
+
+
+def scratch_tables(spark) -> set[Path]:
+    return set(Path(urlparse(scratch_path(spark, "any")).path).parent.glob("table-*"))

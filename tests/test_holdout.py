@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from ratewright.operators.holdout import draw_holdout, inner_breaks, repair_hold
 from ratewright.sizing import local_frame
 from ratewright.sources.tables import RATINGS, read_table
 from tests.samples import STARS
-from tests.support import bag
+from tests.support import bag, scratch_tables
 
 
 @given(st.lists(st.sampled_from(STARS), min_size=1, max_size=30))
@@ -54,6 +55,12 @@ def test_the_holdout_equals_sorting_each_stratum(spark, rows, percent, seed):
     assert bag(drawn.drop("stratum", "held_out")) == Counter(rows)
 
 
+def test_only_the_contested_lots_are_stored(spark):
+    before = scratch_tables(spark)
+    draw_holdout(local_frame(spark, random_rows(20_000, 500, STARS), RATINGS))
+    assert sum(pq.read_table(table / "rows").num_rows for table in scratch_tables(spark) - before) < 200
+
+
 def test_the_split_does_not_depend_on_partitioning_or_order(spark, awkward_dir):
     ratings = read_table(spark, awkward_dir, "ratings")
     shuffled = ratings.repartition(7, "ts").sortWithinPartitions("rating")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ratewright.operators import ranking
 from ratewright.operators.lookup import lookup, lookup_all, pinned
 from ratewright.operators.ranking import number_rows, top_with_ties
-from ratewright.sizing import local_frame
+from ratewright.sizing import is_small, local_frame
 from ratewright.storage.scratch import materialize
 from tests.support import assert_same_rows, bag, session_settings
 
@@ -74,6 +74,13 @@ def test_few_rows_filter_a_large_table_before_it_is_shuffled(spark, capsys):
     assert bag(joined) == {(7, 14): 2, (None, None): 1, (-1, None): 1}
 
 
+def test_a_hot_key_is_spread_even_if_its_rows_compress_to_almost_nothing(spark, facts):
+    stored, names = materialize(facts.select("user_id")), spark.range(10**7).selectExpr("id AS user_id", "-id AS name")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert is_small(stored) and not is_small(names)
+        assert largest_share(lookup(stored, names, "user_id")) < 0.15
+
+
 def test_pinned_rows_are_spread_and_released(facts, titles):
     with pinned(facts, "movie_id") as by_movie:
         assert largest_share(by_movie.rows) < 0.15
