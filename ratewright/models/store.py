@@ -1,34 +1,58 @@
 """Save fitted effects and load them again. A model that a stop left half-written is never loaded."""
 
-from pyspark.sql import SparkSession
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewright.concurrency import run_together
 from ratewright.models.additive import FittedEffects
-from ratewright.storage.parquet import write_tables
+from ratewright.storage.buckets import read_bucketed, rows_with_keys, write_bucketed
 from ratewright.storage.versions import VersionedFolder
 
-_HEADER_SCHEMA = "mu double, tables array<string>"
-_TABLE_SCHEMAS = {
+_SCHEMAS = {
+    "header": "mu double, tables array<string>",
     "movie": "movie_id bigint, n bigint, effect double",
     "user": "user_id bigint, n bigint, effect double",
     "time": "kind string, level int, n bigint, effect double",
     "genre": "genre string, n bigint, effect double",
     "taste": "user_id bigint, tastes map<string, struct<n: bigint, effect: double>>",
 }
+# The tables that grow with the users are bucketed by user.
+_BY_USER = ("user", "taste")
 
 
 def save_model(spark: SparkSession, effects: FittedEffects, path: str) -> None:
     """Publish the overall mean and all effect tables together, replacing the model at `path`."""
+
+    def write(name: str, table: DataFrame) -> None:
+        if name in _BY_USER:
+            write_bucketed(table, f"{folder}/{name}", ["user_id"])
+        else:
+            table.write.parquet(f"{folder}/{name}")
+
     names = F.lit(list(effects.tables)).cast("array<string>")
     header = spark.range(1, numPartitions=1).select(effects.mu.alias("mu"), names.alias("tables"))
-    parts = {"header": header, **{f"{name}_effects": table for name, table in effects.tables.items()}}
     with VersionedFolder(spark, path).publish() as folder:
-        write_tables(parts, folder)
+        run_together(spark, *[partial(write, *part) for part in {"header": header, **effects.tables}.items()])
 
 
 def load_model(spark: SparkSession, path: str) -> FittedEffects:
     """The newest complete model at `path`."""
     folder = VersionedFolder(spark, path).current()
-    mu, names = spark.read.schema(_HEADER_SCHEMA).parquet(f"{folder}/header").first()
-    tables = {name: spark.read.schema(_TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}_effects") for name in names}
-    return FittedEffects(F.lit(mu).cast("double"), tables)
+
+    def read(name: str) -> DataFrame:
+        if name in _BY_USER:
+            return read_bucketed(spark, f"{folder}/{name}", _SCHEMAS[name], ["user_id"])
+        return spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}")
+
+    mu, names = read("header").first()
+    return FittedEffects(F.lit(mu).cast("double"), {name: read(name) for name in names})
+
+
+def for_users_of(stored: FittedEffects, batch: DataFrame) -> FittedEffects:
+    """The part of a loaded model that a batch needs, so that scoring it moves no more rows than the batch has."""
+    users = batch.select("user_id").distinct()
+    cut = {name: rows_with_keys(table, users) for name, table in stored.tables.items() if name in _BY_USER}
+    return replace(stored, tables={**stored.tables, **cut})

@@ -8,66 +8,60 @@ from pyspark.sql import functions as F
 from ratewright.models.effects import as_effects, pooled_mean
 from ratewright.operators.reshape import stack
 from ratewright.operators.tallies import merge_tallies, rated, unit_tallies
-from ratewright.storage.batch_tables import HISTORY_BATCH, AppendTable, MergeTable
-from ratewright.storage.scratch import materialize
+from ratewright.storage.batch_tables import HISTORY_BATCH, MergeTable
+from ratewright.storage.scratch import materialize, scratch_scope
 
 
 class EffectStore:
     """Stored tallies per movie and user, with a ledger of the event ids that they already count.
 
     The state holds tallies rather than effects because every new rating moves the overall mean, and with
-    it every effect. Batch 0 is the history; batches of events follow from 1.
+    it every effect. The ledger is a third kind of row in the same table, so both change in one step.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "kind string, entity_id bigint, n bigint, total double"
-        self._tallies = MergeTable(spark, f"{path}/tallies", schema, ["kind", "entity_id"], merge_tallies)
-        self._ledger = AppendTable(spark, f"{path}/ledger", "event_id bigint")
+        self._state = MergeTable(spark, path, schema, ["kind", "entity_id"], merge_tallies)
 
     def load_history(self, ratings: DataFrame) -> None:
         """Start from the rating log. If the store has been started, the log is not read."""
-        self._tallies.add(HISTORY_BATCH, _by_entity(ratings))
+        self._state.add(HISTORY_BATCH, _by_entity(ratings, "movie", "user"))
 
-    def next_batch(self) -> int:
-        """The number of the first batch that has not finished."""
-        return max(self._ledger.last_batch(), min(self._tallies.last_batch(), HISTORY_BATCH)) + 1
+    def apply(self, events: DataFrame) -> None:
+        """Count the events that the store has not counted yet. If there are none, nothing is written.
 
-    def apply(self, batch: int, events: DataFrame) -> None:
-        """Count the events that no earlier batch held. A finished batch is skipped.
-
-        The ledger is written last and marks the batch as finished. After a stop between the two writes,
-        the same batch comes again, the tallies ignore it and the ledger catches up.
+        A batch is known by its events alone, so batches may repeat, overlap, grow or be cut anew after a stop.
         """
-        expected = self.next_batch()
-        if batch > expected or expected == HISTORY_BATCH:
-            raise ValueError(f"batch {batch} must wait for batch {expected}")
-        if batch < expected:
-            return
+        last = self._state.last_batch()
+        if last < HISTORY_BATCH:
+            raise ValueError("the history must be loaded before any events")
         unique = rated(events).select("event_id", "user_id", "movie_id", "rating").dropDuplicates(["event_id"])
-        # Event ids grow with time, so this range lets the scan skip most of the ledger.
+        # Event ids grow with time and are stored in order, so this range lets the scan skip most of the ledger.
         low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
-        counted = self._ledger.read().where(F.col("event_id").between(F.lit(low), F.lit(high)))
-        fresh = materialize(unique.join(counted, "event_id", "left_anti"))
-        self._tallies.add(batch, _by_entity(fresh))
-        self._ledger.add(batch, fresh.select("event_id"))
+        ledger = self._state.stored_rows().where("kind = 'event'").select(F.col("entity_id").alias("event_id"))
+        counted = ledger.where(F.col("event_id").between(F.lit(low), F.lit(high)))
+        with scratch_scope():
+            fresh = materialize(unique.join(counted, "event_id", "left_anti"))
+            if not fresh.isEmpty():
+                self._state.add(last + 1, _by_entity(fresh, "movie", "user", "event"))
 
     def effects(self) -> DataFrame:
         """`kind`, `entity_id`, `n` and `effect`, equal to one fit on everything counted so far."""
-        tallies = self._tallies.read()
-        return as_effects(tallies, pooled_mean(tallies.where("kind = 'movie'")))
+        mu = pooled_mean(self._state.stored_rows().where("kind = 'movie'"))
+        return as_effects(self._state.read().where(F.col("kind").isin("movie", "user")), mu)
 
 
 def refresh_effects(history: DataFrame, batches: Sequence[DataFrame], path: str) -> DataFrame:
-    """Bring the store at `path` through the history and all batches, resuming where it last stopped."""
+    """Add to the store at `path` whatever it lacks of the history and the batches, and return its effects."""
     store = EffectStore(history.sparkSession, path)
     store.load_history(history)
-    for number, events in enumerate(batches, start=HISTORY_BATCH + 1):
-        store.apply(number, events)
+    for events in batches:
+        store.apply(events)
     return store.effects()
 
 
 def cut_by_receipt(feed: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a finished feed into `count` batches that cover equal spans of `received_ts`."""
+    """Cut a feed into `count` batches that cover equal spans of `received_ts`."""
     first, last = feed.agg(F.min("received_ts"), F.max("received_ts")).first()
     if first is None:
         return []
@@ -76,5 +70,5 @@ def cut_by_receipt(feed: DataFrame, count: int) -> list[DataFrame]:
     return [feed.where(F.col("received_ts").between(start, start + span - 1)) for start in starts]
 
 
-def _by_entity(ratings: DataFrame) -> DataFrame:
-    return unit_tallies(ratings, stack({"movie": ["movie_id"], "user": ["user_id"]}, "kind", "entity_id"))
+def _by_entity(ratings: DataFrame, *kinds: str) -> DataFrame:
+    return unit_tallies(ratings, stack({kind: [f"{kind}_id"] for kind in kinds}, "kind", "entity_id"))

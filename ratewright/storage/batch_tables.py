@@ -1,24 +1,34 @@
-"""Stored tables that take numbered batches exactly once, at the cost of the batch rather than the table."""
+"""Stored tables that take numbered batches exactly once, at the cost of the batch rather than the table.
+
+A batch is written as a new part. When there are too many parts, the newer half is folded into one, together
+with each older part that is not much larger than that. So a row is rewritten only as its part grows
+by a fixed factor, and small batches never cause a rewrite of a large table.
+"""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.sizing import is_small, local_frame
-from ratewright.storage.versions import DELTA, FULL, Version, VersionedFolder
+from ratewright.sizing import local_frame
+from ratewright.storage.buckets import read_bucketed, write_bucketed
+from ratewright.storage.files import SharedPath
+from ratewright.storage.versions import Version, VersionedFolder
 
 # By convention batch 0 is the history that a table starts from, if it has one.
 HISTORY_BATCH = 0
 MAX_DELTAS = 16
+# An older part is folded in if it is at most this many times as large as all newer ones together.
+SIZE_RATIO = 2
 
 
 class AppendTable:
     """A table to which each batch adds its rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, max_deltas: int = MAX_DELTAS):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._schema = schema
+        self._max_deltas = max_deltas
 
     def last_batch(self) -> int:
         """The number of the last finished batch; -1 before the first."""
@@ -27,32 +37,49 @@ class AppendTable:
     def add(self, batch: int, rows: DataFrame) -> None:
         """Store a batch. Numbers must rise: one that is not above the last is a replay and is ignored."""
         parts = self._folder.live()
-        if not parts or batch > parts[-1].number:
-            self._store(batch, rows, parts)
+        if parts and batch <= parts[-1].number:
+            return
+        folded = self._parts_to_fold(parts)
+        is_base = len(folded) == len(parts)
+        with self._folder.publish(batch, since=0 if is_base else folded[0].since if folded else batch) as folder:
+            self._write(self._scan(folded).unionByName(rows) if folded else rows, f"{folder}/rows", is_base)
+        if folded:
+            # The parts just replaced stay for readers that are still scanning them.
+            self._folder.release_except(parts + self._folder.live())
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
+        return self.stored_rows()
+
+    def stored_rows(self) -> DataFrame:
+        """The rows of all parts as they are stored."""
         return self._scan(self._folder.live())
 
-    def _store(self, batch: int, rows: DataFrame, parts: list[Version]) -> None:
-        self._write(batch, rows, DELTA if parts else FULL)
+    def _parts_to_fold(self, parts: list[Version]) -> list[Version]:
+        if len(parts) <= self._max_deltas:
+            return []
+        sizes = [SharedPath(self._spark, part.path).size() for part in parts]
+        first = len(parts) - 1 - self._max_deltas // 2
+        while first and sizes[first - 1] <= SIZE_RATIO * sum(sizes[first:]):
+            first -= 1
+        return parts[first:]
 
-    def _write(self, batch: int, rows: DataFrame, kind: str) -> None:
-        with self._folder.publish(batch, kind) as folder:
-            rows.write.parquet(f"{folder}/rows")
+    def _write(self, rows: DataFrame, path: str, is_base: bool) -> None:
+        rows.write.parquet(path)
 
     def _scan(self, parts: list[Version]) -> DataFrame:
         if not parts:
             return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*[f"{part.path}/rows" for part in parts])
+        paths = [f"{part.path}/rows" for part in parts]
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class MergeTable(AppendTable):
     """A table with one row per non-null key, into which each batch is upserted.
 
     `merge(rows, *keys)` reduces rows to one per key, and must give the same result however the rows
-    are ordered or grouped. A batch is stored as a delta that readers fold in; after `max_deltas` of
-    them the table is rewritten in one piece.
+    are ordered or grouped. The oldest part, the base, is bucketed by the keys. Readers bring the later
+    parts to it, so of the base only the rows that they change are ever shuffled.
     """
 
     def __init__(
@@ -64,29 +91,24 @@ class MergeTable(AppendTable):
         merge: Callable[..., DataFrame],
         max_deltas: int = MAX_DELTAS,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_deltas)
         self._keys = list(keys)
         self._merge = merge
-        self._max_deltas = max_deltas
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch, one row per key."""
         parts = self._folder.live()
-        base = self._scan(parts[:1])
-        return self._upsert(base, self._scan(parts[1:])) if parts[1:] else base
-
-    def _store(self, batch: int, rows: DataFrame, parts: list[Version]) -> None:
-        if len(parts) <= self._max_deltas:
-            super()._store(batch, self._merge(rows, *self._keys), parts)
-            return
-        self._write(batch, self._upsert(self._scan(parts[:1]), self._scan(parts[1:]).unionByName(rows)), FULL)
-        # The parts just replaced stay for readers that are still scanning them.
-        self._folder.release_before(parts[0].number)
-
-    def _upsert(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        if not is_small(changes):
-            return self._merge(base.unionByName(changes), *self._keys)
-        # The changed keys fit in a broadcast, so the rest of the table is never shuffled.
+        if len(parts) < 2:
+            return self._scan(parts)
+        base = read_bucketed(self._spark, f"{parts[0].path}/rows", self._schema, self._keys)
+        changes = self._scan(parts[1:])
         changed = changes.select(*self._keys).distinct()
         merged = self._merge(base.join(changed, self._keys, "left_semi").unionByName(changes), *self._keys)
         return merged.unionByName(base.join(changed, self._keys, "left_anti"))
+
+    def _write(self, rows: DataFrame, path: str, is_base: bool) -> None:
+        merged = self._merge(rows, *self._keys)
+        if is_base:
+            write_bucketed(merged, path, self._keys)
+        else:
+            merged.sortWithinPartitions(*self._keys).write.parquet(path)

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +15,14 @@ class SharedPath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def is_file(self) -> bool:
         """Whether the path is a single file rather than a folder."""
         return self._fs.isFile(self._path)
@@ -25,6 +35,11 @@ class SharedPath:
         """Create an empty file; fail if it exists."""
         self._fs.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Make a short text the content of the file."""
+        with closing(self._fs.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
 
 class OwnFolder(SharedPath):
     """A folder that this process has just created, and so the only kind of path it ever removes."""

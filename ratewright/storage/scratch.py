@@ -12,6 +12,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.concurrency import run_together
+from ratewright.storage.buckets import read_bucketed, write_bucketed
 from ratewright.storage.files import OwnFolder
 from ratewright.storage.parquet import write_table
 
@@ -28,8 +29,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_root(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to scratch space and read them back.
+def materialize(rows: DataFrame, *bucket_keys: str) -> DataFrame:
+    """Write `rows` to scratch space, bucketed if keys are given, and read them back.
 
     This cuts the lineage, lets several consumers share one computation, survives the loss of
     executors and tells the optimizer the true size of the result.
@@ -37,7 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "table")
     folder = OwnFolder(rows.sparkSession, path)
     _scope.get([]).append(folder)
-    table = write_table(rows, f"{path}/rows")
+    if bucket_keys:
+        write_bucketed(rows, path, bucket_keys)
+        table = read_bucketed(rows.sparkSession, path, rows.schema.toNullable().toDDL(), bucket_keys)
+    else:
+        table = write_table(rows, f"{path}/rows")
     _folders[table] = folder
     return table
 

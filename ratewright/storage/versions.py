@@ -3,10 +3,11 @@
 Every write goes to a new numbered subfolder and counts only once its marker file exists. Readers
 take the newest marked version. So a rerun replaces all of a job's outputs at once, and a run that
 stops halfway leaves the previous outputs readable. No rename is involved, which makes this safe on
-object stores. One writer at a time is assumed.
+object stores. One writer at a time is assumed. For tools outside this library, the file `_CURRENT`
+names the newest version that is complete in itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
@@ -14,17 +15,18 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from ratewright.storage.files import OwnFolder, SharedPath
+from ratewright.storage.scratch import scratch_scope
 
 MARKER = "_PUBLISHED"
+POINTER = "_CURRENT"
 FULL = "full"
-DELTA = "delta"
 
 
 class Version(NamedTuple):
-    """A published subfolder. A full version replaces all earlier ones; a delta adds to them."""
+    """A published subfolder. It replaces the versions numbered from `since` on, and adds to those before."""
 
     number: int
-    kind: str
+    since: int
     path: str
 
 
@@ -42,14 +44,16 @@ class VersionedFolder:
         for marker in SharedPath(self._spark, f"{self._path}/v*-*-*/{MARKER}").matches():
             name = marker.split("/")[-2]
             number, kind, _ = name.removeprefix("v").split("-")
-            versions.append(Version(int(number), kind, f"{self._path}/{name}"))
+            since = 0 if kind == FULL else int(kind.removeprefix("delta") or number)
+            versions.append(Version(int(number), since, f"{self._path}/{name}"))
         return sorted(versions)
 
     def live(self) -> list[Version]:
-        """The newest full version followed by the deltas since."""
-        versions = self.published()
-        start = max((index for index, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
+        """The finished versions that no later one replaces, oldest first."""
+        live: list[Version] = []
+        for version in self.published():
+            live = [*(older for older in live if older.number < version.since), version]
+        return live
 
     def last_number(self) -> int:
         """The number of the newest finished version; -1 if there is none."""
@@ -63,16 +67,23 @@ class VersionedFolder:
         return versions[-1].path
 
     @contextmanager
-    def publish(self, number: int | None = None, kind: str = FULL) -> Iterator[str]:
-        """Yield a new empty folder, and publish it if the block ends without an error."""
+    def publish(self, number: int | None = None, since: int = 0) -> Iterator[str]:
+        """Yield a new empty folder, and publish it if the block ends without an error.
+
+        The scratch tables that the block made are released after it.
+        """
         number = self.last_number() + 1 if number is None else number
-        path = f"{self._path}/v{number:08d}-{kind}-{uuid4().hex[:12]}"
+        kind = FULL if since == 0 else "delta" if since == number else f"delta{since}"
+        name = f"v{number:08d}-{kind}-{uuid4().hex[:12]}"
+        path = f"{self._path}/{name}"
         self._own[path] = OwnFolder(self._spark, path)
-        yield path
+        with scratch_scope():
+            yield path
         SharedPath(self._spark, f"{path}/{MARKER}").touch()
+        if kind == FULL:
+            SharedPath(self._spark, f"{self._path}/{POINTER}").write_text(name)
 
-    def release_before(self, number: int) -> None:
-        """Remove the versions older than `number` that this object wrote. Those of other runs stay."""
-        for version in self.published():
-            if version.number < number and version.path in self._own:
-                self._own.pop(version.path).remove()
+    def release_except(self, needed: Collection[Version]) -> None:
+        """Remove the versions that this object wrote and that are not `needed`. Those of other runs stay."""
+        for path in self._own.keys() - {version.path for version in needed}:
+            self._own.pop(path).remove()

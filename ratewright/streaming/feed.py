@@ -11,7 +11,7 @@ from ratewright.functions.dates import utc_date, week_start
 from ratewright.functions.metrics import squared_error
 from ratewright.models.additive import BASELINE_MODEL, FINAL_MODEL, FittedEffects
 from ratewright.models.effects import pooled_mean
-from ratewright.models.store import load_model
+from ratewright.models.store import for_users_of, load_model
 from ratewright.operators.cohorts import mark_cohorts, merge_activity, rating_range, unit_activity
 from ratewright.operators.features import by_tag
 from ratewright.operators.tallies import as_means, merge_tallies, rated, tally, unit_tallies
@@ -78,7 +78,8 @@ def event_predictions(history: DataFrame, movies: DataFrame, folder: str) -> Liv
     schema = "event_id bigint, user_id bigint, movie_id bigint, pred double"
 
     def changes(events: DataFrame) -> DataFrame:
-        return effects.predict(events.select("event_id", "user_id", "movie_id"), FINAL_MODEL, movies)
+        pairs = events.select("event_id", "user_id", "movie_id")
+        return for_users_of(effects, pairs).predict(pairs, FINAL_MODEL, movies)
 
     return LiveTable(AppendTable(history.sparkSession, f"{folder}/table", schema), f"{folder}/checkpoint", changes)
 
@@ -89,7 +90,7 @@ def daily_error(history: DataFrame, folder: str) -> LiveTable:
     schema = "received_day date, n bigint, n_missing bigint, squared_error double"
 
     def changes(events: DataFrame) -> DataFrame:
-        return effects.predict(rated(events), BASELINE_MODEL).select(
+        return for_users_of(effects, events).predict(rated(events), BASELINE_MODEL).select(
             utc_date("received_ts").alias("received_day"),
             F.lit(1).cast("long").alias("n"),
             F.isnull("pred").cast("long").alias("n_missing"),

@@ -4,12 +4,12 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratewright.storage.batch_tables import HISTORY_BATCH, AppendTable
+from ratewright.storage.scratch import scratch_scope
 
 # A copy of an event may come any time later, so no watermark can expire the ids seen. They go to disk.
 STATE_SETTINGS = {
@@ -42,7 +42,8 @@ class LiveTable:
         if self.deduplicate:
             events = unique_events(events)
         with _defaults(events.sparkSession, STATE_SETTINGS):
-            return start_query(events.writeStream.foreachBatch(self._store), self.checkpoint, interval)
+            writer = events.writeStream.outputMode("update").foreachBatch(self._store)
+            return start_query(writer, self.checkpoint, interval)
 
     def catch_up(self, events: DataFrame) -> DataFrame:
         """Take in all events that have arrived since the last run, and return the result."""
@@ -59,23 +60,26 @@ class LiveTable:
         try:
             # Even a replayed batch must be run through, or its ids would be missing from the state.
             events.count()
-            self.table.add(HISTORY_BATCH + 1 + micro_batch, self.changes(events))
+            with scratch_scope():
+                self.table.add(HISTORY_BATCH + 1 + micro_batch, self.changes(events))
         finally:
             events.unpersist()
 
 
 def unique_events(events: DataFrame) -> DataFrame:
-    """The first copy of each event in a stream.
+    """The first copy of each event in a stream that is written in update mode.
 
-    Streaming deduplication has no map-side step, so a storm of redeliveries would all go to one task.
-    Dropping the copies within each Arrow batch first leaves only a trickle of them.
+    `dropDuplicates` has no map-side step on a stream, so a storm of redeliveries would all go to one task.
+    An aggregation has one. An event is new if the first batch that held it is also the last.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
-
-    return events.mapInArrow(thin_out, events.schema).dropDuplicates(["event_id"])
+    fields = [F.first(name).alias(name) for name in events.columns if name != "event_id"]
+    return (
+        events.withColumn("_batch_time", F.current_timestamp())
+        .groupBy("event_id")
+        .agg(*fields, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .select(events.columns)
+    )
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

@@ -5,9 +5,16 @@ from ratewright.sizing import collect_bounded, local_frame
 from ratewright.storage.batch_tables import AppendTable, MergeTable
 from ratewright.storage.files import OwnFolder, SharedPath
 from ratewright.storage.parquet import write_table
-from ratewright.storage.scratch import CHECKPOINT_SETTING, materialize, release, scratch_path
+from ratewright.storage.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_all,
+    release,
+    scratch_path,
+    scratch_scope,
+)
 from ratewright.storage.versions import VersionedFolder
-from tests.support import Stop, bag, session_settings
+from tests.support import Stop, bag, physical_plan, scratch_tables, session_settings, steps_above
 
 COUNTS = "key string, n bigint"
 
@@ -48,6 +55,16 @@ def test_release_removes_scratch_tables_and_nothing_else(spark, tmp_path):
     assert other.count() == 3
 
 
+def test_a_scope_releases_what_it_does_not_keep_even_from_other_threads(spark):
+    before = scratch_tables(spark)
+    with scratch_scope():
+        with scratch_scope() as keep:
+            first, _ = materialize_all(spark.range(3), spark.range(4))
+            kept = keep(first)
+        assert kept.count() == 3 and len(scratch_tables(spark) - before) == 1
+    assert scratch_tables(spark) == before
+
+
 def test_a_bounded_collect_fails_rather_than_truncates(spark):
     assert len(collect_bounded(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="more than 2 ids"):
@@ -69,7 +86,7 @@ def test_only_finished_versions_are_seen(spark, tmp_path):
 
     with folder.publish() as second:
         assert folder.current() == first
-    assert folder.current() == second
+    assert folder.current() == second == str(tmp_path / "out" / (tmp_path / "out" / "_CURRENT").read_text())
 
 
 def test_an_append_table_ignores_a_replayed_batch(spark, tmp_path):
@@ -96,5 +113,31 @@ def test_a_merge_table_removes_only_its_own_superseded_versions(spark, tmp_path)
     later_run = counts_table(spark, tmp_path, max_deltas=0)
     for batch in range(1, 5):
         later_run.add(batch, counts(spark, a=1))
-    assert sorted(int(path.name[1:9]) for path in tmp_path.iterdir()) == [0, 3, 4]
+    assert sorted(int(path.name[1:9]) for path in tmp_path.glob("v*")) == [0, 3, 4]
     assert later_run.read().collect() == [("a", 5)]
+
+
+def many_counts(spark, start, stop):
+    return spark.range(start, stop).selectExpr("md5(string(id)) AS key", "1L AS n")
+
+
+def test_changes_too_large_to_broadcast_do_not_shuffle_the_base(spark, tmp_path):
+    table = counts_table(spark, tmp_path / "it's a 100% odd name")
+    table.add(0, many_counts(spark, 0, 20_000))
+    table.add(1, many_counts(spark, 15_000, 25_000))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = table.read()
+        above_base = steps_above(physical_plan(merged), "Bucketed: true")
+        assert bag(merged.groupBy("n").count()) == {(1, 20_000): 1, (2, 5_000): 1}
+    assert len(above_base) == 2 and not any("Exchange" in steps for steps in above_base)
+
+
+@pytest.mark.parametrize("merging", [False, True])
+def test_small_batches_are_folded_together_and_leave_a_large_base_alone(spark, tmp_path, merging):
+    table = counts_table(spark, tmp_path) if merging else AppendTable(spark, str(tmp_path), COUNTS, max_deltas=2)
+    table.add(0, many_counts(spark, 0, 20_000))
+    for batch in range(1, 8):
+        table.add(batch, counts(spark, small=batch))
+    assert [(part.since, part.number) for part in VersionedFolder(spark, str(tmp_path)).live()] == [(0, 0), (1, 7)]
+    assert len(list(tmp_path.glob("v*"))) == 4
+    assert table.read().selectExpr("count(*)", "sum(n)").first() == (20_001 if merging else 20_007, 20_028)

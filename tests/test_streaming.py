@@ -6,12 +6,22 @@ import pytest
 
 from ratewright.queries import streams
 from ratewright.sources.tables import read_tables, stream_table
+from ratewright.storage import buckets
 from ratewright.storage.batch_tables import MergeTable
 from ratewright.storage.versions import VersionedFolder
 from ratewright.streaming import feed
 from ratewright.streaming.lines import read_ingested_lines, start_line_ingest
 from tests.samples import awkward_tables
-from tests.support import assert_same_rows, run_sql, stopped_before_publishing, unreadable, write_rows
+from tests.support import (
+    assert_same_rows,
+    recorded_plans,
+    run_sql,
+    session_settings,
+    steps_above,
+    stopped_before_publishing,
+    unreadable,
+    write_rows,
+)
 
 # How to open each result from the history, the catalogue and a folder, and the SQL of its final state.
 RESULTS = {
@@ -97,10 +107,22 @@ def test_a_running_stream_updates_the_result_after_each_batch(spark, tmp_path):
         query.stop()
 
 
-def test_a_storm_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path):
+def test_a_storm_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path, capsys):
     write_rows(tmp_path / "rating_feed.parquet", "rating_feed", [(1, 1, 10, 4.0, 0, 0)] * 50_000)
     live = feed.movie_effects(spark, str(tmp_path / "result"))
     query = live.start(stream_table(spark, str(tmp_path), "rating_feed"))
     query.awaitTermination()
     assert live.read().collect() == [(10, 1, 4.0, 0.0)]
-    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 50
+    query.explain()
+    before_the_shuffle = capsys.readouterr().out.partition("Exchange hashpartitioning(event_id")[2]
+    assert "partial_first" in before_the_shuffle and "Arrow" not in before_the_shuffle
+
+
+def test_scoring_a_large_batch_does_not_shuffle_the_stored_tastes(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_LISTED_KEYS", 1)
+    live = feed.event_predictions(*read_tables(spark, awkward_dir, "ratings", "movies"), str(tmp_path))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_plans(spark) as plans:
+        result = live.catch_up(stream_table(spark, awkward_dir, "rating_feed"))
+    assert_same_rows(result.toArrow(), run_sql(streams.STREAM_SCORE_RATINGS_SQL, awkward_dir))
+    (above_tastes,) = steps_above("".join(plans), "Bucketed: true")
+    assert "Exchange" not in above_tastes
