@@ -1,15 +1,14 @@
 """Tell users who inform a model from those who rate too little or too flatly, and prune the latter."""
 
 from dataclasses import dataclass
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.operators.lookup import lookup, lookup_all
-from ratewright.operators.tallies import count_by, rated
-from ratewright.sizing import is_small
-from ratewright.storage.scratch import materialize, release
+from ratewright.operators.lookup import lookup
+from ratewright.operators.tallies import count_by, merge_counts, rated
+from ratewright.storage.buckets import rows_with_keys
+from ratewright.storage.scratch import materialize, materialize_all, release, scratch_scope
 
 MIN_MOVIE_RATINGS = 10
 
@@ -42,9 +41,9 @@ def rating_range() -> Column:
     return F.col("max_rating") - F.col("min_rating")
 
 
-def unit_activity(ratings: DataFrame) -> DataFrame:
+def unit_activity(ratings: DataFrame, *keys: str) -> DataFrame:
     """Every non-null rating as the activity of a user with one rating, ready to be merged."""
-    return rated(ratings).selectExpr("user_id", "1L AS n", "rating AS min_rating", "rating AS max_rating")
+    return rated(ratings).selectExpr("user_id", *keys, "1L AS n", "rating AS min_rating", "rating AS max_rating")
 
 
 def merge_activity(activity: DataFrame, *keys: str) -> DataFrame:
@@ -86,25 +85,43 @@ def keep_core(
 ) -> DataFrame:
     """The largest set of ratings in which every user is informative and every movie has enough ratings.
 
-    Dropping a user can thin out a movie and the reverse, so the two sides are checked in turn until a
-    check drops nobody. While the dropped ids fit in a broadcast, only they are written between checks;
-    the surviving ratings are rewritten when they no longer do.
+    Dropping a user can thin out a movie and the reverse, for any number of rounds. The log is read just twice:
+    to reduce it to one row per user and movie, and to filter it at the end. After a first check of everyone,
+    a round rechecks only the neighbours of the ids that the round before dropped.
     """
-    checks = {
-        "user_id": lambda alive: user_activity(alive).where(~rules.is_informative()),
-        "movie_id": lambda alive: count_by(alive, "movie_id").where(F.col("n") < min_movie_ratings),
-    }
-    base = alive = rated(ratings)
-    dropped: dict[str, DataFrame] = {}
-    for step, key in enumerate(cycle(checks)):
-        failing = checks[key](alive).select(key, F.lit(step).alias("step"))
-        ids = materialize(failing.unionByName(dropped[key]) if key in dropped else failing)
-        if step > 0 and ids.where(F.col("step") == step).isEmpty():
-            break
-        dropped[key] = ids
-        alive = lookup_all(base, [(table.select(name), name) for name, table in dropped.items()], "left_anti")
-        if not is_small(ids):
-            alive = materialize(alive)
-            release(base, *dropped.values())
-            base, dropped = alive, {}
-    return alive
+    is_thin = F.col("n") < min_movie_ratings
+
+    def failing_users(pairs: DataFrame) -> DataFrame:
+        return materialize(merge_activity(pairs, "user_id").where(~rules.is_informative()).select("user_id"))
+
+    with scratch_scope() as keep:
+        by_user = materialize(merge_activity(unit_activity(ratings, "movie_id"), "user_id", "movie_id"), "user_id")
+        dropped_first = failing_users(by_user)
+        remaining = by_user.join(dropped_first, "user_id", "left_anti")
+        # Ranges rather than buckets, so that the raters of a hot movie are spread over many files.
+        edges = ["movie_id", "user_id"]
+        raters, movies = materialize_all(
+            remaining.select(edges).repartitionByRange(*edges).sortWithinPartitions(edges),
+            merge_counts(remaining, "movie_id").withColumn("just_dropped", is_thin),
+        )
+
+        dropped_later = dropped_first.limit(0)
+        while True:
+            neighbours = rows_with_keys(raters, movies.where("just_dropped").select("movie_id")).select("user_id")
+            suspects = rows_with_keys(by_user, neighbours.distinct().join(dropped_later, "user_id", "left_anti"))
+            failing = failing_users(lookup(suspects, movies.where(~is_thin), "movie_id", "left_semi"))
+            if failing.isEmpty():
+                break
+            lost = merge_counts(rows_with_keys(by_user, failing), "movie_id").toDF("movie_id", "lost")
+            left = F.col("n") - F.coalesce("lost", F.lit(0))
+            just_dropped = (~is_thin & (left < min_movie_ratings)).alias("just_dropped")
+            superseded = movies, dropped_later, failing
+            movies, dropped_later = materialize_all(
+                movies.join(lost, "movie_id", "left").select("movie_id", left.alias("n"), just_dropped),
+                dropped_later.unionByName(failing),
+            )
+            release(*superseded)
+
+        dropped_users = keep(dropped_first.unionByName(dropped_later))
+        of_kept_users = lookup(rated(ratings), dropped_users, "user_id", "left_anti")
+        return lookup(of_kept_users, keep(movies).where(~is_thin), "movie_id", "left_semi", like=ratings)

@@ -6,7 +6,7 @@ from ratewright.operators.histogram import histogram
 from ratewright.operators.smoothing import smooth
 from ratewright.sizing import local_frame
 from ratewright.sources.tables import RATINGS, read_table
-from tests.support import bag
+from tests.support import bag, recorded_plans, scratch_tables, write_data_dir
 
 
 def binned(spark, counts, bins):
@@ -66,3 +66,16 @@ def test_the_core_sheds_a_chain_that_unravels_one_link_at_a_time(spark):
 def test_losing_a_thin_movie_can_make_a_user_flat(spark):
     rows = [(1, 1, 3.0, 0), (1, 1, 3.5, 0), (1, 2, 5.0, 0)]
     assert keep_core(local_frame(spark, rows, RATINGS), CohortRules(min_ratings=2), min_movie_ratings=2).isEmpty()
+
+
+def test_a_deep_chain_unravels_without_more_scans_of_the_log_or_more_scratch(spark, tmp_path):
+    # Each user of the chain needs both their movies, and each movie both its users; its loose end has only one.
+    chain = [(link, link + step, stars, 0) for link in range(100, 112) for step, stars in [(0, 1.0), (1, 5.0)]]
+    core = [(user, movie, stars, 0) for user in (1, 2) for movie, stars in [(1, 1.0), (112, 5.0)]]
+    ratings, before = read_table(
+        spark, write_data_dir(tmp_path, ratings=chain + core), "ratings"
+    ), scratch_tables(spark)
+    with recorded_plans(spark) as plans:
+        kept = keep_core(ratings, CohortRules(min_ratings=2), min_movie_ratings=2).collect()
+    assert sorted(kept) == core
+    assert "".join(plans).count("/ratings.parquet") == 2 and len(scratch_tables(spark) - before) == 2
