@@ -1,10 +1,8 @@
 """Linear models on top of the effects and of the catalogue."""
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +10,21 @@ from pyspark.sql import functions as F
 from ratewright.functions.genres import SEPARATOR, tags
 from ratewright.functions.titles import release_year
 from ratewright.models.additive import fit, term
+from ratewright.models.sparse import number_axes, sparse_vector
+from ratewright.operators.lookup import lookup
 from ratewright.operators.tallies import rated, tally, tally_mean
 from ratewright.sizing import local_frame
-from ratewright.storage.scratch import materialize
+from ratewright.storage.scratch import materialize, scratch_scope
 
 WEIGHTED_TERMS = ("movie", "user", "genre_mean", "taste_mean")
 RIDGE_PENALTY = 1.0
-MAX_DIRECT_FEATURES = 4096
+# A ridge fit is refined until no mark has a mean residual, net of its penalty, above this many stars.
+RIDGE_TOLERANCE = 1e-11
+MAX_REFINEMENTS = 10
 # A direction in which the terms vary less than this holds only rounding noise.
 MIN_VARIANCE = 1e-13
+# No tag is empty, so the empty string can be the mark that every movie has.
+_INTERCEPT = ""
 
 
 def effect_weights(
@@ -58,36 +62,63 @@ def predict_movie_means(ratings: DataFrame, movies: DataFrame, penalty: float =
     """Predict each listed movie's mean rating from its tags and release decade: `movie_id`, `n` and `pred`.
 
     Every rated movie is one example of a ridge regression that minimises the squared errors plus
-    `penalty` times the squared weights; the intercept is free.
+    a positive `penalty` times the squared weights; the intercept is free. MLlib solves narrow problems
+    directly and wide ones only roughly, so the fit is checked and refined to `RIDGE_TOLERANCE` either way.
+    """
+    with scratch_scope() as keep:
+        rows = materialize(_ridge_rows(ratings, movies, penalty))
+        for _ in range(MAX_REFINEMENTS):
+            shift = rows.where("n > 0").agg(F.avg(F.col("label") - F.col("pred"))).first()[0]
+            rows = rows.withColumn("pred", F.col("pred") + F.when(F.isnull("axis"), F.lit(shift)).otherwise(0.0))
+            slopes = materialize(_ridge_slopes(rows))
+            if slopes.where(F.abs("slope") > RIDGE_TOLERANCE * F.col("support")).isEmpty():
+                return keep(rows.where("axis IS NULL").select("movie_id", "n", "pred"))
+            rows = materialize(_ridge_step(rows, slopes))
+    raise ArithmeticError(f"the ridge fit has not converged after {MAX_REFINEMENTS} refinements")
+
+
+def _ridge_rows(ratings: DataFrame, movies: DataFrame, penalty: float) -> DataFrame:
+    """The ridge problem as weighted least squares: a row per movie, and one per `axis` that pulls its weight to 0.
+
+    `pred` is each row's value under the weights so far.
     """
     # No tag holds the separator, so a decade that starts with it cannot be mistaken for one.
     decade = F.concat(F.lit(SEPARATOR), F.floor(release_year() / 10).cast("string"))
-    described = materialize(
+    marked = materialize(
         movies.join(tally(ratings, "movie_id"), "movie_id", "left").select(
             "movie_id",
             F.coalesce("n", F.lit(0)).alias("n"),
             tally_mean().alias("label"),
-            F.array_compact(F.array_append(tags(), decade)).alias("marks"),
+            F.explode(F.array_compact(F.concat(tags(), F.array(decade, F.lit(_INTERCEPT))))).alias("mark"),
         )
     )
-    examples = described.where("n > 0")
-    count, mean, spread, most_marks = examples.selectExpr(
-        "count(*)", "avg(label)", "stddev_pop(label)", "max(size(marks))"
-    ).first()
-    if not spread or not most_marks:
-        return described.select("movie_id", "n", F.lit(mean).cast("double").alias("pred"))
+    axes = number_axes(marked.where("n > 0"), "mark")
+    features = sparse_vector(max(1, axes.count())).alias("features")
+    axes = axes.withColumn("value", F.lit(1.0))
+    of_movies = lookup(marked, axes, "mark").groupBy("movie_id", "n", "label").agg(features)
+    of_axes = axes.where(F.col("mark") != _INTERCEPT).groupBy("axis").agg(features, F.lit(0.0).alias("label"))
+    return (
+        of_movies.withColumn("weight", (F.col("n") > 0).cast("double"))
+        .unionByName(of_axes.withColumn("weight", F.lit(float(penalty))), allowMissingColumns=True)
+        .withColumn("pred", F.lit(0.0))
+    )
 
-    encoder = CountVectorizer(inputCol="marks", outputCol="features", vocabSize=2**31 - 1).fit(examples)
-    model = _ridge(penalty, count, spread, len(encoder.vocabulary)).fit(encoder.transform(examples))
-    return model.transform(encoder.transform(described)).select("movie_id", "n", F.col("prediction").alias("pred"))
+
+def _ridge_slopes(rows: DataFrame) -> DataFrame:
+    """Per axis, the weighted sum of its rows' residuals, which is 0 at the optimum, and the sum of the weights."""
+    return (
+        rows.where("weight > 0")
+        .withColumn("axis", F.explode(F.unwrap_udt("features")["indices"]))
+        .groupBy("axis")
+        .agg(F.expr("sum(weight * (label - pred)) AS slope"), F.sum("weight").alias("support"))
+    )
 
 
-def _ridge(penalty: float, examples: int, label_spread: float, features: int) -> LinearRegression:
-    """The estimator for summed squared errors plus `penalty` times the squared weights.
+def _ridge_step(rows: DataFrame, slopes: DataFrame) -> DataFrame:
+    """Add the correction that cancels the slopes.
 
-    MLlib averages the errors and divides the penalty by the label's standard deviation: that of the
-    population in its direct solver, and that of the sample in the iterative one that wide inputs need.
+    Its labels hold nothing but the slopes, so the solver's relative precision applies to what is still wrong.
     """
-    if features > MAX_DIRECT_FEATURES:
-        label_spread *= math.sqrt(examples / (examples - 1))
-    return LinearRegression(regParam=penalty * label_spread / examples, standardization=False, tol=1e-14, maxIter=1000)
+    targets = lookup(rows.where("weight > 0"), slopes, "axis").withColumn("label", F.expr("nvl(slope / weight, 0)"))
+    solver = LinearRegression(weightCol="weight", fitIntercept=False, tol=1e-14, maxIter=1000)
+    return solver.fit(targets).transform(rows).withColumn("pred", F.expr("pred + prediction")).drop("prediction")

@@ -1,51 +1,81 @@
-"""Group active users by their taste for each tag, with k-means."""
+"""Group active users by their taste for each tag, with k-means on sparse vectors."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.models.effects import as_effects, overall_mean, taste_maps
+from ratewright.models.effects import as_effects, pooled_mean
+from ratewright.models.sparse import number_axes, sparse_vector
 from ratewright.operators.cohorts import DEFAULT_RULES, CohortRules
-from ratewright.operators.summaries import vocabulary
-from ratewright.operators.tallies import count_by, rated, user_tag_tallies
-from ratewright.sizing import collect_bounded
-from ratewright.storage.scratch import materialize
+from ratewright.operators.lookup import lookup
+from ratewright.operators.tallies import count_by, rated, tally, user_tag_tallies
+from ratewright.storage.scratch import materialize, scratch_scope
 
 SEGMENTS = 8
-MAX_DIMENSIONS = 10_000
-MAX_ITERATIONS = 30
+# K-means runs for this many rounds, then for twice as many and so on, until enough users are settled.
+FIRST_ROUNDS = 30
+MIN_SETTLED_SHARE = 0.95
+# Distances this close count as equal.
+DISTANCE_TOLERANCE = 1e-9
 
 
-def taste_vectors(ratings: DataFrame, movies: DataFrame, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
-    """Each active user's number of ratings `n` and `vector` of tag effects, 0 for a tag they never rated."""
-    tags = sorted(row.genre for row in collect_bounded(vocabulary(movies), MAX_DIMENSIONS, "distinct tags"))
-    # The empty string is never a tag; it gives a catalogue without tags one dimension of zeros.
-    axes = F.lit(tags or [""])
-    vector = F.transform(axes, lambda tag: F.coalesce(F.try_element_at("tastes", tag).effect, F.lit(0.0)))
-    active = count_by(rated(ratings), "user_id").where(rules.is_active())
-    tastes = taste_maps(as_effects(user_tag_tallies(ratings, movies), overall_mean(ratings)))
-    return active.join(tastes, "user_id", "left").select("user_id", "n", vector.alias("vector"))
+def taste_entries(ratings: DataFrame, movies: DataFrame, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
+    """The active users' tag effects as `user_id`, `n`, `axis` and `value`; one null axis for a user without any.
+
+    Only the tags that active users rated get an axis.
+    """
+    by_user = materialize(tally(ratings, "user_id"))
+    active = by_user.where(rules.is_active()).select("user_id", "n")
+    own_ratings = lookup(rated(ratings), active, "user_id", "left_semi")
+    effects = materialize(as_effects(user_tag_tallies(own_ratings, movies), pooled_mean(by_user)))
+    placed = lookup(effects, number_axes(effects, "genre"), "genre").selectExpr("user_id", "axis", "effect AS value")
+    return active.join(placed, "user_id", "left")
 
 
 def segment_users(ratings: DataFrame, movies: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
-    """Each active user's `segment`, and the `distance` of their vector from the mean of that segment."""
-    vectors = materialize(taste_vectors(ratings, movies))
-    if vectors.isEmpty():
-        return vectors.select("user_id", "n", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    points = vectors.withColumn("features", array_to_vector("vector"))
-    # The default block solver fails when there are fewer distinct vectors than segments.
-    kmeans = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=MAX_ITERATIONS, solver="row")
-    assigned = kmeans.fit(points).transform(points)
-
-    # The fitted centres lag one step behind the assignment, so the true means are taken afresh.
-    # There is one per segment, of at most `MAX_DIMENSIONS` values.
-    centres = (
-        assigned.select("segment", F.posexplode("vector").alias("axis", "value"))
-        .groupBy("segment", "axis")
-        .agg(F.avg("value").alias("value"))
-        .groupBy("segment")
-        .agg(F.expr("sort_array(collect_list(struct(axis, value))).value AS centre"))
+    """Each active user's `segment`, and the `distance` of their vector from the mean of that segment.
+
+    For at least `MIN_SETTLED_SHARE` of the users, the mean of no other segment is nearer.
+    """
+    with scratch_scope() as keep:
+        entries = materialize(taste_entries(ratings, movies))
+        n_entries, last_axis = entries.agg(F.count("*"), F.max("axis")).first()
+        if not n_entries or last_axis is None:
+            return keep(entries.select("user_id", "n", F.lit(0).alias("segment"), F.lit(0.0).alias("distance")))
+        points = materialize(entries.groupBy("user_id").agg(sparse_vector(last_axis + 1).alias("features")))
+
+        rounds = FIRST_ROUNDS
+        while True:
+            # The default block solver fails when there are fewer distinct vectors than segments.
+            kmeans = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=rounds, tol=0, solver="row")
+            model = kmeans.fit(points)
+            measured = materialize(_measure(entries, materialize(model.transform(points).drop("features"))))
+            settled = (F.col("distance") <= F.col("nearest") + DISTANCE_TOLERANCE).cast("int")
+            if model.summary.numIter < rounds or measured.agg(F.avg(settled)).first()[0] >= MIN_SETTLED_SHARE:
+                return keep(measured).drop("nearest")
+            rounds *= 2
+
+
+def _measure(entries: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each user's `distance` from the mean of their segment, and that from the `nearest` mean.
+
+    The fitted centres lag one step behind the assignment, so the means are taken afresh, one row per axis.
+    """
+    sizes = dict(count_by(assigned, "segment").collect())
+    members = entries.join(assigned, "user_id")
+    means = [F.expr(f"sum(value) FILTER (WHERE segment = {k}) / {size} AS mean{k}") for k, size in sizes.items()]
+    centres = materialize(members.where("axis IS NOT NULL").groupBy("axis").agg(*means))
+    shapes = centres.selectExpr(*[f"struct(count(mean{k}), coalesce(sum(pow(mean{k}, 2)), 0))" for k in sizes]).first()
+
+    distances = []
+    for k, (n_axes, squared_norm) in zip(sizes, shapes, strict=True):
+        mean = F.coalesce(f"mean{k}", F.lit(0.0))
+        on_own_axes = F.coalesce(F.sum(F.pow(F.col("value") - mean, 2)), F.lit(0.0))
+        elsewhere = F.when(F.count(f"mean{k}") < n_axes, squared_norm - F.sum(F.pow(mean, 2)))
+        distances.append(F.sqrt(on_own_axes + F.greatest(elsewhere, F.lit(0.0))))
+    return (
+        lookup(members, centres, "axis", like=entries)
+        .groupBy("user_id", "n", "segment")
+        .agg(F.map_from_arrays(F.lit(list(sizes)), F.array(*distances)).alias("to"))
+        .selectExpr("user_id", "n", "segment", "to[segment] AS distance", "array_min(map_values(to)) AS nearest")
     )
-    distance = F.expr("sqrt(aggregate(zip_with(vector, centre, (a, b) -> pow(a - b, 2)), 0D, (sum, x) -> sum + x))")
-    return assigned.join(F.broadcast(centres), "segment").select("user_id", "n", "segment", distance.alias("distance"))
