@@ -1,14 +1,18 @@
-"""The command line: run the jobs on raw text files, or any query on a folder of Parquet tables."""
+"""The command line: run the jobs on raw files, a CSV export or stored sets, or any query on Parquet tables."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from ratewright.functions.draws import DEFAULT_SEED
 from ratewright.operators.holdout import HOLDOUT_FRACTION
-from ratewright.plans.predictions import train_and_export
-from ratewright.plans.report import build_report
+from ratewright.plans.predictions import export_from_sets, train_and_export
+from ratewright.plans.report import build_report, report_on_sets
+from ratewright.plans.sets import load_sets, split_export, split_raw_files
+from ratewright.plans.study import study_export, study_raw_files
 from ratewright.plans.submission import prepare_submission
 from ratewright.queries.index import all_queries
 from ratewright.session import build_session
@@ -17,13 +21,28 @@ from ratewright.sources.text import read_lines
 from ratewright.storage.parquet import write_table
 from ratewright.storage.versions import VersionedFolder
 
-JOBS = {"prepare": prepare_submission, "predict": train_and_export, "report": build_report}
+# Each command's job for each kind of input that it can start from.
+JOBS = {
+    "prepare": {"ratings": prepare_submission},
+    "split": {"ratings": split_raw_files, "export": split_export},
+    "predict": {"ratings": train_and_export, "sets": export_from_sets},
+    "report": {"ratings": build_report, "sets": report_on_sets},
+    "study": {"ratings": study_raw_files, "export": study_export},
+}
+INPUTS = {
+    "ratings": "text files of user_id::movie_id::rating::ts; needs --movies",
+    "export": "CSV files of user_id, movie_id, rating, ts, title and genres",
+    "sets": "folder in which split or prepare published the sets",
+}
 WRITERS = {"parquet": write_table, "csv": write_csv}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if "ratings" in arguments and bool(arguments.ratings) != bool(arguments.movies):
+        parser.error("--ratings and --movies go together")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("ratewright").setLevel(logging.INFO)
     arguments.run(arguments)
@@ -32,16 +51,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratewright", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
-    commands = parser.add_subparsers(required=True)
-
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, help=_summary(job))
-        command.add_argument("--ratings", required=True, help="text files of user_id::movie_id::rating::ts")
-        command.add_argument("--movies", required=True, help="text files of movie_id::title::genres")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    for name, jobs in JOBS.items():
+        command = commands.add_parser(name, help=_summary(jobs["ratings"]))
+        start = command.add_mutually_exclusive_group(required=True)
+        for kind in jobs:
+            start.add_argument(f"--{kind}", help=INPUTS[kind])
+        command.add_argument("--movies", help="text files of movie_id::title::genres")
         command.add_argument("--out", required=True, help="folder in which to publish the outputs")
         command.add_argument("--fraction", type=float, default=HOLDOUT_FRACTION, help="share to hold out")
         command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the holdout")
-        command.set_defaults(run=_run_job, job=job)
+        command.set_defaults(run=_run_job)
 
     query = commands.add_parser("query", help="Run a query and show or store its result.")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
@@ -55,10 +76,20 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    spark = build_session(arguments.master)
-    raw = [read_lines(spark, path) for path in (arguments.ratings, arguments.movies)]
-    arguments.job(*raw, arguments.out, arguments.fraction, arguments.seed)
-    print(VersionedFolder(spark, arguments.out).current())
+    spark, jobs = build_session(arguments.master), JOBS[arguments.command]
+    (kind,) = [kind for kind in jobs if getattr(arguments, kind)]
+    if kind == "sets":
+        jobs[kind](load_sets(spark, arguments.sets), arguments.out)
+    else:
+        jobs[kind](*_read_text_inputs(spark, arguments), arguments.out, arguments.fraction, arguments.seed)
+    parts = ["/sets", "/report", "/predictions"] if arguments.command == "study" else [""]
+    for part in parts:
+        print(VersionedFolder(spark, arguments.out + part).current())
+
+
+def _read_text_inputs(spark: SparkSession, arguments: argparse.Namespace) -> list[DataFrame]:
+    paths = [arguments.ratings, arguments.movies] if arguments.ratings else [arguments.export]
+    return [read_lines(spark, path) for path in paths]
 
 
 def _run_query(arguments: argparse.Namespace) -> None:

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from ratewright.functions import computed_once
 from ratewright.functions.genres import tags
 from ratewright.functions.stars import MIN_STARS, cap
-from ratewright.models.effects import fit_user_tag_effects, matched_tastes, mean_taste, taste_maps
+from ratewright.models.effects import as_effects, matched_tastes, mean_taste, pooled_mean, taste_maps
 from ratewright.models.showcase import POINTS_PER_STAR, SHOWCASE_SIZE, best_of, choose_showcase
 from ratewright.operators.lookup import lookup
 from ratewright.operators.repeats import absent_from
-from ratewright.operators.tallies import rated, tally, tally_mean
+from ratewright.operators.tallies import rated, tally, tally_mean, user_tag_tallies
 from ratewright.sizing import local_frame
 from ratewright.storage.scratch import materialize, materialize_all
 
@@ -44,16 +44,18 @@ def recommend(
     k: int = TOP_K,
     min_ratings: int = MIN_CANDIDATE_RATINGS,
     showcase_size: int = SHOWCASE_SIZE,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """For every user, the `k` best movies they have not rated, among those with `min_ratings` ratings.
 
     Returns `user_id`, `place`, `movie_id` and `pred`. The order is by uncapped score, then movie id.
+    With `users`, only those ids get a list; the model is still fitted on all ratings.
     """
     spark = ratings.sparkSession
     ratings = rated(ratings).select("user_id", "movie_id", "rating")
+    by_movie = materialize(tally(ratings, "movie_id"))
     candidates = materialize(
-        tally(ratings, "movie_id")
-        .where(F.col("n") >= min_ratings)
+        by_movie.where(F.col("n") >= min_ratings)
         .join(movies, "movie_id", "left")
         .select("movie_id", tally_mean().alias("mean"), F.sort_array(tags()).alias("tags"))
     )
@@ -63,16 +65,19 @@ def recommend(
     shown = F.broadcast(local_frame(spark, [(movie.movie_id,) for movie in showcase], "movie_id bigint"))
     rest = candidates.join(shown, "movie_id", "left_anti")
 
-    picks = _users(ratings, movies, shown).select("user_id", "tastes", best_of(showcase, k).alias("picks"))
-    users, shelves = materialize_all(picks, _shelve_leaders(rest))
-    challengers = materialize(_challengers(users.withColumn("bar", F.get("picks", k - 1)), shelves, rest))
-    return _merge(users, absent_from(challengers, ratings), k)
+    own = ratings if users is None else lookup(ratings, users, "user_id", "left_semi")
+    raters = _users(own, movies, shown, pooled_mean(by_movie))
+    picks, shelves = materialize_all(
+        raters.select("user_id", "tastes", best_of(showcase, k).alias("picks")), _shelve_leaders(rest)
+    )
+    challengers = materialize(_challengers(picks.withColumn("bar", F.get("picks", k - 1)), shelves, rest))
+    return _merge(picks, absent_from(challengers, ratings), k)
 
 
-def _users(ratings: DataFrame, movies: DataFrame, shown: DataFrame) -> DataFrame:
+def _users(ratings: DataFrame, movies: DataFrame, shown: DataFrame, mu: Column) -> DataFrame:
     """Every user's `tastes`, and the showcase movies that they have `seen`."""
     seen = ratings.join(shown, "movie_id").groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
-    tastes = taste_maps(fit_user_tag_effects(ratings, movies))
+    tastes = taste_maps(as_effects(user_tag_tallies(ratings, movies), mu))
     return ratings.select("user_id").distinct().join(seen, "user_id", "left").join(tastes, "user_id", "left")
 
 

@@ -9,23 +9,24 @@ from pyspark.sql import functions as F
 from ratewright.concurrency import run_together
 from ratewright.functions.draws import DEFAULT_SEED
 from ratewright.functions.metrics import rmse
-from ratewright.models.additive import FINAL_MODEL, fit
+from ratewright.models.additive import FINAL_MODEL, FittedEffects, fit, fit_tallies
 from ratewright.models.store import load_model, save_model
 from ratewright.operators.features import enrich
-from ratewright.operators.holdout import HOLDOUT_FRACTION, split_ratings
+from ratewright.operators.holdout import HOLDOUT_FRACTION, Split, hold_out, repair_and_tally
 from ratewright.plans.ingest import write_raw_inputs
 from ratewright.sources.csv_files import BLANK, write_csv
 from ratewright.storage.parquet import write_table
-from ratewright.storage.scratch import materialize
+from ratewright.storage.scratch import scratch_scope
 from ratewright.storage.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
 
 class PredictionExport(NamedTuple):
-    """The predictions file as read back, and the model's error on those rows; None if there are none."""
+    """The predictions file as read back, the validation rows with `pred`, and the error; None without rows."""
 
     predictions: DataFrame
+    scored: DataFrame
     rmse: float | None
 
 
@@ -37,25 +38,22 @@ def train_and_export(
     seed: int = DEFAULT_SEED,
 ) -> PredictionExport:
     """Ingest and split the raw lines, fit the final model, and publish `predictions.csv` and `metrics`."""
-    spark = rating_lines.sparkSession
-    with VersionedFolder(spark, out_dir).publish() as folder:
+    with VersionedFolder(rating_lines.sparkSession, out_dir).publish() as folder:
         ratings, movies = write_raw_inputs(rating_lines, movie_lines, folder)
-        training, validation = split_ratings(ratings, ["line_id"], fraction, seed)
-        effects = fit(training, movies, [FINAL_MODEL])
-        scored = materialize(effects.predict(validation.drop("line_id"), FINAL_MODEL, movies))
-        metrics = scored.agg(F.lit(FINAL_MODEL).alias("model"), F.count("*").alias("n"), rmse("pred").alias("rmse"))
-        predictions, measured = run_together(
-            spark,
-            lambda: _write_predictions(enrich(scored.drop("rating"), movies), folder),
-            lambda: write_table(metrics, f"{folder}/metrics").first(),
-        )
-    logger.info("RMSE of %s on %d validation ratings: %s", measured.model, measured.n, measured.rmse)
-    return PredictionExport(predictions, measured.rmse)
+        tallies, validation = repair_and_tally(*hold_out(ratings, ["line_id"], fraction, seed), movies)
+        return _export_validation(fit_tallies(tallies, movies, [FINAL_MODEL]), validation, movies, folder)
+
+
+def export_from_sets(sets: Split, out_dir: str) -> PredictionExport:
+    """Publish what `train_and_export` does, from stored sets whose rows have their own title and genres."""
+    with VersionedFolder(sets.training.sparkSession, out_dir).publish() as folder:
+        return _export_validation(fit(sets.training, None, [FINAL_MODEL]), sets.validation, None, folder)
 
 
 def train_and_store(ratings: DataFrame, movies: DataFrame | None, model_dir: str, model: str = FINAL_MODEL) -> None:
     """Fit a model's effects and publish them at `model_dir`."""
-    save_model(ratings.sparkSession, fit(ratings, movies, [model]), model_dir)
+    with scratch_scope():
+        save_model(ratings.sparkSession, fit(ratings, movies, [model]), model_dir)
 
 
 def score_and_export(
@@ -63,10 +61,24 @@ def score_and_export(
 ) -> DataFrame:
     """Predict rows from a stored model and publish `predictions.csv`. A rating in the rows is ignored."""
     spark = rows.sparkSession
-    scored = load_model(spark, model_dir).predict(enrich(rows.drop("rating"), movies), model, movies)
     with VersionedFolder(spark, out_dir).publish() as folder:
+        scored = load_model(spark, model_dir).predict(enrich(rows.drop("rating"), movies), model, movies)
         return _write_predictions(scored, folder)
 
 
+def _export_validation(
+    effects: FittedEffects, validation: DataFrame, movies: DataFrame | None, folder: str
+) -> PredictionExport:
+    scored = write_table(effects.predict(validation, FINAL_MODEL, movies), f"{folder}/scored")
+    metrics = scored.agg(F.lit(FINAL_MODEL).alias("model"), F.count("*").alias("n"), rmse("pred").alias("rmse"))
+    predictions, measured = run_together(
+        scored.sparkSession,
+        lambda: _write_predictions(enrich(scored.drop("line_id", "rating"), movies), folder),
+        lambda: write_table(metrics, f"{folder}/metrics").first(),
+    )
+    logger.info("RMSE of %s on %d validation ratings: %s", measured.model, measured.n, measured.rmse)
+    return PredictionExport(predictions, scored, measured.rmse)
+
+
 def _write_predictions(scored: DataFrame, folder: str) -> DataFrame:
     return write_csv(scored.select(*scored.drop("pred").columns, "pred"), f"{folder}/predictions.csv", null=BLANK)

@@ -1,31 +1,39 @@
-"""From the raw files to the tables behind the analysis report."""
+"""The tables behind the analysis report, from the raw files or from stored sets."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratewright.concurrency import run_together
 from ratewright.functions.dates import review_year
 from ratewright.functions.draws import DEFAULT_SEED
-from ratewright.models.additive import fit_tallies
+from ratewright.functions.metrics import rmse
+from ratewright.models.additive import FINAL_MODEL, fit_tallies
 from ratewright.models.evaluation import rank_models, score_models
-from ratewright.operators.holdout import HOLDOUT_FRACTION, split_ratings
+from ratewright.operators.holdout import HOLDOUT_FRACTION, Split, hold_out, repair_and_tally
+from ratewright.operators.reshape import union_labelled
 from ratewright.operators.smoothing import smooth
-from ratewright.operators.summaries import first_genre_star_counts, review_year_means, whole_star_counts
+from ratewright.operators.summaries import first_genre_star_counts, headline_numbers, whole_star_counts
 from ratewright.operators.tallies import (
     TrainingTallies,
     as_means,
     merge_counts,
     merge_tallies,
+    movie_year_tallies,
     tag_tallies,
     tally,
     user_tag_tallies,
     with_ages,
+    with_details,
 )
 from ratewright.operators.tastes import taste_profile
 from ratewright.plans.ingest import write_raw_inputs
 from ratewright.storage.parquet import write_table, write_tables
-from ratewright.storage.scratch import materialize_all
+from ratewright.storage.scratch import materialize, materialize_all
 from ratewright.storage.versions import VersionedFolder
 
+# A review year is marked as thin, too small for a stable mean, below this share of the mean number of ratings a year.
+THIN_YEAR_SHARE = 0.25
+
 # The models of the report and the titles under which it lists them.
 REPORT_MODELS = {
     "mean": "Population Mean",
@@ -47,47 +55,81 @@ def build_report(
     fraction: float = HOLDOUT_FRACTION,
     seed: int = DEFAULT_SEED,
 ) -> dict[str, DataFrame]:
-    """Ingest and split the raw lines, and publish the exploration tables and the `leaderboard`, by name."""
-    spark = rating_lines.sparkSession
-    with VersionedFolder(spark, out_dir).publish() as folder:
+    """Ingest and split the raw lines, and publish the exploration tables, headline numbers and leaderboard."""
+    with VersionedFolder(rating_lines.sparkSession, out_dir).publish() as folder:
         ratings, movies = write_raw_inputs(rating_lines, movie_lines, folder)
-        training, validation = split_ratings(ratings, ["line_id"], fraction, seed)
-        tallies = _reduce(training, movies)
-        tables, leaderboard = run_together(
-            spark,
-            lambda: write_tables(_exploration_tables(tallies, movies), folder),
-            lambda: write_table(_leaderboard(tallies, validation, movies), f"{folder}/leaderboard"),
+        kept, held_out = hold_out(ratings, ["line_id"], fraction, seed)
+        tallies, validation = repair_and_tally(kept, held_out, movies, review_year().alias("review_yr"), "rating")
+        tallies = tallies._replace(by_user_and_tag=materialize(tallies.by_user_and_tag))
+        headlines = {"training": headline_numbers(tallies.by_movie, tallies.by_user, movies)}
+        return _write_report(tallies, validation, movies, headlines, folder)
+
+
+def report_on_sets(sets: Split, out_dir: str) -> dict[str, DataFrame]:
+    """Publish the same report from stored sets. Its headline numbers cover both, with the final model's error."""
+    training, validation = sets
+    with VersionedFolder(training.sparkSession, out_dir).publish() as folder:
+        by_movie = movie_year_tallies(training, "rating", "title", "genres")
+        tallies = TrainingTallies(
+            *materialize_all(by_movie, tally(training, "user_id"), user_tag_tallies(training, None))
         )
-        return {**tables, "leaderboard": leaderboard}
+        effects = fit_tallies(tallies, None, [FINAL_MODEL])
 
+        def headline(rows: DataFrame, by_movie: DataFrame, by_user: DataFrame) -> DataFrame:
+            error = effects.predict(rows, FINAL_MODEL).agg(rmse("pred")).scalar()
+            return headline_numbers(by_movie, by_user, None).withColumn("rmse_final", error)
 
-def _reduce(training: DataFrame, movies: DataFrame) -> TrainingTallies:
-    """The only three passes over the training set; every table and model is built from their results."""
-    by_movie = tally(training, "movie_id", review_year().alias("review_yr"), "rating")
-    return TrainingTallies(*materialize_all(by_movie, tally(training, "user_id"), user_tag_tallies(training, movies)))
+        headlines = {
+            "training": headline(training, tallies.by_movie, tallies.by_user),
+            "validation": headline(
+                validation, tally(validation, "movie_id", "title", "genres"), tally(validation, "user_id")
+            ),
+        }
+        return _write_report(tallies, validation, None, headlines, folder)
+
+
+def _write_report(
+    tallies: TrainingTallies,
+    validation: DataFrame,
+    movies: DataFrame | None,
+    headlines: dict[str, DataFrame],
+    folder: str,
+) -> dict[str, DataFrame]:
+    """Every table by name. None of them reads the training set again."""
+    tables, numbers, leaderboard = run_together(
+        validation.sparkSession,
+        lambda: write_tables(_exploration_tables(tallies, movies), folder),
+        lambda: write_table(union_labelled(headlines, "split"), f"{folder}/headline_numbers"),
+        lambda: write_table(_leaderboard(tallies, validation, movies), f"{folder}/leaderboard"),
+    )
+    return {**tables, "headline_numbers": numbers, "leaderboard": leaderboard}
 
 
-def _exploration_tables(tallies: TrainingTallies, movies: DataFrame) -> dict[str, DataFrame]:
-    """The data of each chart in the report."""
-    by_movie = tallies.by_movie
-    by_age = with_ages(by_movie, movies)
-    by_review_year = merge_tallies(by_movie, "review_yr")
-    release_year_means = as_means(merge_tallies(by_age, "release_yr"))
+def _exploration_tables(tallies: TrainingTallies, movies: DataFrame | None) -> dict[str, DataFrame]:
+    """The data of each chart in the report, from two small roll-ups of the tallies by movie."""
+    by_years, by_genres = materialize_all(
+        merge_tallies(with_ages(tallies.by_movie, movies), "review_yr", "release_yr", "movie_age", "rating"),
+        merge_tallies(with_details(tallies.by_movie, movies, genres=F.col("genres")), "genres", "rating"),
+    )
+    by_review_year = merge_tallies(by_years, "review_yr")
+    known_years = by_review_year.where("review_yr IS NOT NULL")
+    is_thin = F.expr(f"n < {THIN_YEAR_SHARE} * avg(n) OVER ()")
+    release_year_means = as_means(merge_tallies(by_years, "release_yr"))
     return {
-        "counts_by_rating": merge_counts(by_movie, "rating"),
-        "counts_by_whole_star": whole_star_counts(by_movie),
-        "counts_by_first_genre": first_genre_star_counts(by_movie, movies),
+        "counts_by_rating": merge_counts(by_years, "rating"),
+        "counts_by_whole_star": whole_star_counts(by_years),
+        "counts_by_first_genre": first_genre_star_counts(by_genres, None),
         "counts_by_review_year": by_review_year.drop("total"),
-        "means_by_review_year": review_year_means(by_review_year),
+        "means_by_review_year": as_means(known_years).withColumn("is_thin", is_thin),
         "means_by_release_year": release_year_means,
         "release_year_trend": smooth(release_year_means, "release_yr", "mean_rating"),
-        "means_by_age": as_means(merge_tallies(by_age, "movie_age")),
-        "means_by_tag": as_means(tag_tallies(by_movie, movies)),
-        "user_tag_means": taste_profile(tallies, movies),
+        "means_by_age": as_means(merge_tallies(by_years, "movie_age")),
+        "means_by_tag": as_means(tag_tallies(by_genres, None)),
+        "user_tag_means": taste_profile(tallies._replace(by_movie=by_genres), None),
     }
 
 
-def _leaderboard(tallies: TrainingTallies, validation: DataFrame, movies: DataFrame) -> DataFrame:
+def _leaderboard(tallies: TrainingTallies, validation: DataFrame, movies: DataFrame | None) -> DataFrame:
     """The report's models by validation error, best first.
 
     The winner is chosen and measured on the same rows, so its error is a little optimistic.

@@ -5,13 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.concurrency import run_together
 from ratewright.functions.draws import DEFAULT_SEED
-from ratewright.operators.holdout import HOLDOUT_FRACTION, split_ratings
+from ratewright.operators.holdout import HOLDOUT_FRACTION
 from ratewright.plans.exports import write_exports
 from ratewright.plans.ingest import write_raw_inputs
+from ratewright.plans.sets import write_sets
 from ratewright.sources.csv_files import BLANK, write_csv
-from ratewright.storage.parquet import write_table
 from ratewright.storage.versions import VersionedFolder
 
 
@@ -38,12 +37,6 @@ def prepare_submission(
     with VersionedFolder(spark, out_dir).publish() as folder:
         ratings, movies = write_raw_inputs(rating_lines, movie_lines, folder)
         exported = write_exports(ratings, movies, folder)
-        training, validation = split_ratings(exported.enriched, ["line_id"], fraction, seed)
+        training, validation = write_sets(exported.enriched, None, folder, fraction, seed)
         blank = validation.select("user_id", "movie_id", F.lit(None).cast("double").alias("rating"))
-        written = run_together(
-            spark,
-            lambda: write_table(training, f"{folder}/training"),
-            lambda: write_table(validation, f"{folder}/validation"),
-            lambda: write_csv(blank, f"{folder}/submission.csv", null=BLANK),
-        )
-        return SubmissionSet(*written)
+        return SubmissionSet(training, validation, write_csv(blank, f"{folder}/submission.csv", null=BLANK))

@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.models.additive import ALL_MODELS
 from ratewright.plans.current_ratings import upsert_ratings
 from ratewright.plans.effect_refresh import cut_by_receipt, refresh_effects
 from ratewright.plans.predictions import score_and_export, train_and_export, train_and_store
 from ratewright.plans.pruning import prune_and_check
 from ratewright.plans.report import REPORT_MODELS, build_report
+from ratewright.plans.selection import select_and_publish
+from ratewright.plans.study import account_for_lines, study_export, study_raw_files
 from ratewright.plans.submission import prepare_submission
 from ratewright.queries import sql
-from ratewright.sources.tables import read_tables
+from ratewright.queries.evaluation import MODEL_LEADERBOARD_SQL
+from ratewright.queries.ingest import LOAD_CSV_EXPORT_SQL
+from ratewright.sources.tables import read_table, read_tables
 from ratewright.storage.scratch import scratch_path
 
 REFRESH_BATCHES = 2
@@ -47,6 +52,65 @@ SELECT model, n_missing, rmse_scored, rmse,
 FROM ({sql.comparison(REPORT_MODELS)})"""
 
 
+def study_from_stored_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the raw files once, make report and predictions from the stored sets, and return the headline numbers."""
+    raw = read_tables(spark, data_dir, "rating_lines", "movie_lines")
+    return study_raw_files(*raw, scratch_path(spark, "study")).report["headline_numbers"]
+
+
+STUDY_FROM_STORED_SPLIT_SQL = f"""WITH both_sets AS MATERIALIZED ({sql.WITH_RAW_FILES}
+    SELECT 'training' AS split, * FROM training UNION ALL SELECT 'validation', * FROM validation),
+{sql.PARSED_MOVIES}, movies AS (SELECT movie_id, title, genres FROM parsed_movies WHERE is_first),
+training AS (SELECT * FROM both_sets WHERE split = 'training'), validation AS (SELECT * FROM both_sets), {sql.MODELS}
+SELECT split, count(rating) AS n, avg(rating) AS mean_rating, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT movie_id) AS n_movies, count(DISTINCT genres) AS n_genre_combinations,
+       first(genres ORDER BY length(genres) DESC NULLS LAST, genres) AS longest_genres,
+       min(release_yr) AS first_release_yr, max(release_yr) AS last_release_yr, {sql.rmse("final")} AS rmse_final
+FROM unnest(['training', 'validation']) names(split) LEFT JOIN scored USING (split) GROUP BY split"""
+
+
+def study_from_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from a CSV export to stored sets, report and predictions, and return what became of each line."""
+    return account_for_lines(*study_export(read_table(spark, data_dir, "export_lines"), scratch_path(spark, "study")))
+
+
+STUDY_FROM_CSV_EXPORT_SQL = f"""WITH loaded AS MATERIALIZED ({LOAD_CSV_EXPORT_SQL}),
+usable AS (
+    SELECT * EXCLUDE (status) FROM loaded WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+    AND rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5) AND coalesce(ts, 0) <= 9999999999),
+{sql.holdout("usable", "line_id")}, {sql.REPAIRED},
+own_tags AS (
+    SELECT DISTINCT * FROM (
+        SELECT line_id, user_id, rating, is_validation, unnest(string_split(genres, '|')) AS genre FROM repaired)
+    WHERE genre <> ''),
+tastes AS (
+    SELECT user_id, genre, avg(rating) - (SELECT avg(rating) FROM training) AS effect
+    FROM own_tags WHERE NOT is_validation GROUP BY user_id, genre),
+taste_terms AS (SELECT line_id, avg(effect) AS taste FROM own_tags JOIN tastes USING (user_id, genre) GROUP BY line_id),
+used AS (
+    SELECT line_id, CASE WHEN is_validation THEN 'validation' ELSE 'training' END AS status, user_id, movie_id, rating,
+           CASE WHEN is_validation THEN least(mean + coalesce(taste, 0), 5) END AS pred
+    FROM repaired LEFT JOIN taste_terms USING (line_id)
+    JOIN (SELECT movie_id, avg(rating) AS mean FROM training GROUP BY movie_id) USING (movie_id))
+SELECT * FROM used UNION ALL BY NAME
+SELECT line_id, CASE WHEN status = 'header' THEN status ELSE 'rejected' END AS status
+FROM loaded ANTI JOIN used USING (line_id)"""
+
+
+def select_and_publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick the best additive model on the log's holdout, refit and store it, and return its test predictions."""
+    tables = read_tables(spark, data_dir, "ratings", "movies", "test_ratings")
+    selection = select_and_publish(*tables, scratch_path(spark, "selection"))
+    return selection.predictions.select("test_id", "model", "validation_rmse", "pred")
+
+
+SELECT_AND_PUBLISH_MODEL_SQL = f"""
+SELECT test_id, model, rmse AS validation_rmse,
+       CASE model {" ".join(f"WHEN '{model}' THEN {sql.prediction(model)}" for model in ALL_MODELS)} END AS pred
+FROM ({sql.WITH_LOG} SELECT * FROM terms),
+     (SELECT model, rmse FROM ({MODEL_LEADERBOARD_SQL}) ORDER BY round(rmse, 9) NULLS LAST, model LIMIT 1)"""
+
+
 def prune_users_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log without inactive and flat raters, and list the test users who are then unknown."""
     return prune_and_check(*read_tables(spark, data_dir, "ratings", "test_ratings"), scratch_path(spark, "pruned"))

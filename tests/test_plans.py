@@ -7,7 +7,7 @@ import pytest
 
 from ratewright.cli import main
 from ratewright.plans.current_ratings import current_ratings_table, upsert_ratings
-from ratewright.plans.effect_refresh import EffectStore, refresh_effects
+from ratewright.plans.effect_refresh import EffectStore, cut_by_receipt, refresh_effects
 from ratewright.plans.exports import export_csv
 from ratewright.plans.ingest import ingest
 from ratewright.plans.predictions import train_and_export
@@ -32,9 +32,9 @@ def first_csv_lines(folder):
 def test_ingest_quarantines_the_original_text_and_a_rerun_replaces_it(spark, tmp_path):
     ingest(local_frame(spark, numbered(["9::9::1::9", "old"]), LINES), parse_ratings, str(tmp_path))
     ingest(local_frame(spark, numbered([*BAD_RATING_LINES, "1::2::3::4"]), LINES), parse_ratings, str(tmp_path))
-    folder = published(spark, tmp_path)
-    records, quarantine = (spark.read.parquet(str(folder / name)) for name in ("records", "quarantine"))
-    assert records.drop("line_id").collect() == [(1, 2, 3.0, 4)]
+    folder = published(spark, tmp_path) / "lines"
+    records, quarantine = (spark.read.parquet(str(folder / f"status={name}")) for name in ("ok", "malformed"))
+    assert records.drop("line_id").collect() == [(None, 1, 2, 3.0, 4)]
     assert sorted(quarantine.select("line_id", "line").collect()) == numbered(BAD_RATING_LINES)
 
 
@@ -95,23 +95,34 @@ def test_a_stopped_upsert_leaves_the_table_readable_and_can_be_repeated(spark, a
         assert_same_rows(merged.toArrow(), run_sql(jobs.UPSERT_RATING_FEED_SQL, awkward_dir))
 
 
-@pytest.mark.parametrize("stop_at", ["tallies/v00000002", "ledger/v00000002"])
-def test_the_refresh_resumes_and_counts_overlapping_batches_once(spark, awkward_dir, tmp_path, stop_at):
+def assert_equals_one_fit(effects, data_dir):
+    assert_same_rows(effects.toArrow(), run_sql(jobs.REFRESH_EFFECTS_INCREMENTALLY_SQL, data_dir))
+
+
+def test_the_refresh_resumes_after_a_stop_with_the_feed_cut_anew(spark, awkward_dir, tmp_path):
     ratings, feed = read_tables(spark, awkward_dir, "ratings", "rating_feed")
-    first, second, third = feed.where("event_id < 150"), feed.where("event_id BETWEEN 100 AND 300"), feed
-    with stopped_before_publishing(stop_at):
-        refresh_effects(ratings, [first, second, third], str(tmp_path))
-    effects = refresh_effects(unreadable(ratings), [unreadable(first), second, third, third], str(tmp_path))
-    assert_same_rows(effects.toArrow(), run_sql(jobs.REFRESH_EFFECTS_INCREMENTALLY_SQL, awkward_dir))
+    with stopped_before_publishing("v00000002"):
+        refresh_effects(
+            ratings, [feed.where("event_id < 150"), feed.where("event_id BETWEEN 100 AND 300")], str(tmp_path)
+        )
+    assert_equals_one_fit(refresh_effects(unreadable(ratings), cut_by_receipt(feed, 3), str(tmp_path)), awkward_dir)
+
+
+@pytest.mark.parametrize("later", ["true", "event_id >= 200"], ids=["grown feed", "only new events"])
+def test_a_kept_store_takes_in_what_a_later_call_brings(spark, awkward_dir, tmp_path, later):
+    ratings, feed = read_tables(spark, awkward_dir, "ratings", "rating_feed")
+    refresh_effects(ratings, cut_by_receipt(feed.where("event_id < 200"), 2), str(tmp_path))
+    effects = refresh_effects(unreadable(ratings), cut_by_receipt(feed.where(later), 2), str(tmp_path))
+    assert_equals_one_fit(effects, awkward_dir)
+
+    newest = published(spark, tmp_path)
+    EffectStore(spark, str(tmp_path)).apply(feed)
+    assert published(spark, tmp_path) == newest
 
 
-def test_the_refresh_refuses_to_skip_a_batch(spark, awkward_dir, tmp_path):
-    store, feed = EffectStore(spark, str(tmp_path)), read_table(spark, awkward_dir, "rating_feed")
-    with pytest.raises(ValueError, match="wait for batch 0"):
-        store.apply(1, feed)
-    store.load_history(local_frame(spark, [], RATINGS))
-    with pytest.raises(ValueError, match="wait for batch 1"):
-        store.apply(2, feed)
+def test_events_must_wait_for_the_history(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="history must be loaded"):
+        EffectStore(spark, str(tmp_path)).apply(read_table(spark, awkward_dir, "rating_feed"))
 
 
 def test_the_report_command_goes_from_text_files_to_all_tables(spark, data_root, tmp_path, capsys):
@@ -132,7 +143,10 @@ def test_the_report_command_goes_from_text_files_to_all_tables(spark, data_root,
         "counts_by_first_genre": f"""string_split(genres, '|')[1] AS first_genre, whole_star, {counted}
             FROM rated GROUP BY ALL""",
         "counts_by_review_year": f"review_yr, {counted} FROM rated GROUP BY ALL",
-        "means_by_review_year": f"review_yr, {averaged} FROM rated WHERE review_yr NOT IN (1995, 2009) GROUP BY ALL",
+        "means_by_review_year": f"""review_yr, {averaged}, 4 * count(*) < avg(count(*)) OVER () AS is_thin
+            FROM rated GROUP BY review_yr""",
+        "headline_numbers": f"""* EXCLUDE (rmse_final) FROM ({jobs.STUDY_FROM_STORED_SPLIT_SQL})
+            WHERE split = 'training'""",
         "means_by_release_year": f"release_yr, {averaged} FROM rated GROUP BY ALL",
         "means_by_age": f"movie_age, {averaged} FROM rated GROUP BY ALL",
         "means_by_tag": f"genre, {averaged} FROM tagged GROUP BY ALL",
