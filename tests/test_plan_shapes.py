@@ -4,23 +4,34 @@ import re
 
 import pytest
 
+from ratewright.operators import holdout
 from ratewright.queries.index import all_queries
-from tests.support import session_settings
+from tests.support import physical_plan, recorded_plans, scratch_tables, session_settings
 
 
 @pytest.fixture
-def plan_of(spark, data_root, capsys):
-    """The plan of a query's last step, as it would be with tables too large to broadcast."""
+def steps_of(spark, data_root):
+    """The plans of all of a query's steps; by default as they would be with tables too large to broadcast."""
 
-    def explain(name):
-        settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
-        with session_settings(spark, settings):
-            all_queries()[name](spark, f"{data_root}/sf0.001").explain()
-        return capsys.readouterr().out
+    def explain(name, broadcast_threshold="-1"):
+        settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}
+        with session_settings(spark, settings), recorded_plans(spark) as plans:
+            plans.append(physical_plan(all_queries()[name](spark, f"{data_root}/sf0.001")))
+        return plans
 
     return explain
 
 
+@pytest.fixture
+def plan_of(steps_of):
+    """The plan of a query's last step."""
+    return lambda name: steps_of(name)[-1]
+
+
+def last_over_the_log(steps):
+    return [plan for plan in steps if "/ratings.parquet" in plan][-1]
+
+
 @pytest.mark.parametrize(
     ("name", "columns", "pushed"),
     [
@@ -31,8 +42,8 @@ def plan_of(spark, data_root, capsys):
         ("user_genre_means", "user_id,movie_id,rating", "rating"),
     ],
 )
-def test_the_scan_of_the_log_is_pruned_and_filtered(plan_of, name, columns, pushed):
-    (scan,) = [line for line in plan_of(name).splitlines() if "/ratings.parquet" in line]
+def test_the_scan_of_the_log_is_pruned_and_filtered(steps_of, name, columns, pushed):
+    (scan,) = [line for line in last_over_the_log(steps_of(name)).splitlines() if "/ratings.parquet" in line]
     assert re.sub(r":\w+", "", scan.partition("ReadSchema: ")[2]) == f"struct<{columns}>"
     assert f"IsNotNull({pushed})" in scan.partition("PushedFilters")[2]
 
@@ -40,23 +51,55 @@ def test_the_scan_of_the_log_is_pruned_and_filtered(plan_of, name, columns, push
 @pytest.mark.parametrize(
     "name", ["genre_counts_and_means", "genre_combination_counts", "mean_by_movie_age", "table_profile"]
 )
-def test_ratings_are_reduced_before_they_meet_the_catalogue(plan_of, name):
-    between_join_and_scan = plan_of(name).partition("Join")[2].partition("/ratings.parquet")[0]
+def test_ratings_are_reduced_before_they_meet_the_catalogue(steps_of, name):
+    between_join_and_scan = last_over_the_log(steps_of(name)).partition("Join")[2].partition("/ratings.parquet")[0]
     assert "HashAggregate" in between_join_and_scan
 
 
 @pytest.mark.parametrize("name", ["compare_all_models", "dataset_summary", "genre_release_trends", "rating_histogram"])
-def test_no_cross_join_and_no_python(plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|Python", plan_of(name))
+def test_no_cross_join_and_no_python(steps_of, name):
+    assert not re.search("Cartesian|NestedLoop|Python", "".join(steps_of(name)))
+
+
+@pytest.mark.parametrize("name", ["movie_popularity_ranking", "genre_counts_and_means", "stratified_holdout"])
+def test_rankings_use_ranges_and_a_window_only_over_the_sizes_of_the_slices(steps_of, name, monkeypatch):
+    monkeypatch.setattr(holdout, "MAX_WINDOW_ROWS", 0)
+    steps = steps_of(name)
+    assert any("rangepartitioning" in plan for plan in steps)
+    assert all("Window [sum(_size" in plan for plan in steps if re.search("Window|SinglePartition", plan))
+
 
+def test_the_taste_profile_passes_through_no_single_task(plan_of):
+    assert "SinglePartition" not in plan_of("user_vs_genre_profile")
 
-@pytest.mark.parametrize("name", ["movie_popularity_ranking", "stratified_holdout", "user_vs_genre_profile"])
-def test_large_results_pass_through_no_single_task(plan_of, name):
-    assert "SinglePartition" not in plan_of(name)
+
+@pytest.mark.parametrize("name", ["predict_user_genre_models", "similar_movies"])
+def test_no_table_that_grows_with_the_data_is_broadcast_by_force(steps_of, name):
+    assert "Broadcast" not in "".join(steps_of(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("compare_all_models", 3),
+        ("training_set_questions", 2),
+        ("prune_to_core", 2),
+        ("exploration_summary", 1),
+        ("effect_movie", 1),
+        ("effect_user", 1),
+        ("effect_time", 1),
+        ("effect_genre", 1),
+    ],
+)
+def test_scans_of_the_log(steps_of, name, scans):
+    assert "".join(steps_of(name, "10m")).count("/ratings.parquet") == scans
 
 
-def test_no_table_that_grows_with_the_data_is_broadcast_by_force(plan_of):
-    assert "Broadcast" not in plan_of("predict_user_genre_models")
+@pytest.mark.parametrize("name", ["prepare_submission_set", "train_and_export_predictions", "analysis_report"])
+def test_a_job_reads_the_raw_ratings_once_and_leaves_no_scratch_table(spark, steps_of, name):
+    before = scratch_tables(spark)
+    assert "".join(steps_of(name, "10m")).count("/rating_lines.parquet") == 1
+    assert scratch_tables(spark) == before
 
 
 def test_scoring_shuffles_the_rows_once_by_movie_and_once_by_user(plan_of):
