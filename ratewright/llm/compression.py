@@ -127,7 +127,8 @@ def _telling(counts: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
     if not totals.all():
         return [np.empty(0, np.int64)] * 2
     expected = counts.sum(axis=0) * totals[:, None] / totals.sum()
-    g_statistic = 2 * (counts * np.log(np.divide(counts, expected, np.ones(counts.shape), where=counts > 0))).sum(axis=0)
+    excess = np.divide(counts, expected, np.ones(counts.shape), where=counts > 0)
+    g_statistic = 2 * (counts * np.log(excess)).sum(axis=0)
     significant = np.flatnonzero(g_statistic >= MIN_G_STATISTIC)
     ranked = significant[np.argsort(-g_statistic[significant], kind="stable")]
     rates = counts[:, ranked] / totals[:, None]

@@ -74,7 +74,9 @@ def signature_depth(doc_partition: int, item_partition: int, min_containment: fl
     return min(math.ceil(largest_doc * (1 - miss_rate ** (1 / fewest_shared))), 2**31 - 2)
 
 
-def _leaks(docs: DataFrame, items: DataFrame, min_containment: float, shingle_words: int, miss_rate: float) -> DataFrame:
+def _leaks(
+    docs: DataFrame, items: DataFrame, min_containment: float, shingle_words: int, miss_rate: float
+) -> DataFrame:
     if not (0 < min_containment <= 1 and 0 < miss_rate < 1 and shingle_words >= 1):
         raise ValueError("min_containment and miss_rate must be shares, and shingle_words positive")
     share = Fraction(str(min_containment))
@@ -120,10 +122,11 @@ def _candidates(texts: DataFrame, items: DataFrame, min_containment: float, miss
     depths = F.from_json(F.lit(json.dumps(table)), "array<array<int>>")[F.col("doc_partition")]
 
     hashes = let(_words(), lambda words: F.concat(*[_hashes(words, F.lit(width)) for width in sorted(widths)]))
+    signature = F.slice("hashes", 1, depths[min(partitions)])
     signatures = (
         texts.select("row", F.sort_array(hashes).alias("hashes"))
         .withColumn("doc_partition", _partition(F.size("hashes")))
-        .select("row", "doc_partition", F.posexplode(F.slice("hashes", 1, depths[min(partitions)])).alias("rank", "hash"))
+        .select("row", "doc_partition", F.posexplode(signature).alias("rank", "hash"))
     )
     index = items.select("item", "item_partition", F.explode("hashes").alias("hash"))
     collisions = signatures.join(F.broadcast(index) if n_hashes <= MAX_BROADCAST_HASHES else index, "hash")

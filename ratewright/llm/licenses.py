@@ -78,12 +78,15 @@ class LicenseScanner:
             for place, word in enumerate(words):
                 places[word].append(place)
             matches = _without_overlaps([match for wording in wordings for match in wording.find(words, places)])
-            found[row] = [(m.license, m.coverage, tokens[m.first_word].start(), tokens[m.last_word].end()) for m in matches]
+            found[row] = [
+                (m.license, m.coverage, tokens[m.first_word].start(), tokens[m.last_word].end()) for m in matches
+            ]
         return found
 
     def _possible_wordings(self, texts: pa.Array) -> dict[int, list["_Wording"]]:
         words, size = split_alphanumeric(texts), len(self._vocabulary)
-        known = pc.index_in(words.distinct, pa.array(self._vocabulary, pa.string())).fill_null(-1).to_numpy()[words.index]
+        numbers = pc.index_in(words.distinct, pa.array(self._vocabulary, pa.string()))
+        known = numbers.fill_null(-1).to_numpy()[words.index]
         entries, counts = np.unique((words.owners() * size + known)[known >= 0], return_counts=True)
         possible = defaultdict(list)
         for wording, wanted in zip(self._wordings, self._counts, strict=True):

@@ -115,7 +115,9 @@ def _neighbours(mentions: DataFrame, context_chars: int) -> DataFrame:
     )
 
 
-def _disclosing_terms(texts: DataFrame, mentions: DataFrame, neighbours: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _disclosing_terms(
+    texts: DataFrame, mentions: DataFrame, neighbours: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
     """(entity, term, everywhere, remove) for the pairs that reach the threshold."""
     together, entities = materialize_all(
         neighbours.groupBy("entity", "term")

@@ -111,7 +111,9 @@ def embedding_groups(embeddings: DataFrame, search: CollisionSearch = CollisionS
 
         copied = materialize(distinct.where("copies > 1"))
         nodes = materialize(
-            lookup(rows, copied, ["label", "embedding"]).select("vec_id", F.coalesce("node", "vec_id").alias("node"), "copies")
+            lookup(rows, copied, ["label", "embedding"]).select(
+                "vec_id", F.coalesce("node", "vec_id").alias("node"), "copies"
+            )
         )
         component = F.coalesce("parent", "node")
         return keep(
@@ -138,7 +140,9 @@ def _link_in_tiles(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     space = ["label", "dimensions"]
     vectors = distinct.withColumn("dimensions", F.size("embedding"))
     sized = lookup(vectors, materialize(vectors.groupBy(space).count()), space)
-    routed = materialize(sized.mapInArrow(route, f"{sized.schema.toNullable().toDDL()}, cells array<bigint>").drop("count"))
+    routed = materialize(
+        sized.mapInArrow(route, f"{sized.schema.toNullable().toDDL()}, cells array<bigint>").drop("count")
+    )
     return map_tiles(
         routed.withColumn("cell", F.explode("cells")),
         [*space, "cell"],

@@ -60,11 +60,12 @@ def map_tiles(
     def blocks(members: Column) -> Column:
         return F.ceil(F.sum(F.when(members, F.least(block_share, F.lit(1.0))).otherwise(0.0))).cast("int")
 
+    sizes = {"open_blocks": ~settled, "settled_blocks": settled, "all_blocks": F.lit(True)}
     large = materialize(
         rows.groupBy(*group)
-        .agg(blocks(~settled).alias("open_blocks"), blocks(settled).alias("settled_blocks"), blocks(F.lit(True)).alias("n"))
-        .where((F.col("n") > 1) & (F.col("open_blocks") > 0))
-        .drop("n")
+        .agg(*[blocks(members).alias(name) for name, members in sizes.items()])
+        .where("all_blocks > 1 AND open_blocks > 0")
+        .drop("all_blocks")
     )
     n_open, n_settled = F.coalesce("open_blocks", F.lit(1)), F.coalesce("settled_blocks", F.lit(0))
     set_apart, draw = settled & (n_settled > 0), F.xxhash64(row_id)
@@ -72,7 +73,12 @@ def map_tiles(
         lookup(rows, large, group)
         .withColumn("block", F.when(set_apart, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_open + F.when(set_apart, 0).otherwise(n_settled) - 1)))
-        .select(*rows.columns, "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+        .select(
+            *rows.columns,
+            "block",
+            F.least("block", "partner").alias("low"),
+            F.greatest("block", "partner").alias("high"),
+        )
     )
 
     def compare_tile(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:

@@ -100,7 +100,8 @@ class TokenEncoder:
 
     def _encode_chunks(self, texts: pa.Array) -> tuple[Words, pa.ListArray]:
         """The texts as chunks that encode independently, and the ids of each distinct chunk."""
-        chunks = split_on_spaces(texts) if self._word_level else Words.of_lists(ragged(np.arange(len(texts) + 1), texts))
+        one_chunk_each = ragged(np.arange(len(texts) + 1), texts)
+        chunks = split_on_spaces(texts) if self._word_level else Words.of_lists(one_chunk_each)
         pre_tokens = Words.of_lists(self._pre_tokenize(chunks.distinct))
         return chunks, pre_tokens.expand(self._encode_pre_tokens(pre_tokens.distinct))
 
@@ -203,7 +204,9 @@ def count_tokens(docs: DataFrame, encoder: TokenEncoder) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": encoder.count(batch["text"])})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": encoder.count(batch["text"])}
+            )
 
     texts = docs.select(docs["doc_id"].cast("bigint"), text_or_empty().alias("text"))
     return texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")

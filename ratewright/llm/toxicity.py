@@ -6,7 +6,6 @@ catches both an insult here and there and one toxic passage in a long text. The
 from evidence to probability, are calibrated on texts that the dictionaries judging them have not seen.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -61,8 +61,12 @@ def test_an_index_too_large_to_broadcast_finds_the_same(spark, planted, as_if_la
 
 
 def test_only_the_leaking_rows_are_removed(spark):
-    rows = [(1, "so one two three four five six"), (1, "clean"), (None, "One, two, three, four, five, six!"), (None, None)]
-    kept = decontaminate(docs_frame(spark, rows, "leaked_row"), items_frame(spark, [(0, "one two three four five six")]))
+    rows = [
+        (1, "so one two three four five six"), (1, "clean"), (None, "One, two, three, four, five, six!"), (None, None)
+    ]
+    kept = decontaminate(
+        docs_frame(spark, rows, "leaked_row"), items_frame(spark, [(0, "one two three four five six")])
+    )
     assert bag(kept) == {(1, "clean", "extra"): 1, (None, None, "extra"): 1}
 
 

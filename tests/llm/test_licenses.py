@@ -55,7 +55,9 @@ def test_every_wording_is_told_from_its_relatives(template):
 
 @pytest.mark.parametrize("template", TEMPLATES, ids=lambda template: template.license)
 def test_a_wording_that_repeats_is_found_each_time(template):
-    assert [match[:2] for match in SCANNER.scan(pa.array([f"{template.text}\n" * 3]))[0]] == [(template.license, 1.0)] * 3
+    assert [
+        match[:2] for match in SCANNER.scan(pa.array([f"{template.text}\n" * 3]))[0]
+    ] == [(template.license, 1.0)] * 3
 
 
 def test_edits_lower_the_coverage_until_the_match_is_lost():
@@ -67,15 +69,22 @@ def test_edits_lower_the_coverage_until_the_match_is_lost():
 
 
 def test_names_may_be_filled_in_but_key_words_must_stay():
-    assert licenses_in(f"{BSD_TWO_CLAUSES} 3. {BSD_THIRD_CLAUSE.replace('the copyright holder', 'Acme')}") == ["BSD-3-Clause"]
+    assert licenses_in(
+        f"{BSD_TWO_CLAUSES} 3. {BSD_THIRD_CLAUSE.replace('the copyright holder', 'Acme')}"
+    ) == ["BSD-3-Clause"]
     assert licenses_in("Licensed under the Apache License, Version 1.0") == []
     assert licenses_in("Released under the Acme License") == []
 
 
 def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark):
     body = "😀 " + " ".join(nonsense(random.Random(2), 200_000)) + "\n"
-    rows = [(1, None), (2, ""), (None, "All rights reserved."), (3, "none"), (3, "none"), (4, body + SAMPLE_NOTICES["MIT"])]
-    found = [(row.doc_id, list(map(tuple, row.matches))) for row in scan_licenses(docs_frame(spark, rows, "matches")).collect()]
+    rows = [
+        (1, None), (2, ""), (None, "All rights reserved."), (3, "none"), (3, "none"), (4, body + SAMPLE_NOTICES["MIT"])
+    ]
+    found = [
+        (row.doc_id, list(map(tuple, row.matches)))
+        for row in scan_licenses(docs_frame(spark, rows, "matches")).collect()
+    ]
     mit = ("MIT", 1.0, len(body), len(rows[-1][1]))
     assert found == [(1, []), (2, []), (None, [("LicenseRef-Proprietary", 1.0, 0, 19)]), (3, []), (3, []), (4, [mit])]
     assert scan_licenses(docs_frame(spark, [])).isEmpty()

@@ -22,7 +22,8 @@ def brute_force(texts, width):
         return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
     def similar(one, other):
-        return one and 5 * min(len(one), len(other)) >= 4 * max(len(one), len(other)) and 5 * len(one & other) >= 4 * len(one | other)
+        smaller, larger = sorted([len(one), len(other)])
+        return 5 * smaller >= 4 * larger > 0 and 5 * len(one & other) >= 4 * len(one | other)
 
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     smallest = smallest_reachable(sets, [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])])
@@ -33,7 +34,9 @@ def brute_force(texts, width):
 def test_odd_sketches_estimate_high_similarities_closely(similarity):
     rng, sketcher = random.Random(1), Sketcher(shingle_words=1)
     cut = round(200 * (1 - similarity) / 2)
-    texts = [" ".join(part) for words in (nonsense(rng, 200) for _ in range(300)) for part in (words[cut:], words[:-cut])]
+    texts = [
+        " ".join(part) for words in (nonsense(rng, 200) for _ in range(300)) for part in (words[cut:], words[:-cut])
+    ]
     prints = sketcher.fingerprints(pa.array(texts))
     sketches, bands = (np.array(prints[column].to_pylist()).view(np.uint64) for column in ("sketch", "bands"))
     odd_bits = np.bitwise_count(sketches[::2] ^ sketches[1::2]).sum(axis=1)
@@ -48,7 +51,9 @@ def test_components_of_chains_and_hubs_spread_over_tasks(spark, as_if_large, mon
     shuffled = random.Random(2).sample(range(100, 200), 100)
     links = [(node, node + 1) for node in range(-20, 20)] + list(zip(shuffled, shuffled[1:], strict=False))
     links += [(999, leaf) for leaf in range(300, 400)] + [(5000, 5000), (300, 999)]
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"
+    }
     with session_settings(spark, settings):
         found = bag(connected_components(local_frame(spark, links, "a bigint, b bigint")))
     expected = smallest_reachable({node for link in links for node in link}, links)
@@ -64,7 +69,9 @@ def test_groups_around_the_threshold_equal_brute_force_in_small_tiles(spark, as_
     word_lists += [sliding[start : start + 91] for start in range(0, 300, 10)]
     rng.shuffle(word_lists)
     texts = dict(enumerate(map(" ".join, word_lists)))
-    assert bag(near_duplicate_groups(docs_frame(spark, texts.items()), Sketcher(shingle_words=2))) == brute_force(texts, 2)
+    assert bag(
+        near_duplicate_groups(docs_frame(spark, texts.items()), Sketcher(shingle_words=2))
+    ) == brute_force(texts, 2)
 
 
 def test_odd_texts(spark):
@@ -77,9 +84,13 @@ def test_odd_texts(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(1, "first"), (1, "first"), (2, "second"), (3, "first"), (3, "second"), (4, "third"), (None, "first"), (5, None)]
+    rows = [
+        (1, "first"), (1, "first"), (2, "second"), (3, "first"), (3, "second"), (4, "third"), (None, "first"), (5, None)
+    ]
     kept = drop_near_duplicates(docs_frame(spark, rows, "kept_id", "place"))
-    assert bag(kept) == {(*row, "extra", "extra"): 1 for row in [(1, "first"), (4, "third"), (None, "first"), (5, None)]}
+    assert bag(kept) == {
+        (*row, "extra", "extra"): 1 for row in [(1, "first"), (4, "third"), (None, "first"), (5, None)]
+    }
 
 
 def test_an_empty_table_gives_no_rows(spark):

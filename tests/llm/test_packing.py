@@ -86,5 +86,7 @@ def test_an_empty_table_gives_no_pieces(spark, encoder):
 def test_the_query_on_the_sample_reaches_the_lower_bound(spark, sample_dir, sample_texts, library_ids):
     placed = packed_sequences(spark, sample_dir).collect()
     pieces = expected_pieces(sample_texts.items(), library_ids, 2048)
-    assert sorted(row[:5] for row in placed) == sorted((*key, len(ids), zlib.crc32(as_bytes(ids))) for *key, ids in pieces)
+    assert sorted(row[:5] for row in placed) == sorted(
+        (*key, len(ids), zlib.crc32(as_bytes(ids))) for *key, ids in pieces
+    )
     assert len(sequences_of(placed, 2048)) == math.ceil(sum(row.length for row in placed) / 2048)

@@ -30,7 +30,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, library_
         before, docs = docs, materialize(stage(spark, docs, sample_dir))
         assert docs.dtypes == before.dtypes and docs.count() > 0.8 * before.count()
         survivors.append({row.doc_id: row for row in docs.where("doc_id < 0").collect()})
-    assert list(map(sorted, survivors)) == [[-7, -5, -4, -3, -2, -1], [-7, -5, -3, -2, -1], [-7, -5, -2, -1], [-7, -5, -2, -1]]
+    assert list(map(sorted, survivors)) == [
+        [-7, -5, -4, -3, -2, -1], [-7, -5, -3, -2, -1], [-7, -5, -2, -1], [-7, -5, -2, -1]
+    ]
     masked = survivors[-1][-2]
     assert masked.text == f"{' '.join(third)} [EMAIL]" and masked.n_chars == len(masked.text)
 

@@ -27,7 +27,9 @@ PLAIN_KINDS = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda match: 14 <= len(digits_of(match)) <= 19 and passes_luhn(digits_of(match))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits_of(match)) <= 15),
 }
-FRAGMENTS = ["a@b.c", "_x", "@", ".", " ", "-", "+", "1.2.3.4", "256", "0", "4111 1111 1111 1111", "+1 (555) 010-0199", "😀", "\n"]
+FRAGMENTS = [
+    "a@b.c", "_x", "@", ".", " ", "-", "+", "1.2.3.4", "256", "0", "4111 1111 1111 1111", "+1 (555) 010-0199", "😀", "\n"
+]
 
 
 def plain_spans(text):
@@ -63,8 +65,10 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark, request,
     result = [row.text for row in sanitise(docs_frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()]
 
     # "spr" is a common stem, while "qui" gives the address away as the name does.
-    assert result[:6] == [text.replace("Quixley of Springdale q@example.org", "[REDACTED] of spr* [EMAIL]") for text in letters]
-    # Six different passages make a name risky anywhere. One document is no evidence, and copies count only for themselves.
+    assert result[:6] == [
+        text.replace("Quixley of Springdale q@example.org", "[REDACTED] of spr* [EMAIL]") for text in letters
+    ]
+    # Six different passages make a name risky anywhere. One document is no evidence, and copies count only at home.
     assert result[6:9] == ["[REDACTED] was there", "a lone Zyxt and [EMAIL]", "the Wibble alone"]
     assert set(result[9:17]) == {"[REDACTED] [EMAIL]" + " of the valley" * 20 + " [REDACTED]"}
     assert result[17:] == ordinary

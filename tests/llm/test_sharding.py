@@ -63,10 +63,14 @@ def test_an_empty_table_gives_an_even_map(spark, tmp_path):
 def test_the_query_on_the_sample(spark, sample_dir, sample_texts):
     rows = document_shards(spark, sample_dir).collect()
     encoded = {doc_id: text.encode() for doc_id, text in sample_texts.items()}
-    assert sorted(row[:3] for row in rows) == sorted((key, len(raw) + 1, zlib.crc32(raw)) for key, raw in encoded.items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (key, len(raw) + 1, zlib.crc32(raw)) for key, raw in encoded.items()
+    )
     positions = defaultdict(list)
     for row in rows:
         positions[row.shard].append(row.slot)
-    assert set(positions) == set(range(8)) and all(sorted(taken) == list(range(len(taken))) for taken in positions.values())
+    assert set(positions) == set(range(8)) and all(
+        sorted(taken) == list(range(len(taken))) for taken in positions.values()
+    )
     assert spread(loads([row.shard for row in rows], [row.size for row in rows])) < 0.001
     assert len({(encoded[row.doc_id], row.shard) for row in rows}) == len(set(encoded.values()))

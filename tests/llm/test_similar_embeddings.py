@@ -30,7 +30,10 @@ def brute_force(rows):
     vectors = unit(vectors.astype(np.float32).astype(np.float64))
     linked = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels) & (ids[:, None] != ids)
     smallest = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return {(key, n, smallest[key], smallest[key] == key): 1 for key, n in zip(ids.tolist(), linked.sum(axis=1), strict=True)}
+    return {
+        (key, n, smallest[key], smallest[key] == key): 1
+        for key, n in zip(ids.tolist(), linked.sum(axis=1), strict=True)
+    }
 
 
 def test_the_collision_count_keeps_its_recall_and_rejects_unrelated_vectors():
@@ -39,7 +42,9 @@ def test_the_collision_count_keeps_its_recall_and_rejects_unrelated_vectors():
     partners = at_cosine(rng, vectors, search.min_cosine)
 
     def share_passing(others):
-        collisions = (np.abs((vectors - others) @ search.lines(64, search.n_projections)) < search.half_window).sum(axis=1)
+        collisions = (
+            np.abs((vectors - others) @ search.lines(64, search.n_projections)) < search.half_window
+        ).sum(axis=1)
         return (collisions >= search.min_collisions).mean()
 
     assert share_passing(partners) >= 0.9995 and share_passing(vectors[::-1]) <= 0.001
@@ -55,7 +60,9 @@ def test_links_equal_brute_force_with_and_without_routing(spark, as_if_large, mo
     chain = [seeds[1:2]]
     for _ in range(9):
         chain.append(at_cosine(rng, chain[-1], 0.94))
-    parts = [seeds, at_cosine(rng, seeds, 0.931), at_cosine(rng, seeds, 0.929), at_cosine(rng, hot, 0.965), hot[:50], *chain]
+    parts = [
+        seeds, at_cosine(rng, seeds, 0.931), at_cosine(rng, seeds, 0.929), at_cosine(rng, hot, 0.965), hot[:50], *chain
+    ]
     vectors = np.vstack(parts) * 3
     rows = [(int(key), vectors[k].tolist(), int(k % 10 == 5)) for k, key in enumerate(rng.permutation(len(vectors)))]
     found = embedding_groups(local_frame(spark, rows, SCHEMA), CollisionSearch(cell_vectors=cell_vectors))
@@ -63,7 +70,15 @@ def test_links_equal_brute_force_with_and_without_routing(spark, as_if_large, mo
 
 
 def test_odd_vectors_link_with_nothing(spark):
-    odd = [(None, 1), ([], 1), ([0.0, -0.0], 1), ([1.0, None], 1), ([1.0, math.nan], 1), ([math.inf, 0.0], 1), ([1.0, 0.0], None)]
+    odd = [
+        (None, 1),
+        ([], 1),
+        ([0.0, -0.0], 1),
+        ([1.0, None], 1),
+        ([1.0, math.nan], 1),
+        ([math.inf, 0.0], 1),
+        ([1.0, 0.0], None),
+    ]
     alone = [(key, *row) for key, row in enumerate([*odd, *odd, ([1.0, 0.0, 0.0], 1), ([1.0, 0.0], 2)], 10)]
     linked = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [3e38, 3e36], 1), (3, [1e-40, 0.0], 1), (4, [1.0, -0.0], 1)]
     rows = [(*row, "extra", "extra") for row in [*alone, *linked, (None, [1.0, 0.0], 1)]]

@@ -22,7 +22,9 @@ ODD_TEXTS = [
     "日本語のテキスト 😀😀 </w> the</w>",
     "x" * 5000 + " " + "ab" * 32 + " " + "!" * 65,
 ]
-FRAGMENTS = st.sampled_from(["the", "The", " ", "\n", "'s", "'", ".", "é", "Σ", "7", "<|endoftext|>"]) | st.text(max_size=4)
+FRAGMENTS = st.sampled_from(
+    ["the", "The", " ", "\n", "'s", "'", ".", "é", "Σ", "7", "<|endoftext|>"]
+) | st.text(max_size=4)
 
 
 @pytest.mark.parametrize("file_name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -59,9 +61,13 @@ def test_only_what_is_no_whole_token_is_merged(encoder, monkeypatch):
 
 
 def test_odd_rows_pass_through(spark, encoder, library_ids):
-    rows = [(1, None), (None, "no id"), (2, "twice"), (2, "twice"), (3, "long text " * 300_000), *enumerate(ODD_TEXTS, 4)]
+    rows = [
+        (1, None), (None, "no id"), (2, "twice"), (2, "twice"), (3, "long text " * 300_000), *enumerate(ODD_TEXTS, 4)
+    ]
     expected = [(doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text in rows]
-    assert sorted(bag(count_tokens(docs_frame(spark, rows, "n_tokens"), encoder)).elements(), key=str) == sorted(expected, key=str)
+    assert sorted(
+        bag(count_tokens(docs_frame(spark, rows, "n_tokens"), encoder)).elements(), key=str
+    ) == sorted(expected, key=str)
     assert count_tokens(docs_frame(spark, []), encoder).isEmpty()
 
 

@@ -32,7 +32,9 @@ def training(spark):
     docs = [(key, made_up_text(rng, 150, 4 * (key % 5 == 0))) for key in range(400)]
     labels = [(key, int(key % 5 == 0)) for key in range(400)]
     # Copies of one toxic text must not make its harmless words look toxic.
-    docs += [(1000 + copy, f"{docs[0][1]} marigold {copy}") for copy in range(100)] + [(2000, None), (None, "no id"), docs[1]]
+    docs += [
+        (1000 + copy, f"{docs[0][1]} marigold {copy}") for copy in range(100)
+    ] + [(2000, None), (None, "no id"), docs[1]]
     labels += [(1000 + copy, 1) for copy in range(100)] + [(2000, 0), (None, 1), (1, None), (2, 0), (3, 7), (9999, 1)]
     return docs_frame(spark, docs, "toxic", "size"), labels_frame(spark, labels)
 

@@ -17,7 +17,9 @@ from ratewright.sizing import local_frame
 from tests.support import bag
 
 PAGES = "page_id bigint, url string, html string"
-BLOCKS = [b"", b"short", b"WARC/1.1\r\nContent-Length: 3\r\n\r\n\x1f\x8b\x08", random.Random(1).randbytes(200_000), b"\r\n"]
+BLOCKS = [
+    b"", b"short", b"WARC/1.1\r\nContent-Length: 3\r\n\r\n\x1f\x8b\x08", random.Random(1).randbytes(200_000), b"\r\n"
+]
 RECORDS = [encode_record({"WARC-Type": f"type{number}"}, block) for number, block in enumerate(BLOCKS)]
 LAYOUTS = {
     "plain": b"".join(RECORDS),
@@ -77,7 +79,9 @@ def test_the_reader_takes_header_predicates_and_plans_whole_files(tmp_path):
 
 
 def test_a_round_trip_under_pushed_predicates_ignores_files_of_failed_attempts(spark, tmp_path, capsys):
-    rows = [("resource", f"http://example.org/{number}", block) for number, block in enumerate(BLOCKS)] + [("metadata", None, b"")]
+    rows = [
+        ("resource", f"http://example.org/{number}", block) for number, block in enumerate(BLOCKS)
+    ] + [("metadata", None, b"")]
     written = local_frame(spark, rows, "record_type string, target_uri string, payload binary")
     write_warc(written.coalesce(1), str(tmp_path), max_file_bytes=200)
     assert len(list(tmp_path.glob("*.warc.gz"))) > 1
@@ -108,4 +112,6 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
 
 def test_the_query_on_the_sample(spark, sample_dir):
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
-    assert bag(archived_pages(spark, sample_dir).drop("url")) == Counter(described(page["page_id"], page["html"]) for page in pages)
+    assert bag(archived_pages(spark, sample_dir).drop("url")) == Counter(
+        described(page["page_id"], page["html"]) for page in pages
+    )
