@@ -1,8 +1,8 @@
 """Connected components of a graph of any size.
 
-Two steps alternate, as in the large-star and small-star algorithm (Kiveris et al., SoCC 2014). One brings
-the links of each node together and contracts all that a task sees to stars. The other points every link
-at its parent's parent by a salted join. Neither gathers the members of a large component in one task.
+Every link points from a node to a smaller parent. A round hooks a node's parents to the lowest of them and
+moves each link up to its parent's parent (Liu and Tarjan, SOSA 2019). Each task then contracts the links it
+sees to stars. All joins are salted, so no task has to gather the members of a large component.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.operators.lookup import lookup
+from ratewright.operators.lookup import lookup_all
 from ratewright.storage.scratch import materialize, release, scratch_scope
 
 LINKS = "node bigint, parent bigint"
@@ -27,15 +27,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns[:2]
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
     with scratch_scope() as keep:
-        spent = []
-        while True:
-            forest = materialize(links.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, LINKS))
-            release(*spent)
-            if _is_stars(forest):
-                return keep(forest)
-            above = materialize(forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent"))
-            links = lookup(forest, above, "parent").select("node", F.coalesce("grandparent", "parent").alias("parent"))
-            spent = [forest, above]
+        forest = materialize(links)
+        while not _is_stars(forest):
+            spent, forest = forest, materialize(_hook_and_jump(forest).mapInArrow(contract, LINKS))
+            release(spent)
+        return keep(forest).distinct()
+
+
+def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace batches of `LINKS` by stars that connect the same nodes, holding a bounded number at a time."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= MAX_LINKS_IN_MEMORY:
+            yield _stars(held)
+            held, n_held = [], 0
+    if n_held:
+        yield _stars(held)
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -49,17 +58,12 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= MAX_LINKS_IN_MEMORY:
-            stars = _stars(held)
-            # The last node may have more links to come, and they must meet the one it has now.
-            held = [stars.slice(len(stars) - 1)]
-            yield stars.slice(0, len(stars) - 1)
-    if held:
-        yield _stars(held)
+def _hook_and_jump(forest: DataFrame) -> DataFrame:
+    lowest = forest.groupBy("node").agg(F.min("parent"))
+    tables = [(lowest.toDF("node", "lowest"), "node"), (lowest.toDF("parent", "grandparent"), "parent")]
+    return lookup_all(forest, tables).selectExpr(
+        "IF(parent = lowest, node, lowest) AS node", "coalesce(grandparent, parent) AS parent"
+    )
 
 
 def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -70,7 +74,6 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _is_stars(forest: DataFrame) -> bool:
-    """Whether no node has two parents and no parent has one."""
-    roles = forest.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "id"))
-    tangled = roles.groupBy("id").agg((F.count_if(F.col("is_parent") == 0) + F.max("is_parent")).alias("roles"))
-    return tangled.where("roles > 1").count() == 0
+    """Whether no node has two different parents. A parent counts as its own, so it must have no other."""
+    claims = forest.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
+    return claims.groupBy("node").agg((F.min("parent") < F.max("parent")).alias("torn")).where("torn").count() == 0

@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.columns import first_of_each, text_or_empty, unused_name
-from ratewright.llm.components import LINKS, connected_components
+from ratewright.llm.components import LINKS, connected_components, contract
 from ratewright.llm.odd_sketches import FINGERPRINT, Sketcher
-from ratewright.llm.tiles import Tile, map_tiles
+from ratewright.llm.tiles import PLACEMENT, Tile, cut_into_tiles, map_tiles
 from ratewright.llm.words import text_slices
 from ratewright.operators.lookup import lookup
-from ratewright.storage.scratch import materialize, materialize_all, release, scratch_scope
+from ratewright.storage.scratch import materialize, scratch_scope
 
-SKETCHES_PER_BLOCK = 2048
-TEXT_BYTES_PER_BLOCK = 2**20
+# Powers of two keep the sums of the rows' shares of a block exact, so that a repeated task cuts the same tiles.
+SKETCHES_PER_BLOCK = 2**9
+TEXT_BYTES_PER_BLOCK = 2**21
 PAIRS_PER_STRIP = 2**16
-SUSPECTS = "band bigint, doc_id bigint, component bigint, largest bigint"
+SUSPECT_COLUMNS = ["band", "doc_id", "component", *PLACEMENT]
 
 
 def near_duplicate_groups(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
@@ -40,102 +41,103 @@ def near_duplicate_groups(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> D
         docs["doc_id"].cast("bigint"), F.xxhash64("text").alias("text_hash"), text_or_empty().alias("text")
     )
     with scratch_scope() as keep:
-        copies, sets = _distinct_sets(texts, sketcher)
-        groups = lookup(copies, _components(texts, sets, sketcher).toDF("original", "parent"), "original").select(
-            "doc_id", "n_shingles", F.coalesce("parent", "original", "doc_id").alias("component_id")
-        )
-        return keep(_one_row_per_id(groups).withColumn("kept", F.col("doc_id") == F.col("component_id")))
+        prints = materialize(_fingerprints(texts, sketcher))
+        first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "bands", "sketch")).alias("first")
+        sets = materialize(prints.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
+        rows = lookup(prints.select("doc_id", "n_shingles", "digest"), _components(texts, sets, sketcher), "digest")
+        groups = keep(_one_row_per_id(rows.withColumn("component_id", F.coalesce("component", "doc_id"))))
+        return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, with all its columns, and the rows without an id."""
     kept_id = unused_name(docs, "kept_id")
     kept = near_duplicate_groups(docs, sketcher).where("kept").select(F.col("doc_id").alias(kept_id))
-    survivors = first_of_each(docs.join(kept, docs["doc_id"] == kept[kept_id], "left_semi"), ["doc_id"], F.xxhash64("text"))
-    return survivors.unionByName(docs.where(F.isnull("doc_id")))
-
+    survivors = docs.join(kept, docs["doc_id"] == kept[kept_id], "left_semi")
+    return first_of_each(survivors, ["doc_id"], F.xxhash64("text")).unionByName(docs.where(F.isnull("doc_id")))
 
-def _distinct_sets(texts: DataFrame, sketcher: Sketcher) -> tuple[DataFrame, DataFrame]:
-    """Each row's `original`, the smallest id with the same set; and the bands and sketch of each original."""
 
+def _fingerprints(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             ids = {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"]}
             yield pa.record_batch(ids | sketcher.fingerprints(batch["text"]))
 
-    prints = materialize(texts.mapInArrow(fingerprint, f"doc_id bigint, text_hash bigint, {FINGERPRINT}"))
-    first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "bands", "sketch")).alias("first")
-    sets = materialize(prints.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
-    originals = sets.select("digest", F.col("doc_id").alias("original"))
-    copies = materialize(lookup(prints.select("doc_id", "n_shingles", "digest"), originals, "digest").drop("digest"))
-    release(prints)
-    return copies, sets
+    return texts.mapInArrow(fingerprint, f"doc_id bigint, text_hash bigint, {FINGERPRINT}")
 
 
 def _components(texts: DataFrame, sets: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """(node, parent) for the originals that reach a smaller one."""
-    banded = sets.select("doc_id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    pivots = materialize(buckets.where("pivot < last").drop("last"))
-    members = materialize(lookup(banded, pivots, "band", "inner"))
-
-    # Joining on the id alone lets all three tables, and the removal of repeated rows, share one partitioning.
-    sketches = sets.join(members.select("doc_id").distinct(), "doc_id").withColumnRenamed("text_hash", "wanted_hash")
-    with_texts = sketches.join(texts, "doc_id").where(F.col("text_hash").bitwiseXOR(F.col("wanted_hash")) == 0)
-    involved = materialize(
-        first_of_each(with_texts, ["doc_id", "digest"], F.col("text_hash")).select("doc_id", "n_shingles", "bands", "sketch", "text")
-    )
+    """The `component` of each distinct set, by its `digest`."""
+    involved = materialize(_bucket_members(texts, sets))
+    by_pivots = connected_components(_pivot_links(involved, sketcher)).toDF("doc_id", "component")
+    merges = connected_components(_remaining_links(involved, by_pivots, sketcher)).toDF("component", "merged_into")
+    merged = lookup(_labelled(sets.select("digest", "doc_id"), by_pivots), merges, "component", like=by_pivots)
+    return merged.select("digest", F.coalesce("merged_into", "component").alias("component"))
 
-    components = connected_components(_pivot_links(members, involved, sketcher))
-    more_links = materialize(_remaining_links(members, involved, components, sketcher))
-    return components if more_links.isEmpty() else connected_components(components.unionByName(more_links))
 
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return rows.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
-def _pivot_links(members: DataFrame, involved: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The confirmed links between documents and the smallest member of each of their buckets."""
 
-    def of_both_ends(pairs: DataFrame, column: str) -> DataFrame:
-        table = involved.select("doc_id", column)
-        return lookup(pairs.join(table, "doc_id"), table.toDF("pivot", f"pivot_{column}"), "pivot", "inner", like=pairs)
+def _bucket_members(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that share a band with another, with their text and the `buckets` in which they are not the pivot."""
+    banded = sets.select("doc_id", F.explode("bands").alias("band"))
+    pivots = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    bucket = F.when(F.col("doc_id") != F.col("pivot"), F.struct("band", "pivot"))
+    buckets = lookup(banded, pivots, "band", "inner").groupBy("doc_id").agg(F.collect_list(bucket).alias("buckets"))
+    members = materialize(sets.drop("digest").join(buckets, "doc_id"))
+    row = ["doc_id", "text_hash"]
+    share = F.greatest(F.lit(1 / SKETCHES_PER_BLOCK), F.octet_length("text") / TEXT_BYTES_PER_BLOCK)
+    with_texts = first_of_each(members.join(texts, row), row, F.col("n_shingles"))
+    return with_texts.withColumn("block_share", F.least(share, F.lit(1.0))).drop("text_hash")
+
+
+def _pivot_links(involved: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The confirmed links between documents and the smallest member of each of their buckets."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle_set = lru_cache(maxsize=4)(sketcher.shingle_set)
+        shingle_set = lru_cache(maxsize=8)(sketcher.shingle_set)
         for batch in text_slices(batches):
             pairs = zip(batch["text"].to_pylist(), batch["pivot_text"].to_pylist(), strict=True)
             confirmed = [sketcher.similar(shingle_set(one), shingle_set(other)) for one, other in pairs]
             yield pa.record_batch({"node": batch["doc_id"], "parent": batch["pivot"]}).filter(pa.array(confirmed))
 
-    proposed = materialize(members.where("doc_id != pivot").select("doc_id", "pivot").distinct())
+    proposed = involved.select("doc_id", "sketch", F.explode(F.array_distinct("buckets.pivot")).alias("pivot"))
+    pivots = involved.selectExpr("doc_id AS pivot", "sketch AS pivot_sketch", "text AS pivot_text")
     differing = F.zip_with("sketch", "pivot_sketch", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
-    odd_bits = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
-    screened = of_both_ends(proposed, "sketch").where(odd_bits <= sketcher.max_odd_bits).select("doc_id", "pivot")
-    return of_both_ends(materialize(screened), "text").mapInArrow(confirm, LINKS)
+    return (
+        lookup(proposed, pivots, "pivot", "inner")
+        .where(F.aggregate(differing, F.lit(0), lambda total, bits: total + bits) <= sketcher.max_odd_bits)
+        .join(involved.select("doc_id", "text"), "doc_id")
+        .select("doc_id", "pivot", "text", "pivot_text")
+        .mapInArrow(lambda batches: contract(confirm(batches)), LINKS)
+    )
 
 
-def _remaining_links(members: DataFrame, involved: DataFrame, components: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Enough confirmed links to join all components that share a bucket and hold a similar pair in it."""
-    labelled = materialize(
-        members.join(components.toDF("doc_id", "parent"), "doc_id", "left").select(
-            "band", "doc_id", F.coalesce("parent", "doc_id").alias("component")
-        )
-    )
-    mixed_buckets = materialize(
-        labelled.groupBy("band", "component")
-        .count()
+def _remaining_links(involved: DataFrame, components: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Enough confirmed links to join all components that hold a similar pair among the other members of a bucket.
+
+    Each tile is visited twice: with the sketches of all its rows, then with the texts of the suspects among them.
+    """
+    members = involved.select("doc_id", "block_share", F.explode("buckets.band").alias("band"))
+    mixed_buckets = (
+        _labelled(members, components)
+        .groupBy("band", "component")
+        .agg(F.sum("block_share").alias("blocks"))
         .groupBy("band")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("n_components"))
-        .where("n_components > 1")
-        .drop("n_components")
+        .agg(F.max(F.struct("blocks", "component")).alias("largest"), F.sum("blocks").alias("blocks"))
+        .where("largest.blocks < blocks")
+    )
+    sketches = _labelled(involved.select("doc_id", "n_shingles", "bands", "sketch"), components)
+    rows = lookup(members, mixed_buckets, "band", "inner").join(sketches, "doc_id")
+    tiled = cut_into_tiles(
+        rows, "doc_id", F.col("blocks"), F.expr("component = largest.component"), F.col("largest.blocks")
     )
-    sketched = materialize(lookup(labelled, mixed_buckets, "band", "inner").join(involved.drop("text"), "doc_id"))
-    in_tiles = partial(map_tiles, group=["band"], row_id="doc_id", settled=F.col("component") == F.col("largest"))
 
-    row_share = F.lit(1 / SKETCHES_PER_BLOCK)
-    screen = partial(_screen_tile, sketcher)
-    suspects = in_tiles(sketched, block_share=row_share, compare=screen, schema=SUSPECTS).distinct()
-    with_texts = materialize(materialize(suspects).join(involved, "doc_id"))
-    text_share = F.greatest(row_share, F.octet_length("text") / TEXT_BYTES_PER_BLOCK)
-    return in_tiles(with_texts, block_share=text_share, compare=partial(_confirm_tile, sketcher), schema=LINKS)
+    suspect_schema = ", ".join(f"{name} bigint" for name in SUSPECT_COLUMNS)
+    suspects = map_tiles(tiled, ["band"], "doc_id", partial(_screen_tile, sketcher), suspect_schema)
+    with_texts = suspects.join(involved.drop("buckets"), "doc_id")
+    return map_tiles(with_texts, ["band"], "doc_id", partial(_confirm_tile, sketcher), LINKS)
 
 
 def _plausible_pairs(sketcher: Sketcher, tile: Tile, components: np.ndarray) -> Iterator[np.ndarray]:
@@ -161,7 +163,7 @@ def _screen_tile(sketcher: Sketcher, tile: Tile) -> pa.Table:
     suspect = np.zeros(tile.rows.num_rows, bool)
     for pairs in _plausible_pairs(sketcher, tile, tile.rows["component"].to_numpy()):
         suspect[pairs] = True
-    return tile.rows.select(["band", "doc_id", "component", "largest"]).filter(suspect)
+    return tile.rows.select(SUSPECT_COLUMNS).filter(suspect)
 
 
 def _confirm_tile(sketcher: Sketcher, tile: Tile) -> pa.Table:
@@ -178,11 +180,16 @@ def _confirm_tile(sketcher: Sketcher, tile: Tile) -> pa.Table:
     return pa.table({"node": nodes, "parent": parents})
 
 
-def _one_row_per_id(groups: DataFrame) -> DataFrame:
+def _one_row_per_id(rows: DataFrame) -> DataFrame:
     """Merge the rows that share an id, and with them the components of their texts."""
-    rows = materialize(groups)
-    merged = materialize(rows.groupBy("doc_id").agg(F.max("n_shingles"), F.min("component_id")).toDF(*rows.columns))
-    if merged.count() == rows.count():
+    merged = materialize(
+        rows.groupBy("doc_id").agg(
+            F.max("n_shingles").alias("n_shingles"),
+            F.min("component_id").alias("component_id"),
+            F.max("component_id").alias("other_component"),
+        )
+    )
+    if merged.where("component_id < other_component").isEmpty():
         return merged
-    joined = connected_components(rows.select("doc_id", "component_id").distinct()).toDF("doc_id", "parent")
-    return merged.join(joined, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("parent", "doc_id").alias("component_id"))
+    joined = connected_components(rows.select("doc_id", "component_id")).toDF("doc_id", "parent")
+    return merged.join(joined, "doc_id", "left").withColumn("component_id", F.coalesce("parent", "doc_id"))

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.components import connected_components, merge_labels
-from ratewright.llm.tiles import Tile, map_tiles
+from ratewright.llm.components import LINKS, connected_components, merge_labels
+from ratewright.llm.tiles import Tile, cut_into_tiles, map_tiles
 from ratewright.llm.words import ragged
 from ratewright.operators.lookup import lookup, lookup_all
 from ratewright.storage.scratch import materialize, scratch_scope
@@ -106,7 +106,7 @@ def embedding_groups(embeddings: DataFrame, search: CollisionSearch = CollisionS
         )
 
         partial_links = materialize(_link_in_tiles(distinct, search))
-        degrees = materialize(partial_links.groupBy("node").agg(F.sum("n_links").alias("n_links")))
+        degrees = partial_links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         components = connected_components(partial_links)
 
         copied = materialize(distinct.where("copies > 1"))
@@ -143,14 +143,12 @@ def _link_in_tiles(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     routed = materialize(
         sized.mapInArrow(route, f"{sized.schema.toNullable().toDDL()}, cells array<bigint>").drop("count")
     )
-    return map_tiles(
-        routed.withColumn("cell", F.explode("cells")),
-        [*space, "cell"],
-        "node",
-        F.greatest(F.lit(1 / VECTORS_PER_BLOCK), F.col("dimensions") / VALUES_PER_BLOCK),
-        partial(_link_tile, search),
-        "node bigint, parent bigint, n_links bigint",
-    )
+    cell = [*space, "cell"]
+    in_cells = routed.withColumn("cell", F.explode("cells"))
+    per_block = F.least(F.lit(VECTORS_PER_BLOCK), F.ceil(VALUES_PER_BLOCK / F.col("dimensions")))
+    crowded = materialize(in_cells.groupBy(cell).agg((F.count("*") / per_block).alias("blocks")).where("blocks > 1"))
+    tiled = cut_into_tiles(lookup(in_cells, crowded, cell), "node", F.col("blocks"))
+    return map_tiles(tiled, cell, "node", partial(_link_tile, search), f"{LINKS}, n_links bigint")
 
 
 def _link_tile(search: CollisionSearch, tile: Tile) -> pa.Table:

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.operators.lookup import lookup
-from ratewright.storage.scratch import materialize
+# A row's block, and the two blocks of the tile that this copy of the row belongs to.
+PLACEMENT = ["block", "low", "high"]
 
 
 class Tile(NamedTuple):
@@ -41,46 +41,37 @@ class Tile(NamedTuple):
         return self.rows[column].combine_chunks().flatten().to_numpy().reshape(self.rows.num_rows, -1)
 
 
-def map_tiles(
+def cut_into_tiles(
     rows: DataFrame,
-    group: Sequence[str],
     row_id: str,
-    block_share: Column,
-    compare: Callable[[Tile], pa.Table],
-    schema: str,
+    group_blocks: Column,
     settled: Column | None = None,
+    settled_blocks: Column | None = None,
 ) -> DataFrame:
-    """Apply `compare` to every tile. `rows` are read several times, so they should be cheap to compute.
+    """Repeat each row once per tile that it belongs to, with its `PLACEMENT`.
 
-    `block_share` is the part of a block that a row fills. Rows that are `settled` need not meet each
-    other, so a huge group of them costs only as many tiles as its few unsettled rows call for.
+    `group_blocks` is how many blocks the row's group fills, as a fraction; null stands for at most one.
+    Rows that are `settled`, which fill `settled_blocks` of those, need not meet each other. A huge group of
+    them so costs only as many tiles as its few other rows call for.
     """
-    settled = F.lit(False) if settled is None else settled
-
-    def blocks(members: Column) -> Column:
-        return F.ceil(F.sum(F.when(members, F.least(block_share, F.lit(1.0))).otherwise(0.0))).cast("int")
-
-    sizes = {"open_blocks": ~settled, "settled_blocks": settled, "all_blocks": F.lit(True)}
-    large = materialize(
-        rows.groupBy(*group)
-        .agg(*[blocks(members).alias(name) for name, members in sizes.items()])
-        .where("all_blocks > 1 AND open_blocks > 0")
-        .drop("all_blocks")
-    )
-    n_open, n_settled = F.coalesce("open_blocks", F.lit(1)), F.coalesce("settled_blocks", F.lit(0))
+    if settled is None:
+        settled, settled_blocks = F.lit(False), F.lit(0)
+    n_settled = F.when(group_blocks > 1, F.ceil(settled_blocks)).otherwise(0)
+    n_open = F.greatest(F.ceil(group_blocks - settled_blocks), F.lit(1))
     set_apart, draw = settled & (n_settled > 0), F.xxhash64(row_id)
-    tiled = (
-        lookup(rows, large, group)
-        .withColumn("block", F.when(set_apart, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open)))
+    return (
+        rows.withColumn("block", F.when(set_apart, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_open + F.when(set_apart, 0).otherwise(n_settled) - 1)))
-        .select(
-            *rows.columns,
-            "block",
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-        )
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .drop("partner")
     )
 
+
+def map_tiles(
+    tiled: DataFrame, group: Sequence[str], row_id: str, compare: Callable[[Tile], pa.Table], schema: str
+) -> DataFrame:
+    """Apply `compare` to every tile of rows that have their `PLACEMENT`."""
+
     def compare_tile(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         low, high = key[-2].as_py(), key[-1].as_py()
         table = table.sort_by([("block", "ascending"), (row_id, "ascending")])
