@@ -91,8 +91,10 @@ def with_positions(assigned: DataFrame) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
-    """Write the documents as Parquet, one subfolder per shard. Spark splits a large shard over many files."""
-    slot_map.assign(docs).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    """Write the documents as Parquet, one subfolder per shard, whose files hold them in order of position."""
+    order = ["shard", "virtual_slot", "doc_id"]
+    laid_out = slot_map.assign(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    laid_out.write.partitionBy("shard").parquet(path)
 
 
 def balance(slot_bytes: Sequence[int], n_shards: int, owners: Sequence[int] | None, tolerance: float) -> list[int]:
