@@ -47,7 +47,8 @@ def select_and_publish(
     with VersionedFolder(spark, out_dir).publish() as folder:
         compared = compare_after_repair(*hold_out(rated(ratings), None, fraction, seed), movies)
         comparison = write_table(compared, f"{folder}/comparison")
-        best = comparison.orderBy(F.round("rmse", TIE_DECIMALS).asc_nulls_last(), "model").first()
+        eligible = comparison.where("rmse IS NOT NULL OR model = 'mean'")
+        best = eligible.orderBy(F.round("rmse", TIE_DECIMALS), "model").first()
         save_model(spark, fit(ratings, movies, [best.model]), f"{folder}/model")
 
         scored = materialize(load_model(spark, f"{folder}/model").predict(test, best.model, movies))

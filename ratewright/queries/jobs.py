@@ -108,7 +108,8 @@ SELECT_AND_PUBLISH_MODEL_SQL = f"""
 SELECT test_id, model, rmse AS validation_rmse,
        CASE model {" ".join(f"WHEN '{model}' THEN {sql.prediction(model)}" for model in ALL_MODELS)} END AS pred
 FROM ({sql.WITH_LOG} SELECT * FROM terms),
-     (SELECT model, rmse FROM ({MODEL_LEADERBOARD_SQL}) ORDER BY round(rmse, 9) NULLS LAST, model LIMIT 1)"""
+     (SELECT model, rmse FROM ({MODEL_LEADERBOARD_SQL}) WHERE n > 0 OR model = 'mean'
+      ORDER BY round(rmse, 9) NULLS LAST, model LIMIT 1)"""
 
 
 def prune_users_and_check(spark: SparkSession, data_dir: str) -> DataFrame:

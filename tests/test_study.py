@@ -16,7 +16,7 @@ from ratewright.sources.lines import EXPORT_HEADER
 from ratewright.sources.tables import LINES, read_tables
 from ratewright.storage.versions import VersionedFolder
 from tests.samples import numbered
-from tests.support import assert_same_rows, bag, run_sql, stopped_before_publishing
+from tests.support import assert_same_rows, bag, run_sql, stopped_before_publishing, write_data_dir
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +86,8 @@ def test_the_selection_stores_its_winner_and_measures_it_on_the_test_rows(spark,
     rows = scored.toPandas()
     assert winner.n_missing == rows.pred.isna().sum()
     assert winner.test_rmse == pytest.approx(((rows.pred - rows.rating) ** 2).mean() ** 0.5)
+
+
+def test_without_validation_rows_the_mean_wins(spark, tmp_path):
+    data_dir = write_data_dir(tmp_path, ratings=[(1, 1, 2.0, 0), (2, 2, 5.0, 0)], test_ratings=[(7, 3, 3, None, 0)])
+    assert jobs.select_and_publish_model(spark, data_dir).collect() == [(7, "mean", None, 3.5)]
