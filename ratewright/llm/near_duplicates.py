@@ -11,7 +11,7 @@ from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.columns import first_of_each, text_or_empty, unused_name
@@ -26,7 +26,7 @@ from ratewright.storage.scratch import materialize, scratch_scope
 SKETCHES_PER_BLOCK = 2**9
 TEXT_BYTES_PER_BLOCK = 2**21
 PAIRS_PER_STRIP = 2**16
-SUSPECT_COLUMNS = ["band", "doc_id", "component", *PLACEMENT]
+SUSPECT_COLUMNS = ["pivot", "doc_id", "component", *PLACEMENT]
 
 
 def near_duplicate_groups(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
@@ -80,18 +80,25 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _bucket_members(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """The sets that share a band with another, with their text and the `buckets` in which they are not the pivot."""
+    """The sets that share a band with another, with their text and the `pivots` of their buckets, band by band."""
     banded = sets.select("doc_id", F.explode("bands").alias("band"))
-    pivots = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    bucket = F.when(F.col("doc_id") != F.col("pivot"), F.struct("band", "pivot"))
-    buckets = lookup(banded, pivots, "band", "inner").groupBy("doc_id").agg(F.collect_list(bucket).alias("buckets"))
-    members = materialize(sets.drop("digest").join(buckets, "doc_id"))
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    pivot_of = F.map_from_entries(F.collect_set(F.struct("band", "pivot"))).alias("pivot_of")
+    members = materialize(
+        sets.join(lookup(banded, shared, "band", "inner").groupBy("doc_id").agg(pivot_of), "doc_id")
+        .withColumn("pivots", F.expr("transform(bands, band -> coalesce(pivot_of[band], doc_id))"))
+        .drop("digest", "pivot_of")
+    )
     row = ["doc_id", "text_hash"]
     share = F.greatest(F.lit(1 / SKETCHES_PER_BLOCK), F.octet_length("text") / TEXT_BYTES_PER_BLOCK)
     with_texts = first_of_each(members.join(texts, row), row, F.col("n_shingles"))
     return with_texts.withColumn("block_share", F.least(share, F.lit(1.0))).drop("text_hash")
 
 
+def _each_pivot() -> Column:
+    return F.explode(F.array_except("pivots", F.array("doc_id"))).alias("pivot")
+
+
 def _pivot_links(involved: DataFrame, sketcher: Sketcher) -> DataFrame:
     """The confirmed links between documents and the smallest member of each of their buckets."""
 
@@ -102,7 +109,7 @@ def _pivot_links(involved: DataFrame, sketcher: Sketcher) -> DataFrame:
             confirmed = [sketcher.similar(shingle_set(one), shingle_set(other)) for one, other in pairs]
             yield pa.record_batch({"node": batch["doc_id"], "parent": batch["pivot"]}).filter(pa.array(confirmed))
 
-    proposed = involved.select("doc_id", "sketch", F.explode(F.array_distinct("buckets.pivot")).alias("pivot"))
+    proposed = involved.select("doc_id", "sketch", _each_pivot())
     pivots = involved.selectExpr("doc_id AS pivot", "sketch AS pivot_sketch", "text AS pivot_text")
     differing = F.zip_with("sketch", "pivot_sketch", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
     return (
@@ -117,45 +124,43 @@ def _pivot_links(involved: DataFrame, sketcher: Sketcher) -> DataFrame:
 def _remaining_links(involved: DataFrame, components: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Enough confirmed links to join all components that hold a similar pair among the other members of a bucket.
 
-    Each tile is visited twice: with the sketches of all its rows, then with the texts of the suspects among them.
+    The buckets of one pivot hold mostly the same documents, so they are searched as one group. Each of its
+    tiles is visited twice: with the sketches of all its rows, then with the texts of the suspects among them.
     """
-    members = involved.select("doc_id", "block_share", F.explode("buckets.band").alias("band"))
-    mixed_buckets = (
+    members = involved.select("doc_id", "block_share", _each_pivot())
+    mixed_groups = (
         _labelled(members, components)
-        .groupBy("band", "component")
+        .groupBy("pivot", "component")
         .agg(F.sum("block_share").alias("blocks"))
-        .groupBy("band")
+        .groupBy("pivot")
         .agg(F.max(F.struct("blocks", "component")).alias("largest"), F.sum("blocks").alias("blocks"))
         .where("largest.blocks < blocks")
     )
-    sketches = _labelled(involved.select("doc_id", "n_shingles", "bands", "sketch"), components)
-    rows = lookup(members, mixed_buckets, "band", "inner").join(sketches, "doc_id")
-    tiled = cut_into_tiles(
-        rows, "doc_id", F.col("blocks"), F.expr("component = largest.component"), F.col("largest.blocks")
-    )
+    rows = lookup(members, mixed_groups, "pivot", "inner").join(_labelled(involved.drop("text"), components), "doc_id")
+    is_settled = F.col("component") == F.col("largest.component")
+    tiled = cut_into_tiles(rows.drop("block_share"), "doc_id", F.col("blocks"), is_settled, F.col("largest.blocks"))
 
     suspect_schema = ", ".join(f"{name} bigint" for name in SUSPECT_COLUMNS)
-    suspects = map_tiles(tiled, ["band"], "doc_id", partial(_screen_tile, sketcher), suspect_schema)
-    with_texts = suspects.join(involved.drop("buckets"), "doc_id")
-    return map_tiles(with_texts, ["band"], "doc_id", partial(_confirm_tile, sketcher), LINKS)
+    suspects = map_tiles(tiled, ["pivot"], "doc_id", partial(_screen_tile, sketcher), suspect_schema)
+    return map_tiles(suspects.join(involved, "doc_id"), ["pivot"], "doc_id", partial(_confirm_tile, sketcher), LINKS)
 
 
 def _plausible_pairs(sketcher: Sketcher, tile: Tile, components: np.ndarray) -> Iterator[np.ndarray]:
     """Arrays of row pairs from different `components` that pass the odd-sketch screen, the most similar first.
 
-    A pair that shares several bands belongs to the bucket of the first.
+    A pair is left to the pivot of the first band that it shares.
     """
     sketches, bands = tile.matrix("sketch").view(np.uint64), tile.matrix("bands")
-    sizes = tile.rows["n_shingles"].to_numpy()
-    earlier_bands = bands[:, : np.argmax(bands[0] == tile.rows["band"][0].as_py())]
+    sizes, under_this_pivot = tile.rows["n_shingles"].to_numpy(), tile.matrix("pivots") == tile.rows["pivot"][0].as_py()
     for strip, due in tile.strips(PAIRS_PER_STRIP):
-        left, right = np.nonzero(due & (components[strip, None] != components[tile.targets]))
-        left, right = left + strip.start, right + tile.targets.start
-        odd_bits = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1)
+        pairs = np.argwhere(due & (components[strip, None] != components[tile.targets]))
+        pairs += (strip.start, tile.targets.start)
+        odd_bits = np.bitwise_count(sketches[pairs[:, 0]] ^ sketches[pairs[:, 1]]).sum(axis=1)
         close = np.flatnonzero(odd_bits <= sketcher.max_odd_bits)
-        pairs = np.column_stack([left, right])[close[np.argsort(odd_bits[close], kind="stable")]]
+        pairs = pairs[close[np.argsort(odd_bits[close], kind="stable")]]
+        shared = bands[pairs[:, 0]] == bands[pairs[:, 1]]
         sizes_allow = sizes[pairs].min(axis=1) + 1 > sketcher.threshold * sizes[pairs].max(axis=1)
-        yield pairs[sizes_allow & (earlier_bands[pairs[:, 0]] != earlier_bands[pairs[:, 1]]).all(axis=1)]
+        yield pairs[sizes_allow & shared.any(axis=1) & under_this_pivot[pairs[:, 0], shared.argmax(axis=1)]]
 
 
 def _screen_tile(sketcher: Sketcher, tile: Tile) -> pa.Table:
