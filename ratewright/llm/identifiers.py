@@ -99,6 +99,21 @@ def matches_of(text: Column, pattern: str, context_chars: int = 0) -> Column:
     return let(F.split(text, pattern, -1), describe)
 
 
+def only_matches(matches: Column, wanted: Callable[[Column], Column]) -> Column:
+    """The `wanted` ones among `matches_of`, with the lengths of the others added to their gaps."""
+
+    def thin_out(every: Column, kept: Column) -> Column:
+        def widen(entry: Column, place: Column) -> Column:
+            first_skipped = F.coalesce(F.get(kept, place - 1)["number"] + 1, F.lit(0))
+            skipped = F.slice(every, first_skipped + 1, entry["number"] - first_skipped)
+            gap = F.aggregate(skipped, entry["gap"], lambda total, s: total + s["gap"] + F.length(s["match"]))
+            return entry.withField("gap", gap)
+
+        return F.transform(kept, widen)
+
+    return let(matches, lambda every: let(F.filter(every, lambda m: wanted(m["match"])), lambda k: thin_out(every, k)))
+
+
 def with_offsets(matches: DataFrame) -> DataFrame:
     """Add `start` and `end` in code points to the exploded `matches_of` each row and kind. Repeats count once."""
     in_order = Window.partitionBy("row", "kind").orderBy("number")

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.llm.columns import row_key, unused_name
-from ratewright.llm.identifiers import KINDS, find_mentions, matches_of, with_offsets
+from ratewright.llm.identifiers import KINDS, find_mentions, matches_of, only_matches, with_offsets
 from ratewright.operators.lookup import lookup
 from ratewright.sizing import is_small
-from ratewright.storage.scratch import materialize, materialize_all, scratch_scope
+from ratewright.storage.scratch import materialize, scratch_scope
 
 TERM = r"[\p{L}\p{M}]+"
 STEM_LETTERS = 3
@@ -44,10 +44,10 @@ class DisclosurePolicy:
     min_passages: int = 3
 
 
-def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
-    """Every row of `docs` (doc_id, text and any other columns) with its `text` sanitised and its `spans` added.
+def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), column: str = "spans") -> DataFrame:
+    """Every row of `docs` (doc_id, text and any other columns) with its `text` sanitised and its spans added.
 
-    `spans` lists (kind, start, end, replacement) by start, in code points of the original text with the end
+    `column` lists (kind, start, end, replacement) by start, in code points of the original text with the end
     exclusive. It replaces a column of that name. Spans may overlap, and all that they cover is replaced.
     Null and empty texts stay as they are, with no spans. Null ids are allowed. Repeated rows all come back,
     and count once as evidence against a term. An empty table gives an empty result.
@@ -59,7 +59,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
         docs.withColumn(key, row_key())
         .join(spans, key, "left")
         .withColumn("text", F.when(F.isnull(found), F.col("text")).otherwise(_rewrite(F.col("text"), F.col(found))))
-        .withColumn("spans", F.transform(listed, lambda span: span.dropFields("covered")))
+        .withColumn(column, F.transform(listed, lambda span: span.dropFields("covered")))
         .drop(key, found)
     )
 
@@ -81,21 +81,22 @@ def _find_spans(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 
 def _edits(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """(row, term, replacement) for every disclosing term of every document."""
-    neighbours = materialize(_neighbours(mentions, policy.context_chars))
+    """(row, edits) for the documents with disclosing terms, where `edits` maps each to its replacement."""
+    neighbours = _neighbours(mentions, policy.context_chars)
     disclosing = materialize(_disclosing_terms(texts, mentions, neighbours, policy))
     edits = lookup(neighbours, disclosing, ["entity", "term"], "inner").select("row", "term", "remove")
 
-    everywhere = materialize(disclosing.where("everywhere").groupBy("term").agg(F.bool_or("remove").alias("remove")))
-    if not everywhere.isEmpty():
+    if not disclosing.where("everywhere").isEmpty():
+        everywhere = materialize(disclosing.where("everywhere").groupBy("term").agg(F.max("remove").alias("remove")))
         used = texts.select("row", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
         edits = edits.unionByName(lookup(used, everywhere, "term", "inner"))
     replacement = F.when(F.bool_or("remove"), REMOVED).otherwise(_stem(F.col("term")))
-    return materialize(edits.groupBy("row", "term").agg(replacement.alias("replacement")))
+    entries = edits.groupBy("row", "term").agg(F.struct("term", replacement).alias("entry"))
+    return materialize(entries.groupBy("row").agg(F.map_from_entries(F.collect_list("entry")).alias("edits")))
 
 
 def _neighbours(mentions: DataFrame, context_chars: int) -> DataFrame:
-    """(row, entity, term, passage) for the terms around each entity and their stems, once per document.
+    """(row, entity, term, passage) for the terms around each entity and their stems.
 
     `passage` is a MinHash of the context's word pairs, which copies and most near copies share.
     """
@@ -105,13 +106,11 @@ def _neighbours(mentions: DataFrame, context_chars: int) -> DataFrame:
 
     context = F.concat_ws(" ", whole_words("before", rf"\A{TERM}"), whole_words("after", rf"{TERM}\z"))
     terms = F.col("terms")
-    pairs = F.transform(terms, lambda term, at: F.xxhash64(term, F.get(terms, at + 1)))
+    pairs = F.zip_with(terms, F.slice(terms, 2, F.size(terms)), lambda term, following: F.xxhash64(term, following))
     return (
         mentions.select("row", "entity", _terms(context).alias("terms"))
         .withColumn("passage", F.xxhash64(F.array_min(pairs), F.array_max(pairs)))
         .select("row", "entity", "passage", F.explode(_with_stems(terms)).alias("term"))
-        .groupBy("row", "entity", "term")
-        .agg(F.min("passage").alias("passage"))
     )
 
 
@@ -119,12 +118,14 @@ def _disclosing_terms(
     texts: DataFrame, mentions: DataFrame, neighbours: DataFrame, policy: DisclosurePolicy
 ) -> DataFrame:
     """(entity, term, everywhere, remove) for the pairs that reach the threshold."""
-    together, entities = materialize_all(
-        neighbours.groupBy("entity", "term")
+    together = materialize(
+        neighbours.groupBy("row", "entity", "term")
+        .agg(F.min("passage").alias("passage"))
+        .groupBy("entity", "term")
         .agg(F.count("*").alias("n_both"), F.count_distinct("passage").alias("n_passages"))
-        .where(F.col("n_both") >= policy.min_documents),
-        mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity")),
+        .where(F.col("n_both") >= policy.min_documents)
     )
+    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
     frequencies = materialize(_document_frequencies(texts, materialize(together.select("term").distinct())))
     # One document more than there are, so that an entity found in all of them still carries information.
     prior = F.col("n_entity") / (texts.count() + 1)
@@ -155,10 +156,14 @@ def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _term_spans(texts: DataFrame, edits: DataFrame) -> DataFrame:
-    words = texts.join(edits.select("row").distinct(), "row").select(
-        "row", F.lit("term").alias("kind"), F.inline(matches_of(F.col("text"), TERM))
+    """The spans of the edited terms. The other words of a text never become rows."""
+    edited = only_matches(matches_of(F.col("text"), TERM), lambda word: F.map_contains_key("edits", _fold(word)))
+    replacement = F.col("edits")[_fold(F.col("match"))].alias("replacement")
+    return with_offsets(
+        texts.join(edits, "row")
+        .select("row", "edits", F.inline(edited))
+        .select("row", F.lit("term").alias("kind"), "number", "match", "gap", replacement)
     )
-    return with_offsets(words).withColumn("term", _fold(F.col("match"))).join(edits, ["row", "term"])
 
 
 def _fold(text: Column) -> Column:
