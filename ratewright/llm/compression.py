@@ -45,6 +45,15 @@ class CodedTexts(NamedTuple):
         stems = mix(hash_strings(pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS)))
         return cls(np.column_stack([stems, hash_strings(words.distinct)]), words.index, words.offsets)
 
+    @classmethod
+    def joined(cls, parts: list["CodedTexts"]) -> "CodedTexts":
+        """The texts of all parts, with one row of codes per distinct word."""
+        codes = np.vstack([part.codes for part in parts])
+        _, first, merged = np.unique(codes[:, 1], return_index=True, return_inverse=True)
+        renumberings = np.split(merged.astype(np.int32), np.cumsum([len(part.codes) for part in parts])[:-1])
+        index = np.concatenate([new[part.index] for new, part in zip(renumberings, parts, strict=True)])
+        return cls(codes[first], index, offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])))
+
     def take(self, chosen: np.ndarray) -> "CodedTexts":
         """The texts that a boolean mask chooses."""
         sizes = np.diff(self.offsets)
@@ -91,13 +100,16 @@ class DictionaryTrainer:
     """
 
     def __init__(self, texts: CodedTexts, is_marked: np.ndarray):
-        sizes, words = np.diff(texts.offsets), texts.codes[texts.index, 1]
-        owners = np.repeat(np.arange(len(sizes)), sizes)
-        _, new = np.unique(mix(mix(np.roll(words, 1)) + words) + np.roll(words, -1), return_index=True)
-        is_original = 2 * np.bincount(owners[new], minlength=len(sizes)) >= sizes
-        new = new[is_original[owners[new]]]
-        _, once = np.unique(owners[new] * len(texts.codes) + texts.index[new], return_index=True)
-        self._owners, self._words = owners[new[once]], texts.index[new[once]]
+        sizes, words = np.diff(texts.offsets), texts.codes[:, 1]
+        owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        keys = words[texts.index]
+        keys[1:] += mix(words)[texts.index[:-1]]
+        keys[:-1] += mix(mix(words))[texts.index[1:]]
+        counted = _is_first(keys)
+        counted &= (2 * np.bincount(owners[counted], minlength=len(sizes)) >= sizes)[owners]
+        keys = owners[counted] * np.int64(len(words)) + texts.index[counted]
+        counted[counted] = _is_first(keys)
+        self._owners, self._words = owners[counted], texts.index[counted]
         self._codes, self._is_marked = texts.codes, is_marked
 
     def train(self, chosen: np.ndarray) -> DictionaryPair:
@@ -122,6 +134,14 @@ class DictionaryTrainer:
         return DictionaryPair(*(PADDING + codes.tobytes() + shared.tobytes() + PADDING for codes in own))
 
 
+def _is_first(keys: np.ndarray) -> np.ndarray:
+    """Whether each key is the first of its value. To save memory, `keys` is sorted in place."""
+    order, is_first = np.argsort(keys, kind="stable"), np.ones(len(keys), bool)
+    keys.sort()
+    is_first[order[1:]] = keys[1:] != keys[:-1]
+    return is_first
+
+
 def _telling(counts: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
     """For each of the two rows of `counts`, the columns that are far and significantly more frequent in it."""
     if not totals.all():

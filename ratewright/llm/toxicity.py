@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.columns import text_or_empty, unused_name
-from ratewright.llm.compression import CodedTexts, DictionaryPair, DictionaryTrainer
+from ratewright.llm.compression import PADDING, CodedTexts, DictionaryPair, DictionaryTrainer
 from ratewright.llm.words import text_slices
 from ratewright.operators.lookup import lookup
 from ratewright.sizing import local_frame
@@ -22,6 +22,7 @@ from ratewright.storage.scratch import materialize, scratch_scope
 
 SAMPLE_TEXTS = 5_000
 SAMPLE_BYTES = 8 * 2**20
+CODING_SLICE_BYTES = 2 * 2**20
 FOLDS = 5
 # Thresholds to try, in bytes a word. Powers of two keep the sums exact, and so independent of batching.
 THRESHOLDS = (0, 2**-8, 2**-7, 2**-6, 2**-5, 2**-4)
@@ -73,11 +74,12 @@ def fit_toxicity(
     example of each class nothing can be learned, and every score is 0.
     """
     sample, population = _draw_sample(docs, labels, sample_texts, sample_bytes)
-    texts, is_toxic = CodedTexts.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy() == 1
-    trainer = DictionaryTrainer(texts, is_toxic)
-    dictionaries = trainer.train(np.ones(len(is_toxic), bool))
+    is_toxic = sample["toxic"].to_numpy() == 1
     if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(dictionaries, 0, -np.inf, 0)
+        return ToxicityModel(DictionaryPair(PADDING, PADDING), 0, -np.inf, 0)
+    slices = text_slices(sample.to_batches(), CODING_SLICE_BYTES)
+    texts = CodedTexts.joined([CodedTexts.of(part["text"]) for part in slices])
+    trainer = DictionaryTrainer(texts, is_toxic)
 
     evidence = np.zeros((len(THRESHOLDS), len(is_toxic)))
     for fold in range(FOLDS):
@@ -88,7 +90,7 @@ def fit_toxicity(
     weights = np.where(is_toxic, population[1] / is_toxic.sum(), population[0] / (~is_toxic).sum())
     fits = [_fit_curve(np.log1p(of_threshold), is_toxic, weights / weights.mean()) for of_threshold in evidence]
     best = np.argmin([loss for loss, _ in fits])
-    return ToxicityModel(dictionaries, THRESHOLDS[best], *fits[best][1].tolist())
+    return ToxicityModel(trainer.train(np.ones(len(is_toxic), bool)), THRESHOLDS[best], *fits[best][1].tolist())
 
 
 def _draw_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> tuple[pa.Table, dict[int, int]]:
