@@ -12,13 +12,15 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate, islice
 
 Bin = tuple[int, ...]
+# The search is given its steps for each bin that it might save, up to this many.
+MAX_BINS_AT_STAKE = 16
 
 
-def pack_lengths(lengths: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
+def pack_lengths(lengths: Sequence[int], capacity: int, steps_per_bin: int) -> list[Bin]:
     """Bins that hold exactly the given lengths, and are never more than best-fit decreasing needs."""
     if any(not 0 < length <= capacity for length in lengths):
         raise ValueError(f"lengths must be between 1 and {capacity}")
-    search = _Search(sorted(lengths), capacity, max_steps)
+    search = _Search(sorted(lengths), capacity, steps_per_bin)
     breadth = 1
     while not search.finished() and search.run(breadth):
         breadth *= 2
@@ -51,13 +53,13 @@ def fewest_bins(ascending: list[int], capacity: int) -> int:
 
 
 class _Search:
-    def __init__(self, ascending: list[int], capacity: int, max_steps: int):
+    def __init__(self, ascending: list[int], capacity: int, steps_per_bin: int):
         self.incumbent = best_fit_decreasing(ascending, capacity)
         self._lengths = ascending
         self._total = sum(ascending)
         self._capacity = capacity
         self._floor = fewest_bins(ascending, capacity)
-        self._steps = max_steps
+        self._steps = steps_per_bin * min(len(self.incumbent) - self._floor, MAX_BINS_AT_STAKE)
 
     def finished(self) -> bool:
         return len(self.incumbent) <= self._floor or self._steps <= 0

@@ -3,9 +3,11 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -14,8 +16,8 @@ from ratewright.llm.bin_completion import pack_lengths
 from ratewright.llm.columns import text_or_empty
 from ratewright.llm.tokens import TokenEncoder
 from ratewright.llm.words import offsets_of, text_slices
-from ratewright.operators.ranking import number_rows
-from ratewright.storage.scratch import materialize, scratch_scope
+from ratewright.operators.salting import TICKET, with_ticket
+from ratewright.sizing import shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -23,7 +25,20 @@ ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 GROUP_PIECES = 8192
-STEPS_PER_GROUP = 1_000_000
+STEPS_PER_SEQUENCE = 1_000_000
+# Only the size of the groups rests on this guess.
+BYTES_PER_TOKEN = 3
+
+
+def pack_documents(docs: DataFrame, encoder: TokenEncoder, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The pieces of `cut_pieces`, with their ids, each placed in a sequence by `pack_pieces`."""
+    return pack_pieces(cut_pieces(docs, encoder, capacity), _groups_for(docs, capacity), capacity)
+
+
+def packing_plan(docs: DataFrame, encoder: TokenEncoder, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Like `pack_documents` with the CRC-32 of each piece's ids in place of them, so that no token is shuffled."""
+    pieces = cut_pieces(docs, encoder, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, _groups_for(docs, capacity), capacity)
 
 
 def cut_pieces(
@@ -59,43 +74,35 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = SEQUENCE_TOKENS,
-    group_pieces: int = GROUP_PIECES,
-    steps_per_group: int = STEPS_PER_GROUP,
+    pieces: DataFrame, n_groups: int, capacity: int = SEQUENCE_TOKENS, steps: int = STEPS_PER_SEQUENCE
 ) -> DataFrame:
     """Add to every piece its `sequence_id` and its `offset` there, replacing columns of those names.
 
-    `pieces` needs doc_id, piece and a length from 1 to `capacity`; other columns are carried along. They are
-    dealt by length, like cards, into groups of at most `group_pieces`. So every group has the mix of lengths
-    of the whole corpus, however skewed the input, and is packed on its own by bin completion.
+    `pieces` needs a `length` from 1 to `capacity`; other columns are carried along. One shuffle hashes them
+    into `n_groups`, which so have the mix of lengths of the whole corpus, however skewed its sources or ids.
+    Each group is packed by bin completion, with `steps` of search for each sequence that it might save, and
+    comes out in order of sequence and offset.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType(list(pieces.schema.toNullable())).add("sequence_id", LongType()).add("offset", LongType())
 
     def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        group = group.sort_by("offset")
-        rows_of_length = defaultdict(list)
-        lengths = group["length"].to_numpy().tolist()
-        for row, length in enumerate(lengths):
-            rows_of_length[length].append(row)
-        sequence_ids, offsets = np.empty((2, len(lengths)), np.int64)
-        for number, contents in enumerate(pack_lengths(lengths, capacity, steps_per_group)):
-            offset = 0
-            for length in contents:
-                row = rows_of_length[length].pop()
-                sequence_ids[row], offsets[row] = number, offset
-                offset += length
-        placed = {"sequence_id": key[0].as_py() * group_pieces + sequence_ids, "offset": offsets}
-        return pa.table({name: placed.get(name, group[name]) for name in schema.names})
-
-    with scratch_scope() as keep:
-        stored = materialize(pieces)
-        n_groups = max(1, math.ceil(stored.count() / group_pieces))
-        # Until a group is packed, the two result columns hold its number and each piece's rank by length.
-        ranked = number_rows(stored, ["length", "doc_id", "piece"], name="offset")
-        dealt = ranked.withColumn("sequence_id", F.col("offset") % n_groups)
-        return keep(dealt.groupBy("sequence_id").applyInArrow(pack, schema))
+        # Rows arrive in any order, and a task that is run again must place them alike.
+        order = pc.sort_indices(group, [(f.name, "ascending") for f in group.schema if not pa.types.is_nested(f.type)])
+        lengths, rows_of_length = group["length"].to_numpy().tolist(), defaultdict(list)
+        for row in order.to_numpy().tolist():
+            rows_of_length[lengths[row]].append(row)
+        placements = [
+            (rows_of_length[length].pop(), number * n_groups + key[0].as_py(), offset)
+            for number, contents in enumerate(pack_lengths(lengths, capacity, steps))
+            for length, offset in zip(contents, accumulate(contents, initial=0), strict=False)
+        ]
+        rows, sequence_ids, offsets = np.array(placements, np.int64).T
+        return pa.table([*group.take(rows).columns[:-1], sequence_ids, offsets], schema.names)
+
+    grouped = with_ticket(pieces).withColumn("sequence_id", F.pmod(TICKET, F.lit(n_groups))).drop(TICKET)
+    dealt = grouped.repartitionById(min(n_groups, shuffle_partitions(pieces.sparkSession)), "sequence_id")
+    return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -113,7 +120,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, encoder: TokenEncoder, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where every piece of `docs` goes, with the CRC-32 of its ids in place of them, so that no token is shuffled."""
-    pieces = cut_pieces(docs, encoder, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces, capacity)
+def _groups_for(docs: DataFrame, capacity: int) -> int:
+    pieces = F.sum(1 + F.floor(F.octet_length(text_or_empty()) / (BYTES_PER_TOKEN * capacity)))
+    return math.ceil((docs.agg(pieces).first()[0] or 1) / GROUP_PIECES)

@@ -71,7 +71,7 @@ def test_sequences_hold_every_token_of_odd_rows(spark, encoder, library_ids):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "the " * 15), (4, "the " * 16), (5, "very long " * 500)]
     rows += [(6, "one row that comes again and again")] * 60
     docs = docs_frame(spark, rows, "length", "offset", "sequence_id")
-    packed = pack_pieces(cut_pieces(docs, encoder, capacity=16), capacity=16, group_pieces=40)
+    packed = pack_pieces(cut_pieces(docs, encoder, capacity=16), n_groups=3, capacity=16)
     placed = packed.collect()
     expected = Counter((*key, as_bytes(ids)) for *key, ids in expected_pieces(rows, library_ids, 16))
     assert Counter((piece.doc_id, piece.piece, piece.start, bytes(piece.ids)) for piece in placed) == expected

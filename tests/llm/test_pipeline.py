@@ -1,6 +1,8 @@
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ratewright.llm.tables import SCHEMAS, read_corpus_table
@@ -22,8 +24,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, library_
         -2: f"{' '.join(third)} someone@example.org",
         -1: " ".join(fourth),
     }
-    rows = [(key, text, "en", None, len(text)) for key, text in planted.items()] + [(-7, None, None, None, None)]
+    rows = [(key, text, "en", None, len(text)) for key, text in planted.items()] + [(-7, None, None, None, None)] * 2
     docs = read_corpus_table(spark, sample_dir, "documents").unionByName(local_frame(spark, rows, SCHEMAS["documents"]))
+    docs = docs.withColumns({name: F.lit("extra") for name in ("score", "kept", "row", "spans", "length")})
 
     survivors = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -38,10 +41,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, library_
 
     pieces = corpus_pipeline.pack_sequences(spark, docs, sample_dir).collect()
     assert {piece.doc_id for piece in pieces} == {row.doc_id for row in docs.select("doc_id").collect()}
-    assert sum(piece.length for piece in pieces if piece.doc_id == -2) == len(library_ids(masked.text)) + 1
+    ids = b"".join(piece.ids for piece in sorted(pieces) if piece.doc_id == -2)
+    assert np.frombuffer(ids, "<u4").tolist() == [*library_ids(masked.text), 0]
 
 
-def test_empty_tables_give_an_empty_plan(spark, tmp_path):
+def test_empty_tables_give_no_pieces(spark, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         local_frame(spark, [], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
