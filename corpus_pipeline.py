@@ -1,15 +1,20 @@
-"""From raw documents to a plan of training sequences: filter, deduplicate, decontaminate, sanitise and pack.
+"""From raw documents to training sequences: filter, deduplicate, decontaminate, sanitise and pack.
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables. All but the last
-return the columns of the documents.
+return the columns of the documents, extra ones included, whatever their names.
+
+A null or empty text passes every filter and becomes one piece of one token. A row without an id takes no part
+in deduplication and is otherwise treated like any other. Repeated rows are reduced to one. Texts are processed
+whole, however long, and empty tables give an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewright.llm.columns import unused_name
 from ratewright.llm.decontamination import decontaminate
 from ratewright.llm.near_duplicates import drop_near_duplicates
-from ratewright.llm.packing import packing_plan
+from ratewright.llm.packing import pack_documents
 from ratewright.llm.queries import TOKENIZER_FILE, training_labels
 from ratewright.llm.sanitisation import sanitise
 from ratewright.llm.tables import read_corpus_table
@@ -34,14 +39,14 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that give them away, and measure the changed texts again."""
-    n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return sanitise(docs).withColumn("n_chars", n_chars).select(docs.columns)
+    """Replace identifiers and the terms that give them away, and measure the texts again."""
+    spans = unused_name(docs, "spans")
+    return sanitise(docs, column=spans).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packing_plan(docs, TokenEncoder(TOKENIZER_FILE))
+    """Encode the documents and place every piece, with its token ids, in a training sequence."""
+    return pack_documents(docs, TokenEncoder(TOKENIZER_FILE))
 
 
 STAGES = [
