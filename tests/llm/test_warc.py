@@ -14,7 +14,7 @@ from ratewright.llm.warc.pages import archive_pages, list_pages
 from ratewright.llm.warc.records import MalformedArchive, encode_record, gzip_member, read_records
 from ratewright.llm.warc.source import WarcReader, read_warc, write_warc
 from ratewright.sizing import local_frame
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 PAGES = "page_id bigint, url string, html string"
 BLOCKS = [
@@ -78,7 +78,7 @@ def test_the_reader_takes_header_predicates_and_plans_whole_files(tmp_path):
     assert Counter(kind for batch in batches for kind in batch["record_type"].to_pylist()) == {"type1": 6, "type4": 5}
 
 
-def test_a_round_trip_under_pushed_predicates_ignores_files_of_failed_attempts(spark, tmp_path, capsys):
+def test_a_round_trip_under_pushed_predicates_ignores_files_of_failed_attempts(spark, tmp_path):
     rows = [
         ("resource", f"http://example.org/{number}", block) for number, block in enumerate(BLOCKS)
     ] + [("metadata", None, b"")]
@@ -91,8 +91,8 @@ def test_a_round_trip_under_pushed_predicates_ignores_files_of_failed_attempts(s
     records = read_warc(spark, str(tmp_path), condition).select(written.columns)
     halves = [records.where(half) for half in ("target_uri LIKE '%/0'", "target_uri NOT LIKE '%/0'")]
     assert bag(halves[0].union(halves[1])) == bag(records) == bag(written.where(condition))
-    records.explain()
-    assert "EqualTo(record_type,resource)" in capsys.readouterr().out
+    # Spark has left the whole condition to the reader.
+    assert "resource" not in physical_plan(records)
 
 
 def test_equal_payloads_are_stored_once(spark, tmp_path, as_if_large):
