@@ -24,7 +24,8 @@ END_ID = 0
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-GROUP_PIECES = 8192
+GROUP_PIECES = 4096
+PIECES_PER_BATCH = 256
 STEPS_PER_SEQUENCE = 1_000_000
 # Only the size of the groups rests on this guess.
 BYTES_PER_TOKEN = 3
@@ -98,7 +99,8 @@ def pack_pieces(
             for length, offset in zip(contents, accumulate(contents, initial=0), strict=False)
         ]
         rows, sequence_ids, offsets = np.array(placements, np.int64).T
-        return pa.table([*group.take(rows).columns[:-1], sequence_ids, offsets], schema.names)
+        placed = pa.table([*group.take(rows).columns[:-1], sequence_ids, offsets], schema.names)
+        return pa.Table.from_batches(placed.to_batches(PIECES_PER_BATCH))
 
     grouped = with_ticket(pieces).withColumn("sequence_id", F.pmod(TICKET, F.lit(n_groups))).drop(TICKET)
     dealt = grouped.repartitionById(min(n_groups, shuffle_partitions(pieces.sparkSession)), "sequence_id")

@@ -51,6 +51,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
         cuts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1)).tolist()
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
+    # The worker outlives the task, and Arrow would otherwise hold on to the memory of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def split_on_spaces(texts: pa.Array) -> Words:
