@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructType
 
 from ratewright.llm.bin_completion import pack_lengths
 from ratewright.llm.columns import text_or_empty
-from ratewright.llm.tokens import TokenEncoder
+from ratewright.llm.tokens import ENCODING_SLICE_BYTES, TokenEncoder
 from ratewright.llm.words import offsets_of, text_slices
 from ratewright.operators.salting import TICKET, with_ticket
 from ratewright.sizing import shuffle_partitions
@@ -52,7 +52,7 @@ def cut_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, ENCODING_SLICE_BYTES):
             encoded = encoder.encode(batch["text"])
             ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id).astype(ID_TYPE)
             sizes = encoded.value_lengths().to_numpy().astype(np.int64) + 1

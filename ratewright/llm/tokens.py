@@ -53,6 +53,8 @@ PLAIN_PUNCTUATION = string.punctuation.replace("'", "")
 NO_MERGE = np.iinfo(np.int32).max
 # Merging in columns takes quadratic time, so longer pre-tokens go to the library's heap-based merge.
 MAX_COLUMNS = 64
+# The more text is encoded at once, the fewer times each distinct pre-token is merged.
+ENCODING_SLICE_BYTES = 4 * 2**20
 
 
 class TokenEncoder:
@@ -202,7 +204,7 @@ def count_tokens(docs: DataFrame, encoder: TokenEncoder) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, ENCODING_SLICE_BYTES):
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": encoder.count(batch["text"])}

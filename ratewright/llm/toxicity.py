@@ -22,7 +22,6 @@ from ratewright.storage.scratch import materialize, scratch_scope
 
 SAMPLE_TEXTS = 5_000
 SAMPLE_BYTES = 8 * 2**20
-CODING_SLICE_BYTES = 2 * 2**20
 FOLDS = 5
 # Thresholds to try, in bytes a word. Powers of two keep the sums exact, and so independent of batching.
 THRESHOLDS = (0, 2**-8, 2**-7, 2**-6, 2**-5, 2**-4)
@@ -77,8 +76,7 @@ def fit_toxicity(
     is_toxic = sample["toxic"].to_numpy() == 1
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(DictionaryPair(PADDING, PADDING), 0, -np.inf, 0)
-    slices = text_slices(sample.to_batches(), CODING_SLICE_BYTES)
-    texts = CodedTexts.joined([CodedTexts.of(part["text"]) for part in slices])
+    texts = CodedTexts.joined([CodedTexts.of(part["text"]) for part in text_slices(sample.to_batches())])
     trainer = DictionaryTrainer(texts, is_toxic)
 
     evidence = np.zeros((len(THRESHOLDS), len(is_toxic)))

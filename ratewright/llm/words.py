@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2**20
 # A row counts as at least this many bytes, which bounds the rows of a slice too.
 MIN_ROW_BYTES = 2**10
 
