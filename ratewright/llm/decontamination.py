@@ -27,8 +27,13 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # Partition p holds the sets whose size is at least GROWTH**p and below GROWTH**(p + 1). The last ends at 2**31.
 GROWTH = 2**0.25
 PARTITIONS = 124
-# An index of up to this many fixed-width rows is broadcast. A larger one is joined by a shuffle.
+# A shingle that more items share than this is a stock phrase, which tells little about any one of them.
+STOCK_PHRASE_ITEMS = 8
+# An index of up to this many fixed-width rows is broadcast. Of a larger one, only a Bloom filter is.
 MAX_BROADCAST_HASHES = 2_000_000
+# The low bits of a hash pick one of the filter's 64-bit cells, and the six bits from each shift on set a bit in it.
+FILTER_CELLS = 2**21
+FILTER_SHIFTS = (21, 27, 33, 39)
 
 
 def find_leaks(
@@ -82,12 +87,13 @@ def _leaks(
     share = Fraction(str(min_containment))
     texts = docs.select(row_key().alias("row"), "text")
     with scratch_scope() as keep:
-        indexed = materialize(_shingled_items(items, shingle_words))
-        candidates = materialize(_candidates(texts, indexed, min_containment, miss_rate))
+        shingled = materialize(_shingled_items(items, shingle_words))
+        index = materialize(_index(shingled, share))
+        candidates = materialize(_candidates(texts, index, min_containment, miss_rate))
         suspects = materialize(texts.join(candidates, "row"))
         shared = F.array_intersect("shingles", let(_words(), lambda words: _shingles(words, F.col("width"))))
         return keep(
-            lookup(suspects, indexed.select("item", "width", "shingles"), "item", "inner")
+            lookup(suspects, shingled.select("item", "width", "shingles"), "item", "inner")
             .select("row", "item.item_id", F.size(shared).alias("n_shared"), F.size("shingles").alias("n_shingles"))
             .groupBy("row", "item_id", "n_shingles")
             .agg(F.max("n_shared").cast("bigint").alias("n_shared"))
@@ -104,17 +110,38 @@ def _shingled_items(items: DataFrame, shingle_words: int) -> DataFrame:
         .distinct()
         .withColumn("width", F.least(F.size(words), F.lit(shingle_words)))
         .select("item", "width", _shingles(words, width).alias("shingles"), _hashes(words, width).alias("hashes"))
-        .withColumn("item_partition", _partition(F.size("hashes")))
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, min_containment: float, miss_rate: float) -> DataFrame:
+def _index(items: DataFrame, share: Fraction) -> DataFrame:
+    """(item, width, item_partition, hash) for the hashes by which each item is looked for.
+
+    A stock phrase, such as the wording of a question, would pair all its items with every document that holds
+    it. So an item leaves out its stock phrases, the commonest first, but always fewer than a leak must share.
+    Its partition goes by the shared hashes that are sure to remain, which keeps the miss rate as it is.
+    """
+    hashes = items.select("item", F.explode("hashes").alias("hash"))
+    stock = materialize(hashes.groupBy("hash").count().where(F.col("count") > STOCK_PHRASE_ITEMS))
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "hash")), asc=False)["hash"]
+    stock_of_items = lookup(hashes, stock, "hash", "inner").groupBy("item").agg(commonest_first.alias("stock"))
+
+    needed = F.ceil(F.size("hashes") * float(share.numerator) / float(share.denominator)).cast("int")
+    left_out = F.slice(F.coalesce("stock", F.array().cast("array<bigint>")), 1, needed - 1)
+    return items.join(stock_of_items, "item", "left").select(
+        "item",
+        "width",
+        _partition((needed - F.size(left_out)) / float(share)).alias("item_partition"),
+        F.explode(F.array_except("hashes", left_out)).alias("hash"),
+    )
+
+
+def _candidates(texts: DataFrame, index: DataFrame, min_containment: float, miss_rate: float) -> DataFrame:
     """The distinct (row, item) pairs that share a hash within the depth set for their two size partitions."""
-    widths, partitions, n_hashes = items.agg(
-        F.collect_set("width"), F.collect_set("item_partition"), F.sum(F.size("hashes"))
+    widths, partitions, n_hashes = index.agg(
+        F.collect_set("width"), F.collect_set("item_partition"), F.count("*")
     ).first()
     if not widths:
-        return items.select("item", F.lit(None).cast(texts.schema["row"].dataType).alias("row"))
+        return index.select("item", F.lit(None).cast(texts.schema["row"].dataType).alias("row"))
     table = [
         [signature_depth(doc, item, min_containment, miss_rate) for item in range(max(partitions) + 1)]
         for doc in range(PARTITIONS)
@@ -128,11 +155,25 @@ def _candidates(texts: DataFrame, items: DataFrame, min_containment: float, miss
         .withColumn("doc_partition", _partition(F.size("hashes")))
         .select("row", "doc_partition", F.posexplode(signature).alias("rank", "hash"))
     )
-    index = items.select("item", "item_partition", F.explode("hashes").alias("hash"))
-    collisions = signatures.join(F.broadcast(index) if n_hashes <= MAX_BROADCAST_HASHES else index, "hash")
+    if n_hashes <= MAX_BROADCAST_HASHES:
+        collisions = signatures.join(F.broadcast(index), "hash")
+    else:
+        collisions = lookup(materialize(_maybe_indexed(signatures, index)), index, "hash", "inner")
     return collisions.where(F.col("rank") < depths[F.col("item_partition")]).select("row", "item").distinct()
 
 
+def _maybe_indexed(signatures: DataFrame, index: DataFrame) -> DataFrame:
+    """All rows whose `hash` is in the index and few others, so that the rest of the corpus is never shuffled.
+
+    They pass a blocked Bloom filter, which is a table of at most `FILTER_CELLS` rows however large the index is.
+    """
+    cell = F.pmod("hash", F.lit(FILTER_CELLS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in FILTER_SHIFTS))
+    cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
+    passes = (cell == F.col("cell")) & (F.col("set_bits").bitwiseAND(bits) == bits)
+    return signatures.join(F.broadcast(cells), passes, "left_semi")
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), 0)
 

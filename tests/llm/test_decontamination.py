@@ -34,6 +34,19 @@ def brute_force(docs, items):
     return leaks
 
 
+def counted_rows(monkeypatch, step):
+    """A list that receives the number of rows of each result of a step of the search."""
+    counts, run = [], getattr(decontamination, step)
+
+    def counting(*arguments):
+        rows = run(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(decontamination, step, counting)
+    return counts
+
+
 @pytest.fixture(scope="module")
 def planted():
     """Items of many lengths inside documents of many lengths, whole, cut and edited, and some odd rows."""
@@ -60,6 +73,32 @@ def test_an_index_too_large_to_broadcast_finds_the_same(spark, planted, as_if_la
     assert bag(find_leaks(docs_frame(spark, docs), items_frame(spark, items[4:7]))) == brute_force(docs, items[4:7])
 
 
+def test_a_large_index_shuffles_only_the_hashes_that_may_match(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", 0)
+    monkeypatch.setattr(decontamination, "FILTER_CELLS", 2**9)
+    passed = counted_rows(monkeypatch, "_maybe_indexed")
+    rng = random.Random(2)
+    items = [(number, " ".join(nonsense(rng, 24))) for number in range(100)]
+    docs = [(number, f"{' '.join(nonsense(rng, 10_000))} {items[number][1]}") for number in range(5)]
+    assert bag(find_leaks(docs_frame(spark, docs), items_frame(spark, items))) == brute_force(docs, items)
+    assert passed[0] < 1000
+
+
+def test_a_stock_phrase_neither_pairs_all_its_items_and_documents_nor_hides_a_leak(spark, monkeypatch):
+    candidates = counted_rows(monkeypatch, "_candidates")
+    rng = random.Random(3)
+    short, long = nonsense(rng, 12), nonsense(rng, 20)
+    questions = [short + nonsense(rng, 12) for _ in range(100)]
+    # The long phrase alone is exactly 80% of the first twelve of these, and just under that of the others.
+    questions += [long + nonsense(rng, own_words) for own_words in [4] * 12 + [5] * 12]
+    quoted = [short] * 200 + [long, questions[0], questions[1][:-4], questions[2][:-5], questions[-1][:-4]]
+    items = list(enumerate(map(" ".join, questions)))
+    docs = [(number, " ".join(nonsense(rng, 100) + words)) for number, words in enumerate(quoted)]
+    expected = brute_force(docs, items)
+    assert bag(find_leaks(docs_frame(spark, docs), items_frame(spark, items))) == expected
+    assert len(expected) == 27 and candidates[0] < 2 * len(expected)
+
+
 def test_only_the_leaking_rows_are_removed(spark):
     rows = [
         (1, "so one two three four five six"), (1, "clean"), (None, "One, two, three, four, five, six!"), (None, None)
