@@ -16,6 +16,7 @@ from ratewright.functions.dates import review_year
 from ratewright.functions.genres import tags
 from ratewright.functions.titles import release_year
 from ratewright.operators.features import by_tag
+from ratewright.operators.lookup import lookup
 
 
 class TrainingTallies(NamedTuple):
@@ -94,9 +95,18 @@ def tag_tallies(movie_tallies: DataFrame, movies: DataFrame | None, *keys: str)
 
 
 def user_tag_tallies(ratings: DataFrame, movies: DataFrame | None, *keys: str) -> DataFrame:
-    """One tally per user, tag (`genre`) and any further keys."""
+    """One tally per user, tag (`genre`) and any further keys.
+
+    A log in arrival order scatters each user over many tasks, where tallying would shrink next to nothing. So
+    the ratings are gathered by user before they are repeated per tag. A rebalance, unlike a repartition,
+    splits the rows of a hot user over several tasks.
+    """
     rows = rated(ratings).select("user_id", "movie_id", "rating", *own_details(ratings, movies), *keys)
-    return tally(by_tag(rows, movies), "user_id", "genre", *keys)
+    if movies is not None:
+        rows = lookup(rows, movies.select("movie_id", "genres"), "movie_id", "inner")
+    # Gathered by the id itself, the tally would rely on that layout, and Spark could then split no user.
+    hashed = rows.select("user_id", "rating", "genres", *keys, F.hash("user_id").alias("_user_hash"))
+    return tally(by_tag(hashed.hint("rebalance", "_user_hash"), None), "user_id", "genre", *keys)
 
 
 def training_tallies(ratings: DataFrame, movies: DataFrame) -> TrainingTallies:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ratewright.operators import holdout
+from ratewright.operators.tallies import user_tag_tallies
 from ratewright.queries.index import all_queries
 from tests.support import physical_plan, recorded_plans, scratch_tables, session_settings
 
@@ -69,6 +70,19 @@ def test_rankings_use_ranges_and_a_window_only_over_the_sizes_of_the_slices(step
     assert all("Window [sum(_size" in plan for plan in steps if re.search("Window|SinglePartition", plan))
 
 
+def test_ratings_are_gathered_by_user_before_they_are_repeated_and_a_hot_user_is_split(spark):
+    ratings = spark.range(0, 60_000, numPartitions=12).selectExpr(
+        "IF(id % 3 = 0, -1, id % 100) AS user_id", "pmod(hash(id), 50) AS movie_id", "(1 + id % 10) / 2 AS rating"
+    )
+    movies = spark.range(50).selectExpr("id AS movie_id", "concat('All|', id) AS genres")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        tallies = user_tag_tallies(ratings, movies)
+        counts = {(row.user_id, row.genre): row.n for row in tallies.collect()}
+    assert counts[-1, "All"] == 20_000 and sum(counts.values()) == 120_000
+    below_the_repetition = physical_plan(tallies).partition("Generate explode")[2]
+    assert re.search("AQEShuffleRead .*skewed", below_the_repetition)
+
+
 def test_the_taste_profile_passes_through_no_single_task(plan_of):
     assert "SinglePartition" not in plan_of("user_vs_genre_profile")
 
