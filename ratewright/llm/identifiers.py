@@ -58,18 +58,14 @@ KINDS = {
 ANY_HINT = "[0-9@]"
 
 
-def find_mentions(texts: DataFrame, context_chars: int) -> DataFrame:
-    """One row per identifier in `texts` (row, text): row, kind, start, end, entity, before, after.
+def find_mentions(texts: DataFrame) -> DataFrame:
+    """One row per identifier in `texts` (row, text): row, kind, start, end, entity.
 
     Matches are leftmost and do not overlap within a kind; one that is not valid is dropped without a retry.
-    `entity` is a hash of the canonical form. `before` and `after` are the `context_chars` on either side,
-    or fewer where the next match of the kind is nearer.
+    `entity` is a hash of the canonical form.
     """
     kind, match = F.col("kind"), F.col("match")
-    found = [
-        F.when(F.col("text").rlike(spec.hint), matches_of(F.col("text"), spec.pattern, context_chars))
-        for spec in KINDS.values()
-    ]
+    found = [F.when(F.col("text").rlike(spec.hint), matches_of(F.col("text"), spec.pattern)) for spec in KINDS.values()]
     matches = (
         texts.where(F.col("text").rlike(ANY_HINT))
         .select("row", F.explode(F.map_from_arrays(F.lit(list(KINDS)), F.array(*found))).alias("kind", "matches"))
@@ -78,11 +74,11 @@ def find_mentions(texts: DataFrame, context_chars: int) -> DataFrame:
     valid = F.coalesce(*[F.when(kind == name, spec.valid(match)) for name, spec in KINDS.items()])
     canonical = F.coalesce(*[F.when(kind == name, spec.canonical(match)) for name, spec in KINDS.items()])
     entity = F.xxhash64(kind, canonical).alias("entity")
-    return with_offsets(matches).where(valid).select("row", "kind", "start", "end", entity, "before", "after")
+    return with_offsets(matches).where(valid).select("row", "kind", "start", "end", entity)
 
 
-def matches_of(text: Column, pattern: str, context_chars: int = 0) -> Column:
-    """The matches of `pattern` as an array of (number, match, gap, before, after); `gap` is the length skipped."""
+def matches_of(text: Column, pattern: str) -> Column:
+    """The matches of `pattern` as an array of (number, match, gap); `gap` is the length skipped."""
 
     def describe(gaps: Column) -> Column:
         return F.transform(
@@ -91,8 +87,6 @@ def matches_of(text: Column, pattern: str, context_chars: int = 0) -> Column:
                 number.alias("number"),
                 match.alias("match"),
                 F.length(gaps[number]).alias("gap"),
-                F.right(gaps[number], F.lit(context_chars)).alias("before"),
-                F.left(gaps[number + 1], F.lit(context_chars)).alias("after"),
             ),
         )
 

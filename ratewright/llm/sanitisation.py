@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data, with DataFrame functions only.
 
 The protected entities are the identifiers that `identifiers` finds. Masking them is not enough when a word
-beside them, such as a surname, gives them away. Following C-sanitisation (Sánchez and Batet, JASIST 2016),
+in the same document, such as a surname, gives them away. Following C-sanitisation (Sánchez and Batet, JASIST 2016),
 the disclosure of an entity c by a term t is the share of c's information that t carries:
 
     PMI(c; t) / IC(c)  =  log(p(c | t) / p(c)) / -log p(c)
@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.llm.columns import row_key, unused_name
+from ratewright.llm.columns import let, row_key, unused_name
+from ratewright.llm.decontamination import _maybe_indexed
 from ratewright.llm.identifiers import KINDS, find_mentions, matches_of, only_matches, with_offsets
 from ratewright.operators.lookup import lookup
 from ratewright.sizing import is_small
@@ -32,14 +33,13 @@ SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, replacement
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    A term co-occurs with an entity if it stands within `context_chars` of it. It must do so in `min_documents`
-    and reach `max_disclosure`; it is then replaced throughout those documents. It is replaced in the rest of
-    the corpus too if it still reaches the threshold when copies of one passage count once, and
-    `min_passages` different passages back it.
+    A term co-occurs with an entity in every document that holds both, however far apart. It must do so in
+    `min_documents` and reach `max_disclosure`; it is then replaced throughout those documents. It is replaced
+    in the rest of the corpus too if it still reaches the threshold when copies of one text count as one passage,
+    and `min_passages` different passages back it.
     """
 
     max_disclosure: float = 0.9
-    context_chars: int = 80
     min_documents: int = 2
     min_passages: int = 3
 
@@ -67,8 +67,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), col
 def _find_spans(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """(row, spans) for the rows that have any. `covered` is how far the spans before each one reach."""
     with scratch_scope() as keep:
-        # One character more shows whether the word at the edge of the context is whole.
-        mentions = materialize(find_mentions(texts, policy.context_chars + 1))
+        mentions = materialize(find_mentions(texts))
         masked = mentions.withColumn("replacement", F.concat(F.lit("["), F.upper("kind"), F.lit("]")))
         columns = ["row", "kind", "start", "end", "replacement"]
         spans = masked.select(columns).unionByName(_term_spans(texts, _edits(texts, mentions, policy)).select(columns))
@@ -82,8 +81,9 @@ def _find_spans(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 def _edits(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """(row, edits) for the documents with disclosing terms, where `edits` maps each to its replacement."""
-    neighbours = _neighbours(mentions, policy.context_chars)
-    disclosing = materialize(_disclosing_terms(texts, mentions, neighbours, policy))
+    n_texts = texts.count()
+    neighbours = materialize(_neighbours(texts, _holders(mentions, policy), n_texts, policy))
+    disclosing = materialize(_disclosing_terms(neighbours, n_texts, policy))
     edits = lookup(neighbours, disclosing, ["entity", "term"], "inner").select("row", "term", "remove")
 
     if not disclosing.where("everywhere").isEmpty():
@@ -95,47 +95,74 @@ def _edits(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> D
     return materialize(entries.groupBy("row").agg(F.map_from_entries(F.collect_list("entry")).alias("edits")))
 
 
-def _neighbours(mentions: DataFrame, context_chars: int) -> DataFrame:
-    """(row, entity, term, passage) for the terms around each entity and their stems.
+def _holders(mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """(row, entity, n_entity) for the entities found in `min_documents` or more.
 
-    `passage` is a MinHash of the context's word pairs, which copies and most near copies share.
+    Entities found in just the same documents are disclosed by the same terms, so one stands for them all.
+    A copied list of addresses would otherwise pair every address with every name.
     """
+    held = materialize(mentions.select("row", "entity").distinct())
+    entities = materialize(
+        held.groupBy("entity")
+        .agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("rows_hash"))
+        .where(F.col("n_entity") >= policy.min_documents)
+        .groupBy("n_entity", "rows_hash")
+        .agg(F.min("entity").alias("entity"))
+        .drop("rows_hash")
+    )
+    return materialize(lookup(held, entities, "entity", "inner"))
 
-    def whole_words(side: str, edge: str) -> Column:
-        return F.when(F.length(side) > context_chars, F.regexp_replace(side, edge, "")).otherwise(F.col(side))
 
-    context = F.concat_ws(" ", whole_words("before", rf"\A{TERM}"), whole_words("after", rf"{TERM}\z"))
-    terms = F.col("terms")
-    pairs = F.zip_with(terms, F.slice(terms, 2, F.size(terms)), lambda term, following: F.xxhash64(term, following))
-    return (
-        mentions.select("row", "entity", _terms(context).alias("terms"))
-        .withColumn("passage", F.xxhash64(F.array_min(pairs), F.array_max(pairs)))
-        .select("row", "entity", "passage", F.explode(_with_stems(terms)).alias("term"))
-    )
+def _neighbours(texts: DataFrame, holders: DataFrame, n_texts: int, policy: DisclosurePolicy) -> DataFrame:
+    """(row, passage, term, n_term, entity, n_entity), once for each term or stem and entity of a document.
 
+    A pair is left out if the term would miss the threshold even by standing in all documents of the entity,
+    that is if n_term > n_entity / prior ^ (1 - max_disclosure). The bound grows with n_entity, so a term that
+    is too common for its most frequent entity is dropped before it is paired with any.
+    """
+    n_entity = F.max("n_entity").alias("n_entity")
+    could_disclose = _discloses("n_entity", n_texts, policy)
+    used = materialize(
+        _join_texts(texts, materialize(holders.groupBy("row").agg(n_entity)))
+        .withColumns({"passage": _passage(F.col("text")), "terms": F.array_distinct(_terms(F.col("text")))})
+        .select("row", "passage", "n_entity", _with_stems(F.col("terms")).alias("terms"))
+    ).select("row", "passage", "n_entity", F.explode("terms").alias("term"))
 
-def _disclosing_terms(
-    texts: DataFrame, mentions: DataFrame, neighbours: DataFrame, policy: DisclosurePolicy
-) -> DataFrame:
-    """(entity, term, everywhere, remove) for the pairs that reach the threshold."""
-    together = materialize(
-        neighbours.groupBy("row", "entity", "term")
-        .agg(F.min("passage").alias("passage"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("passage").alias("n_passages"))
-        .where(F.col("n_both") >= policy.min_documents)
-    )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
-    frequencies = materialize(_document_frequencies(texts, materialize(together.select("term").distinct())))
+    tallies = used.groupBy("term").agg(n_entity, F.count("*").alias("n_holders"))
+    wanted = materialize(tallies.where(F.col("n_holders") >= policy.min_documents).drop("n_holders"))
+    rare = materialize(_document_frequencies(texts, wanted).where(could_disclose).drop("n_entity"))
+    return lookup(used.drop("n_entity"), rare, "term", "inner").distinct().join(holders, "row").where(could_disclose)
+
+
+def _passage(text: Column) -> Column:
+    """A MinHash of the word pairs of a text, which copies and most near copies share.
+
+    The words of e-mail addresses are left out, or short texts would look alike for holding the same address.
+    """
+
+    def hashed_pairs(terms: Column) -> Column:
+        return F.zip_with(terms, F.slice(terms, 2, F.size(terms)), lambda term, following: F.xxhash64(term, following))
+
+    pairs = let(_terms(F.regexp_replace(text, KINDS["email"].pattern, " ")), hashed_pairs)
+    return let(pairs, lambda hashes: F.xxhash64(F.array_min(hashes), F.array_max(hashes)))
+
+
+def _discloses(n_both: str, n_texts: int, policy: DisclosurePolicy) -> Column:
+    """Whether a term of `n_term` documents gives away an entity of `n_entity`, if they share `n_both`."""
     # One document more than there are, so that an entity found in all of them still carries information.
-    prior = F.col("n_entity") / (texts.count() + 1)
+    prior = F.col("n_entity") / (n_texts + 1)
+    return F.log(F.col(n_both) / F.col("n_term") / prior) >= policy.max_disclosure * F.log(1 / prior)
 
-    def discloses(n_both: str) -> Column:
-        return F.log(F.col(n_both) / F.col("n_term") / prior) >= policy.max_disclosure * F.log(1 / prior)
 
-    everywhere = discloses("n_passages") & (F.col("n_passages") >= policy.min_passages)
-    counted = lookup(together, frequencies, "term", "inner").join(entities, "entity")
-    risky = materialize(counted.where(discloses("n_both")).select("entity", "term", everywhere.alias("everywhere")))
+def _disclosing_terms(neighbours: DataFrame, n_texts: int, policy: DisclosurePolicy) -> DataFrame:
+    """(entity, term, everywhere, remove) for the pairs that reach the threshold."""
+    everywhere = _discloses("n_passages", n_texts, policy) & (F.col("n_passages") >= policy.min_passages)
+    risky = materialize(
+        neighbours.groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.count("*").alias("n_both"), F.count_distinct("passage").alias("n_passages"))
+        .where((F.col("n_both") >= policy.min_documents) & _discloses("n_both", n_texts, policy))
+        .select("entity", "term", everywhere.alias("everywhere"))
+    )
 
     term, is_stem = F.col("term"), F.col("term").endswith("*")
     stems = risky.where(is_stem).select("entity", term.alias("stem"), F.lit(True).alias("stem_discloses"))
@@ -145,13 +172,13 @@ def _disclosing_terms(
 
 
 def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(term, n_term) for the `wanted` terms and stems. Too many to broadcast are picked out after counting."""
+    """The `wanted` terms and stems with `n_term` added. Too many to broadcast are picked out after counting."""
     used = texts.select(F.array_distinct(_terms(F.col("text"))).alias("terms")).select(
         F.explode(_with_stems(F.col("terms"))).alias("term")
     )
     n_term = F.count("*").alias("n_term")
     if is_small(wanted):
-        return used.join(wanted, "term").groupBy("term").agg(n_term)
+        return used.join(wanted, "term").groupBy(wanted.columns).agg(n_term)
     return used.groupBy("term").agg(n_term).join(wanted, "term")
 
 
@@ -160,12 +187,20 @@ def _term_spans(texts: DataFrame, edits: DataFrame) -> DataFrame:
     edited = only_matches(matches_of(F.col("text"), TERM), lambda word: F.map_contains_key("edits", _fold(word)))
     replacement = F.col("edits")[_fold(F.col("match"))].alias("replacement")
     return with_offsets(
-        texts.join(edits, "row")
+        _join_texts(texts, edits)
         .select("row", "edits", F.inline(edited))
         .select("row", F.lit("term").alias("kind"), "number", "match", "gap", replacement)
     )
 
 
+def _join_texts(texts: DataFrame, table: DataFrame) -> DataFrame:
+    """Join on `row`. If `table` is too large to broadcast, a Bloom filter keeps the other texts out of the shuffle."""
+    if not is_small(table):
+        row_hash = F.xxhash64("row").alias("hash")
+        texts = _maybe_indexed(texts.select("*", row_hash), table.select(row_hash)).drop("hash")
+    return texts.join(table, "row")
+
+
 def _fold(text: Column) -> Column:
     """Lower case with one form of sigma, so that a word folds the same alone and inside a text."""
     return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))

@@ -1,14 +1,15 @@
 """All names, addresses and numbers in these tests are made up."""
 
 import hashlib
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from ratewright.llm.queries import personal_data_spans
-from ratewright.llm.sanitisation import sanitise
+from ratewright.llm.sanitisation import DisclosurePolicy, sanitise
 from tests.llm.support import docs_frame, nonsense
 
 
@@ -74,6 +75,52 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark, request,
     assert result[17:] == ordinary
 
 
+def test_a_name_counts_wherever_it_stands_in_the_document(spark):
+    rng = random.Random(3)
+    signature = "with kind regards " * 10
+    letters = [f"Dear Wibble, {' '.join(nonsense(rng, 500))} {signature} w@example.org" for _ in range(6)]
+    payments = [f"{word} 4111 1111 1111 1111 exp 12/27 Quixley" for word in nonsense(rng, 2)]
+    ordinary = [f"Dear all, exp is short for expiry, {signature}"] * 100
+    texts = [*letters, *payments, "the Wibble alone", *ordinary]
+    masked = [text.replace("w@example.org", "[EMAIL]").replace("4111 1111 1111 1111", "[CARD]") for text in texts]
+    result = [row.text for row in sanitise(docs_frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()]
+    assert result == [re.sub("Wibble|Quixley", "[REDACTED]", text) for text in masked]
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_term_spans_equal_a_plain_count_over_whole_documents(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rng = random.Random(4)
+    docs = [["filler"] * 40 for _ in range(300)]
+    for number, n_holders in enumerate([1, 2, 2, 3, 5, 8, 20, 60]):
+        holders = rng.sample(docs, n_holders)
+        for words in holders:
+            words += [f"10.0.{number}.{twin}" for twin in range(1 + number % 2)]
+        for name in nonsense(rng, 30):
+            for words in rng.sample(holders, rng.randint(1, n_holders)) + rng.sample(docs, rng.randint(0, n_holders)):
+                words.append(name)
+    texts = [", ".join(rng.sample(words, len(words))) for words in docs]
+
+    found_in, risky = defaultdict(set), set()
+    for doc_id, words in enumerate(docs):
+        for word in words:
+            found_in[word].add(doc_id)
+    for holders in [ids for word, ids in found_in.items() if not word.isalpha()]:
+        prior = len(holders) / (len(docs) + 1)
+        for term, ids in found_in.items():
+            both = ids & holders
+            if len(both) >= 2 and math.log(len(both) / len(ids) / prior) >= 0.9 * math.log(1 / prior):
+                risky |= {(doc_id, term) for doc_id in both}
+
+    at_home_only = DisclosurePolicy(min_passages=len(docs) + 1)
+    rows = sanitise(docs_frame(spark, list(enumerate(texts))), at_home_only).collect()
+    assert risky and len(rows) == len(texts)
+    for row in rows:
+        expected = [word.span() for word in re.finditer("[a-z]+", texts[row.doc_id]) if (row.doc_id, word[0]) in risky]
+        assert [(span.start, span.end) for span in row.spans if span.kind == "term"] == expected
+
+
 def test_odd_rows_all_come_back(spark):
     cases = [
         (1, None, None),
