@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -10,14 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from ratewright.llm.bin_completion import pack_lengths
-from ratewright.llm.columns import text_or_empty
+from ratewright.llm.columns import text_or_empty, unused_name
 from ratewright.llm.tokens import ENCODING_SLICE_BYTES, TokenEncoder
 from ratewright.llm.words import offsets_of, text_slices
 from ratewright.operators.salting import TICKET, with_ticket
 from ratewright.sizing import shuffle_partitions
+from ratewright.storage.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -25,6 +27,7 @@ ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 GROUP_PIECES = 4096
+GROUPS_PER_MERGE = 16
 PIECES_PER_BATCH = 256
 STEPS_PER_SEQUENCE = 1_000_000
 # Only the size of the groups rests on this guess.
@@ -81,30 +84,51 @@ def pack_pieces(
 
     `pieces` needs a `length` from 1 to `capacity`; other columns are carried along. One shuffle hashes them
     into `n_groups`, which so have the mix of lengths of the whole corpus, however skewed its sources or ids.
-    Each group is packed by bin completion, with `steps` of search for each sequence that it might save, and
-    comes out in order of sequence and offset.
+    Each group is packed by bin completion, with `steps` of search for each sequence that it might save.
+
+    The least filled sequences of every `GROUPS_PER_MERGE` groups then form a new group and are packed again,
+    until one group is left. No pass adds a sequence. All passes but the last are run at once and written to
+    scratch space, from which the result is read.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    group_id, is_open = unused_name(pieces, "group_id"), unused_name(pieces, "is_open")
     schema = StructType(list(pieces.schema.toNullable())).add("sequence_id", LongType()).add("offset", LongType())
+    schema.add(is_open, BooleanType())
+    carried = pieces.columns
 
     def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         # Rows arrive in any order, and a task that is run again must place them alike.
         order = pc.sort_indices(group, [(f.name, "ascending") for f in group.schema if not pa.types.is_nested(f.type)])
-        lengths, rows_of_length = group["length"].to_numpy().tolist(), defaultdict(list)
-        for row in order.to_numpy().tolist():
-            rows_of_length[lengths[row]].append(row)
+        in_order, lengths = order.to_numpy().tolist(), group["length"].to_numpy().tolist()
+        packed = _pack_rows(in_order, lengths, capacity, steps)
+        if "sequence_id" in group.column_names:
+            sequences = _replace_unless_more(packed, in_order, group["sequence_id"].to_pylist())
+        else:
+            sequences = {number * n_groups + key[0].as_py(): rows for number, rows in enumerate(packed)}
+        left_open = _least_filled(sequences, lengths, capacity)
         placements = [
-            (rows_of_length[length].pop(), number * n_groups + key[0].as_py(), offset)
-            for number, contents in enumerate(pack_lengths(lengths, capacity, steps))
-            for length, offset in zip(contents, accumulate(contents, initial=0), strict=False)
+            (row, sequence_id, offset, sequence_id in left_open)
+            for sequence_id, rows in sequences.items()
+            for row, offset in zip(rows, accumulate((lengths[row] for row in rows), initial=0), strict=False)
         ]
-        rows, sequence_ids, offsets = np.array(placements, np.int64).T
-        placed = pa.table([*group.take(rows).columns[:-1], sequence_ids, offsets], schema.names)
+        rows, sequence_ids, offsets, opens = np.array(placements, np.int64).T
+        placed = pa.table([*group.select(carried).take(rows).columns, sequence_ids, offsets, opens > 0], schema.names)
         return pa.Table.from_batches(placed.to_batches(PIECES_PER_BATCH))
 
-    grouped = with_ticket(pieces).withColumn("sequence_id", F.pmod(TICKET, F.lit(n_groups))).drop(TICKET)
-    dealt = grouped.repartitionById(min(n_groups, shuffle_partitions(pieces.sparkSession)), "sequence_id")
-    return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
+    def pack_groups(grouped: DataFrame, count: int) -> DataFrame:
+        dealt = grouped.repartitionById(min(count, shuffle_partitions(grouped.sparkSession)), group_id)
+        return dealt.groupBy(group_id).applyInArrow(pack, schema)
+
+    hashed = with_ticket(pieces).withColumn(group_id, F.pmod(TICKET, F.lit(n_groups))).drop(TICKET)
+    latest, closed, merged = pack_groups(hashed, n_groups), [], 1
+    while merged < n_groups:
+        merged *= GROUPS_PER_MERGE
+        stored = materialize(latest)
+        closed.append(stored.where(~F.col(is_open)))
+        # A sequence's id tells the group that it was first made in.
+        regrouped = stored.where(is_open).withColumn(group_id, (F.col("sequence_id") % n_groups / merged).cast("int"))
+        latest = pack_groups(regrouped, math.ceil(n_groups / merged))
+    return reduce(DataFrame.unionByName, closed, latest).drop(is_open)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -122,6 +146,35 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pack_rows(rows: list[int], lengths: list[int], capacity: int, steps: int) -> list[list[int]]:
+    """The rows of each sequence."""
+    rows_of_length = defaultdict(list)
+    for row in rows:
+        rows_of_length[lengths[row]].append(row)
+    bins = pack_lengths(lengths, capacity, steps)
+    return [[rows_of_length[length].pop() for length in contents] for contents in bins]
+
+
+def _replace_unless_more(packed: list[list[int]], rows: list[int], sequence_ids: list[int]) -> dict[int, list[int]]:
+    """The `packed` sequences under the ids of those that the rows came in, or these if they are fewer."""
+    before = defaultdict(list)
+    for row in rows:
+        before[sequence_ids[row]].append(row)
+    return before if len(before) < len(packed) else dict(zip(sorted(before), packed, strict=False))
+
+
+def _least_filled(sequences: dict[int, list[int]], lengths: list[int], capacity: int) -> set[int]:
+    """The ids of the sequences with the most room, until they make up this group's share of a merged group."""
+    fills = sorted((sum(lengths[row] for row in rows), sequence_id) for sequence_id, rows in sequences.items())
+    chosen, n_pieces = set(), 0
+    for fill, sequence_id in fills:
+        if fill == capacity or n_pieces >= GROUP_PIECES / GROUPS_PER_MERGE:
+            break
+        chosen.add(sequence_id)
+        n_pieces += len(sequences[sequence_id])
+    return chosen
+
+
 def _groups_for(docs: DataFrame, capacity: int) -> int:
     pieces = F.sum(1 + F.floor(F.octet_length(text_or_empty()) / (BYTES_PER_TOKEN * capacity)))
     return math.ceil((docs.agg(pieces).first()[0] or 1) / GROUP_PIECES)

@@ -1,4 +1,5 @@
 import math
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from ratewright.llm.bin_completion import best_fit_decreasing, fewest_bins, pack_lengths
 from ratewright.llm.packing import assemble_sequences, cut_pieces, pack_pieces, packing_plan
 from ratewright.llm.queries import packed_sequences
+from ratewright.sizing import local_frame
 from tests.llm.support import docs_frame
 
 
@@ -79,6 +81,16 @@ def test_sequences_hold_every_token_of_odd_rows(spark, encoder, library_ids):
     assert {row.sequence_id: bytes(row.ids) for row in assemble_sequences(packed).collect()} == joined
 
 
+@pytest.mark.parametrize(("n_groups", "n_pieces", "capacity"), [(8, 30_000, 2048), (40, 3000, 256), (40, 50, 2048)])
+def test_what_the_groups_leave_part_empty_is_packed_together(spark, n_groups, n_pieces, capacity):
+    rng = random.Random(1)
+    rows = [(doc_id, rng.randint(1, 19), "a", "b") for doc_id in range(n_pieces)]
+    pieces = local_frame(spark, rows, "doc_id bigint, length bigint, group_id string, is_open string")
+    placed = pack_pieces(pieces, n_groups, capacity).collect()
+    assert sorted(piece[:-2] for piece in placed) == rows
+    assert len(sequences_of(placed, capacity)) == math.ceil(sum(piece.length for piece in placed) / capacity)
+
+
 def test_an_empty_table_gives_no_pieces(spark, encoder):
     assert packing_plan(docs_frame(spark, []), encoder).isEmpty()
 
