@@ -10,6 +10,7 @@ from ratewright.llm.licenses import scan_licenses
 from ratewright.llm.near_duplicates import near_duplicate_groups
 from ratewright.llm.odd_sketches import Sketcher
 from ratewright.llm.packing import SEQUENCE_TOKENS, packing_plan
+from ratewright.llm.repeated_passages import remove_repeats
 from ratewright.llm.sanitisation import sanitise
 from ratewright.llm.sharding import SlotMapStore, record_size, with_positions
 from ratewright.llm.similar_embeddings import embedding_groups
@@ -123,3 +124,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = fit_toxicity(docs, training_labels(spark, data_dir)).score(docs)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the strings of 50 bytes that an earlier one holds, and measure what went."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
