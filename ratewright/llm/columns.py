@@ -4,6 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.udf import UserDefinedFunction
+
+from ratewright.functions import computed_once
 
 
 def row_key() -> Column:
@@ -32,6 +35,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_python_column(rows: DataFrame, name: str, function: UserDefinedFunction, argument: Column) -> DataFrame:
+    """Add `function(argument)`, computed once per row however the result is filtered.
+
+    The argument is made a column first, because Spark cannot call Python on an expression with nested lambdas.
+    """
+    given = unused_name(rows.withColumn(name, F.lit(None)), "argument")
+    called = function.asNondeterministic()(F.col(given))
+    return rows.withColumn(given, computed_once(argument)).withColumn(name, called).drop(given)
+
+
 def first_of_each(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """One whole row per key, the first by `order`. Spark streams past the others without buffering them."""
     place = unused_name(rows, "place")

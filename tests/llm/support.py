@@ -1,8 +1,10 @@
-"""Small made-up corpora for the tests."""
+"""Small made-up corpora for the tests, and plain versions of what several tests compare with."""
 
 import random
+import re
 import string
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.sizing import local_frame
@@ -39,3 +41,26 @@ def smallest_reachable(nodes, links) -> dict:
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def plain_words(text: str | None) -> list[str]:
+    """The words between ASCII white space."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def plain_runs(words: list[str], min_words: int) -> list[tuple[int, int, int]]:
+    """(start, length, period) of every run, by trying every period from the smallest up."""
+    ids, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // 2 + 1):
+        agree, start = (ids[period:] == ids[:-period]).tobytes() + b"\0", 0
+        while (start := agree.find(b"\1" * max(period, min_words - period), start)) >= 0:
+            end = agree.index(b"\0", start)
+            periods.setdefault((start, end - start + period), period)
+            start = end
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda run: run[::2])
+
+
+def plain_collapse(words: list[str], runs: list[tuple[int, int, int]]) -> str:
+    """The words that no run holds after its first period."""
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
