@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions in threads of the caller's job group; wait for all, then return or raise in order."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -13,10 +13,12 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
 
+from ratewright.concurrency import run_together
 from ratewright.operators.salting import SALT, TICKET, Salting, with_ticket
 from ratewright.sizing import is_small, partitions_for
 
@@ -56,7 +58,8 @@ def _join(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: s
         else:
             large[tuple(keys)].append(_wanted_part(table, like, keys))
 
-    saltings = {keys: Salting.measure(like, keys) for keys in large}
+    measured = run_together(rows.sparkSession, *[partial(Salting.measure, like, keys) for keys in large])
+    saltings = dict(zip(large, measured, strict=True))
     joined = with_ticket(rows) if any(salting.hot_hashes for salting in saltings.values()) else rows
     for keys, salting in saltings.items():
         joined = salting.scatter(joined)

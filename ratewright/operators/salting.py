@@ -12,7 +12,7 @@ from ratewright.sizing import shuffle_partitions
 
 SAMPLE_FRACTION = 0.002
 ROWS_PER_SALT = 20_000
-MAX_HOT_KEYS = 1_000
+MIN_LISTED_KEYS = 1_000
 SALTS_PER_PARTITION = 8
 
 SALT = "_salt"
@@ -31,6 +31,11 @@ def with_ticket(rows: DataFrame) -> DataFrame:
     return rows.withColumn(TICKET, F.hash(F.spark_partition_id(), *whole_numbers))
 
 
+def steering_sample(rows: DataFrame) -> DataFrame:
+    """A small sample, for deciding where rows go. No result may depend on it."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
 def _is_parquet_scan(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter"):
@@ -48,23 +53,23 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the keys with more than `ROWS_PER_SALT` rows, by one sampled scan of the key columns.
-
-        A key beyond the `MAX_HOT_KEYS` hottest holds under a thousandth of the rows and joins unsalted.
-        """
-        sampled_per_salt = ROWS_PER_SALT * SAMPLE_FRACTION
-        hottest = (
-            rows.select(*keys)
-            .sample(SAMPLE_FRACTION, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .agg(F.count("*").alias("n"))
-            .where(F.col("n") > sampled_per_salt)
-            .orderBy(F.desc("n"))
-            .limit(MAX_HOT_KEYS)
-            .collect()
-        )
-        wanted = math.ceil(hottest[0].n / sampled_per_salt) if hottest else 1
+        """Find the keys with more than `ROWS_PER_SALT` rows, by one sampled scan of the key columns."""
+        counts = steering_sample(rows.select(*keys)).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+        return cls._of_hottest(counts, ROWS_PER_SALT * SAMPLE_FRACTION, rows, keys)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, keys: Sequence[str]) -> "Salting":
+        """The same without a look at the rows, from a table with their number `n` per key."""
+        hashed = counts.select(F.xxhash64(*keys).alias("key_hash"), F.col("n").alias("count"))
+        return cls._of_hottest(hashed, ROWS_PER_SALT, counts, keys)
+
+    @classmethod
+    def _of_hottest(cls, counts: DataFrame, per_salt: float, rows: DataFrame, keys: Sequence[str]) -> "Salting":
+        """The list grows with the cluster: a key that is not on it holds under an eighth of a partition's rows."""
         useful = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        by_size = counts.where(F.col("count") > per_salt).orderBy(F.desc("count"))
+        hottest = by_size.limit(max(MIN_LISTED_KEYS, useful)).collect()
+        wanted = math.ceil(hottest[0]["count"] / per_salt) if hottest else 1
         key_types = {key: rows.schema[key].dataType for key in keys}
         return cls(key_types, [row.key_hash for row in hottest], min(wanted, useful))
 
@@ -85,7 +90,11 @@ class Salting:
             return table
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
 
-    def _salts_of_key(self) -> Column:
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys. It is never null."""
         keys = ", ".join(f"CAST(`{key}` AS {kind.simpleString()})" for key, kind in self.key_types.items())
         hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return F.expr(f"IF(xxhash64({keys}) IN ({hashes}), {self.salts}, 1)")
+        return F.expr(f"xxhash64({keys}) IN ({hashes})" if hashes else "false")
+
+    def _salts_of_key(self) -> Column:
+        return F.when(self.is_hot(), self.salts).otherwise(1)
