@@ -4,8 +4,8 @@ A record's text is hashed into one of some thousands of slots, and a small store
 owns each slot. Slots never change, so rebalancing or adding a shard is an edit of the map that moves a
 few slots, and every earlier version of the map stays readable.
 
-Equal texts share a slot and so a shard. The exception is a text whose copies alone outweigh a fair shard:
-its rows are hashed by id, because no map could balance them.
+Equal texts share a slot and so a shard, however many they are. Where the copies of one text outweigh a fair
+shard, its slot gets a shard to itself and the others are balanced around it.
 """
 
 import heapq
@@ -40,7 +40,7 @@ class SlotMap:
     def assign(self, docs: DataFrame) -> DataFrame:
         """Add `virtual_slot` and `shard` to every row without a shuffle, replacing columns of those names.
 
-        A null text counts as empty. Null ids and repeated rows are placed like any other row.
+        A null text counts as empty, and a long one is hashed whole. Null ids and repeated rows are like any other.
         """
         owners = F.from_json(F.lit(str(self.owners)), "array<int>")
         slotted = docs.withColumn("virtual_slot", _slot(len(self.owners), self.scattered))
@@ -61,17 +61,26 @@ class SlotMapStore:
         return SlotMap(**self._spark.read.schema(MAP_SCHEMA).json(f"{path}/map").first().asDict())
 
     def rebalance(
-        self, docs: DataFrame, n_shards: int, n_slots: int = VIRTUAL_SLOTS, tolerance: float = TOLERANCE
+        self,
+        docs: DataFrame,
+        n_shards: int,
+        n_slots: int = VIRTUAL_SLOTS,
+        tolerance: float = TOLERANCE,
+        spread_heavy_texts: bool = False,
     ) -> SlotMap:
         """Measure `docs` and publish the next version: a first map of `n_slots`, or an edit of the newest.
 
-        An empty table gives a map with equally many slots per shard.
+        With `spread_heavy_texts`, the copies of a text that outweighs a fair shard are hashed by id instead, which
+        evens out the shards but parts equal texts. An empty table gives a map with equally many slots per shard.
         """
         previous = self.load() if self._folder.published() else None
         n_slots = len(previous.owners) if previous else n_slots
         if not 1 <= n_shards <= n_slots:
             raise ValueError(f"n_shards must be between 1 and {n_slots}")
-        slot_bytes, scattered = _measure(docs, n_slots, n_shards, previous.scattered if previous else [])
+        if spread_heavy_texts:
+            slot_bytes, scattered = _spread_heavy(docs, n_slots, n_shards, previous.scattered if previous else [])
+        else:
+            slot_bytes, scattered = _bytes_per_slot(docs, n_slots, []), []
         owners = balance(slot_bytes, n_shards, previous.owners if previous else None, tolerance)
         slot_map = SlotMap(n_shards, owners, slot_bytes, scattered)
         with self._folder.publish() as folder:
@@ -85,9 +94,15 @@ def record_size() -> Column:
 
 
 def with_positions(assigned: DataFrame) -> DataFrame:
-    """Add each row's `position` in its shard, gapless from 0 in order of slot and id. No task gets a whole shard."""
-    numbered = number_rows(assigned.drop("position"), ["virtual_slot", "doc_id"], ["shard"], "position")
-    return numbered.withColumn("position", F.col("position") - 1)
+    """Add each row's `position` in its shard, gapless from 0 in order of slot and id. No task gets a whole shard.
+
+    Null ids come first, and rows that tie, such as repeated ones, take consecutive positions in any order. A column
+    called `position` is replaced, all others pass through whatever their names, and an empty table stays empty.
+    """
+    order = ["virtual_slot", "doc_id"]
+    wrapped = assigned.drop("position").select("shard", *order, F.struct("*").alias("row"))
+    numbered = number_rows(wrapped, order, ["shard"], "position")
+    return numbered.select("row.*", (F.col("position") - 1).alias("position"))
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
@@ -120,13 +135,17 @@ def balance(slot_bytes: Sequence[int], n_shards: int, owners: Sequence[int] | No
 
 
 def _level(shards: list[list[tuple[int, int]]], loads: list[int], allowed_gap: float) -> None:
-    """Move the slot nearest to half the gap from the heaviest shard to the lightest, for as long as that helps."""
-    while (gap := max(loads) - min(loads)) > allowed_gap:
-        giver, taker = loads.index(max(loads)), loads.index(min(loads))
+    """Move the slot nearest to half the gap to the lightest shard, from the heaviest that has one to spare."""
+    givers = list(range(len(shards)))
+    while givers:
+        giver, taker = max(givers, key=loads.__getitem__), loads.index(min(loads))
+        if (gap := loads[giver] - loads[taker]) <= allowed_gap:
+            return
         middle = bisect_left(shards[giver], (gap / 2, 0))
         helpful = [entry for entry in shards[giver][max(middle - 1, 0) : middle + 1] if 0 < entry[0] < gap]
         if not helpful:
-            return
+            givers.remove(giver)
+            continue
         moved = min(helpful, key=lambda entry: abs(2 * entry[0] - gap))
         shards[giver].remove(moved)
         insort(shards[taker], moved)
@@ -141,7 +160,7 @@ def _slot(n_slots: int, scattered: Sequence[int]) -> Column:
     return F.pmod(key, F.lit(n_slots)).cast("int")
 
 
-def _measure(docs: DataFrame, n_slots: int, n_shards: int, scattered: list[int]) -> tuple[list[int], list[int]]:
+def _spread_heavy(docs: DataFrame, n_slots: int, n_shards: int, scattered: list[int]) -> tuple[list[int], list[int]]:
     """The bytes per slot, after adding to `scattered` the texts that outweigh a shard. Fewer than `n_shards` can."""
     slot_bytes = _bytes_per_slot(docs, n_slots, scattered)
     fair = math.ceil(sum(slot_bytes) / n_shards)

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from ratewright.llm.queries import document_shards
 from ratewright.llm.sharding import TOLERANCE, SlotMapStore, balance, with_positions, write_shards
@@ -42,17 +43,42 @@ def test_every_version_of_the_map_stays_usable(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "shards"))) == bag(second.assign(docs))
 
 
-def test_a_text_in_a_third_of_the_rows_is_spread_and_odd_rows_are_placed(spark, tmp_path):
+def test_a_text_in_a_third_of_the_rows_is_spread_on_request_and_odd_rows_are_placed(spark, tmp_path):
     texts = nonsense(random.Random(2), 2000) + ["hot text"] * 1000 + ["few copies"] * 20 + [None, ""]
     rows = [*enumerate(texts), (None, "no id"), (7, texts[7])]
     docs = docs_frame(spark, rows, "shard", "position", "virtual_slot")
-    slot_map = SlotMapStore(spark, str(tmp_path)).rebalance(docs, 8)
+    slot_map = SlotMapStore(spark, str(tmp_path)).rebalance(docs, 8, spread_heavy_texts=True)
     placed = with_positions(slot_map.assign(docs)).collect()
     assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
     assert spread(loads([row.shard for row in placed], [len(row.text or "") + 1 for row in placed])) <= TOLERANCE
     assert len({row.shard for row in placed if row.text == "few copies"}) == 1
 
 
+@pytest.mark.parametrize("n_copies", [280, 290, 5000])
+def test_equal_texts_share_a_shard_at_any_size_and_the_others_are_even(spark, tmp_path, n_copies):
+    texts, store = nonsense(random.Random(3), 2000), SlotMapStore(spark, str(tmp_path))
+    store.rebalance(docs_frame(spark, enumerate(texts)), 8)
+    docs = docs_frame(spark, enumerate(texts + ["hot text"] * n_copies))
+    placed = store.rebalance(docs, 8, tolerance=0).assign(docs).collect()
+    (hot_shard,) = {row.shard for row in placed if row.text == "hot text"}
+    totals = loads([row.shard for row in placed], [len(row.text) + 1 for row in placed])
+    assert totals.pop(hot_shard) <= 9 * n_copies + 30 and len(totals) == 7 and spread(totals) <= TOLERANCE
+
+
+def test_places_equal_a_plain_reading_of_the_map_whatever_the_other_columns(spark, tmp_path):
+    rows = list(enumerate([*nonsense(random.Random(4), 300), None, "", "long " * 400_000, "long " * 400_000 + "!"]))
+    docs = docs_frame(spark, rows, "_slice", "_ticket", "_shift", "row", "meta.url")
+    slot_map = SlotMapStore(spark, str(tmp_path)).rebalance(docs, 4, n_slots=64)
+    slots = {doc_id: xxhash.xxh64_intdigest(text or "", seed=42) % 64 for doc_id, text in rows}
+    taken, measured, expected = Counter(), [0] * 64, Counter()
+    for doc_id, text in sorted(rows, key=lambda row: slots[row[0]]):
+        slot, shard = slots[doc_id], slot_map.owners[slots[doc_id]]
+        expected[(doc_id, text, *["extra"] * 5, slot, shard, taken[shard])] += 1
+        taken[shard] += 1
+        measured[slot] += len(text or "") + 1
+    assert bag(with_positions(slot_map.assign(docs))) == expected and slot_map.slot_bytes == measured
+
+
 def test_an_empty_table_gives_an_even_map(spark, tmp_path):
     empty = docs_frame(spark, [])
     slot_map = SlotMapStore(spark, str(tmp_path)).rebalance(empty, 8)
