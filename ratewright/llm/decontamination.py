@@ -15,6 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.llm.bloom import join_few, maybe_among
 from ratewright.llm.columns import let, row_key, text_or_empty, unused_name
 from ratewright.operators.lookup import lookup
 from ratewright.storage.scratch import materialize, scratch_scope
@@ -31,9 +32,6 @@ PARTITIONS = 124
 STOCK_PHRASE_ITEMS = 8
 # An index of up to this many fixed-width rows is broadcast. Of a larger one, only a Bloom filter is.
 MAX_BROADCAST_HASHES = 2_000_000
-# The low bits of a hash pick one of the filter's 64-bit cells, and the six bits from each shift on set a bit in it.
-FILTER_CELLS = 2**21
-FILTER_SHIFTS = (21, 27, 33, 39)
 
 
 def find_leaks(
@@ -43,16 +41,19 @@ def find_leaks(
     shingle_words: int = SHINGLE_WORDS,
     miss_rate: float = MISS_RATE,
 ) -> DataFrame:
-    """One row per document and item that leaked into it: doc_id, item_id, n_shared, n_shingles, containment.
+    """One row per document and item that it holds: doc_id, item_id, n_shared, n_shingles, containment, is_short.
 
     `docs` has doc_id and text, `items` has item_id and text; other columns are ignored. Words are runs of
-    letters and digits in lower case. An item shorter than a shingle leaks where all its words stand in a row.
-    Null texts and texts without words match nothing, repeated rows are reported once, null ids are reported
-    as null, and an empty table gives no rows. A pair at the threshold is missed with at most `miss_rate`.
+    letters and digits in lower case. An item shorter than a shingle is found where all its words stand in a row.
+    That happens by chance too, so it is marked with `is_short`.
+
+    Texts of any length are searched whole. Null texts and texts without words match nothing, repeated rows are
+    reported once, null ids are reported as null, and an empty table gives no rows. A pair that ties with the
+    threshold counts, and is missed with at most `miss_rate`.
     """
     leaks = _leaks(docs, items, min_containment, shingle_words, miss_rate)
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
-    return leaks.select("row.doc_id", "item_id", "n_shared", "n_shingles", containment)
+    return leaks.select("row.doc_id", "item_id", "n_shared", "n_shingles", containment, "is_short")
 
 
 def decontaminate(
@@ -61,10 +62,15 @@ def decontaminate(
     min_containment: float = MIN_CONTAINMENT,
     shingle_words: int = SHINGLE_WORDS,
     miss_rate: float = MISS_RATE,
+    drop_for_short_items: bool = False,
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
+    """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing.
+
+    An answer such as "Yes" stands in much of any corpus, so items shorter than a shingle count only on request.
+    """
     key = unused_name(docs, "leaked_row")
-    leaked = _leaks(docs, items, min_containment, shingle_words, miss_rate).select(F.col("row").alias(key))
+    telling = items if drop_for_short_items else items.where(F.size(_words()) >= shingle_words)
+    leaked = _leaks(docs, telling, min_containment, shingle_words, miss_rate).select(F.col("row").alias(key))
     return docs.withColumn(key, row_key()).join(leaked, key, "left_anti").drop(key)
 
 
@@ -90,14 +96,10 @@ def _leaks(
         shingled = materialize(_shingled_items(items, shingle_words))
         index = materialize(_index(shingled, share))
         candidates = materialize(_candidates(texts, index, min_containment, miss_rate))
-        suspects = materialize(texts.join(candidates, "row"))
-        shared = F.array_intersect("shingles", let(_words(), lambda words: _shingles(words, F.col("width"))))
         return keep(
-            lookup(suspects, shingled.select("item", "width", "shingles"), "item", "inner")
-            .select("row", "item.item_id", F.size(shared).alias("n_shared"), F.size("shingles").alias("n_shingles"))
-            .groupBy("row", "item_id", "n_shingles")
-            .agg(F.max("n_shared").cast("bigint").alias("n_shared"))
-            .withColumn("n_shingles", F.col("n_shingles").cast("bigint"))
+            _shared_shingles(texts, shingled, candidates)
+            .groupBy("row", "item.item_id", "n_shingles", (F.col("width") < shingle_words).alias("is_short"))
+            .agg(F.max("n_shared").alias("n_shared"))
             .where(F.col("n_shared") * float(share.denominator) >= F.col("n_shingles") * float(share.numerator))
         )
 
@@ -158,20 +160,22 @@ def _candidates(texts: DataFrame, index: DataFrame, min_containment: float, miss
     if n_hashes <= MAX_BROADCAST_HASHES:
         collisions = signatures.join(F.broadcast(index), "hash")
     else:
-        collisions = lookup(materialize(_maybe_indexed(signatures, index)), index, "hash", "inner")
+        collisions = lookup(materialize(maybe_among(signatures, index, F.col("hash"))), index, "hash", "inner")
     return collisions.where(F.col("rank") < depths[F.col("item_partition")]).select("row", "item").distinct()
 
 
-def _maybe_indexed(signatures: DataFrame, index: DataFrame) -> DataFrame:
-    """All rows whose `hash` is in the index and few others, so that the rest of the corpus is never shuffled.
-
-    They pass a blocked Bloom filter, which is a table of at most `FILTER_CELLS` rows however large the index is.
-    """
-    cell = F.pmod("hash", F.lit(FILTER_CELLS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in FILTER_SHIFTS))
-    cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
-    passes = (cell == F.col("cell")) & (F.col("set_bits").bitwiseAND(bits) == bits)
-    return signatures.join(F.broadcast(cells), passes, "left_semi")
+def _shared_shingles(texts: DataFrame, items: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each candidate's `n_shared` of `n_shingles`. A text is shingled once per width, however many items it holds."""
+    pair = ["row", "item", "width", "n_shingles"]
+    wanted = materialize(lookup(candidates, items.select("item", "width", "shingles"), "item", "inner"))
+    sought = wanted.withColumn("n_shingles", F.size("shingles").cast("bigint")).select(
+        *pair, F.explode("shingles").alias("shingle")
+    )
+    present = join_few(texts, materialize(wanted.select("row", "width").distinct()), "row").select(
+        "row", F.explode(let(_words(), lambda words: _shingles(words, F.col("width")))).alias("shingle")
+    )
+    found = sought.join(maybe_among(present, sought, F.xxhash64("shingle")), ["row", "shingle"], "left_semi")
+    return found.groupBy(pair).agg(F.count("*").alias("n_shared"))
 
 
 def _words() -> Column:

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewright.llm.bloom import join_few
 from ratewright.llm.columns import let, row_key, unused_name
-from ratewright.llm.decontamination import _maybe_indexed
 from ratewright.llm.identifiers import KINDS, find_mentions, matches_of, only_matches, with_offsets
 from ratewright.operators.lookup import lookup
 from ratewright.sizing import is_small
@@ -24,6 +24,8 @@ from ratewright.storage.scratch import materialize, scratch_scope
 
 TERM = r"[\p{L}\p{M}]+"
 STEM_LETTERS = 3
+# A document's terms meet about this many of its entities in one task.
+ENTITIES_PER_PART = 32
 REMOVED = "[REDACTED]"
 SPAN_KINDS = [*KINDS, "term"]
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, replacement: string, covered: bigint>>"
@@ -50,7 +52,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), col
     `column` lists (kind, start, end, replacement) by start, in code points of the original text with the end
     exclusive. It replaces a column of that name. Spans may overlap, and all that they cover is replaced.
     Null and empty texts stay as they are, with no spans. Null ids are allowed. Repeated rows all come back,
-    and count once as evidence against a term. An empty table gives an empty result.
+    and count once as evidence against a term. Spans that tie in their start go in the order of `SPAN_KINDS`, and
+    a term that ties with the threshold is replaced. Texts of any length are read whole. An empty table stays empty.
     """
     key, found = unused_name(docs, "sanitised_row"), unused_name(docs, "found_spans")
     spans = _find_spans(docs.select(row_key().alias("row"), "text"), policy).toDF(key, found)
@@ -96,17 +99,22 @@ def _edits(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> D
 
 
 def _holders(mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """(row, entity, n_entity) for the entities found in `min_documents` or more.
+    """(row, entity, n_entity, spared) for the entities found in `min_documents` or more.
+
+    A term that shares several documents with an entity is met in one of them even if another is skipped. So each
+    entity's most crowded document, such as a directory, is `spared` from pairing it with all its terms.
 
     Entities found in just the same documents are disclosed by the same terms, so one stands for them all.
     A copied list of addresses would otherwise pair every address with every name.
     """
     held = materialize(mentions.select("row", "entity").distinct())
+    spared = F.when(F.lit(policy.min_documents > 1), F.max(F.struct("crowd", "row"))["row"]).alias("spared")
     entities = materialize(
-        held.groupBy("entity")
-        .agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("rows_hash"))
+        held.withColumn("crowd", F.count("*").over(Window.partitionBy("row")))
+        .groupBy("entity")
+        .agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("rows_hash"), spared)
         .where(F.col("n_entity") >= policy.min_documents)
-        .groupBy("n_entity", "rows_hash")
+        .groupBy("n_entity", "rows_hash", "spared")
         .agg(F.min("entity").alias("entity"))
         .drop("rows_hash")
     )
@@ -122,16 +130,27 @@ def _neighbours(texts: DataFrame, holders: DataFrame, n_texts: int, policy: Disc
     """
     n_entity = F.max("n_entity").alias("n_entity")
     could_disclose = _discloses("n_entity", n_texts, policy)
+    is_paired = ~F.col("row").eqNullSafe(F.col("spared"))
+    n_parts = F.ceil(F.count_if(is_paired) / ENTITIES_PER_PART).alias("n_parts")
+    documents = materialize(holders.groupBy("row").agg(n_entity, n_parts))
     used = materialize(
-        _join_texts(texts, materialize(holders.groupBy("row").agg(n_entity)))
+        join_few(texts, documents, "row")
         .withColumns({"passage": _passage(F.col("text")), "terms": F.array_distinct(_terms(F.col("text")))})
-        .select("row", "passage", "n_entity", _with_stems(F.col("terms")).alias("terms"))
-    ).select("row", "passage", "n_entity", F.explode("terms").alias("term"))
+        .select("row", "passage", "n_entity", "n_parts", _with_stems(F.col("terms")).alias("terms"))
+    ).select("row", "passage", "n_entity", "n_parts", F.explode("terms").alias("term"))
 
     tallies = used.groupBy("term").agg(n_entity, F.count("*").alias("n_holders"))
     wanted = materialize(tallies.where(F.col("n_holders") >= policy.min_documents).drop("n_holders"))
     rare = materialize(_document_frequencies(texts, wanted).where(could_disclose).drop("n_entity"))
-    return lookup(used.drop("n_entity"), rare, "term", "inner").distinct().join(holders, "row").where(could_disclose)
+    terms = materialize(lookup(used.drop("n_entity"), rare, "term", "inner").distinct())
+
+    part = F.pmod(F.xxhash64("entity"), "n_parts").alias("part")
+    entities = holders.where(is_paired).join(documents.drop("n_entity"), "row").select(*holders.columns, part)
+    copied = terms.where("n_parts > 0").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    paired = materialize(copied.join(entities, ["row", "part"]).where(could_disclose))
+    asked = paired.where("spared IS NOT NULL").selectExpr("spared AS row", "term", "entity", "n_entity")
+    in_spared = lookup(asked.distinct(), terms, ["row", "term"], "inner", like=asked).drop("n_parts")
+    return paired.select(in_spared.columns).unionByName(in_spared)
 
 
 def _passage(text: Column) -> Column:
@@ -187,20 +206,12 @@ def _term_spans(texts: DataFrame, edits: DataFrame) -> DataFrame:
     edited = only_matches(matches_of(F.col("text"), TERM), lambda word: F.map_contains_key("edits", _fold(word)))
     replacement = F.col("edits")[_fold(F.col("match"))].alias("replacement")
     return with_offsets(
-        _join_texts(texts, edits)
+        join_few(texts, edits, "row")
         .select("row", "edits", F.inline(edited))
         .select("row", F.lit("term").alias("kind"), "number", "match", "gap", replacement)
     )
 
 
-def _join_texts(texts: DataFrame, table: DataFrame) -> DataFrame:
-    """Join on `row`. If `table` is too large to broadcast, a Bloom filter keeps the other texts out of the shuffle."""
-    if not is_small(table):
-        row_hash = F.xxhash64("row").alias("hash")
-        texts = _maybe_indexed(texts.select("*", row_hash), table.select(row_hash)).drop("hash")
-    return texts.join(table, "row")
-
-
 def _fold(text: Column) -> Column:
     """Lower case with one form of sigma, so that a word folds the same alone and inside a text."""
     return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))

@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from ratewright.llm import decontamination
+from ratewright.llm import bloom, decontamination
 from ratewright.llm.decontamination import GROWTH, decontaminate, find_leaks, signature_depth
 from ratewright.llm.queries import benchmark_leaks
 from ratewright.sizing import local_frame
@@ -30,7 +30,7 @@ def brute_force(docs, items):
         for item, own in wanted.items():
             shared = len(own & present[widths[item]])
             if 5 * shared >= 4 * len(own):
-                leaks[doc_id, item[0], shared, len(own), shared / len(own)] = 1
+                leaks[doc_id, item[0], shared, len(own), shared / len(own), widths[item] < 5] = 1
     return leaks
 
 
@@ -63,7 +63,7 @@ def planted():
 
 def test_leaks_equal_brute_force(spark, planted):
     docs, items = planted
-    found = find_leaks(docs_frame(spark, docs, "row", "item", "hash"), items_frame(spark, items))
+    found = find_leaks(docs_frame(spark, docs, "row", "item", "hash", "_cell", "meta.url"), items_frame(spark, items))
     assert bag(found) == brute_force(docs, items)
 
 
@@ -75,8 +75,8 @@ def test_an_index_too_large_to_broadcast_finds_the_same(spark, planted, as_if_la
 
 def test_a_large_index_shuffles_only_the_hashes_that_may_match(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", 0)
-    monkeypatch.setattr(decontamination, "FILTER_CELLS", 2**9)
-    passed = counted_rows(monkeypatch, "_maybe_indexed")
+    monkeypatch.setattr(bloom, "FILTER_CELLS", 2**9)
+    passed = counted_rows(monkeypatch, "maybe_among")
     rng = random.Random(2)
     items = [(number, " ".join(nonsense(rng, 24))) for number in range(100)]
     docs = [(number, f"{' '.join(nonsense(rng, 10_000))} {items[number][1]}") for number in range(5)]
@@ -109,6 +109,19 @@ def test_only_the_leaking_rows_are_removed(spark):
     assert bag(kept) == {(1, "clean", "extra"): 1, (None, None, "extra"): 1}
 
 
+def test_a_one_word_item_drops_no_document_unless_asked_to(spark):
+    docs, items = docs_frame(spark, [(1, "the cat"), (2, "a dog")]), items_frame(spark, [(0, "The")])
+    assert decontaminate(docs, items).count() == 2
+    assert decontaminate(docs, items, drop_for_short_items=True).collect() == [(2, "a dog")]
+
+
+def test_one_page_with_a_whole_benchmark(spark):
+    rng = random.Random(4)
+    items = [(number, " ".join(nonsense(rng, 24))) for number in range(5000)]
+    page = docs_frame(spark, [(1, " ".join(text for _, text in items[1:]))])
+    assert bag(find_leaks(page, items_frame(spark, items))) == {(1, key, 20, 20, 1.0, False): 1 for key, _ in items[1:]}
+
+
 def test_empty_tables(spark):
     assert find_leaks(docs_frame(spark, []), items_frame(spark, [(0, "some item")])).isEmpty()
     assert decontaminate(docs_frame(spark, [(1, "text")]), items_frame(spark, [])).count() == 1

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from ratewright.llm import sanitisation
 from ratewright.llm.queries import personal_data_spans
 from ratewright.llm.sanitisation import DisclosurePolicy, sanitise
 from tests.llm.support import docs_frame, nonsense
@@ -88,8 +89,9 @@ def test_a_name_counts_wherever_it_stands_in_the_document(spark):
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_term_spans_equal_a_plain_count_over_whole_documents(spark, request, large):
+def test_term_spans_equal_a_plain_count_over_whole_documents(spark, request, monkeypatch, large):
     if large:
+        monkeypatch.setattr(sanitisation, "ENTITIES_PER_PART", 1)
         request.getfixturevalue("as_if_large")
     rng = random.Random(4)
     docs = [["filler"] * 40 for _ in range(300)]
@@ -121,6 +123,19 @@ def test_term_spans_equal_a_plain_count_over_whole_documents(spark, request, lar
         assert [(span.start, span.end) for span in row.spans if span.kind == "term"] == expected
 
 
+def test_a_directory_does_not_pair_all_its_names_with_all_its_addresses(spark, monkeypatch):
+    n_pairs, judge = [], sanitisation._disclosing_terms
+    monkeypatch.setattr(
+        sanitisation, "_disclosing_terms", lambda pairs, *rest: n_pairs.append(pairs.count()) or judge(pairs, *rest)
+    )
+    names = nonsense(random.Random(5), 5000)
+    entries = [f"{name} 10.0.{number // 256}.{number % 256}" for number, name in enumerate(names)]
+    rows = sanitise(docs_frame(spark, enumerate([", ".join(entries), *entries]))).collect()
+    assert n_pairs[0] <= 4 * len(names) and len(rows) == 1 + len(names)
+    for row in rows:
+        assert [span.kind for span in row.spans] == ["term", "ip"] * (1 if row.doc_id else len(names))
+
+
 def test_odd_rows_all_come_back(spark):
     cases = [
         (1, None, None),
