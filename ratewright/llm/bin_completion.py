@@ -3,17 +3,21 @@
 Best-fit decreasing gives the first incumbent. The search then fills one bin at a time around the largest
 length left, trying its undominated fillings from the fullest down. A branch ends when its waste no longer
 allows one bin fewer than the incumbent. The number of fillings tried per bin doubles from pass to pass,
-until the packing is proven optimal or the steps are spent. Steps are counted, not timed, so a task that is
-run again gives the same packing.
+until the packing is proven optimal, the steps are spent or the passes stop saving bins. Steps are counted, not
+timed, so a task that is run again gives the same packing.
 """
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, islice
 
+import numpy as np
+
 Bin = tuple[int, ...]
 # The search is given its steps for each bin that it might save, up to this many.
 MAX_BINS_AT_STAKE = 16
+# The lower bound rounds lengths to halves of a bin, to thirds and so on, up to this many parts.
+FINEST_ROUNDING = 20
 
 
 def pack_lengths(lengths: Sequence[int], capacity: int, steps_per_bin: int) -> list[Bin]:
@@ -23,6 +27,7 @@ def pack_lengths(lengths: Sequence[int], capacity: int, steps_per_bin: int) -> l
     search = _Search(sorted(lengths), capacity, steps_per_bin)
     breadth = 1
     while not search.finished() and search.run(breadth):
+        search.await_next_saving()
         breadth *= 2
     return search.incumbent
 
@@ -43,7 +48,20 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[Bin]:
 
 
 def fewest_bins(ascending: list[int], capacity: int) -> int:
-    """A lower bound from wasted space: the room beside a length over half a bin can only take what fits there."""
+    """A number of bins that no packing can go below."""
+    return max(_bins_with_waste(ascending, capacity), _bins_after_rounding(ascending, capacity))
+
+
+def _bins_after_rounding(lengths: list[int], capacity: int) -> int:
+    """If a length over j/(k + 1) of a bin counts as j/k, no bin holds more than 1 (Fekete and Schepers, 2001)."""
+    distinct, counts = np.unique(np.array(lengths, np.int64), return_counts=True)
+    parts = np.arange(1, FINEST_ROUNDING)
+    rounded = (np.outer(parts + 1, distinct) - 1) // capacity
+    return int((-(-(rounded @ counts) // parts)).max())
+
+
+def _bins_with_waste(ascending: list[int], capacity: int) -> int:
+    """The room beside a length over half a bin can only take what fits there."""
     totals = [0, *accumulate(ascending)]
     room_so_far = waste = 0
     for length in reversed(ascending[bisect_right(ascending, capacity // 2) :]):
@@ -60,6 +78,13 @@ class _Search:
         self._capacity = capacity
         self._floor = fewest_bins(ascending, capacity)
         self._steps = steps_per_bin * min(len(self.incumbent) - self._floor, MAX_BINS_AT_STAKE)
+        self._patience, self._withheld = steps_per_bin, 0
+
+    def await_next_saving(self) -> None:
+        """Allow only the steps for one bin. The others are withheld until that bin is saved."""
+        left = self._steps + self._withheld
+        self._steps = min(left, self._patience)
+        self._withheld = left - self._steps
 
     def finished(self) -> bool:
         return len(self.incumbent) <= self._floor or self._steps <= 0
@@ -73,6 +98,7 @@ class _Search:
         while not self.finished():
             if not left and len(filled) < len(self.incumbent):
                 self.incumbent = list(filled)
+                self.await_next_saving()
             allowed_waste = (len(self.incumbent) - 1) * self._capacity - self._total - waste
             options = list(islice(self._completions(left, allowed_waste), breadth))
             narrowed |= len(options) == breadth

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from ratewright.llm.bin_completion import pack_lengths
-from ratewright.llm.columns import text_or_empty, unused_name
+from ratewright.llm.columns import text_or_empty
 from ratewright.llm.tokens import ENCODING_SLICE_BYTES, TokenEncoder
 from ratewright.llm.words import offsets_of, text_slices
 from ratewright.operators.salting import TICKET, with_ticket
@@ -88,12 +88,14 @@ def pack_pieces(
 
     The least filled sequences of every `GROUPS_PER_MERGE` groups then form a new group and are packed again,
     until one group is left. No pass adds a sequence. All passes but the last are run at once and written to
-    scratch space, from which the result is read.
+    scratch space, from which the result is read. Pieces that tie in length are placed in the order of their other
+    columns, so a task that is run again places them alike.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    group_id, is_open = unused_name(pieces, "group_id"), unused_name(pieces, "is_open")
+    names = pieces.drop("sequence_id", "offset").columns
+    # The other columns travel under their numbers, so that no name can clash or be misread as a path.
+    pieces = pieces.drop("sequence_id", "offset").toDF(*[n if n == "length" else f"c{k}" for k, n in enumerate(names)])
     schema = StructType(list(pieces.schema.toNullable())).add("sequence_id", LongType()).add("offset", LongType())
-    schema.add(is_open, BooleanType())
+    schema.add("is_open", BooleanType())
     carried = pieces.columns
 
     def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
@@ -116,19 +118,19 @@ def pack_pieces(
         return pa.Table.from_batches(placed.to_batches(PIECES_PER_BATCH))
 
     def pack_groups(grouped: DataFrame, count: int) -> DataFrame:
-        dealt = grouped.repartitionById(min(count, shuffle_partitions(grouped.sparkSession)), group_id)
-        return dealt.groupBy(group_id).applyInArrow(pack, schema)
+        dealt = grouped.repartitionById(min(count, shuffle_partitions(grouped.sparkSession)), "group_id")
+        return dealt.groupBy("group_id").applyInArrow(pack, schema)
 
-    hashed = with_ticket(pieces).withColumn(group_id, F.pmod(TICKET, F.lit(n_groups))).drop(TICKET)
+    hashed = with_ticket(pieces).withColumn("group_id", F.pmod(TICKET, F.lit(n_groups))).drop(TICKET)
     latest, closed, merged = pack_groups(hashed, n_groups), [], 1
     while merged < n_groups:
         merged *= GROUPS_PER_MERGE
         stored = materialize(latest)
-        closed.append(stored.where(~F.col(is_open)))
+        closed.append(stored.where(~F.col("is_open")))
         # A sequence's id tells the group that it was first made in.
-        regrouped = stored.where(is_open).withColumn(group_id, (F.col("sequence_id") % n_groups / merged).cast("int"))
+        regrouped = stored.where("is_open").withColumn("group_id", (F.col("sequence_id") % n_groups / merged).cast("int"))
         latest = pack_groups(regrouped, math.ceil(n_groups / merged))
-    return reduce(DataFrame.unionByName, closed, latest).drop(is_open)
+    return reduce(DataFrame.unionByName, closed, latest).drop("is_open").toDF(*names, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ratewright.llm import bin_completion
 from ratewright.llm.bin_completion import best_fit_decreasing, fewest_bins, pack_lengths
 from ratewright.llm.packing import assemble_sequences, cut_pieces, pack_pieces, packing_plan
 from ratewright.llm.queries import packed_sequences
@@ -64,6 +65,18 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
     assert pack_lengths(lengths, 100, 0) == best_fit_decreasing(lengths, 100)
 
 
+def test_the_bound_sees_that_four_lengths_over_a_quarter_never_share_a_bin():
+    assert fewest_bins([26] * 300, 100) == 100
+
+
+def test_a_search_that_saves_nothing_gives_up_after_the_steps_for_one_bin(monkeypatch):
+    searches, search = [], bin_completion._Search
+    monkeypatch.setattr(bin_completion, "_Search", lambda *given: searches.append(search(*given)) or searches[0])
+    lengths = random.Random(1).choices(range(500, 1100), k=600)
+    assert len(pack_lengths(lengths, 2048, 100_000)) > fewest_bins(sorted(lengths), 2048) + 5
+    assert searches[0]._withheld > 3 * 100_000
+
+
 def test_a_length_that_fits_no_bin_is_refused():
     with pytest.raises(ValueError, match="between 1 and 10"):
         pack_lengths([11], 10, 100)
@@ -84,8 +97,9 @@ def test_sequences_hold_every_token_of_odd_rows(spark, encoder, library_ids):
 @pytest.mark.parametrize(("n_groups", "n_pieces", "capacity"), [(8, 30_000, 2048), (40, 3000, 256), (40, 50, 2048)])
 def test_what_the_groups_leave_part_empty_is_packed_together(spark, n_groups, n_pieces, capacity):
     rng = random.Random(1)
-    rows = [(doc_id, rng.randint(1, 19), "a", "b") for doc_id in range(n_pieces)]
-    pieces = local_frame(spark, rows, "doc_id bigint, length bigint, group_id string, is_open string")
+    rows = [(doc_id, rng.randint(1, 19), "a", "b", 3, 4) for doc_id in range(n_pieces)]
+    clashing = "group_id string, is_open string, _ticket int, `meta.year` int"
+    pieces = local_frame(spark, rows, f"doc_id bigint, length bigint, {clashing}")
     placed = pack_pieces(pieces, n_groups, capacity).collect()
     assert sorted(piece[:-2] for piece in placed) == rows
     assert len(sequences_of(placed, capacity)) == math.ceil(sum(piece.length for piece in placed) / capacity)
