@@ -25,7 +25,6 @@ LEVEL = 5
 PADDING = bytes(32)
 
 COMMON_WORDS = 256
-MAX_TELLING_WORDS = 4096
 # A word tells a class if it is this many times as frequent there, at this log-likelihood ratio (p = 1e-5).
 MIN_RATE_RATIO = 8
 MIN_G_STATISTIC = 19.5
@@ -152,7 +151,7 @@ def _telling(counts: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
     significant = np.flatnonzero(g_statistic >= MIN_G_STATISTIC)
     ranked = significant[np.argsort(-g_statistic[significant], kind="stable")]
     rates = counts[:, ranked] / totals[:, None]
-    return [ranked[rates[side] >= MIN_RATE_RATIO * rates[1 - side]][:MAX_TELLING_WORDS] for side in (0, 1)]
+    return [ranked[rates[side] >= MIN_RATE_RATIO * rates[1 - side]] for side in (0, 1)]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

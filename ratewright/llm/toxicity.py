@@ -30,7 +30,7 @@ TOXIC_FROM = 0.5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries and their calibration. It is a few hundred kilobytes at most, and travels with each task."""
+    """Two dictionaries and their calibration. It has a code per telling word of the sample, and travels with tasks."""
 
     dictionaries: DictionaryPair
     threshold: float

@@ -1,13 +1,19 @@
+import math
 import random
+import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
+import zstandard
 
 from ratewright.llm.compression import CodedTexts
 from ratewright.llm.queries import toxicity_scores, training_labels
 from ratewright.llm.toxicity import fit_toxicity
+from ratewright.llm.words import mix
 from ratewright.sizing import local_frame
 from tests.llm.support import docs_frame, nonsense
 from tests.support import bag
@@ -44,6 +50,28 @@ def model(training):
     return fit_toxicity(*training)
 
 
+def plain_score(model, text):
+    def code(word):
+        stem, whole = (np.array([xxhash.xxh3_64_intdigest(part)], np.uint64) for part in (word[:5], word))
+        return mix(stem).tobytes() + whole.tobytes()
+
+    def size(window, content):
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(5, dictionary).compress(b"".join([bytes(32), *window, bytes(32)])))
+
+    codes, (toxic, ordinary) = [code(word) for word in re.findall("[a-z0-9]+", text.lower())], model.dictionaries
+    windows = [codes[start : start + 48] for start in range(0, len(codes), 48)]
+    gains = [size(window, ordinary) - size(window, toxic) - model.threshold * len(window) for window in windows]
+    evidence = max(sum(gains[start:stop]) for stop in range(len(gains) + 1) for start in range(stop + 1))
+    return 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(evidence)))
+
+
+def test_scores_equal_a_plain_comparison_of_every_stretch_of_windows(model):
+    rng = random.Random(5)
+    texts = [made_up_text(rng, length, insults).title() for length in (0, 1, 47, 48, 700) for insults in (0, 1, 6)]
+    assert model.probabilities(pa.array(texts)) == pytest.approx([plain_score(model, text) for text in texts])
+
+
 def test_unseen_texts_are_classified(model):
     rng = random.Random(2)
     scores = model.probabilities(pa.array([made_up_text(rng, 200, insults) for insults in [0, 5] * 100]))
