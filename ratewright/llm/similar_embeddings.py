@@ -5,8 +5,8 @@ line if it lies in a window centred on the query. A pair at the threshold collid
 probability, so its count is binomial, and the count that keeps the wanted recall can be computed. Pairs
 that reach it are verified by their exact cosine.
 
-The counting runs in bounded tiles. A large label is first routed into cells by the signs of further
-projections, several times over, so that its work grows far more slowly than its number of pairs.
+A window holds about a third of all unrelated vectors, so counting alone is quadratic. It therefore runs within
+cells of bounded expected size, into which a label is routed by the signs of further projections, several times over.
 """
 
 import math
@@ -31,21 +31,20 @@ WINDOW_SIGMAS = 1.5
 PAIRS_PER_STRIP = 2**18
 VECTORS_PER_BLOCK = 2048
 VALUES_PER_BLOCK = 2**20
-# With fewer sign bits than this, the repeated routings would cost more than the cells save.
-MIN_ROUTING_BITS = 5
 
 
 @dataclass(frozen=True)
 class CollisionSearch:
     """The cosine that links two vectors, and the chance of missing a pair that has exactly that cosine.
 
-    Half of `miss_rate` is allowed to the collision count and half to the routing into cells of `cell_vectors`.
+    Half of `miss_rate` is allowed to the collision count and half to the routing into cells of `cell_vectors`,
+    whatever the size of a label. With `math.inf` nothing is routed, and the collisions of all pairs are counted.
     """
 
     min_cosine: float = 0.93
     miss_rate: float = 1e-4
     n_projections: int = 48
-    cell_vectors: int = 512
+    cell_vectors: float = 512
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -70,8 +69,7 @@ class CollisionSearch:
 
     def routing_bits(self, n_vectors: np.ndarray) -> np.ndarray:
         """How many signs name a cell in labels of these sizes."""
-        bits = np.floor(np.log2(n_vectors / self.cell_vectors)).astype(np.int64)
-        return np.where(bits >= MIN_ROUTING_BITS, bits, 0)
+        return np.floor(np.log2(np.maximum(n_vectors / self.cell_vectors, 1))).astype(np.int64)
 
     def cells(self, vectors: np.ndarray, bits: int) -> np.ndarray:
         """For each vector its cell in every routing. Cells of different routings have different numbers."""
