@@ -7,18 +7,19 @@ result is that of confirming every pair that shares a band.
 """
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.columns import first_of_each, text_or_empty, unused_name
 from ratewright.llm.components import LINKS, connected_components, contract
 from ratewright.llm.odd_sketches import FINGERPRINT, Sketcher
 from ratewright.llm.tiles import PLACEMENT, Tile, cut_into_tiles, map_tiles
-from ratewright.llm.words import text_slices
+from ratewright.llm.words import hash_strings, text_slices
 from ratewright.operators.lookup import lookup
 from ratewright.storage.scratch import materialize, scratch_scope
 
@@ -26,6 +27,7 @@ from ratewright.storage.scratch import materialize, scratch_scope
 SKETCHES_PER_BLOCK = 2**9
 TEXT_BYTES_PER_BLOCK = 2**21
 PAIRS_PER_STRIP = 2**16
+MEMBERS_PER_LANE = 64
 SUSPECT_COLUMNS = ["pivot", "doc_id", "component", *PLACEMENT]
 
 
@@ -35,7 +37,8 @@ def near_duplicate_groups(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> D
     `component_id` is the smallest id that a chain of near duplicates reaches, and `kept` marks that document.
     A null text or one without words has no shingles and links with nothing. Rows that share an id are one
     document, which links through any of their texts. Rows without an id are left out, other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. Texts of any length are compared whole, and a pair that ties with
+    the threshold links.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(
         docs["doc_id"].cast("bigint"), F.xxhash64("text").alias("text_hash"), text_or_empty().alias("text")
@@ -80,14 +83,21 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _bucket_members(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """The sets that share a band with another, with their text and the `pivots` of their buckets, band by band."""
+    """The sets that share a band with another, with their text and the `pivots` of their buckets, band by band.
+
+    `lanes` tells, per pivot, over how many tasks the largest bucket that the set shares with it is spread.
+    """
     banded = sets.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    pivot_of = F.map_from_entries(F.collect_set(F.struct("band", "pivot"))).alias("pivot_of")
+    bucket = F.struct("pivot", F.ceil(F.col("size") / MEMBERS_PER_LANE).alias("n_lanes"))
+    buckets = F.map_from_entries(F.collect_set(F.struct("band", bucket))).alias("buckets")
+    lanes = """transform(array_distinct(map_values(buckets).pivot),
+        pivot -> array_max(filter(map_values(buckets), bucket -> bucket.pivot = pivot)))"""
     members = materialize(
-        sets.join(lookup(banded, shared, "band", "inner").groupBy("doc_id").agg(pivot_of), "doc_id")
-        .withColumn("pivots", F.expr("transform(bands, band -> coalesce(pivot_of[band], doc_id))"))
-        .drop("digest", "pivot_of")
+        sets.join(lookup(banded, shared, "band", "inner").groupBy("doc_id").agg(buckets), "doc_id")
+        .withColumn("pivots", F.expr("transform(bands, band -> coalesce(buckets[band].pivot, doc_id))"))
+        .withColumn("lanes", F.expr(lanes))
+        .drop("digest", "buckets")
     )
     row = ["doc_id", "text_hash"]
     share = F.greatest(F.lit(1 / SKETCHES_PER_BLOCK), F.octet_length("text") / TEXT_BYTES_PER_BLOCK)
@@ -95,12 +105,23 @@ def _bucket_members(texts: DataFrame, sets: DataFrame) -> DataFrame:
     return with_texts.withColumn("block_share", F.least(share, F.lit(1.0))).drop("text_hash")
 
 
-def _each_pivot() -> Column:
-    return F.explode(F.array_except("pivots", F.array("doc_id"))).alias("pivot")
+def _to_each_pivot(members: DataFrame, *columns: str) -> DataFrame:
+    """The `columns` once per `pivot` that a document has, with the `lane` in which it meets that pivot."""
+    repeated = members.select("doc_id", *columns, F.inline("lanes")).where("pivot != doc_id")
+    return repeated.withColumn("lane", F.pmod(F.xxhash64("doc_id"), "n_lanes"))
+
+
+def _join_by_lane(members: DataFrame, of_pivots: DataFrame) -> DataFrame:
+    """Join to a table with one row per `pivot`, which is copied to each of its `n_lanes`."""
+    copies = of_pivots.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))).drop("n_lanes")
+    return members.join(copies, ["pivot", "lane"])
 
 
 def _pivot_links(involved: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The confirmed links between documents and the smallest member of each of their buckets."""
+    """The confirmed links between documents and the smallest member of each of their buckets.
+
+    Texts are fetched only for the pairs that pass the screen, and a pivot's text travels once per lane.
+    """
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle_set = lru_cache(maxsize=8)(sketcher.shingle_set)
@@ -109,13 +130,16 @@ def _pivot_links(involved: DataFrame, sketcher: Sketcher) -> DataFrame:
             confirmed = [sketcher.similar(shingle_set(one), shingle_set(other)) for one, other in pairs]
             yield pa.record_batch({"node": batch["doc_id"], "parent": batch["pivot"]}).filter(pa.array(confirmed))
 
-    proposed = involved.select("doc_id", "sketch", _each_pivot())
-    pivots = involved.selectExpr("doc_id AS pivot", "sketch AS pivot_sketch", "text AS pivot_text")
+    pivots = involved.select("*", F.inline("lanes")).where("pivot = doc_id")
+    sketches, texts = (pivots.selectExpr("pivot", "n_lanes", f"{name} AS pivot_{name}") for name in ("sketch", "text"))
     differing = F.zip_with("sketch", "pivot_sketch", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
-    return (
-        lookup(proposed, pivots, "pivot", "inner")
+    screened = (
+        _join_by_lane(_to_each_pivot(involved, "sketch"), sketches)
         .where(F.aggregate(differing, F.lit(0), lambda total, bits: total + bits) <= sketcher.max_odd_bits)
         .join(involved.select("doc_id", "text"), "doc_id")
+    )
+    return (
+        _join_by_lane(screened, texts)
         .select("doc_id", "pivot", "text", "pivot_text")
         .mapInArrow(lambda batches: contract(confirm(batches)), LINKS)
     )
@@ -127,22 +151,61 @@ def _remaining_links(involved: DataFrame, components: DataFrame, sketcher: Sketc
     The buckets of one pivot hold mostly the same documents, so they are searched as one group. Each of its
     tiles is visited twice: with the sketches of all its rows, then with the texts of the suspects among them.
     """
-    members = involved.select("doc_id", "block_share", _each_pivot())
-    mixed_groups = (
-        _labelled(members, components)
-        .groupBy("pivot", "component")
-        .agg(F.sum("block_share").alias("blocks"))
-        .groupBy("pivot")
-        .agg(F.max(F.struct("blocks", "component")).alias("largest"), F.sum("blocks").alias("blocks"))
-        .where("largest.blocks < blocks")
-    )
-    rows = lookup(members, mixed_groups, "pivot", "inner").join(_labelled(involved.drop("text"), components), "doc_id")
+    labelled = _labelled(involved, components)
+    members = _to_each_pivot(labelled, "component", "block_share")
+    groups = materialize(_mixed_groups(members))
+    # Tiles grow with the square of what lies outside a group's largest component.
+    sprawling = groups.where("blocks - largest.blocks > 1")
+    if not sprawling.isEmpty():
+        crowd = labelled.join(_join_by_lane(members, sprawling), "doc_id", "left_semi")
+        members = members.join(materialize(_loners(crowd, sketcher)), "doc_id", "left")
+        in_crowds = _join_by_lane(members, groups).where("is_loner IS NULL OR blocks - largest.blocks <= 1")
+        members = materialize(in_crowds.drop("is_loner", "blocks", "largest"))
+        groups = _mixed_groups(members)
+
+    rows = _join_by_lane(members, groups).join(involved.drop("text", "lanes"), "doc_id").drop("block_share")
     is_settled = F.col("component") == F.col("largest.component")
-    tiled = cut_into_tiles(rows.drop("block_share"), "doc_id", F.col("blocks"), is_settled, F.col("largest.blocks"))
+    tiled = cut_into_tiles(rows, "doc_id", F.col("blocks"), is_settled, F.col("largest.blocks"))
 
     suspect_schema = ", ".join(f"{name} bigint" for name in SUSPECT_COLUMNS)
     suspects = map_tiles(tiled, ["pivot"], "doc_id", partial(_screen_tile, sketcher), suspect_schema)
-    return map_tiles(suspects.join(involved, "doc_id"), ["pivot"], "doc_id", partial(_confirm_tile, sketcher), LINKS)
+    with_texts = suspects.join(involved.drop("lanes"), "doc_id")
+    return map_tiles(with_texts, ["pivot"], "doc_id", partial(_confirm_tile, sketcher), LINKS)
+
+
+def _mixed_groups(members: DataFrame) -> DataFrame:
+    """The pivots whose members are in several components, with the `blocks` that all and the `largest` fill."""
+    totals = F.sum("block_share").alias("blocks"), F.max("n_lanes").alias("n_lanes")
+    return (
+        members.groupBy("pivot", "component")
+        .agg(*totals)
+        .withColumn("block_share", F.col("blocks"))
+        .groupBy("pivot")
+        .agg(F.max(F.struct("blocks", "component")).alias("largest"), *totals)
+        .where("largest.blocks < blocks")
+    )
+
+
+def _loners(crowd: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The documents that share too few shingles with all other components together to be similar to any one text.
+
+    Pages from one template fill a bucket without being duplicates. This takes them out in linear time. A clash of
+    hashes can only keep a document in.
+    """
+
+    def hashed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = pa.array(map(sketcher.shingle_set, batch["text"].to_pylist()), pa.list_(pa.binary()))
+            hashes = pa.ListArray.from_arrays(sets.offsets, hash_strings(sets.values).view(np.int64))
+            yield batch.drop_columns("text").append_column("shingles", hashes)
+
+    schema = "doc_id bigint, component bigint, shingles array<bigint>"
+    sets = materialize(crowd.select("doc_id", "component", "text").mapInArrow(hashed_sets, schema))
+    held = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared")).where("shared")
+    share = Fraction(str(sketcher.threshold))
+    is_loner = F.count("shared") * float(share.denominator) < F.count("*") * float(share.numerator)
+    return lookup(held, shared, "shingle").groupBy("doc_id").agg(is_loner.alias("is_loner")).where("is_loner")
 
 
 def _plausible_pairs(sketcher: Sketcher, tile: Tile, components: np.ndarray) -> Iterator[np.ndarray]:

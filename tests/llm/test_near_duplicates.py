@@ -62,6 +62,7 @@ def test_components_of_chains_and_hubs_spread_over_tasks(spark, as_if_large, mon
 
 def test_groups_around_the_threshold_equal_brute_force_in_small_tiles(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SKETCHES_PER_BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "MEMBERS_PER_LANE", 5)
     rng = random.Random(3)
     hot, loose, sliding = nonsense(rng, 100), nonsense(rng, 100), nonsense(rng, 400)
     word_lists = [edited(rng, hot, rng.choice([0, 1, 1, 6])) for _ in range(120)]
@@ -74,6 +75,22 @@ def test_groups_around_the_threshold_equal_brute_force_in_small_tiles(spark, as_
     ) == brute_force(texts, 2)
 
 
+def test_pages_from_one_template_stay_out_of_the_tiles(spark, monkeypatch):
+    tiled, cut = [], near_duplicates.cut_into_tiles
+    monkeypatch.setattr(near_duplicates, "SKETCHES_PER_BLOCK", 16)
+    monkeypatch.setattr(
+        near_duplicates, "cut_into_tiles", lambda *given: tiled.append(cut(*given).count()) or cut(*given)
+    )
+    rng = random.Random(5)
+    template = nonsense(rng, 80)
+    pages = [template + nonsense(rng, 20) for _ in range(900)]
+    # Copies of some pages, and pages with so little of their own that the template links them.
+    pages += [edited(rng, page, 2) for page in pages[::30]] + [template + nonsense(rng, size) for size in range(5, 14)]
+    texts = dict(enumerate(map(" ".join, pages)))
+    found = near_duplicate_groups(docs_frame(spark, texts.items()), Sketcher(shingle_words=2))
+    assert bag(found) == brute_force(texts, 2) and tiled[0] < len(pages) / 2
+
+
 def test_odd_texts(spark):
     rng = random.Random(4)
     long = nonsense(rng, 100_000)
