@@ -1,27 +1,43 @@
-"""The wordings that the license scan looks for by default: customary notices and the short public license texts."""
+"""The wordings that the license scan looks for by default.
+
+They are the customary notices and tags, the short public license texts, and the openings of the long ones.
+"""
 
 from typing import NamedTuple
 
+# What a text is under if it reserves all rights and grants none.
+RESERVED = "LicenseRef-Proprietary"
+
 
 class Template(NamedTuple):
-    """A wording of the license with this SPDX id. A match must include every one of the `key_words`."""
+    """A wording of the license with this SPDX id.
+
+    `key_phrases` are parts of the `text`, separated by `|`, that a match must have with no word missing or inserted.
+    They tell a license from its relatives.
+    """
 
     license: str
-    key_words: str
+    key_phrases: str
     text: str
 
 
 GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
 later version."""
-# SPDX id, name and version of the GNU licenses.
+# SPDX id, name, version and date of the GNU licenses.
 GNU_LICENSES = [
-    ("GPL-2.0", "General Public License", "2"),
-    ("GPL-3.0", "General Public License", "3"),
-    ("LGPL-2.1", "Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "Lesser General Public License", "3"),
-    ("AGPL-3.0", "Affero General Public License", "3"),
+    ("GPL-1.0", "General Public License", "1", "February 1989"),
+    ("GPL-2.0", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
+    ("GFDL-1.2", "Free Documentation License", "1.2", "November 2002"),
+    ("GFDL-1.3", "Free Documentation License", "1.3", "3 November 2008"),
 ]
+GNU_DOCUMENT_NOTICE = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+GNU {name}, Version {version} or any later version published by the Free Software Foundation"""
 # Short and long names of the Creative Commons licenses.
 CREATIVE_COMMONS = [
     ("BY", "Attribution"),
@@ -53,31 +69,47 @@ or promote products derived from this software without specific prior written pe
 ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 MOZILLA_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+MOZILLA_1_HEADER = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+you may not use this file except in compliance with the License."""
+ARTISTIC_OPENING = """The "Artistic License". Preamble. The intent of this document is to state the conditions under
+which a Package may be copied, such that the Copyright Holder maintains some semblance of artistic control over the
+development of the package"""
 
-TEMPLATES = [
-    Template("Apache-2.0", "Apache 2", "Licensed under the Apache License, Version 2.0"),
-    Template("Apache-2.0", "Apache 2", APACHE_HEADER),
-    Template("MIT", "MIT", "Released under the MIT License"),
-    Template("MIT", "MIT", "Licensed under the MIT License"),
+WORDINGS = [
+    Template("Apache-2.0", "", "Licensed under the Apache License, Version 2.0"),
+    Template("Apache-2.0", "Apache License, Version 2.0", APACHE_HEADER),
+    Template("Apache-2.0", "", "Apache License Version 2.0, January 2004"),
+    Template("MIT", "", "Released under the MIT License"),
+    Template("MIT", "", "Licensed under the MIT License"),
     Template("MIT", "", MIT_GRANT),
     Template("BSD-2-Clause", "", BSD_TWO_CLAUSES),
     Template("BSD-3-Clause", "endorse", f"{BSD_TWO_CLAUSES} {BSD_THIRD_CLAUSE}"),
     Template("ISC", "", ISC_GRANT),
-    Template("MPL-2.0", "Mozilla 2", MOZILLA_HEADER),
-    Template("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
-    Template("CC0-1.0", "CC0", "CC0 1.0 Universal"),
-    Template("LicenseRef-Proprietary", "", "All rights reserved"),
+    Template("MPL-1.1", "Mozilla Public License Version 1.1", MOZILLA_1_HEADER),
+    Template("MPL-1.1", "", "Mozilla Public License Version 1.1. 1. Definitions"),
+    Template("MPL-2.0", "Mozilla Public License|2.0", MOZILLA_HEADER),
+    Template("MPL-2.0", "", "Mozilla Public License Version 2.0. 1. Definitions"),
+    Template("Artistic-1.0", "Artistic License", ARTISTIC_OPENING),
+    Template("Unlicense", "", "This is free and unencumbered software released into the public domain."),
+    Template("CC0-1.0", "", "CC0 1.0 Universal"),
     *[
-        Template(spdx_id, f"{name} {version}", wording.format(name=name, version=version))
-        for spdx_id, name, version in GNU_LICENSES
-        for wording in ("licensed under the GNU {name}, version {version}", GNU_NOTICE)
+        Template(spdx_id, f"GNU {name}|version {version}", wording.format(name=name, version=version, date=date))
+        for spdx_id, name, version, date in GNU_LICENSES
+        for wording in (
+            "licensed under the GNU {name}, version {version}",
+            "GNU {name} Version {version}, {date}",
+            GNU_DOCUMENT_NOTICE if spdx_id.startswith("GFDL") else GNU_NOTICE,
+        )
     ],
     *[
-        Template(f"CC-{short}-4.0", f"{name} 4", wording)
+        Template(f"CC-{short}-4.0", "", wording)
         for short, long in CREATIVE_COMMONS
-        for name, wording in [
-            (short, f"Licensed under CC {short} 4.0"),
-            (long, f"licensed under a Creative Commons {long} 4.0 International License"),
-        ]
+        for wording in (f"Licensed under CC {short} 4.0", f"under a Creative Commons {long} 4.0 International")
     ],
 ]
+
+TEMPLATES = [
+    *WORDINGS,
+    *[Template(name, "", f"SPDX-License-Identifier: {name}") for name in sorted({one.license for one in WORDINGS})],
+    Template(RESERVED, "", "All rights reserved"),
+]

@@ -19,13 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratewright.llm.columns import text_or_empty
-from ratewright.llm.license_templates import TEMPLATES, Template
+from ratewright.llm.license_templates import RESERVED, TEMPLATES, Template
 from ratewright.llm.patience import Pair, align
 from ratewright.llm.words import split_alphanumeric, text_slices
 
 MIN_COVERAGE = 0.8
 # A match may be this many times as long as its template, for inserted names, numbering and markup.
 MAX_STRETCH = 1.5
+# A wording of up to this many words must stand word for word, since less than all of it is a mere mention.
+MAX_NOTICE_WORDS = 12
 WORD = r"[^\W_]+"
 SCHEMA = "doc_id bigint, matches array<struct<license: string, coverage: double, start: bigint, end: bigint>>"
 
@@ -46,9 +48,11 @@ def scan_licenses(
     """One row per row of `docs`: doc_id and `matches`, a list of (license, coverage, start, end) by start.
 
     Coverage is the share of the template's words that aligned; case and punctuation play no part. Spans are
-    in code points with the end exclusive. Of overlapping matches the best stays. A null or empty text has no
-    matches. Null ids and repeated rows pass through, other columns are ignored, and an empty table gives no
-    rows. Nothing is shuffled.
+    in code points with the end exclusive. Of overlapping matches the best stays; where they tie, the earliest
+    and then the lowest name. "All rights reserved" counts only in a text that grants no license.
+
+    A text of any length is scanned whole, and a null or empty one has no matches. Null ids and repeated rows pass
+    through, other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     scanner = LicenseScanner(templates, min_coverage)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMA))
@@ -78,6 +82,7 @@ class LicenseScanner:
             for place, word in enumerate(words):
                 places[word].append(place)
             matches = _without_overlaps([match for wording in wordings for match in wording.find(words, places)])
+            matches = [match for match in matches if match.license != RESERVED] or matches
             found[row] = [
                 (m.license, m.coverage, tokens[m.first_word].start(), tokens[m.last_word].end()) for m in matches
             ]
@@ -103,9 +108,10 @@ class _Wording:
         if len(self.words) < 2:
             raise ValueError(f"a template of {template.license} has fewer than two words")
         self.counts = Counter(self.words)
-        self.min_words = max(2, math.ceil(round(min_coverage * len(self.words), 9)))
-        self._key_words = set(re.findall(WORD, template.key_words.lower()))
-        self._reach = math.ceil(MAX_STRETCH * len(self.words))
+        coverage, stretch = (1, 1) if len(self.words) <= MAX_NOTICE_WORDS else (min_coverage, MAX_STRETCH)
+        self.min_words = max(2, math.ceil(round(coverage * len(self.words), 9)))
+        self._reach = math.ceil(stretch * len(self.words))
+        self._key_phrases = [self._places_of(phrase) for phrase in template.key_phrases.split("|") if phrase]
 
     def find(self, words: list[str], places: dict[str, list[int]]) -> Iterator[Match]:
         """The matches in a text, from left to right. `places` lists where each of its words stands."""
@@ -116,6 +122,17 @@ class _Wording:
                 free_from = match.last_word + 1
                 yield match
 
+    def _places_of(self, phrase: str) -> range:
+        words = re.findall(WORD, phrase.lower())
+        for start in range(len(self.words)):
+            if self.words[start : start + len(words)] == words:
+                return range(start, start + len(words))
+        raise ValueError(f"a template of {self.license} lacks its key phrase {phrase!r}")
+
+    def _has_key_phrases(self, pairs: list[Pair]) -> bool:
+        shifts = {there: here - there for here, there in pairs}
+        return all(phrase[0] in shifts and len(set(map(shifts.get, phrase))) == 1 for phrase in self._key_phrases)
+
     def _window_starts(self, words: list[str], hits: list[int]) -> Iterator[int]:
         """The hits that open a window with enough words in common with the template."""
         unused, in_common, ahead = Counter(self.counts), 0, 0
@@ -134,7 +151,7 @@ class _Wording:
         if len(pairs) >= self.min_words and pairs[0][0] > start:
             # The window opened early and may have cut the wording short.
             pairs = max(pairs, self._aligned(words, pairs[0][0]), key=len)
-        if len(pairs) < self.min_words or not self._key_words <= {self.words[place] for _, place in pairs}:
+        if len(pairs) < self.min_words or not self._has_key_phrases(pairs):
             return None
         first, last = pairs[0][0], pairs[-1][0]
         missing, inserted = len(self.words) - len(pairs), last + 1 - first - len(pairs)

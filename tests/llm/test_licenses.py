@@ -1,12 +1,21 @@
 import random
+import re
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ratewright.llm.license_templates import BSD_THIRD_CLAUSE, BSD_TWO_CLAUSES, MIT_GRANT, TEMPLATES
+from ratewright.llm.license_templates import (
+    BSD_THIRD_CLAUSE,
+    BSD_TWO_CLAUSES,
+    GNU_NOTICE,
+    MIT_GRANT,
+    TEMPLATES,
+    Template,
+)
 from ratewright.llm.licenses import MIN_COVERAGE, LicenseScanner, scan_licenses
 from ratewright.llm.patience import align, longest_increasing
 from ratewright.llm.queries import document_licenses
@@ -21,6 +30,23 @@ SAMPLE_NOTICES = {
     "LicenseRef-Proprietary": "All rights reserved",
     "MIT": "Released under the MIT License",
 }
+# The whole license texts that Debian and its relatives install, by file name.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_LICENSES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0",
+    "BSD": "BSD-3-Clause",
+}
+
+
+def longest_common_subsequence(one, other):
+    lengths = [0] * (len(other) + 1)
+    for word in one:
+        before, lengths = lengths, [0]
+        for place, other_word in enumerate(other):
+            lengths.append(before[place] + 1 if word == other_word else max(before[place + 1], lengths[-1]))
+    return lengths[-1]
 
 
 def licenses_in(text):
@@ -68,6 +94,45 @@ def test_edits_lower_the_coverage_until_the_match_is_lost():
     assert licenses_in(" ".join(rng.sample(words, len(words)))) == []
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_coverage_equals_that_of_the_best_possible_alignment(seed):
+    rng, template = random.Random(seed), re.findall(r"\w+", MIT_GRANT.lower())
+    words = list(template)
+    for place in sorted(rng.sample(range(3, len(words) - 3, 4), 8), reverse=True):
+        words[place : place + rng.randint(0, 1)] = nonsense(rng, rng.randint(0, 2))
+    ((_, coverage, _, _),) = SCANNER.scan(pa.array([" ".join(nonsense(rng, 30) + words + nonsense(rng, 30))]))[0]
+    assert coverage == longest_common_subsequence(words, template) / len(template)
+
+
+@pytest.mark.parametrize("file_name", SYSTEM_LICENSES)
+def test_whole_license_texts_get_their_own_name_only(file_name):
+    if not (SYSTEM_FOLDER / file_name).exists():
+        pytest.skip("this system has no copy of the text")
+    text, around = (SYSTEM_FOLDER / file_name).read_text(), " ".join(nonsense(random.Random(3), 500))
+    commented = "\n".join(f" * {line}" for line in text.replace("Inc.", "Incorporated").splitlines())
+    for version in (text, f"{around} {commented} {around}"):
+        assert set(licenses_in(version)) == {SYSTEM_LICENSES[file_name]}
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("SPDX-License-Identifier: GPL-3.0-only", ["GPL-3.0"]),
+        ("We talked about the GNU General Public License, version 3, over lunch.", []),
+        ("It is compatible with the Apache License, Version 2.0.", []),
+        (GNU_NOTICE.format(name="Imaginary General Public License", version=2), []),
+        (f"Copyright 1999. All rights reserved. {BSD_TWO_CLAUSES}", ["BSD-2-Clause"]),
+    ],
+)
+def test_tags_mentions_unknown_relatives_and_reserved_rights(text, names):
+    assert licenses_in(text) == names
+
+
+def test_of_two_matches_that_tie_the_lower_name_stays():
+    twins = LicenseScanner([Template(name, "", "free for all") for name in "BA"], MIN_COVERAGE)
+    assert twins.scan(pa.array(["Free for all!"])) == [[("A", 1.0, 0, 12)]]
+
+
 def test_names_may_be_filled_in_but_key_words_must_stay():
     assert licenses_in(
         f"{BSD_TWO_CLAUSES} 3. {BSD_THIRD_CLAUSE.replace('the copyright holder', 'Acme')}"
