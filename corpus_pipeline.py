@@ -41,7 +41,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the terms that give them away, and measure the texts again."""
     spans = unused_name(docs, "spans")
-    return sanitise(docs, column=spans).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    return sanitise(docs, column=spans).withColumn("n_chars", F.length("text").cast("bigint")).drop(spans)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
