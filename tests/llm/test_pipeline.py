@@ -14,7 +14,7 @@ from tests.llm.support import edited, nonsense
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, library_ids):
     rng = random.Random(1)
     item = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"][0].as_py()
-    first, second, third, fourth = (nonsense(rng, 300) for _ in range(4))
+    first, second, third, fourth = (nonsense(rng, length) for length in (300, 300, 300, 60_000))
     # The insults and the address are made up for the test.
     planted = {
         -6: " ".join(first) + " you stupid worthless idiot, you pathetic clown",
@@ -26,7 +26,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, library_
     }
     rows = [(key, text, "en", None, len(text)) for key, text in planted.items()] + [(-7, None, None, None, None)] * 2
     docs = read_corpus_table(spark, sample_dir, "documents").unionByName(local_frame(spark, rows, SCHEMAS["documents"]))
-    docs = docs.withColumns({name: F.lit("extra") for name in ("score", "kept", "row", "spans", "length")})
+    clashing = "score", "kept", "row", "spans", "length", "meta.url", "_ticket", "_salt"
+    docs = docs.withColumns({name: F.lit("extra") for name in clashing})
 
     survivors = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -45,6 +46,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, library_
     assert np.frombuffer(ids, "<u4").tolist() == [*library_ids(masked.text), 0]
 
 
+def test_a_run_packs_most_of_the_sample_into_full_sequences(spark, sample_dir, sample_texts):
+    pieces = corpus_pipeline.run(spark, sample_dir)
+    fills = [row[1] for row in pieces.groupBy("sequence_id").sum("length").collect()]
+    assert max(fills) == 2048 and sum(fills) > 0.99 * 2048 * len(fills)
+    kept = [sample_texts[row.doc_id] for row in pieces.where("piece = 0").select("doc_id").collect()]
+    assert 0.8 * len(sample_texts) < len(kept) == len(set(kept)) < len(set(sample_texts.values()))
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         local_frame(spark, [], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
