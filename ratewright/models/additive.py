@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.concurrency import run_together
 from ratewright.functions.ages import movie_age
 from ratewright.functions.arrays import sum_over
 from ratewright.functions.dates import review_year
@@ -26,14 +27,15 @@ from ratewright.functions.titles import release_year
 from ratewright.models.effects import (
     TIME_LEVELS,
     as_effects,
+    as_taste_effects,
     genre_terms,
     matched_tastes,
     mean_taste,
     pooled_mean,
-    taste_maps,
     time_tallies,
 )
 from ratewright.operators.lookup import lookup_all
+from ratewright.operators.profiles import user_profiles
 from ratewright.operators.tallies import (
     TrainingTallies,
     merge_tallies,
@@ -41,7 +43,6 @@ from ratewright.operators.tallies import (
     own_details,
     tag_tallies,
     tally,
-    user_tag_tallies,
 )
 from ratewright.storage.scratch import materialize
 
@@ -100,6 +101,10 @@ class FittedEffects:
     mu: Column
     tables: Mapping[str, DataFrame]
 
+    def only(self, model: str) -> "FittedEffects":
+        """The same fit without the tables that `model` does not need."""
+        return FittedEffects(self.mu, {name: self.tables[name] for name in _tables_of([model])})
+
     def predict(self, rows: DataFrame, model: str, movies: DataFrame | None = None) -> DataFrame:
         """Add one model's prediction to every row, as `pred`."""
         return self.attach(rows, movies).select(*rows.columns, self.prediction(model).alias("pred"))
@@ -140,7 +145,7 @@ class FittedEffects:
         return joined
 
     def _movie_lookups(self, rows: DataFrame, movies: DataFrame | None) -> list[tuple[DataFrame, str]]:
-        lookups = self._id_lookup("movie")
+        lookups = self._id_lookup("movie", "movie")
         if movies is not None and {"time", "taste"} & set(self.tables):
             features = movies.select("movie_id", tags().alias("tags"), release_year().alias("release_yr"))
             lookups.append((features.drop(*rows.drop("movie_id").columns), "movie_id"))
@@ -151,16 +156,16 @@ class FittedEffects:
         return lookups
 
     def _user_lookups(self) -> list[tuple[DataFrame, str]]:
-        lookups = self._id_lookup("user")
-        if "taste" in self.tables:
-            lookups.append((self.tables["taste"], "user_id"))
-        return lookups
+        tastes = self._id_lookup("taste", "user")
+        # Tastes that were just fitted have the user's own effect beside them.
+        has_both = tastes and "effect" in self.tables["taste"].columns
+        return tastes if has_both else self._id_lookup("user", "user") + tastes
 
-    def _id_lookup(self, name: str) -> list[tuple[DataFrame, str]]:
-        if name not in self.tables:
+    def _id_lookup(self, table: str, owner: str) -> list[tuple[DataFrame, str]]:
+        if table not in self.tables:
             return []
-        renamed = self.tables[name].withColumnsRenamed({"n": f"{name}_n", "effect": f"{name}_term"})
-        return [(renamed, f"{name}_id")]
+        renamed = self.tables[table].withColumnsRenamed({"n": f"{owner}_n", "effect": f"{owner}_term"})
+        return [(renamed, f"{owner}_id")]
 
     def _with_time_terms(self, rows: DataFrame) -> DataFrame:
         # Four-digit years bound this table at 10,001 levels per kind. In a struct key, null matches null.
@@ -176,23 +181,23 @@ def fit(ratings: DataFrame, movies: DataFrame | None = None, models: Collection[
     """Fit the effects that `models` need on the non-null ratings.
 
     One pass reduces the ratings per movie, and `mu` and the movie, time and tag effects all come from
-    that. User and taste effects take one pass each and stay lazy.
+    that. User and taste effects share a second pass, which stays lazy.
     """
     needed = _tables_of(models)
     _require_details(ratings, movies, needed)
     details = own_details(ratings, movies) if needed & {"time", "genre"} else []
     by_movie = movie_year_tallies(ratings, *details) if "time" in needed else tally(ratings, "movie_id", *details)
-    tallies = TrainingTallies(
-        materialize(by_movie),
-        tally(ratings, "user_id"),
-        user_tag_tallies(ratings, movies) if "taste" in needed else None,
+    tallies = run_together(
+        ratings.sparkSession,
+        lambda: materialize(by_movie),
+        lambda: user_profiles(ratings, movies) if "taste" in needed else tally(ratings, "user_id"),
     )
-    return fit_tallies(tallies, movies, models)
+    return fit_tallies(TrainingTallies(*tallies), movies, models)
 
 
 def fit_tallies(tallies: TrainingTallies, movies: DataFrame | None, models: Collection[str]) -> FittedEffects:
     """Like `fit`, for a job that has already reduced the ratings."""
-    by_movie, by_user, by_user_and_tag = tallies
+    by_movie, by_user = tallies
     mu = pooled_mean(by_movie)
     is_split = by_movie.columns != ["movie_id", "n", "total"]
     builders = {
@@ -200,7 +205,7 @@ def fit_tallies(tallies: TrainingTallies, movies: DataFrame | None, models: Coll
         "user": lambda: as_effects(by_user, mu),
         "time": lambda: as_effects(time_tallies(by_movie, movies), mu),
         "genre": lambda: as_effects(tag_tallies(by_movie, movies), mu),
-        "taste": lambda: taste_maps(as_effects(by_user_and_tag, mu)),
+        "taste": lambda: as_taste_effects(by_user, mu),
     }
     return FittedEffects(mu, {name: build() for name, build in builders.items() if name in _tables_of(models)})
 

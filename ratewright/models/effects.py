@@ -6,20 +6,14 @@ Effects are marginal. Each is fitted on its own, without taking the others out f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.concurrency import run_together
 from ratewright.functions import ColumnOrName
 from ratewright.functions.arrays import mean_over
 from ratewright.functions.genres import tags
 from ratewright.operators.lookup import lookup
+from ratewright.operators.profiles import user_tag_tallies
 from ratewright.operators.reshape import stack
-from ratewright.operators.tallies import (
-    merge_tallies,
-    movie_year_tallies,
-    tag_tallies,
-    tally,
-    tally_mean,
-    user_tag_tallies,
-    with_ages,
-)
+from ratewright.operators.tallies import merge_tallies, movie_year_tallies, tag_tallies, tally, tally_mean, with_ages
 from ratewright.storage.scratch import materialize
 
 # Each kind of time effect and the feature that holds its level.
@@ -41,6 +35,15 @@ def as_effects(tallies: DataFrame, mu: Column) -> DataFrame:
     return tallies.withColumn("effect", tally_mean() - mu).drop("total")
 
 
+def as_taste_effects(profiles: DataFrame, mu: Column) -> DataFrame:
+    """Replace `total` by `effect` in each user's own tally and in every entry of their `tastes`."""
+
+    def as_effect(_: Column, taste: Column) -> Column:
+        return F.struct(taste.n.alias("n"), (taste.total / taste.n - mu).alias("effect"))
+
+    return as_effects(profiles, mu).withColumn("tastes", F.transform_values("tastes", as_effect))
+
+
 def fit_effect(ratings: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The number of ratings `n` and the `effect` of each group, from one scan."""
     tallies = materialize(tally(ratings, *keys))
@@ -61,7 +64,8 @@ def fit_tag_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def fit_user_tag_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """`n` and `effect` per user and tag (`genre`)."""
-    return as_effects(user_tag_tallies(ratings, movies), overall_mean(ratings))
+    spark = ratings.sparkSession
+    return as_effects(*run_together(spark, lambda: user_tag_tallies(ratings, movies), lambda: overall_mean(ratings)))
 
 
 def time_tallies(by_movie_and_year: DataFrame, movies: DataFrame | None) -> DataFrame:
@@ -85,18 +89,6 @@ def genre_terms(movies: DataFrame, tag_effects: DataFrame, key: str = "movie_id"
     )
 
 
-def taste_maps(per_user_and_tag: DataFrame) -> DataFrame:
-    """One row per user, with `tastes`: a map from each tag to its other columns, such as `n` and `effect`.
-
-    A map has at most one entry per tag of the vocabulary, however many ratings lie behind it. It lets a
-    row be scored by one join on the user, instead of one per tag and a regrouping.
-    """
-    entry = F.struct("genre", F.struct(*per_user_and_tag.drop("user_id", "genre").columns))
-    # Collecting map-side would shrink nothing, so the tallies are moved first.
-    by_user = per_user_and_tag.repartition("user_id").groupBy("user_id")
-    return by_user.agg(F.map_from_entries(F.collect_list(entry)).alias("tastes"))
-
-
 def matched_tastes() -> Column:
     """The entries of the user's `tastes` for the movie's `tags`; empty if either is null or none match."""
     return F.expr("array_compact(transform(coalesce(tags, array()), tag -> try_element_at(tastes, tag)))")

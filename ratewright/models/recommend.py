@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from ratewright.functions import computed_once
 from ratewright.functions.genres import tags
 from ratewright.functions.stars import MIN_STARS, cap
-from ratewright.models.effects import as_effects, matched_tastes, mean_taste, pooled_mean, taste_maps
+from ratewright.models.effects import as_taste_effects, matched_tastes, mean_taste, pooled_mean
 from ratewright.models.showcase import POINTS_PER_STAR, SHOWCASE_SIZE, best_of, choose_showcase
 from ratewright.operators.lookup import lookup
+from ratewright.operators.profiles import user_profiles
 from ratewright.operators.repeats import absent_from
-from ratewright.operators.tallies import rated, tally, tally_mean, user_tag_tallies
+from ratewright.operators.tallies import rated, tally, tally_mean
 from ratewright.sizing import local_frame
 from ratewright.storage.scratch import materialize, materialize_all
 
@@ -77,8 +78,7 @@ def recommend(
 def _users(ratings: DataFrame, movies: DataFrame, shown: DataFrame, mu: Column) -> DataFrame:
     """Every user's `tastes`, and the showcase movies that they have `seen`."""
     seen = ratings.join(shown, "movie_id").groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
-    tastes = taste_maps(as_effects(user_tag_tallies(ratings, movies), mu))
-    return ratings.select("user_id").distinct().join(seen, "user_id", "left").join(tastes, "user_id", "left")
+    return as_taste_effects(user_profiles(ratings, movies), mu).join(seen, "user_id", "left")
 
 
 def _shelve_leaders(candidates: DataFrame) -> DataFrame:

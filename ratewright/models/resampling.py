@@ -8,9 +8,9 @@ from ratewright.functions.dates import review_year
 from ratewright.functions.draws import DEFAULT_SEED, pair_fold
 from ratewright.functions.metrics import rmse
 from ratewright.functions.stars import cap
-from ratewright.models.effects import taste_maps
 from ratewright.operators.features import by_tag, movie_tags
 from ratewright.operators.lookup import lookup_all
+from ratewright.operators.profiles import gather_by_user, map_of_tags
 from ratewright.operators.tallies import rated, tally, tally_mean
 from ratewright.storage.scratch import materialize
 
@@ -31,7 +31,7 @@ def cross_validate(ratings: DataFrame, movies: DataFrame, folds: int = FOLDS, se
         (materialize(rows.groupBy("movie_id").agg(means.alias("movie_means"))), "movie_id"),
         (movie_tags(movies), "movie_id"),
         (rows.groupBy("user_id").agg(means.alias("user_means")), "user_id"),
-        (taste_maps(by_tag(rows, movies).groupBy("user_id", "genre").agg(means.alias("means"))), "user_id"),
+        (_tag_means_without_each_fold(rows, movies, folds), "user_id"),
     ]
     movie_mean, user_mean = F.expr("get(movie_means, fold)"), F.expr("get(user_means, fold)")
     tag_means = F.expr("array_compact(transform(coalesce(tags, array()), tag -> get(tastes[tag].means, fold)))")
@@ -71,6 +71,17 @@ def backtest_by_year(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _tag_means_without_each_fold(rows: DataFrame, movies: DataFrame, folds: int) -> DataFrame:
+    means = [f"sum(total) FILTER (WHERE fold != {k}) / sum(n) FILTER (WHERE fold != {k})" for k in range(folds)]
+    return (
+        by_tag(gather_by_user(rows, movies, "fold"), None)
+        .groupBy("user_id", "genre")
+        .agg(F.array(*map(F.expr, means)).alias("means"))
+        .groupBy("user_id")
+        .agg(map_of_tags("means").alias("tastes"))
+    )
+
+
 def _earlier(rows: DataFrame, name: str, *keys: str) -> DataFrame:
     """Per group and year, the number `n` and the mean of the group's ratings in earlier years, if it has any."""
     before = Window.partitionBy(*keys).orderBy("review_yr").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,8 @@ from ratewright.models.effects import as_effects, pooled_mean
 from ratewright.models.sparse import number_axes, sparse_vector
 from ratewright.operators.cohorts import DEFAULT_RULES, CohortRules
 from ratewright.operators.lookup import lookup
-from ratewright.operators.tallies import count_by, rated, tally, user_tag_tallies
+from ratewright.operators.profiles import user_tag_tallies
+from ratewright.operators.tallies import count_by, rated, tally
 from ratewright.storage.scratch import materialize, scratch_scope
 
 SEGMENTS = 8

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratewright.concurrency import run_together
 from ratewright.models.additive import FittedEffects
@@ -28,7 +29,7 @@ def save_model(spark: SparkSession, effects: FittedEffects, path: str) -> None:
 
     def write(name: str, table: DataFrame) -> None:
         if name in _BY_USER:
-            write_bucketed(table, f"{folder}/{name}", ["user_id"])
+            write_bucketed(table.select(StructType.fromDDL(_SCHEMAS[name]).names), f"{folder}/{name}", ["user_id"])
         else:
             table.write.parquet(f"{folder}/{name}")
 

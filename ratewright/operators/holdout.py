@@ -11,19 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewright.concurrency import run_together
 from ratewright.functions import ColumnOrName, computed_once
-from ratewright.functions.draws import DEFAULT_SEED, leading_digits, pair_draw
+from ratewright.functions.draws import DEFAULT_SEED, pair_draw
 from ratewright.operators.lookup import lookup_all
+from ratewright.operators.profiles import user_profiles
 from ratewright.operators.ranking import number_rows
-from ratewright.operators.tallies import (
-    TrainingTallies,
-    count_by,
-    merge_tallies,
-    rated,
-    tally,
-    unit_tallies,
-    user_tag_tallies,
-)
+from ratewright.operators.reshape import union_labelled
+from ratewright.operators.salting import Salting
+from ratewright.operators.tallies import TrainingTallies, count_by, merge_tallies, rated, tally, unit_tallies
 from ratewright.sizing import collect_bounded
 from ratewright.storage.scratch import materialize, materialize_all
 
@@ -71,6 +67,13 @@ def hold_out(
     return drawn.where("NOT held_out").drop("held_out"), drawn.where("held_out").drop("held_out")
 
 
+def with_lots(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add each row's lot, unless it has one for this seed. Rows that are stored with it are not hashed again."""
+    if _lot(seed) in ratings.columns:
+        return ratings
+    return ratings.withColumn(_lot(seed), computed_once(F.substring(pair_draw(seed), 1, LOT_DIGITS)))
+
+
 def draw_holdout(
     ratings: DataFrame,
     tiebreak: Sequence[str] | None = None,
@@ -89,7 +92,7 @@ def draw_holdout(
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    drawn = ratings.withColumn("_lot", computed_once(leading_digits(LOT_DIGITS, seed)))
+    drawn, ratings = with_lots(ratings, seed).withColumnRenamed(_lot(seed), "_lot"), ratings.drop(_lot(seed))
     census = collect_bounded(count_by(rated(drawn), "rating", "_lot"), MAX_CENSUS_ROWS, "pairs of rating and lot")
     breaks, last_lots, quotas = _plan_cuts(census, Fraction(str(fraction)))
 
@@ -127,21 +130,24 @@ def repair_and_tally(
 ) -> TalliedSplit:
     """`repair_holdout` for a job that needs only the training tallies, those by movie split by `movie_keys`.
 
-    The tallies double as the sets of known ids, and the moved rows are added to them. So `training` is
-    scanned once per tally and not at all for the repair.
+    The counts by movie and by user are the sets of known ids, and name the hot users too. The moved
+    rows are added to the tallies by movie, and join the others on their one shuffle to the user profiles.
     """
-    by_movie, by_user = materialize_all(tally(training, "movie_id", *movie_keys), tally(training, "user_id"))
-    known = by_movie.select("movie_id").distinct(), by_user.select("user_id")
-    moved, validation = unknown_and_known(_mark_known(holdout.select(*training.columns), *known))
-
-    def with_moved(tallies: DataFrame, *keys: ColumnOrName) -> DataFrame:
-        return tallies.unionByName(unit_tallies(moved, *keys))
-
-    by_movie = with_moved(by_movie, "movie_id", *movie_keys)
+    raters = union_labelled({True: rated(training).select("user_id"), False: holdout.select("user_id")}, "known")
+    by_movie, by_user = materialize_all(
+        tally(training, "movie_id", *movie_keys),
+        raters.groupBy("user_id").agg(F.count("*").alias("n"), F.max("known").alias("known")),
+    )
+    known = by_movie.select("movie_id").distinct(), by_user.where("known").select("user_id")
+    (moved, validation), hot_users = run_together(
+        training.sparkSession,
+        lambda: unknown_and_known(_mark_known(holdout.select(*training.columns), *known)),
+        lambda: Salting.of_counts(by_user, ["user_id"]),
+    )
+    by_movie = by_movie.unionByName(unit_tallies(moved, "movie_id", *movie_keys))
     tallies = TrainingTallies(
         by_movie if movie_keys else merge_tallies(by_movie, "movie_id"),
-        merge_tallies(with_moved(by_user, "user_id"), "user_id"),
-        user_tag_tallies(training.unionByName(moved), movies),
+        user_profiles(training.unionByName(moved), movies, hot_users),
     )
     return TalliedSplit(tallies, validation)
 
@@ -166,6 +172,10 @@ def inner_breaks(counts: Mapping[float, int], groups: int = QUANTILE_GROUPS) ->
     return sorted(quantiles - {values[0], values[-1]})
 
 
+def _lot(seed: int) -> str:
+    return f"lot_of_seed_{seed}"
+
+
 def _mark_known(rows: DataFrame, movie_ids: DataFrame, user_ids: DataFrame) -> DataFrame:
     seen = [
         (movie_ids.withColumn("_seen_movie", F.lit(True)), "movie_id"),
@@ -175,7 +185,7 @@ def _mark_known(rows: DataFrame, movie_ids: DataFrame, user_ids: DataFrame) -> D
     return lookup_all(rows, seen).select(*rows.columns, known.alias("known"))
 
 
-def _plan_cuts(census: Sequence[tuple], fraction: Fraction) -> tuple[list[float], list[int], list[int]]:
+def _plan_cuts(census: Sequence[tuple], fraction: Fraction) -> tuple[list[float], list[str], list[int]]:
     """The inner breaks and, per stratum, the last lot to give rows and how many it gives."""
     per_rating = Counter()
     for rating, _, n in census:
@@ -189,9 +199,9 @@ def _plan_cuts(census: Sequence[tuple], fraction: Fraction) -> tuple[list[float]
     return breaks, [lot for lot, _ in cuts], [quota for _, quota in cuts]
 
 
-def _cut(lots: Mapping[int, int], quota: int) -> tuple[int, int]:
+def _cut(lots: Mapping[str, int], quota: int) -> tuple[str, int]:
     for lot in sorted(lots):
         if quota <= lots[lot]:
             return lot, quota
         quota -= lots[lot]
-    return 0, 0
+    return "", 0

@@ -26,6 +26,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def union_labelled(parts: Mapping[str, DataFrame], name: str) -> DataFrame:
+def union_labelled(parts: Mapping[str | bool, DataFrame], name: str) -> DataFrame:
     """Append DataFrames, with the key of each in a new first column."""
     return union_all(part.select(F.lit(label).alias(name), "*") for label, part in parts.items())

@@ -15,20 +15,17 @@ from ratewright.functions.ages import movie_age
 from ratewright.functions.dates import review_year
 from ratewright.functions.genres import tags
 from ratewright.functions.titles import release_year
-from ratewright.operators.features import by_tag
-from ratewright.operators.lookup import lookup
 
 
 class TrainingTallies(NamedTuple):
-    """The three reductions of a training set from which all effects and taste profiles follow.
+    """The two reductions of a training set from which all effects follow.
 
     `by_movie` may be split further, and must be by `review_yr` for time effects, and by `title` and `genres`
-    where there is no catalogue. `by_user_and_tag` is the costly one, and may be None where no taste is needed.
+    where there is no catalogue. For taste effects, `by_user` must hold the `user_profiles`.
     """
 
     by_movie: DataFrame
     by_user: DataFrame
-    by_user_and_tag: DataFrame | None
 
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -94,26 +91,6 @@ def tag_tallies(movie_tallies: DataFrame, movies: DataFrame | None, *keys: str)
     return merge_tallies(tagged.withColumn("genre", F.explode("tags")), "genre", *keys)
 
 
-def user_tag_tallies(ratings: DataFrame, movies: DataFrame | None, *keys: str) -> DataFrame:
-    """One tally per user, tag (`genre`) and any further keys.
-
-    A log in arrival order scatters each user over many tasks, where tallying would shrink next to nothing. So
-    the ratings are gathered by user before they are repeated per tag. A rebalance, unlike a repartition,
-    splits the rows of a hot user over several tasks.
-    """
-    rows = rated(ratings).select("user_id", "movie_id", "rating", *own_details(ratings, movies), *keys)
-    if movies is not None:
-        rows = lookup(rows, movies.select("movie_id", "genres"), "movie_id", "inner")
-    # Gathered by the id itself, the tally would rely on that layout, and Spark could then split no user.
-    hashed = rows.select("user_id", "rating", "genres", *keys, F.hash("user_id").alias("_user_hash"))
-    return tally(by_tag(hashed.hint("rebalance", "_user_hash"), None), "user_id", "genre", *keys)
-
-
-def training_tallies(ratings: DataFrame, movies: DataFrame) -> TrainingTallies:
-    """All three reductions. They are lazy, so one that is not used is not computed."""
-    return TrainingTallies(tally(ratings, "movie_id"), tally(ratings, "user_id"), user_tag_tallies(ratings, movies))
-
-
 def movie_year_tallies(ratings: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """One tally per movie, `review_yr` and any further keys: the grain that analyses by time or tag need."""
     return tally(ratings, "movie_id", review_year().alias("review_yr"), *keys)

@@ -1,11 +1,15 @@
 """How users differ in their liking for each tag."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.concurrency import run_together
 from ratewright.operators.lookup import lookup
+from ratewright.operators.profiles import unfold_tastes, user_tag_tallies
 from ratewright.operators.ranking import top_with_ties
-from ratewright.operators.tallies import TrainingTallies, as_means, tag_tallies, tally, tally_mean, user_tag_tallies
+from ratewright.operators.tallies import TrainingTallies, as_means, tag_tallies, tally, tally_mean
 from ratewright.storage.scratch import materialize
 
 TOP_USERS = 100
@@ -22,25 +26,22 @@ def top_user_tag_means(ratings: DataFrame, movies: DataFrame, k: int = TOP_USERS
     return as_means(user_tag_tallies(lookup(ratings, top_users, "user_id", "inner"), movies, "user_n"))
 
 
-def user_tag_means(tallies: TrainingTallies, k: int = TOP_USERS) -> DataFrame:
-    """Each `user_mean` per tag. `top_user_n` is the number of ratings of a top-`k` user, else null."""
-    means = tallies.by_user_and_tag.select("user_id", "genre", tally_mean().alias("user_mean"))
-    top_users = materialize(most_active_users(tallies.by_user, k).selectExpr("user_id", "n AS top_user_n"))
-    return means.join(top_users, "user_id", "left")
+def taste_profile(ratings: DataFrame, movies: DataFrame, k: int = TOP_USERS) -> DataFrame:
+    """Each `user_mean` per tag beside everyone's `genre_mean`. `top_user_n` counts the ratings of a top-`k` user."""
+    tallies = TrainingTallies(tally(ratings, "movie_id"), tally(ratings, "user_id"))
+    return _beside_tag_means(lambda: user_tag_tallies(ratings, movies), tallies, movies, k)
 
 
-def taste_profile(tallies: TrainingTallies, movies: DataFrame | None, k: int = TOP_USERS) -> DataFrame:
-    """`user_tag_means` with the `genre_mean` of everyone's ratings beside each."""
-    overall = tag_tallies(tallies.by_movie, movies).select("genre", tally_mean().alias("genre_mean"))
-    profile = lookup(user_tag_means(tallies, k), materialize(overall), "genre")
-    return profile.select("user_id", "genre", "user_mean", "genre_mean", "top_user_n")
+def stored_taste_profile(tallies: TrainingTallies, movies: DataFrame | None, k: int = TOP_USERS) -> DataFrame:
+    """`taste_profile` for a job that has stored the `user_profiles`."""
+    return _beside_tag_means(lambda: unfold_tastes(tallies.by_user), tallies, movies, k)
 
 
-def taste_spread(tallies: TrainingTallies, k: int = TOP_USERS) -> DataFrame:
+def taste_spread(ratings: DataFrame, movies: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """Number, mean and sample standard deviation of the user means per tag, for the cohorts `all` and `top`."""
     cohorts = F.when(F.isnull("top_user_n"), F.lit(["all"])).otherwise(F.lit(["all", "top"]))
     return (
-        user_tag_means(tallies, k)
+        _user_means(user_tag_tallies(ratings, movies), _top_users(tally(ratings, "user_id"), k))
         .withColumn("cohort", F.explode(cohorts))
         .groupBy("genre", "cohort")
         .agg(
@@ -49,3 +50,23 @@ def taste_spread(tallies: TrainingTallies, k: int = TOP_USERS) -> DataFrame:
             F.stddev_samp("user_mean").alias("sd_of_means"),
         )
     )
+
+
+def _top_users(by_user: DataFrame, k: int) -> DataFrame:
+    return materialize(most_active_users(by_user, k).selectExpr("user_id", "n AS top_user_n"))
+
+
+def _user_means(by_user_and_tag: DataFrame, top_users: DataFrame) -> DataFrame:
+    means = by_user_and_tag.select("user_id", "genre", tally_mean().alias("user_mean"))
+    return means.join(top_users, "user_id", "left")
+
+
+def _beside_tag_means(
+    tally_tags: Callable[[], DataFrame], tallies: TrainingTallies, movies: DataFrame | None, k: int
+) -> DataFrame:
+    overall = tag_tallies(tallies.by_movie, movies).select("genre", tally_mean().alias("genre_mean"))
+    by_user_and_tag, top_users, tag_means = run_together(
+        overall.sparkSession, tally_tags, lambda: _top_users(tallies.by_user, k), lambda: materialize(overall)
+    )
+    profile = lookup(_user_means(by_user_and_tag, top_users), tag_means, "genre")
+    return profile.select("user_id", "genre", "user_mean", "genre_mean", "top_user_n")

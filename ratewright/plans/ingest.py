@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.concurrency import run_together
+from ratewright.operators.holdout import with_lots
 from ratewright.sources.lines import OK, parse_movies, parse_ratings
 from ratewright.storage.versions import VersionedFolder
 
@@ -50,11 +51,22 @@ def without_parsed_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
 
 
-def write_raw_inputs(rating_lines: DataFrame, movie_lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Ingest both raw files under a job's folder, and return the typed ratings and the catalogue."""
+def with_lots_of(parse: Parser, seed: int) -> Parser:
+    """A parser that also draws the lots of a holdout, so that they are stored with the records."""
+    return lambda lines: with_lots(parse(lines), seed)
+
+
+def write_raw_inputs(
+    rating_lines: DataFrame, movie_lines: DataFrame, folder: str, seed: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Ingest both raw files under a job's folder, and return the typed ratings and the catalogue.
+
+    With the `seed` of a holdout that is to follow, the ratings have their lots.
+    """
+    parse = parse_ratings if seed is None else with_lots_of(parse_ratings, seed)
     ratings, movies = run_together(
         rating_lines.sparkSession,
-        lambda: write_parsed(rating_lines, parse_ratings, f"{folder}/ratings"),
+        lambda: write_parsed(rating_lines, parse, f"{folder}/ratings"),
         lambda: write_parsed(movie_lines, parse_movies, f"{folder}/movies"),
     )
     return ratings.records, movies.records.drop("line_id")

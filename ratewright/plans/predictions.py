@@ -39,15 +39,19 @@ def train_and_export(
 ) -> PredictionExport:
     """Ingest and split the raw lines, fit the final model, and publish `predictions.csv` and `metrics`."""
     with VersionedFolder(rating_lines.sparkSession, out_dir).publish() as folder:
-        ratings, movies = write_raw_inputs(rating_lines, movie_lines, folder)
+        ratings, movies = write_raw_inputs(rating_lines, movie_lines, folder, seed)
         tallies, validation = repair_and_tally(*hold_out(ratings, ["line_id"], fraction, seed), movies)
         return _export_validation(fit_tallies(tallies, movies, [FINAL_MODEL]), validation, movies, folder)
 
 
-def export_from_sets(sets: Split, out_dir: str) -> PredictionExport:
-    """Publish what `train_and_export` does, from stored sets whose rows have their own title and genres."""
+def export_from_sets(sets: Split, out_dir: str, fitted: FittedEffects | None = None) -> PredictionExport:
+    """Publish what `train_and_export` does, from stored sets whose rows have their own title and genres.
+
+    A caller that has already `fitted` the final model on the training set can pass it in.
+    """
     with VersionedFolder(sets.training.sparkSession, out_dir).publish() as folder:
-        return _export_validation(fit(sets.training, None, [FINAL_MODEL]), sets.validation, None, folder)
+        effects = fitted.only(FINAL_MODEL) if fitted else fit(sets.training, None, [FINAL_MODEL])
+        return _export_validation(effects, sets.validation, None, folder)
 
 
 def train_and_store(ratings: DataFrame, movies: DataFrame | None, model_dir: str, model: str = FINAL_MODEL) -> None:

@@ -1,5 +1,7 @@
 """The tables behind the analysis report, from the raw files or from stored sets."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from ratewright.concurrency import run_together
 from ratewright.functions.dates import review_year
 from ratewright.functions.draws import DEFAULT_SEED
 from ratewright.functions.metrics import rmse
-from ratewright.models.additive import FINAL_MODEL, fit_tallies
+from ratewright.models.additive import FINAL_MODEL, FittedEffects, fit_tallies
 from ratewright.models.evaluation import rank_models, score_models
 from ratewright.operators.holdout import HOLDOUT_FRACTION, Split, hold_out, repair_and_tally
+from ratewright.operators.profiles import user_profiles
 from ratewright.operators.reshape import union_labelled
 from ratewright.operators.smoothing import smooth
 from ratewright.operators.summaries import first_genre_star_counts, headline_numbers, whole_star_counts
@@ -21,11 +24,10 @@ from ratewright.operators.tallies import (
     movie_year_tallies,
     tag_tallies,
     tally,
-    user_tag_tallies,
     with_ages,
     with_details,
 )
-from ratewright.operators.tastes import taste_profile
+from ratewright.operators.tastes import stored_taste_profile
 from ratewright.plans.ingest import write_raw_inputs
 from ratewright.storage.parquet import write_table, write_tables
 from ratewright.storage.scratch import materialize, materialize_all
@@ -48,6 +50,13 @@ REPORT_MODELS = {
 }
 
 
+class FittedTraining(NamedTuple):
+    """The stored tallies of a training set, and the effects of the report's models, which are views of them."""
+
+    tallies: TrainingTallies
+    effects: FittedEffects
+
+
 def build_report(
     rating_lines: DataFrame,
     movie_lines: DataFrame,
@@ -57,50 +66,58 @@ def build_report(
 ) -> dict[str, DataFrame]:
     """Ingest and split the raw lines, and publish the exploration tables, headline numbers and leaderboard."""
     with VersionedFolder(rating_lines.sparkSession, out_dir).publish() as folder:
-        ratings, movies = write_raw_inputs(rating_lines, movie_lines, folder)
+        ratings, movies = write_raw_inputs(rating_lines, movie_lines, folder, seed)
         kept, held_out = hold_out(ratings, ["line_id"], fraction, seed)
         tallies, validation = repair_and_tally(kept, held_out, movies, review_year().alias("review_yr"), "rating")
-        tallies = tallies._replace(by_user_and_tag=materialize(tallies.by_user_and_tag))
-        headlines = {"training": headline_numbers(tallies.by_movie, tallies.by_user, movies)}
-        return _write_report(tallies, validation, movies, headlines, folder)
+        tallies = tallies._replace(by_user=materialize(tallies.by_user))
+        fitted = FittedTraining(tallies, fit_tallies(tallies, movies, REPORT_MODELS))
+        return _write_report(fitted, validation, movies, {"training": headline_numbers(*tallies, movies)}, folder)
+
+
+def fit_training_set(training: DataFrame) -> FittedTraining:
+    """Reduce a stored training set, whose rows have their own title and genres, and fit the report's models."""
+    tallies = TrainingTallies(
+        *run_together(
+            training.sparkSession,
+            lambda: materialize(movie_year_tallies(training, "rating", "title", "genres")),
+            lambda: materialize(user_profiles(training, None)),
+        )
+    )
+    return FittedTraining(tallies, fit_tallies(tallies, None, REPORT_MODELS))
 
 
-def report_on_sets(sets: Split, out_dir: str) -> dict[str, DataFrame]:
+def report_on_sets(sets: Split, out_dir: str, fitted: FittedTraining | None = None) -> dict[str, DataFrame]:
     """Publish the same report from stored sets. Its headline numbers cover both, with the final model's error."""
     training, validation = sets
     with VersionedFolder(training.sparkSession, out_dir).publish() as folder:
-        by_movie = movie_year_tallies(training, "rating", "title", "genres")
-        tallies = TrainingTallies(
-            *materialize_all(by_movie, tally(training, "user_id"), user_tag_tallies(training, None))
-        )
-        effects = fit_tallies(tallies, None, [FINAL_MODEL])
+        fitted = fitted or fit_training_set(training)
 
         def headline(rows: DataFrame, by_movie: DataFrame, by_user: DataFrame) -> DataFrame:
-            error = effects.predict(rows, FINAL_MODEL).agg(rmse("pred")).scalar()
+            error = fitted.effects.only(FINAL_MODEL).predict(rows, FINAL_MODEL).agg(rmse("pred")).scalar()
             return headline_numbers(by_movie, by_user, None).withColumn("rmse_final", error)
 
         headlines = {
-            "training": headline(training, tallies.by_movie, tallies.by_user),
+            "training": headline(training, *fitted.tallies),
             "validation": headline(
                 validation, tally(validation, "movie_id", "title", "genres"), tally(validation, "user_id")
             ),
         }
-        return _write_report(tallies, validation, None, headlines, folder)
+        return _write_report(fitted, validation, None, headlines, folder)
 
 
 def _write_report(
-    tallies: TrainingTallies,
+    fitted: FittedTraining,
     validation: DataFrame,
     movies: DataFrame | None,
     headlines: dict[str, DataFrame],
     folder: str,
 ) -> dict[str, DataFrame]:
-    """Every table by name. None of them reads the training set again."""
+    """Every table by name. None of them reduces the training set again."""
     tables, numbers, leaderboard = run_together(
         validation.sparkSession,
-        lambda: write_tables(_exploration_tables(tallies, movies), folder),
+        lambda: write_tables(_exploration_tables(fitted.tallies, movies), folder),
         lambda: write_table(union_labelled(headlines, "split"), f"{folder}/headline_numbers"),
-        lambda: write_table(_leaderboard(tallies, validation, movies), f"{folder}/leaderboard"),
+        lambda: write_table(_leaderboard(fitted.effects, validation, movies), f"{folder}/leaderboard"),
     )
     return {**tables, "headline_numbers": numbers, "leaderboard": leaderboard}
 
@@ -125,15 +142,14 @@ def _exploration_tables(tallies: TrainingTallies, movies: DataFrame | None) -> d
         "release_year_trend": smooth(release_year_means, "release_yr", "mean_rating"),
         "means_by_age": as_means(merge_tallies(by_years, "movie_age")),
         "means_by_tag": as_means(tag_tallies(by_genres, None)),
-        "user_tag_means": taste_profile(tallies._replace(by_movie=by_genres), None),
+        "user_tag_means": stored_taste_profile(tallies._replace(by_movie=by_genres), None),
     }
 
 
-def _leaderboard(tallies: TrainingTallies, validation: DataFrame, movies: DataFrame | None) -> DataFrame:
+def _leaderboard(effects: FittedEffects, validation: DataFrame, movies: DataFrame | None) -> DataFrame:
     """The report's models by validation error, best first.
 
     The winner is chosen and measured on the same rows, so its error is a little optimistic.
     """
-    models = list(REPORT_MODELS)
-    comparison = score_models(fit_tallies(tallies, movies, models), validation, movies, models)
+    comparison = score_models(effects, validation, movies, list(REPORT_MODELS))
     return rank_models(comparison.drop("n").replace(REPORT_MODELS, subset=["model"]))

@@ -9,7 +9,7 @@ from ratewright.concurrency import run_together
 from ratewright.functions.draws import DEFAULT_SEED
 from ratewright.operators.features import enrich
 from ratewright.operators.holdout import HOLDOUT_FRACTION, Split, hold_out, mark_known, unknown_and_known
-from ratewright.plans.ingest import write_parsed, write_raw_inputs
+from ratewright.plans.ingest import with_lots_of, write_parsed, write_raw_inputs
 from ratewright.sources.lines import parse_usable_export
 from ratewright.sources.tables import RATINGS
 from ratewright.storage.parquet import write_table
@@ -27,7 +27,7 @@ def split_raw_files(
 ) -> Split:
     """Parse the raw lines, set malformed ones aside, and publish the two sets."""
     with VersionedFolder(rating_lines.sparkSession, out_dir).publish() as folder:
-        return write_sets(*write_raw_inputs(rating_lines, movie_lines, folder), folder, fraction, seed)
+        return write_sets(*write_raw_inputs(rating_lines, movie_lines, folder, seed), folder, fraction, seed)
 
 
 def split_export(
@@ -35,7 +35,7 @@ def split_export(
 ) -> tuple[Split, DataFrame]:
     """Publish the two sets of a CSV export's usable records, and the quarantine of all its other lines."""
     with VersionedFolder(export_lines.sparkSession, out_dir).publish() as folder:
-        records, quarantine = write_parsed(export_lines, parse_usable_export, f"{folder}/export")
+        records, quarantine = write_parsed(export_lines, with_lots_of(parse_usable_export, seed), f"{folder}/export")
         return write_sets(records, None, folder, fraction, seed), quarantine
 
 

@@ -10,8 +10,9 @@ from ratewright.functions.draws import DEFAULT_SEED
 from ratewright.operators.holdout import HOLDOUT_FRACTION, Split
 from ratewright.operators.reshape import union_all
 from ratewright.plans.predictions import PredictionExport, export_from_sets
-from ratewright.plans.report import report_on_sets
+from ratewright.plans.report import fit_training_set, report_on_sets
 from ratewright.plans.sets import load_sets, split_export, split_raw_files
+from ratewright.storage.scratch import scratch_scope
 
 
 class Study(NamedTuple):
@@ -55,9 +56,11 @@ def account_for_lines(study: Study, quarantine: DataFrame) -> DataFrame:
 
 def _from_stored_sets(spark: SparkSession, out_dir: str) -> Study:
     sets = load_sets(spark, f"{out_dir}/sets")
-    report, predictions = run_together(
-        spark,
-        lambda: report_on_sets(sets, f"{out_dir}/report"),
-        lambda: export_from_sets(sets, f"{out_dir}/predictions"),
-    )
+    with scratch_scope():
+        fitted = fit_training_set(sets.training)
+        report, predictions = run_together(
+            spark,
+            lambda: report_on_sets(sets, f"{out_dir}/report", fitted),
+            lambda: export_from_sets(sets, f"{out_dir}/predictions", fitted.effects),
+        )
     return Study(sets, report, predictions)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.draws import DEFAULT_SEED
-from ratewright.operators.holdout import HOLDOUT_FRACTION
+from ratewright.operators.holdout import HOLDOUT_FRACTION, with_lots
 from ratewright.plans.exports import write_exports
 from ratewright.plans.ingest import write_raw_inputs
 from ratewright.plans.sets import write_sets
 from ratewright.sources.csv_files import BLANK, write_csv
+from ratewright.storage.scratch import materialize
 from ratewright.storage.versions import VersionedFolder
 
 
@@ -31,12 +32,12 @@ def prepare_submission(
 ) -> SubmissionSet:
     """Ingest the raw lines, export them as CSV and split the export into training and validation.
 
-    The split reads the CSV files back, so whoever receives the export can reproduce both sets from it.
+    The split reads the CSV files back, once, so whoever receives the export can reproduce both sets from it.
     """
     spark = rating_lines.sparkSession
     with VersionedFolder(spark, out_dir).publish() as folder:
         ratings, movies = write_raw_inputs(rating_lines, movie_lines, folder)
-        exported = write_exports(ratings, movies, folder)
-        training, validation = write_sets(exported.enriched, None, folder, fraction, seed)
+        exported = materialize(with_lots(write_exports(ratings, movies, folder).enriched, seed))
+        training, validation = write_sets(exported, None, folder, fraction, seed)
         blank = validation.select("user_id", "movie_id", F.lit(None).cast("double").alias("rating"))
         return SubmissionSet(training, validation, write_csv(blank, f"{folder}/submission.csv", null=BLANK))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.operators import sketches
+from ratewright.operators.profiles import user_tag_tallies
 from ratewright.operators.reshape import union_labelled
-from ratewright.operators.tallies import count_by, rated, tally_mean, user_tag_tallies
+from ratewright.operators.tallies import count_by, rated, tally_mean
 from ratewright.sources.tables import read_table, read_tables
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.operators import cohorts, tastes
-from ratewright.operators.tallies import as_means, tally, training_tallies, user_tag_tallies
+from ratewright.operators.profiles import user_tag_tallies
+from ratewright.operators.tallies import as_means, tally
 from ratewright.queries import sql
 from ratewright.sources.tables import read_table, read_tables
 
@@ -37,8 +38,7 @@ FROM tagged JOIN users USING (user_id) WHERE place <= 100 GROUP BY user_id, genr
 
 def user_vs_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every user's mean for a tag beside everyone's mean for it, and mark the most active users."""
-    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return tastes.taste_profile(training_tallies(ratings, movies), movies)
+    return tastes.taste_profile(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 USER_VS_GENRE_PROFILE_SQL = f"""{sql.WITH_LOG}
@@ -49,7 +49,7 @@ FROM tagged JOIN users USING (user_id)"""
 
 def user_genre_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far users' means for each tag lie apart, among all users and among the most active."""
-    return tastes.taste_spread(training_tallies(*read_tables(spark, data_dir, "ratings", "movies")))
+    return tastes.taste_spread(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 USER_GENRE_SPREAD_SQL = f"""{sql.WITH_LOG},

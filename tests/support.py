@@ -1,5 +1,6 @@
 """Helpers that compare results and build small inputs."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -14,6 +15,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from ratewright.operators import salting
 from ratewright.sources.tables import SCHEMAS
 from ratewright.storage.files import SharedPath
 from ratewright.storage.scratch import scratch_path
@@ -64,6 +66,21 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
         np.testing.assert_allclose(actual[name], expected[name], rtol=tolerance, atol=tolerance, err_msg=name)
 
 
+def assert_close_rows(actual, expected) -> None:
+    """Two lists of tuples must agree, in any order and up to rounding. They must not be empty."""
+
+    def in_order(rows):
+        return sorted(
+            map(tuple, rows), key=lambda row: [f"{cell:.4f}" if isinstance(cell, float) else str(cell) for cell in row]
+        )
+
+    close = [
+        tuple(pytest.approx(cell, abs=1e-9) if isinstance(cell, float) else cell for cell in row)
+        for row in in_order(expected)
+    ]
+    assert close and in_order(actual) == close
+
+
 def bag(rows: DataFrame) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(tuple(row) for row in rows.collect())
@@ -98,6 +115,16 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def every_key_hot(enabled: bool = True):
+    """A key of a few dozen rows counts as hot."""
+    with pytest.MonkeyPatch.context() as patch:
+        if enabled:
+            patch.setattr(salting, "SAMPLE_FRACTION", 0.5)
+            patch.setattr(salting, "ROWS_PER_SALT", 20)
+        yield
+
+
 def unreadable(rows: DataFrame) -> DataFrame:
     """The same columns, but any job that reads the rows fails."""
     return rows.where("raise_error('must not be read again') IS NULL")
@@ -134,5 +161,17 @@ def steps_above(plan: str, scan: str) -> list[str]:
     return [above.rpartition("Join")[2] for above in plan.split(scan)[:-1]]
 
 
+def exchanges_above(plan: str, scan: str) -> list[list[str]]:
+    """For each scan whose line holds `scan`, the keys of every shuffle that its rows cross, in that order."""
+    found, path = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        shuffle = re.search(r"\bExchange (?:\w+partitioning\((.*), \d+\)|SinglePartition)", line)
+        path = [*(step for step in path if step[0] < depth), (depth, shuffle)]
+        if scan in line:
+            found.append([re.sub(r"#\w+| ", "", shuffle[1] or "") for _, shuffle in reversed(path) if shuffle])
+    return found
+
+
 def scratch_tables(spark) -> set[Path]:
     return set(Path(urlparse(scratch_path(spark, "any")).path).parent.glob("table-*"))

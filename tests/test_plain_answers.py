@@ -7,6 +7,7 @@ import pytest
 from ratewright.queries.index import all_queries
 from tests.plain import Answers
 from tests.samples import awkward_tables
+from tests.support import assert_close_rows
 
 NAMES = [name for name in vars(Answers) if not name.startswith("_")]
 
@@ -22,16 +23,6 @@ def answers():
     return Answers(awkward_tables())
 
 
-def in_order(rows):
-    return sorted(
-        map(tuple, rows), key=lambda row: [f"{cell:.4f}" if isinstance(cell, float) else str(cell) for cell in row]
-    )
-
-
 @pytest.mark.parametrize("name", NAMES)
 def test_on_awkward_tables(name, results, answers):
-    rows = in_order(getattr(answers, name)())
-    expected = [
-        tuple(pytest.approx(cell, abs=1e-9) if isinstance(cell, float) else cell for cell in row) for row in rows
-    ]
-    assert expected and in_order(results[name].result()) == expected
+    assert_close_rows(results[name].result(), getattr(answers, name)())

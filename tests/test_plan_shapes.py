@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ratewright.operators import holdout
-from ratewright.operators.tallies import user_tag_tallies
+from ratewright.operators.profiles import user_tag_tallies
 from ratewright.queries.index import all_queries
 from tests.support import physical_plan, recorded_plans, scratch_tables, session_settings
 
@@ -71,16 +71,17 @@ def test_rankings_use_ranges_and_a_window_only_over_the_sizes_of_the_slices(step
 
 
 def test_ratings_are_gathered_by_user_before_they_are_repeated_and_a_hot_user_is_split(spark):
-    ratings = spark.range(0, 60_000, numPartitions=12).selectExpr(
+    ratings = spark.range(0, 120_000, numPartitions=12).selectExpr(
         "IF(id % 3 = 0, -1, id % 100) AS user_id", "pmod(hash(id), 50) AS movie_id", "(1 + id % 10) / 2 AS rating"
     )
     movies = spark.range(50).selectExpr("id AS movie_id", "concat('All|', id) AS genres")
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
-        tallies = user_tag_tallies(ratings, movies)
-        counts = {(row.user_id, row.genre): row.n for row in tallies.collect()}
-    assert counts[-1, "All"] == 20_000 and sum(counts.values()) == 120_000
-    below_the_repetition = physical_plan(tallies).partition("Generate explode")[2]
-    assert re.search("AQEShuffleRead .*skewed", below_the_repetition)
+    tallies = user_tag_tallies(ratings, movies)
+    ordinary, hot, _ = physical_plan(tallies).partition("Generate explode")[2].split("Range (0, 120000")
+    assert "Exchange hashpartitioning(user_id" in ordinary and "Aggregate" not in ordinary
+    # The hot user's ratings are tallied in all twelve tasks that read them.
+    assert "partial_sum" in hot.rpartition("Exchange hashpartitioning")[2]
+    counts = {(row.user_id, row.genre): row.n for row in tallies.collect()}
+    assert counts[-1, "All"] == 40_000 and sum(counts.values()) == 240_000
 
 
 def test_the_taste_profile_passes_through_no_single_task(plan_of):
