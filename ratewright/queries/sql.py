@@ -69,6 +69,19 @@ marked_tests AS (
               AND movie_id IN (SELECT movie_id FROM ratings WHERE rating IS NOT NULL) AS known
     FROM test_ratings)"""
 
+# `pairs`: every qualifying pair of similar movies, in both directions.
+SIMILAR_PAIRS = """
+deviations AS (
+    SELECT DISTINCT user_id, movie_id,
+           avg(rating) OVER (PARTITION BY user_id, movie_id) - avg(rating) OVER (PARTITION BY user_id) AS d
+    FROM ratings WHERE rating IS NOT NULL),
+pairs AS (
+    SELECT a.movie_id, b.movie_id AS similar_movie_id, count(*) AS n_common,
+           sum(a.d * b.d) / sqrt(sum(a.d * a.d) * sum(b.d * b.d)) AS similarity
+    FROM deviations a JOIN deviations b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    GROUP BY a.movie_id, b.movie_id
+    HAVING count(*) >= 10 AND least(sum(a.d * a.d), sum(b.d * b.d)) > 1e-9 AND round(similarity, 9) > 0)"""
+
 # Needs `movies` and `training`.
 FEATURES = rf"""
 catalogue AS (
