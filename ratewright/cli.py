@@ -1,4 +1,4 @@
-"""The command line: run the jobs on raw files, a CSV export or stored sets, or any query on Parquet tables."""
+"""The command line: run a job on raw files, a CSV export, stored sets or Parquet tables, or any query."""
 
 import argparse
 import inspect
@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.draws import DEFAULT_SEED
 from ratewright.operators.holdout import HOLDOUT_FRACTION
+from ratewright.plans.drift import report_drift, store_profile
+from ratewright.plans.neighbourhood import try_neighbourhoods
+from ratewright.plans.point_in_time import store_training_table
 from ratewright.plans.predictions import export_from_sets, train_and_export
 from ratewright.plans.report import build_report, report_on_sets
 from ratewright.plans.sets import load_sets, split_export, split_raw_files
@@ -17,6 +20,7 @@ from ratewright.plans.submission import prepare_submission
 from ratewright.queries.index import all_queries
 from ratewright.session import build_session
 from ratewright.sources.csv_files import write_csv
+from ratewright.sources.tables import read_tables
 from ratewright.sources.text import read_lines
 from ratewright.storage.parquet import write_table
 from ratewright.storage.versions import VersionedFolder
@@ -29,6 +33,13 @@ JOBS = {
     "report": {"ratings": build_report, "sets": report_on_sets},
     "study": {"ratings": study_raw_files, "export": study_export},
 }
+# The commands that start from Parquet tables: the job, the tables it takes and the subfolder in which it publishes.
+TABLE_JOBS = {
+    "point-in-time": (store_training_table, ("ratings", "movies"), ""),
+    "neighbours": (try_neighbourhoods, ("ratings", "movies", "test_ratings"), ""),
+    "profile": (store_profile, ("ratings", "movies"), "/profile"),
+    "drift": (report_drift, ("rating_feed", "movies"), "/report"),
+}
 INPUTS = {
     "ratings": "text files of user_id::movie_id::rating::ts; needs --movies",
     "export": "CSV files of user_id, movie_id, rating, ts, title and genres",
@@ -64,6 +75,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the holdout")
         command.set_defaults(run=_run_job)
 
+    for name, (job, tables, _) in TABLE_JOBS.items():
+        command = commands.add_parser(name, help=_summary(job))
+        command.add_argument("--data", required=True, help=f"folder with the Parquet tables {', '.join(tables)}")
+        command.add_argument("--out", required=True, help="folder in which to publish the outputs")
+        command.set_defaults(run=_run_table_job)
+
     query = commands.add_parser("query", help="Run a query and show or store its result.")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder with the Parquet tables")
@@ -87,6 +104,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
         print(VersionedFolder(spark, arguments.out + part).current())
 
 
+def _run_table_job(arguments: argparse.Namespace) -> None:
+    spark, (job, tables, part) = build_session(arguments.master), TABLE_JOBS[arguments.command]
+    job(*read_tables(spark, arguments.data, *tables), arguments.out)
+    print(VersionedFolder(spark, arguments.out + part).current())
+
+
 def _read_text_inputs(spark: SparkSession, arguments: argparse.Namespace) -> list[DataFrame]:
     paths = [arguments.ratings, arguments.movies] if arguments.ratings else [arguments.export]
     return [read_lines(spark, path) for path in paths]

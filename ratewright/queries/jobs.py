@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.models.additive import ALL_MODELS
 from ratewright.plans.current_ratings import upsert_ratings
+from ratewright.plans.drift import report_drift, store_profile
 from ratewright.plans.effect_refresh import cut_by_receipt, refresh_effects
+from ratewright.plans.neighbourhood import try_neighbourhoods
+from ratewright.plans.point_in_time import store_training_table
 from ratewright.plans.predictions import score_and_export, train_and_export, train_and_store
 from ratewright.plans.pruning import prune_and_check
 from ratewright.plans.report import REPORT_MODELS, build_report
@@ -159,3 +162,83 @@ def refresh_effects_incrementally(spark: SparkSession, data_dir: str) -> DataFra
 REFRESH_EFFECTS_INCREMENTALLY_SQL = f"""{sql.WITH_LOG_AND_FEED}
 SELECT 'movie' AS kind, movie_id AS entity_id, n, effect FROM movie_effects
 UNION ALL SELECT 'user', * FROM user_effects"""
+
+
+def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every rating with the model's terms and prediction as they stood just before it, and return the table."""
+    tables = read_tables(spark, data_dir, "ratings", "movies")
+    return store_training_table(*tables, scratch_path(spark, "point-in-time")).rows
+
+
+_EARLIER = "ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+POINT_IN_TIME_TRAINING_SET_SQL = f"""{sql.WITH_LOG},
+dated AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, user_id, movie_id, rating, ts, avg(rating) OVER ({_EARLIER}) AS mu,
+           count(*) OVER of_movie AS movie_n, avg(rating) OVER of_movie AS movie_mean,
+           count(*) OVER of_user AS user_n, avg(rating) OVER of_user AS user_mean
+    FROM rated WHERE ts IS NOT NULL
+    WINDOW of_movie AS (PARTITION BY movie_id {_EARLIER}), of_user AS (PARTITION BY user_id {_EARLIER})),
+tastes AS (
+    SELECT row_id, avg(effect) AS effect FROM (
+        SELECT row_id, avg(rating) OVER (PARTITION BY user_id, genre {_EARLIER}) - mu AS effect
+        FROM dated JOIN movie_tags USING (movie_id))
+    GROUP BY row_id)
+SELECT * EXCLUDE (row_id, effect), coalesce(effect, 0) AS taste, {sql.capped("movie_mean + taste")} AS pred
+FROM dated LEFT JOIN tastes USING (row_id)"""
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a profile of the log, and return how far each week of the feed lies from it along four dimensions."""
+    ratings, movies, feed = read_tables(spark, data_dir, "ratings", "movies", "rating_feed")
+    out_dir = scratch_path(spark, "drift")
+    store_profile(ratings, movies, out_dir)
+    return report_drift(feed, movies, out_dir).weekly
+
+
+_CLASSES = """
+    SELECT *, 'rating' AS dimension, CAST(rating AS VARCHAR) AS label FROM rated
+    UNION ALL SELECT *, 'movie', CAST(movie_id AS VARCHAR) FROM rated
+    UNION ALL SELECT *, 'age', coalesce(CAST(movie_age AS VARCHAR), 'unknown') FROM rated
+    UNION ALL SELECT * EXCLUDE (genre), 'tag', genre FROM tagged"""
+
+FEED_DRIFT_REPORT_SQL = f"""WITH history AS (
+    {sql.WITH_LOG} SELECT dimension, label, count(*) AS n FROM ({_CLASSES}) GROUP BY ALL),
+received AS (
+    {sql.WITH_FEED}
+    SELECT CAST(date_trunc('week', DATE '1970-01-01' + CAST(received_ts // 86400 AS INTEGER)) AS DATE) AS week_start,
+           dimension, label, count(*) AS n
+    FROM ({_CLASSES}) GROUP BY ALL),
+weeks AS (SELECT DISTINCT week_start FROM received),
+both_sides AS (
+    SELECT week_start, dimension, label, sum(new) AS new, sum(old) AS old FROM (
+        SELECT week_start, dimension, label, n AS new, 0 AS old FROM received
+        UNION ALL SELECT week_start, dimension, label, 0, n FROM weeks, history
+        UNION ALL SELECT week_start, 'tag', '', 0, 0 FROM weeks)
+    GROUP BY ALL),
+shares AS (
+    SELECT *, new / nullif(sum(new) OVER cell, 0) AS p, old / nullif(sum(old) OVER cell, 0) AS q
+    FROM both_sides WINDOW cell AS (PARTITION BY week_start, dimension))
+SELECT week_start, dimension, CAST(sum(new) AS BIGINT) AS n,
+       CAST(sum(CASE WHEN old = 0 THEN new ELSE 0 END) AS BIGINT) AS n_unseen,
+       sum(CASE WHEN p > 0 THEN p * log2(2 * p / (p + q)) ELSE p END
+           + CASE WHEN q > 0 THEN q * log2(2 * q / (p + q)) ELSE q END) / 2 AS divergence
+FROM shares GROUP BY week_start, dimension"""
+
+
+def neighbourhood_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the test rows from how their users rated similar movies, and compare that with the final model."""
+    tables = read_tables(spark, data_dir, "ratings", "movies", "test_ratings")
+    trial = try_neighbourhoods(*tables, scratch_path(spark, "neighbourhood"))
+    return trial.predictions.select("test_id", "n_neighbours", "pred")
+
+
+NEIGHBOURHOOD_PREDICTIONS_SQL = f"""{sql.WITH_LOG}, {sql.SIMILAR_PAIRS},
+residuals AS (
+    SELECT user_id, movie_id AS similar_movie_id, d - effect AS residual
+    FROM deviations JOIN movie_effects USING (movie_id)),
+neighbours AS (
+    SELECT test_id, count(*) AS n, sum(similarity * residual) / sum(similarity) AS residual
+    FROM test_ratings JOIN residuals USING (user_id) JOIN pairs USING (movie_id, similar_movie_id) GROUP BY test_id)
+SELECT test_id, coalesce(n, 0) AS n_neighbours, {sql.capped("mu + b_movie + b_user + coalesce(residual, 0)")} AS pred
+FROM terms LEFT JOIN neighbours USING (test_id)"""

@@ -4,9 +4,9 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict, namedtuple
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from itertools import accumulate, permutations
-from statistics import fmean, stdev
+from statistics import fmean, quantiles, stdev
 
 Rating = namedtuple("Rating", "user movie stars ts title genres tags review release age")
 
@@ -43,6 +43,38 @@ def informative(rows):
     return [row for own in users if max(r.stars for r in own) - min(r.stars for r in own) > 1 for row in own]
 
 
+def parse_raw_files(rating_lines, movie_lines):
+    """The tables `ratings`, in the order of the lines, and `movies`."""
+
+    def fields(lines, cuts):
+        return [(line or "").removesuffix("\r").split("::", cuts) + [""] * cuts for _, line in sorted(lines)]
+
+    def is_number(text, digits=18):
+        return text.isascii() and text.isdigit() and len(text) <= digits
+
+    spellings = {spelling for step in range(1, 11) for spelling in (f"{step / 2:g}", f"{step / 2:.1f}")}
+    ratings = [
+        (int(user), int(movie), float(stars), int(ts))
+        for user, movie, stars, ts, *_ in fields(rating_lines, 3)
+        if is_number(user) and is_number(movie) and stars in spellings and is_number(ts, 10)
+    ]
+    firsts = {int(movie): texts[:2] for movie, *texts in reversed(fields(movie_lines, 2)) if is_number(movie)}
+    return {"ratings": ratings, "movies": [(movie, *texts) for movie, texts in firsts.items()]}
+
+
+def repaired_split(rows):
+    """The training and validation rows: a tenth of each stratum is held out, less what the rest could not predict."""
+    stars, strata, kept, held = [row.stars for row in rows], defaultdict(list), [], []
+    breaks = set(quantiles(stars, method="inclusive")) - {min(stars)}
+    for row in sorted(rows, key=lambda row: hashlib.md5(f"1:{row.user}:{row.movie}".encode()).hexdigest()):
+        strata[sum(row.stars > value for value in breaks)].append(row)
+    for own in strata.values():
+        held += own[: math.ceil(len(own) / 10)]
+        kept += own[math.ceil(len(own) / 10) :]
+    validation = Model(kept).knowing_both(held)
+    return kept + [row for row in held if row not in validation], validation
+
+
 class Model:
     """The movie, user and taste effects of some ratings."""
 
@@ -297,7 +329,7 @@ class Answers:
         for place, movie, n in ranked(Counter(row.movie for row in self.rows)):
             yield movie, self.catalogue.get(movie, [None])[0], n, place
 
-    def similar_movies(self):
+    def _partners(self):
         levels, deviations, partners = grouped(self.rated, "user"), defaultdict(dict), defaultdict(list)
         for (user, movie), own in grouped(self.rated, "user", "movie").items():
             deviations[movie][user] = mean(own) - mean(levels[user,])
@@ -306,12 +338,73 @@ class Answers:
             xy, xx, yy = (sum(a[user] * b[user] for user in common) for a, b in [(x, y), (x, x), (y, y)])
             if len(common) >= 10 and min(xx, yy) > 1e-9 and round(cosine := xy / math.sqrt(xx * yy), 9) > 0:
                 partners[movie].append((-round(cosine, 9), other, len(common), cosine))
+        return partners
+
+    def similar_movies(self):
         return [
             (movie, place, *row[1:])
-            for movie, rows in partners.items()
+            for movie, rows in self._partners().items()
             for place, row in enumerate(sorted(rows)[:10], 1)
         ]
 
+    def neighbourhood_predictions(self):
+        partners, seen = self._partners(), grouped(self.rated, "user", "movie")
+        for test_id, *fields in self.tables["test_ratings"]:
+            row = self._describe(*fields)
+            near = [(own, cosine) for _, other, _, cosine in partners[row.movie] if (own := seen[row.user, other])]
+            residuals = [mean(own) - self.model.raw_baseline(own[0]) for own, _ in near]
+            lift = fmean(residuals, [cosine for _, cosine in near]) if near else 0
+            is_known = self.model.knowing_both([row])
+            yield test_id, len(near), min(self.model.raw_baseline(row) + lift, 5.0) if is_known else None
+
+    def point_in_time_training_set(self):
+        dated = [row for row in self.rated if row.ts is not None]
+        for row in dated:
+            history = [other for other in dated if other.ts < row.ts]
+            of_movie = [other for other in history if other.movie == row.movie]
+            of_user = [other for other in history if other.user == row.user]
+            mu, movie_mean, user_mean = (mean(rows) if rows else None for rows in (history, of_movie, of_user))
+            taste = fmean([mean(own) - mu for (tag,), own in grouped(of_user, "tag").items() if tag in row.tags] or [0])
+            pred = min(movie_mean + taste, 5.0) if of_movie else None
+            yield *row[:4], mu, len(of_movie), movie_mean, len(of_user), user_mean, taste, pred
+
+    def feed_drift_report(self):
+        def entropy(shares):
+            return -sum(share * math.log2(share) for share in shares if share)
+
+        weeks = defaultdict(list)
+        for _, *fields, received in {event for event in self.tables["rating_feed"] if event[3] is not None}:
+            day = datetime.fromtimestamp(received, timezone.utc).date()
+            weeks[day - timedelta(day.weekday())].append(self._describe(*fields))
+        for week, rows in weeks.items():
+            for dimension, key in {"rating": "stars", "movie": "movie", "age": "age", "tag": "tag"}.items():
+                new, old = (Counter({k: len(v) for k, v in grouped(side, key).items()}) for side in (rows, self.rated))
+                p, q = ([side[label] / side.total() for label in new | old] for side in (new, old))
+                divergence = entropy(map(fmean, zip(p, q, strict=True))) - (entropy(p) + entropy(q)) / 2
+                yield week, dimension, new.total(), sum(new[label] for label in new.keys() - old.keys()), divergence
+
+    def effect_user_genre(self):
+        return [(*key, len(own), self.model.taste[key]) for key, own in grouped(self.rated, "user", "tag").items()]
+
+    def predict_user_genre_models(self):
+        for test_id, *fields in self.tables["test_ratings"]:
+            row = self._describe(*fields)
+            effects = [self.model.taste[row.user, tag] for tag in row.tags if (row.user, tag) in self.model.taste]
+            terms, is_known = (math.fsum(effects), fmean(effects or [0])), self.model.knowing_movie([row])
+            preds = [min(self.model.movie_mean(row) + term, 5.0) if is_known else None for term in terms]
+            yield test_id, len(effects), *terms, *preds
+
+    def study_from_stored_split(self):
+        parsed = parse_raw_files(self.tables["rating_lines"], self.tables["movie_lines"])
+        training, validation = repaired_split(Answers(self.tables | parsed).rated)
+        model = Model(training)
+        for name, rows in {"training": training, "validation": validation}.items():
+            users, movies, genres, years = (
+                {getattr(row, key) for row in rows} - {None} for key in ("user", "movie", "genres", "release")
+            )
+            sizes, longest = (len(users), len(movies), len(genres)), max(sorted(genres), key=len)
+            yield name, len(rows), mean(rows), *sizes, longest, min(years), max(years), rmse(rows, model.final)
+
     def evaluate_recommendations(self):
         seen, popularity = grouped(self.rated, "user", "movie"), Counter(row.movie for row in self.rated)
         praised = [
