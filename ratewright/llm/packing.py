@@ -128,8 +128,8 @@ def pack_pieces(
         stored = materialize(latest)
         closed.append(stored.where(~F.col("is_open")))
         # A sequence's id tells the group that it was first made in.
-        regrouped = stored.where("is_open").withColumn("group_id", (F.col("sequence_id") % n_groups / merged).cast("int"))
-        latest = pack_groups(regrouped, math.ceil(n_groups / merged))
+        group_id = (F.col("sequence_id") % n_groups / merged).cast("int")
+        latest = pack_groups(stored.where("is_open").withColumn("group_id", group_id), math.ceil(n_groups / merged))
     return reduce(DataFrame.unionByName, closed, latest).drop("is_open").toDF(*names, "sequence_id", "offset")
 
 

@@ -21,7 +21,8 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date:
     The payload is the html in UTF-8, empty if that is null. Of the pages with equal payloads of at least
     `min_revisit_bytes`, the one with the largest id is a response and the others are revisits of it.
     Repeated rows give repeated records, a page without an id is always a response, a null url gives no
-    target, other columns are ignored, and an empty table gives an archive without files.
+    target, other columns are ignored, and an empty table gives an archive without files. A page of any length
+    is written whole, as one record.
     """
     payload = F.col("payload")
     hashed = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload")).withColumn(
