@@ -24,7 +24,7 @@ def gather_by_user(ratings: DataFrame, movies: DataFrame | None, *keys: str, hot
     The `hot` users are found by a sample, unless the caller knows them. They steer the work, never the result.
     """
     rows = unit_tallies(ratings, "user_id", "movie_id", *own_details(ratings, movies), *keys)
-    hot = hot or Salting.measure(rows, ["user_id"])
+    hot = hot or Salting.measure(ratings, ["user_id"])
 
     def with_genres(part: DataFrame) -> DataFrame:
         listed = part if movies is None else lookup(part, movies.select("movie_id", "genres"), "movie_id")
