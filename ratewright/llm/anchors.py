@@ -8,6 +8,7 @@ a string so reach one home, and a copied text travels in long passages, not once
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from ratewright.operators.salting import TICKET, with_ticket
 
 BLOCK_BYTES = 4 * 2**20
 BLOCKS_PER_BUCKET = 4
+SIGHTINGS_PER_STEP = 2**21
 # Anchors are found in slices of this many bytes, which stay in the cache. No passage is much longer.
 SLICE_BYTES = 2**15
 # An anchor begins or ends with the string's least seed, by hash.
@@ -71,7 +73,7 @@ def deal_into_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
 def shared_passages(blocks: DataFrame, n_blocks: int, length: int) -> DataFrame:
     """`PASSAGES` that hold, once, every occurrence of a string of `length` bytes that two documents share.
 
-    A block reports each of its anchors once, so a text with any number of copies makes no bucket hot.
+    A block reports each of its anchors once, and a bucket holds each once, however many copies a text has.
     """
     n_buckets = math.ceil(n_blocks / BLOCKS_PER_BUCKET)
 
@@ -83,7 +85,9 @@ def shared_passages(blocks: DataFrame, n_blocks: int, length: int) -> DataFrame:
         return _passages(Block.of(docs), key[0].as_py(), unpack(parcels, _HOME)[0], length, n_buckets)
 
     sightings = blocks.groupBy("block").applyInArrow(report, f"{PARCELS}, sender bigint")
-    homes = sightings.groupBy("address").applyInArrow(_choose_homes, PARCELS)
+    # In a fixed order, so that a task that is run again chooses the same homes.
+    in_order = sightings.repartition("address").sortWithinPartitions("address", "sender")
+    homes = in_order.groupBy("address").applyInArrow(_choose_homes, PARCELS)
     return blocks.groupBy("block").cogroup(homes.groupBy("address")).applyInArrow(cut, PASSAGES)
 
 
@@ -113,6 +117,21 @@ def unpack(parcels: pa.Table | pa.RecordBatch, kind: np.dtype) -> tuple[np.ndarr
     return data.view(kind), offsets // kind.itemsize
 
 
+def portions(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive rows with at most `max_bytes` in a binary column, plus one row, however they were batched."""
+    held, n_held = [], 0
+    for batch in batches:
+        ends = n_held + np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
+        while len(ends) and ends[-1] >= max_bytes:
+            taken = int(np.searchsorted(ends, max_bytes)) + 1
+            yield pa.Table.from_batches([*held, batch[:taken]])
+            held, n_held, batch, ends = [], 0, batch[taken:], ends[taken:] - ends[taken - 1]
+        if len(ends):
+            held, n_held = [*held, batch], ends[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def joined_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null binary values one after another, and the offsets at which each begins and ends."""
     offsets = offsets_of(pc.binary_length(values).to_numpy())
@@ -169,19 +188,26 @@ def _sightings(block: Block, length: int, n_buckets: int) -> pa.Table:
     return pack(keys >> 32, sightings)
 
 
-def _choose_homes(parcels: pa.Table) -> pa.Table:
-    """Tell each block the homes of its anchors that are shared. A home is a piece of the first block with it."""
-    parcels = parcels.sort_by("sender")
-    sightings, offsets = unpack(parcels, _SIGHTING)
-    tags, order = sort_with_order(sightings["tag"].astype(np.int64))
-    heads, marked = group_heads(tags), sightings["stretch_and_shared"][order]
-    shared = ~(heads & np.roll(heads, -1)) | (marked & 1 == 1)
-    senders = np.repeat(parcels["sender"].to_numpy(), np.diff(offsets))[order[shared]]
-    heads, stretches = heads[shared], marked[shared] >> 1
-    homes = np.empty(len(senders), _HOME)
-    homes["stretch"] = stretches
-    homes["home"] = (senders << OFFSET_BITS | stretches // ANCHORS_PER_HOME)[heads][np.cumsum(heads) - 1]
-    return pack(senders, homes)
+def _choose_homes(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell each block the homes of its anchors that are shared. A home is a piece of the first block with it.
+
+    The parcels come in order of their sender, and only the first sighting of each anchor is held on to.
+    """
+    firsts, first_senders = np.empty(0, _SIGHTING), np.empty(0, np.int64)
+    for step in portions(parcels, "records", SIGHTINGS_PER_STEP * _SIGHTING.itemsize):
+        new, offsets = unpack(step, _SIGHTING)
+        sightings = np.concatenate([firsts, new])
+        senders = np.concatenate([first_senders, np.repeat(step["sender"].to_numpy(), np.diff(offsets))])
+        tags, order = sort_with_order(sightings["tag"].astype(np.int64))
+        heads, marked, senders = group_heads(tags), sightings["stretch_and_shared"][order], senders[order]
+        firsts, first_senders = sightings.take(order[heads]), senders[heads]
+
+        shared = ~(heads & np.roll(heads, -1)) | (marked & 1 == 1)
+        heads, stretches, senders = heads[shared], marked[shared] >> 1, senders[shared]
+        homes = np.empty(len(senders), _HOME)
+        homes["stretch"] = stretches
+        homes["home"] = (senders << OFFSET_BITS | stretches // ANCHORS_PER_HOME)[heads][np.cumsum(heads) - 1]
+        yield from pack(senders, homes).to_batches()
 
 
 def _passages(block: Block, number: int, answers: np.ndarray, length: int, n_buckets: int) -> pa.Table:

@@ -13,7 +13,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
@@ -26,6 +25,7 @@ from ratewright.llm.anchors import (
     deal_into_blocks,
     joined_bytes,
     pack,
+    portions,
     shared_passages,
     unpack,
 )
@@ -89,7 +89,7 @@ def _search_shards(passages: Iterator[pa.RecordBatch], length: int, n_buckets: i
         return parcels.append_column("is_run", pa.repeat(is_run, parcels.num_rows)).to_batches()
 
     merger = RunMerger()
-    for shard in _shards(passages):
+    for shard in portions(passages, "bytes", SHARD_BYTES):
         repeated, firsts = _search(shard, length)
         merger.add(firsts)
         if len(merger) >= MAX_HELD_STRINGS:
@@ -100,21 +100,6 @@ def _search_shards(passages: Iterator[pa.RecordBatch], length: int, n_buckets: i
         yield from findings(_marks(merger.take_beaten()), False)
 
 
-def _shards(passages: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Consecutive passages of at most `SHARD_BYTES`, plus one passage."""
-    held, n_held = [], 0
-    for batch in passages:
-        ends = n_held + np.cumsum(pc.binary_length(batch["bytes"]).to_numpy(), dtype=np.int64)
-        while len(ends) and ends[-1] >= SHARD_BYTES:
-            taken = int(np.searchsorted(ends, SHARD_BYTES)) + 1
-            yield pa.Table.from_batches([*held, batch[:taken]])
-            held, n_held, batch, ends = [], 0, batch[taken:], ends[taken:] - ends[taken - 1]
-        if len(ends):
-            held, n_held = [*held, batch], ends[-1]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _search(shard: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of the strings that repeat within the shard, and the run that it has for other shards."""
     text, offsets = joined_bytes(shard["bytes"])

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 from itertools import groupby, pairwise
 
@@ -51,6 +52,7 @@ def tiny_shards(monkeypatch):
     """Most homes span several shards, and a task sends on several runs."""
     monkeypatch.setattr(anchors, "BLOCK_BYTES", 8000)
     monkeypatch.setattr(anchors, "SLICE_BYTES", 300)
+    monkeypatch.setattr(anchors, "SIGHTINGS_PER_STEP", 150)
     monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 700)
     monkeypatch.setattr(repeated_passages, "MAX_HELD_STRINGS", 900)
 
@@ -141,4 +143,6 @@ def test_identical_rows_are_spread_over_the_blocks(spark, tiny_shards):
 def test_the_sample_documents_are_shuffled_once(spark, sample_dir, sample_texts):
     result = remove_repeats(read_corpus_table(spark, sample_dir, "documents"))
     assert_equals_plain(result, sample_texts.items())
-    assert physical_plan(result).partition("Initial Plan")[0].count("FileScan") == 1
+    plan = physical_plan(result).partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+    assert re.search(r"Sort \[address.*", plan.partition("_choose_homes")[2])[0].count("sender") == 1
