@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort where every partition of the lookup side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # This is also the least size of a split. A megabyte holds a whole row group of ratings.
+    "spark.sql.files.openCostInBytes": "1m",
     # Jobs of many short steps spend much of their time describing plans and compiling the same code again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
