@@ -8,18 +8,18 @@ a string so reach one home, and a copied text travels in long passages, not once
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import eight_bytes, group_heads, inside, sort_with_order
 from ratewright.llm.columns import text_or_empty
-from ratewright.llm.words import mix, offsets_of
+from ratewright.llm.parcels import PARCELS, joined_bytes, pack, portions, unpack
+from ratewright.llm.words import mix
 from ratewright.operators.salting import TICKET, with_ticket
 
 BLOCK_BYTES = 4 * 2**20
@@ -33,7 +33,6 @@ ANCHORS_PER_HOME = 64
 # A place in the corpus is a block's number and, in this many low bits, an offset in its text.
 OFFSET_BITS = 32
 
-PARCELS = "address bigint, records binary"
 PASSAGES = "home bigint, doc_id bigint, place bigint, bytes binary"
 _SIGHTING = np.dtype([("tag", "<u4"), ("stretch_and_shared", "<u4")])
 _HOME = np.dtype([("stretch", "<u4"), ("home", "<i8")])
@@ -103,47 +102,6 @@ def find_stretches(block: Block, length: int) -> Stretches:
     return Stretches(*map(np.concatenate, zip(*parts, strict=True)))
 
 
-def pack(addresses: np.ndarray, records: np.ndarray) -> pa.Table:
-    """`PARCELS`: one row per address, with its records in their order. A row per record would outweigh them."""
-    addresses, order = sort_with_order(addresses)
-    firsts = np.flatnonzero(group_heads(addresses))
-    offsets = np.append(firsts, len(records)) * records.itemsize
-    return pa.table({"address": addresses[firsts], "records": cut_bytes(records.take(order).view(np.uint8), offsets)})
-
-
-def unpack(parcels: pa.Table | pa.RecordBatch, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all `PARCELS`, and the offsets at which those of each begin and end."""
-    data, offsets = joined_bytes(parcels["records"])
-    return data.view(kind), offsets // kind.itemsize
-
-
-def portions(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.Table]:
-    """Consecutive rows with at most `max_bytes` in a binary column, plus one row, however they were batched."""
-    held, n_held = [], 0
-    for batch in batches:
-        ends = n_held + np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        while len(ends) and ends[-1] >= max_bytes:
-            taken = int(np.searchsorted(ends, max_bytes)) + 1
-            yield pa.Table.from_batches([*held, batch[:taken]])
-            held, n_held, batch, ends = [], 0, batch[taken:], ends[taken:] - ends[taken - 1]
-        if len(ends):
-            held, n_held = [*held, batch], ends[-1]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def joined_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of non-null binary values one after another, and the offsets at which each begins and ends."""
-    offsets = offsets_of(pc.binary_length(values).to_numpy())
-    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), np.uint8), offsets
-
-
-def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The inverse of `joined_bytes`."""
-    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 def _stretches(words: np.ndarray, whole: np.ndarray, length: int) -> Stretches:
     n_seeds = length - SEED_BYTES + 1
     n_choices = math.ceil(n_seeds / 2)

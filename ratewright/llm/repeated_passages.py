@@ -16,20 +16,9 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from ratewright.llm.anchors import (
-    OFFSET_BITS,
-    PARCELS,
-    SEED_BYTES,
-    Block,
-    cut_bytes,
-    deal_into_blocks,
-    joined_bytes,
-    pack,
-    portions,
-    shared_passages,
-    unpack,
-)
+from ratewright.llm.anchors import OFFSET_BITS, SEED_BYTES, Block, deal_into_blocks, shared_passages
 from ratewright.llm.arrays import group_heads, group_minimum, inside, merge_intervals
+from ratewright.llm.parcels import PARCELS, cut_bytes, joined_bytes, pack, portions, unpack
 from ratewright.llm.suffix_array import RunMerger, common_prefixes, suffix_array
 from ratewright.llm.words import mix, offsets_of, ragged
 from ratewright.sizing import shuffle_partitions
