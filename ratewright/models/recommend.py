@@ -24,6 +24,7 @@ from ratewright.models.showcase import POINTS_PER_STAR, SHOWCASE_SIZE, best_of,
 from ratewright.operators.lookup import lookup
 from ratewright.operators.profiles import user_profiles
 from ratewright.operators.repeats import absent_from
+from ratewright.operators.salting import Salting
 from ratewright.operators.tallies import rated, tally, tally_mean
 from ratewright.sizing import local_frame
 from ratewright.storage.scratch import materialize, materialize_all
@@ -67,7 +68,8 @@ def recommend(
     rest = candidates.join(shown, "movie_id", "left_anti")
 
     own = ratings if users is None else lookup(ratings, users, "user_id", "left_semi")
-    raters = _users(own, movies, shown, pooled_mean(by_movie))
+    profiles = user_profiles(own, movies, Salting.measure(ratings, ["user_id"]))
+    raters = _with_seen(as_taste_effects(profiles, pooled_mean(by_movie)), own, shown)
     picks, shelves = materialize_all(
         raters.select("user_id", "tastes", best_of(showcase, k).alias("picks")), _shelve_leaders(rest)
     )
@@ -75,10 +77,10 @@ def recommend(
     return _merge(picks, absent_from(challengers, ratings), k)
 
 
-def _users(ratings: DataFrame, movies: DataFrame, shown: DataFrame, mu: Column) -> DataFrame:
-    """Every user's `tastes`, and the showcase movies that they have `seen`."""
+def _with_seen(users: DataFrame, ratings: DataFrame, shown: DataFrame) -> DataFrame:
+    """Add the showcase movies that each user has `seen`."""
     seen = ratings.join(shown, "movie_id").groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
-    return as_taste_effects(user_profiles(ratings, movies), mu).join(seen, "user_id", "left")
+    return users.join(seen, "user_id", "left")
 
 
 def _shelve_leaders(candidates: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from ratewright.models.sparse import number_axes, sparse_vector
 from ratewright.operators.cohorts import DEFAULT_RULES, CohortRules
 from ratewright.operators.lookup import lookup
 from ratewright.operators.profiles import user_tag_tallies
+from ratewright.operators.salting import Salting
 from ratewright.operators.tallies import count_by, rated, tally
 from ratewright.storage.scratch import materialize, scratch_scope
 
@@ -28,7 +29,8 @@ def taste_entries(ratings: DataFrame, movies: DataFrame, rules: CohortRules = DE
     by_user = materialize(tally(ratings, "user_id"))
     active = by_user.where(rules.is_active()).select("user_id", "n")
     own_ratings = lookup(rated(ratings), active, "user_id", "left_semi")
-    effects = materialize(as_effects(user_tag_tallies(own_ratings, movies), pooled_mean(by_user)))
+    tallies = user_tag_tallies(own_ratings, movies, hot=Salting.of_counts(by_user, ["user_id"]))
+    effects = materialize(as_effects(tallies, pooled_mean(by_user)))
     placed = lookup(effects, number_axes(effects, "genre"), "genre").selectExpr("user_id", "axis", "effect AS value")
     return active.join(placed, "user_id", "left")
 

@@ -36,9 +36,9 @@ def gather_by_user(ratings: DataFrame, movies: DataFrame | None, *keys: str, hot
     return with_genres(rows.where(~hot.is_hot())).unionByName(reduced).repartition("user_id")
 
 
-def user_tag_tallies(ratings: DataFrame, movies: DataFrame | None, *keys: str) -> DataFrame:
+def user_tag_tallies(ratings: DataFrame, movies: DataFrame | None, *keys: str, hot: Salting | None = None) -> DataFrame:
     """One tally per user, tag (`genre`) and any further keys, partitioned by user."""
-    return merge_tallies(by_tag(gather_by_user(ratings, movies, *keys), None), "user_id", "genre", *keys)
+    return merge_tallies(by_tag(gather_by_user(ratings, movies, *keys, hot=hot), None), "user_id", "genre", *keys)
 
 
 def user_profiles(ratings: DataFrame, movies: DataFrame | None, hot: Salting | None = None) -> DataFrame:

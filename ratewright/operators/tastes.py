@@ -9,6 +9,7 @@ from ratewright.concurrency import run_together
 from ratewright.operators.lookup import lookup
 from ratewright.operators.profiles import unfold_tastes, user_tag_tallies
 from ratewright.operators.ranking import top_with_ties
+from ratewright.operators.salting import Salting
 from ratewright.operators.tallies import TrainingTallies, as_means, tag_tallies, tally, tally_mean
 from ratewright.storage.scratch import materialize
 
@@ -22,8 +23,9 @@ def most_active_users(by_user: DataFrame, k: int = TOP_USERS) -> DataFrame:
 
 def top_user_tag_means(ratings: DataFrame, movies: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """Count and mean per tag of just the top-`k` users, beside `user_n`, their number of ratings in all."""
-    top_users = materialize(most_active_users(tally(ratings, "user_id"), k).selectExpr("user_id", "n AS user_n"))
-    return as_means(user_tag_tallies(lookup(ratings, top_users, "user_id", "inner"), movies, "user_n"))
+    top_users = materialize(most_active_users(tally(ratings, "user_id"), k))
+    own = lookup(ratings, top_users.selectExpr("user_id", "n AS user_n"), "user_id", "inner")
+    return as_means(user_tag_tallies(own, movies, "user_n", hot=Salting.of_counts(top_users, ["user_id"])))
 
 
 def taste_profile(ratings: DataFrame, movies: DataFrame, k: int = TOP_USERS) -> DataFrame:
