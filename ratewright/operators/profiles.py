@@ -17,6 +17,8 @@ from ratewright.operators.lookup import lookup
 from ratewright.operators.salting import Salting
 from ratewright.operators.tallies import merge_tallies, own_details, unit_tallies
 
+PROFILES = "user_id bigint, n bigint, total double, tastes map<string, struct<n: bigint, total: double>>"
+
 
 def gather_by_user(ratings: DataFrame, movies: DataFrame | None, *keys: str, hot: Salting | None = None) -> DataFrame:
     """Tallies with `user_id`, `genres` and any further keys, partitioned by user. Most stand for a single rating.
@@ -48,13 +50,23 @@ def user_profiles(ratings: DataFrame, movies: DataFrame | None, hot: Salting | N
     row be scored by one join on the user, instead of one per tag and a regrouping.
     """
     repeated = gather_by_user(ratings, movies, hot=hot).select("*", F.posexplode_outer(tags()).alias("slot", "genre"))
-    # A rating counts towards its user's own tally under its first tag, or under null if it has none.
-    sums = ["sum(n) AS n", "sum(total) AS total"]
+    return _fold_tags(repeated.selectExpr("*", "n AS tag_n", "total AS tag_total"), "user_id")
+
+
+def merge_profiles(profiles: DataFrame, key: str = "user_id") -> DataFrame:
+    """Add up, tag by tag, the profiles of each user. That gives the profile of all their ratings together."""
+    repeated = profiles.repartition(key).select("*", F.posexplode_outer("tastes").alias("slot", "genre", "taste"))
+    return _fold_tags(repeated.selectExpr("*", "taste.n AS tag_n", "taste.total AS tag_total"), key)
+
+
+def _fold_tags(repeated: DataFrame, key: str) -> DataFrame:
+    # A tally counts towards its user's own under its first tag, or under null if it has none.
+    sums = ["sum(tag_n) AS n", "sum(tag_total) AS total"]
     sums += [f"sum(IF(slot > 0, 0, {name})) AS own_{name}" for name in ("n", "total")]
     return (
-        repeated.groupBy("user_id", "genre")
+        repeated.groupBy(key, "genre")
         .agg(*map(F.expr, sums))
-        .groupBy("user_id")
+        .groupBy(key)
         .agg(F.sum("own_n").alias("n"), F.sum("own_total").alias("total"), map_of_tags("n", "total").alias("tastes"))
     )
 

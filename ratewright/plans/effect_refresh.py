@@ -35,13 +35,9 @@ class EffectStore:
         last = self._state.last_batch()
         if last < HISTORY_BATCH:
             raise ValueError("the history must be loaded before any events")
-        unique = rated(events).select("event_id", "user_id", "movie_id", "rating").dropDuplicates(["event_id"])
-        # Event ids grow with time and are stored in order, so this range lets the scan skip most of the ledger.
-        low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
         ledger = self._state.stored_rows().where("kind = 'event'").select(F.col("entity_id").alias("event_id"))
-        counted = ledger.where(F.col("event_id").between(F.lit(low), F.lit(high)))
         with scratch_scope():
-            fresh = materialize(unique.join(counted, "event_id", "left_anti"))
+            fresh = materialize(uncounted(events, ledger))
             if not fresh.isEmpty():
                 self._state.add(last + 1, _by_entity(fresh, "movie", "user", "event"))
 
@@ -60,6 +56,14 @@ def refresh_effects(history: DataFrame, batches: Sequence[DataFrame], path: str)
     return store.effects()
 
 
+def uncounted(events: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Once each, the events that have a rating and whose `event_id` is not in the ledger."""
+    unique = rated(events).select("event_id", "user_id", "movie_id", "rating").dropDuplicates(["event_id"])
+    # Event ids grow with time and are stored in order, so this range lets the scan skip most of the ledger.
+    low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
+    return unique.join(ledger.where(F.col("event_id").between(F.lit(low), F.lit(high))), "event_id", "left_anti")
+
+
 def cut_by_receipt(feed: DataFrame, count: int) -> list[DataFrame]:
     """Cut a feed into `count` batches that cover equal spans of `received_ts`."""
     first, last = feed.agg(F.min("received_ts"), F.max("received_ts")).first()
