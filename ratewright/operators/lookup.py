@@ -12,7 +12,7 @@ side is a fresh aggregate, and most lookup tables are.
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
 
@@ -34,11 +34,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", like:
 
 
 def lookup_all(
-    rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left", like: DataFrame | None = None
+    rows: DataFrame,
+    tables: Sequence[tuple[DataFrame, Keys]],
+    how: str = "left",
+    like: DataFrame | None = None,
+    in_place: str | None = None,
 ) -> DataFrame:
-    """Look up several (table, keys), and add their columns in that order. List the widest table last."""
+    """Look up several (table, keys), and add their columns in that order. List the widest table last.
+
+    `in_place` names a key by which its tables are already partitioned. They stay so, but for the rows of hot keys.
+    """
     keyed = [(table, [on] if isinstance(on, str) else list(on)) for table, on in tables]
-    joined = _join(rows, keyed, how, rows if like is None else like)
+    joined = _join(rows, keyed, how, rows if like is None else like, in_place)
     present = set(joined.columns)
     in_order = dict.fromkeys(chain(rows.columns, *[table.columns for table, _ in tables]))
     return joined.select(*[name for name in in_order if name in present])
@@ -49,7 +56,9 @@ def _wanted_part(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFram
     return table.join(rows.select(*keys).distinct(), keys, "left_semi") if is_small(rows) else table
 
 
-def _join(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str, like: DataFrame) -> DataFrame:
+def _join(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str, like: DataFrame, in_place: str | None
+) -> DataFrame:
     """Large tables with the same keys share a sample and a shuffle. Small ones follow, and so add to no shuffle."""
     large, small = defaultdict(list), []
     for table, keys in tables:
@@ -62,14 +71,28 @@ def _join(rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: s
     saltings = dict(zip(large, measured, strict=True))
     joined = with_ticket(rows) if any(salting.hot_hashes for salting in saltings.values()) else rows
     for keys, salting in saltings.items():
-        joined = salting.scatter(joined)
-        for table in large[keys]:
-            joined = joined.join(salting.copy(table), salting.join_keys, how)
+        join = _join_hot_keys_apart if salting.hot_hashes and keys == (in_place,) else _join_salted
+        joined = join(joined, large[keys], salting, how)
     for table, keys in small:
         joined = joined.join(table, keys, how)
     return joined
 
 
+def _join_salted(rows: DataFrame, tables: Sequence[DataFrame], salting: Salting, how: str) -> DataFrame:
+    joined = salting.scatter(rows)
+    for table in tables:
+        joined = joined.join(salting.copy(table), salting.join_keys, how)
+    return joined
+
+
+def _join_hot_keys_apart(rows: DataFrame, tables: Sequence[DataFrame], salting: Salting, how: str) -> DataFrame:
+    """A salt among the keys would shuffle a whole table again. This reads both sides a second time instead."""
+    is_hot = salting.is_hot()
+    ordinary = _join_salted(rows.where(~is_hot), tables, replace(salting, hot_hashes=[]), how)
+    hot = _join_salted(rows.where(is_hot), [table.where(is_hot) for table in tables], salting, how)
+    return ordinary.drop(SALT).unionByName(hot.drop(SALT))
+
+
 @dataclass(frozen=True)
 class PinnedRows:
     """Rows that are already partitioned for lookups on one key, so that only the table is shuffled."""

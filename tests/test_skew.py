@@ -9,7 +9,7 @@ from ratewright.operators.lookup import lookup, lookup_all, pinned
 from ratewright.operators.ranking import number_rows, top_with_ties
 from ratewright.sizing import is_small, local_frame
 from ratewright.storage.scratch import materialize
-from tests.support import assert_same_rows, bag, session_settings
+from tests.support import assert_same_rows, bag, exchanges_above, physical_plan, session_settings
 
 ROWS = 900_000
 
@@ -48,6 +48,19 @@ def test_a_salted_lookup_equals_a_plain_join(facts, titles, how):
     assert_same_rows(lookup(facts, titles, "movie_id", how).toArrow(), facts.join(titles, "movie_id", how).toArrow())
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_in_place_equals_a_plain_join(facts, titles, how):
+    joined = lookup_all(facts, [(titles, "movie_id")], how, in_place="movie_id")
+    assert_same_rows(joined.toArrow(), facts.join(titles, "movie_id", how).toArrow())
+
+
+def test_a_lookup_in_place_spreads_a_hot_key_and_shuffles_only_its_table_row(facts, titles):
+    bucketed = materialize(titles.selectExpr("CAST(movie_id AS BIGINT) AS movie_id", "title"), "movie_id")
+    joined = lookup_all(facts, [(bucketed, "movie_id")], in_place="movie_id")
+    assert exchanges_above(physical_plan(joined), "FileScan") == [[], ["movie_id,_salt"]]
+    assert largest_share(joined) < 0.15
+
+
 def test_a_lookup_spreads_even_identical_rows(facts, titles):
     assert largest_share(facts.join(titles, "movie_id", "left")) > 1 / 3
     assert largest_share(lookup(facts, titles, "movie_id")) < 0.15
