@@ -12,16 +12,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.llm.columns import with_python_column
 from ratewright.llm.feast import leading_eigenpairs
 from ratewright.llm.words import offsets_of, ragged
+from ratewright.sizing import local_frame
+from ratewright.storage.versions import VersionedFolder
 
 COMPONENTS = 8
 
 _PARTIAL = "size bigint, sums array<double>"
+_STORED = "n bigint, totals array<double>, total_variance double, variances array<double>, components array<double>"
 
 
 class Moments(NamedTuple):
@@ -71,6 +74,19 @@ class Whitening:
         measured = moments(whitened, output, np.zeros(size))
         return float(np.abs(measured.covariance - np.eye(size)).max(initial=0))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the fit, replacing the one at `path`, so that later vectors can be put into the same space."""
+        row = self.n, self.totals, self.total_variance, self.variances, self.components.ravel()
+        with VersionedFolder(spark, path).publish() as folder:
+            local_frame(spark, [row], _STORED).write.parquet(f"{folder}/fit")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The newest complete fit at `path`."""
+        row = spark.read.schema(_STORED).parquet(f"{VersionedFolder(spark, path).current()}/fit").first()
+        components = np.reshape(row.components, (len(row.totals), len(row.variances)))
+        return cls(row.n, np.array(row.totals), row.total_variance, np.array(row.variances), components)
+
 
 def fit_whitening(rows: DataFrame, column: str = "embedding", n_components: int = COMPONENTS) -> Whitening:
     """Fit on all usable vectors of an array column, in two scans. Other columns are ignored, and repeats count.

@@ -7,9 +7,9 @@ from hypothesis import strategies as st
 
 from ratewright.llm import feast
 from ratewright.llm.feast import Inertia, leading_eigenpairs
-from ratewright.llm.whitening import fit_whitening
+from ratewright.llm.whitening import Whitening, fit_whitening
 from ratewright.sizing import local_frame
-from tests.support import physical_plan
+from tests.support import physical_plan, stopped_before_publishing
 
 VECTORS = "vec_id bigint, embedding array<double>"
 SPECTRA = {
@@ -80,6 +80,20 @@ def test_vectors_far_from_zero_equal_a_dense_fit(spark):
     assert whitening.identity_error(whitened.where("vec_id < 20")) > 0.1
 
 
+def test_a_stored_fit_whitens_later_vectors_alike_and_survives_a_stopped_save(spark, tmp_path):
+    earlier, later = (vectors_frame(spark, part.tolist()) for part in np.random.default_rng(2).random((2, 50, 12)))
+    whitening, of_nothing = fit_whitening(earlier), fit_whitening(vectors_frame(spark, []))
+    of_nothing.save(spark, str(tmp_path))
+    assert Whitening.load(spark, str(tmp_path)).components.shape == (0, 0)
+
+    whitening.save(spark, str(tmp_path))
+    with stopped_before_publishing():
+        of_nothing.save(spark, str(tmp_path))
+    loaded = Whitening.load(spark, str(tmp_path))
+    assert sorted(loaded.transform(later).collect()) == sorted(whitening.transform(later).collect())
+    assert loaded.explained.tolist() == whitening.explained.tolist()
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     good = [[1.0, 0.0, 5.0], [-1.0, 0.0, 5.0], [0.0, 1.0, 5.0], [0.0, -1.0, 5.0]] * 2
     bad = [None, [], [1.0], [1.0, None, 2.0], [float("nan"), 0.0, 0.0], [0.0, float("inf"), 0.0], [1.0] * 100_000]
