@@ -1,18 +1,19 @@
 """Near-duplicate embeddings by counting collisions of projections (QALSH; Huang et al., VLDB 2015).
 
-Unit vectors are projected on many random lines and sorted along each. A vector collides with a query on a
-line if it lies in a window centred on the query. A pair at the threshold collides on each line with a known
-probability, so its count is binomial, and the count that keeps the wanted recall can be computed. Pairs
-that reach it are verified by their exact cosine.
-
-A window holds about a third of all unrelated vectors, so counting alone is quadratic. It therefore runs within
-cells of bounded expected size, into which a label is routed by the signs of further projections, several times over.
+Unit vectors are projected on many random lines. A vector collides with a query on a line if it lies in a window
+centred on the query. A pair at the threshold collides on each line with a known probability, so its count is
+binomial, and the count that keeps the wanted recall can be computed. Pairs that reach it are verified by their
+exact cosine. Until then only ids and rounded projections are shuffled.
+
+The pairs to count come from as many sweeps as the recall needs. A sweep sorts the vectors along a line of its own,
+and each query visits only its window there. That still holds a third of all unrelated vectors, so a sweep's order
+is first cut into cells of bounded expected size, by the signs of further projections.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -20,30 +21,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.llm.bloom import join_few
 from ratewright.llm.components import LINKS, connected_components, merge_labels
-from ratewright.llm.tiles import Tile, cut_into_tiles, map_tiles
+from ratewright.llm.parcels import cut_bytes, joined_bytes
+from ratewright.llm.tiles import PLACEMENT, Tile, cut_into_tiles, map_tiles
 from ratewright.llm.words import ragged
 from ratewright.operators.lookup import lookup, lookup_all
 from ratewright.storage.scratch import materialize, scratch_scope
 
 # Half the window, in standard deviations of the projected distance of a pair at the threshold.
 WINDOW_SIGMAS = 1.5
-PAIRS_PER_STRIP = 2**18
+COLLISION_CHANCE = math.erf(WINDOW_SIGMAS / math.sqrt(2))
+# Projections are rounded down to steps, of which half a window has this many.
+WINDOW_STEPS = 16
+POSITION_BITS = 32
+QUERIES_PER_STRIP = 48
 VECTORS_PER_BLOCK = 2048
 VALUES_PER_BLOCK = 2**20
 
+_SPACE = ["label", "dimensions"]
+_CELL = [*_SPACE, "sweep", "cell"]
+_SUSPECT = ["node", "sweep", *PLACEMENT]
+
 
 @dataclass(frozen=True)
 class CollisionSearch:
     """The cosine that links two vectors, and the chance of missing a pair that has exactly that cosine.
 
-    Half of `miss_rate` is allowed to the collision count and half to the routing into cells of `cell_vectors`,
-    whatever the size of a label. With `math.inf` nothing is routed, and the collisions of all pairs are counted.
+    Half of `miss_rate` is allowed to the collision count and half to the sweeps, whatever the size of a label.
+    A cell holds about one to two times `cell_vectors`. With `math.inf`, a sweep is not cut into cells.
     """
 
     min_cosine: float = 0.93
     miss_rate: float = 1e-4
-    n_projections: int = 48
+    n_projections: int = 64
     cell_vectors: float = 512
     seed: int = 1
 
@@ -56,10 +67,10 @@ class CollisionSearch:
         """How far from a query's projection a vector still collides with it."""
         return WINDOW_SIGMAS * math.sqrt(2 - 2 * self.min_cosine)
 
-    @property
+    @cached_property
     def min_collisions(self) -> int:
         """The highest count that a pair at the threshold reaches with the wanted probability."""
-        hit, n = math.erf(WINDOW_SIGMAS / math.sqrt(2)), self.n_projections
+        hit, n = COLLISION_CHANCE, self.n_projections
         at_most = accumulate(math.comb(n, k) * hit**k * (1 - hit) ** (n - k) for k in range(n + 1))
         return sum(chance <= self.miss_rate / 2 for chance in at_most)
 
@@ -71,12 +82,21 @@ class CollisionSearch:
         """How many signs name a cell in labels of these sizes."""
         return np.floor(np.log2(np.maximum(n_vectors / self.cell_vectors, 1))).astype(np.int64)
 
-    def cells(self, vectors: np.ndarray, bits: int) -> np.ndarray:
-        """For each vector its cell in every routing. Cells of different routings have different numbers."""
-        same_cell = (1 - math.acos(self.min_cosine) / math.pi) ** bits
-        routings = math.ceil(math.log(self.miss_rate / 2) / math.log1p(-same_cell)) if bits else 1
-        signs = _unit(vectors) @ self.lines(vectors.shape[1], routings * bits, purpose=1) > 0
-        return signs.reshape(len(vectors), routings, bits) @ (1 << np.arange(bits)) * routings + np.arange(routings)
+    def marks(self, vectors: np.ndarray) -> np.ndarray:
+        """A byte per vector and counting line. Rounding and wrapping around can add a collision, but not lose one."""
+        return self._positions(vectors, self.n_projections).astype(np.uint8)
+
+    def sweep_keys(self, vectors: np.ndarray, bits: int) -> np.ndarray:
+        """For each vector its place in every sweep: a cell and, in the low `POSITION_BITS`, a position on the line."""
+        meeting_chance = (1 - math.acos(self.min_cosine) / math.pi) ** bits * COLLISION_CHANCE
+        sweeps = math.ceil(math.log(self.miss_rate / 2) / math.log1p(-meeting_chance))
+        positions = self._positions(vectors, sweeps * (bits + 1), purpose=1).reshape(len(vectors), sweeps, bits + 1)
+        cells, middle = (positions[:, :, 1:] >= 0) @ (1 << np.arange(bits)), 2 ** (POSITION_BITS - 1)
+        return (cells << POSITION_BITS) + middle + positions[:, :, 0].clip(-middle // 2, middle // 2)
+
+    def _positions(self, vectors: np.ndarray, count: int, purpose: int = 0) -> np.ndarray:
+        projected = _unit(vectors) @ self.lines(vectors.shape[1], count, purpose)
+        return np.floor(projected * (WINDOW_STEPS / self.half_window)).astype(np.int64)
 
 
 def embedding_groups(embeddings: DataFrame, search: CollisionSearch = CollisionSearch()) -> DataFrame:
@@ -86,7 +106,8 @@ def embedding_groups(embeddings: DataFrame, search: CollisionSearch = CollisionS
     threshold. `n_links` counts the other vectors linked directly, `component_id` is the smallest id that links
     reach, and `kept` marks that vector. A null label, or a vector that is null, empty, zero or has a null or
     non-finite value, links with nothing. Of rows that share an id the least by label and vector stands for
-    all. Rows without an id are left out, other columns are ignored, and an empty table gives no rows.
+    all. Rows without an id are left out, other columns are ignored, and an empty table gives no rows. Vectors
+    of any length are compared whole, and a pair that ties with the threshold links.
     """
     with scratch_scope() as keep:
         least = F.min(F.struct("label", "embedding")).alias("least")
@@ -125,43 +146,66 @@ def embedding_groups(embeddings: DataFrame, search: CollisionSearch = CollisionS
 
 
 def _link_in_tiles(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
-    """(node, parent, n_links) per tile and linked vector: its links in the tile and the smallest node they reach."""
+    """(node, parent, n_links) per tile and linked vector: its links in the tile and the smallest node they reach.
+
+    A tile is visited twice: with the projections of all its rows, then with the vectors of the suspects among them.
+    """
+    projected = materialize(_project(distinct, search))
+    sweeps = F.explode(F.sequence(F.lit(1), F.size("keys")))
+    swept = _in_sweep(projected.drop("embedding", "copies").withColumn("sweep", sweeps))
+    per_block = F.least(F.lit(VECTORS_PER_BLOCK), F.ceil(VALUES_PER_BLOCK / F.col("dimensions")))
+    crowded = materialize(swept.groupBy(_CELL).agg((F.count("*") / per_block).alias("blocks")).where("blocks > 1"))
+    tiled = cut_into_tiles(lookup(swept, crowded, _CELL), "node", F.col("blocks"))
+
+    suspect_schema = tiled.select(_SUSPECT).schema.toNullable().toDDL()
+    suspects = materialize(map_tiles(tiled, _CELL, "key", partial(_screen_tile, search), suspect_schema))
+    with_vectors = _in_sweep(join_few(projected, suspects, "node"))
+    return map_tiles(with_vectors, _CELL, "key", partial(_link_tile, search), f"{LINKS}, n_links bigint")
+
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _project(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
+    """Add each vector's `dimensions`, its `marks` and its `keys` in all sweeps."""
+
+    def with_projections(rows: pa.RecordBatch, dimensions: int, bits: int) -> pa.RecordBatch:
+        vectors, numbers = rows["embedding"].flatten().to_numpy().reshape(-1, dimensions), np.arange(len(rows) + 1)
+        marks, keys = search.marks(vectors), search.sweep_keys(vectors, bits)
+        rows = rows.append_column("marks", cut_bytes(marks.ravel(), numbers * marks.shape[1]))
+        return rows.append_column("keys", ragged(numbers * keys.shape[1], keys.ravel()))
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kinds = np.column_stack([batch["dimensions"], search.routing_bits(batch["count"].to_numpy())])
-            for dimensions, bits in np.unique(kinds, axis=0).tolist():
-                alike = batch.filter((kinds == (dimensions, bits)).all(axis=1))
-                cells = search.cells(alike["embedding"].flatten().to_numpy().reshape(-1, dimensions), bits)
-                yield alike.append_column("cells", ragged(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel()))
+            for kind in np.unique(kinds, axis=0).tolist():
+                alike = batch.filter((kinds == kind).all(axis=1))
+                for start in range(0, len(alike), VECTORS_PER_BLOCK):
+                    yield with_projections(alike.slice(start, VECTORS_PER_BLOCK), *kind)
 
-    space = ["label", "dimensions"]
     vectors = distinct.withColumn("dimensions", F.size("embedding"))
-    sized = lookup(vectors, materialize(vectors.groupBy(space).count()), space)
-    routed = materialize(
-        sized.mapInArrow(route, f"{sized.schema.toNullable().toDDL()}, cells array<bigint>").drop("count")
-    )
-    cell = [*space, "cell"]
-    in_cells = routed.withColumn("cell", F.explode("cells"))
-    per_block = F.least(F.lit(VECTORS_PER_BLOCK), F.ceil(VALUES_PER_BLOCK / F.col("dimensions")))
-    crowded = materialize(in_cells.groupBy(cell).agg((F.count("*") / per_block).alias("blocks")).where("blocks > 1"))
-    tiled = cut_into_tiles(lookup(in_cells, crowded, cell), "node", F.col("blocks"))
-    return map_tiles(tiled, cell, "node", partial(_link_tile, search), f"{LINKS}, n_links bigint")
+    sized = lookup(vectors, materialize(vectors.groupBy(_SPACE).count()), _SPACE)
+    schema = f"{sized.schema.toNullable().toDDL()}, marks binary, keys array<bigint>"
+    return sized.mapInArrow(project, schema).drop("count")
+
+
+def _in_sweep(rows: DataFrame) -> DataFrame:
+    """Add a row's `key` and `cell` in its `sweep`, which counts from 1, and keep only the earlier of its `keys`."""
+    key, earlier = F.element_at("keys", F.col("sweep")), F.slice("keys", 1, F.col("sweep") - 1)
+    return rows.withColumns({"key": key, "cell": F.shiftright(key, POSITION_BITS), "keys": earlier})
+
+
+def _screen_tile(search: CollisionSearch, tile: Tile) -> pa.Table:
+    """The rows that collide often enough with another, and so need their vectors."""
+    suspect = np.zeros(tile.rows.num_rows, bool)
+    for left, right, due in _frequent_colliders(search, tile):
+        suspect[left[due.any(axis=1)]] = suspect[right[due.any(axis=0)]] = True
+    return tile.rows.select(_SUSPECT).filter(suspect)
 
 
 def _link_tile(search: CollisionSearch, tile: Tile) -> pa.Table:
-    vectors, cells = _unit(tile.matrix("embedding")), tile.matrix("cells")
+    vectors = _unit(tile.matrix("embedding"))
     nodes, copies = tile.rows["node"].to_numpy(), tile.rows["copies"].to_numpy()
-    earlier_routings = cells.T[: tile.rows["cell"][0].as_py() % cells.shape[1]]
     labels, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for strip, candidates in _frequent_colliders(search, tile, vectors):
-        left, right = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-        linked = candidates[np.ix_(left, right)]
-        left, right = left + strip.start, right + tile.targets.start
-        linked &= vectors[left] @ vectors[right].T >= search.min_cosine
-        # A pair that shares several cells counts in the first only.
-        for cell in earlier_routings:
-            linked &= cell[left, None] != cell[right]
+    for left, right, due in _frequent_colliders(search, tile):
+        linked = due & (vectors[left] @ vectors[right].T >= search.min_cosine)
         n_links[left] += linked @ copies[right]
         n_links[right] += copies[left] @ linked
         ones, others = np.nonzero(linked)
@@ -171,26 +215,34 @@ def _link_tile(search: CollisionSearch, tile: Tile) -> pa.Table:
     return pa.table({"node": nodes, "parent": smallest[labels], "n_links": n_links}).filter(n_links > 0)
 
 
-def _frequent_colliders(search: CollisionSearch, tile: Tile, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """For each strip of queries, the mask of the targets that fall into their windows often enough."""
-    projected = (vectors @ search.lines(vectors.shape[1], search.n_projections)).T
-    queries, targets = projected[:, : tile.n_first], projected[:, tile.targets]
-    rank_type = np.min_scalar_type(targets.shape[1] + 1)
-    order = targets.argsort(axis=1)
-    ranks, ascending = order.argsort(axis=1).astype(rank_type), np.take_along_axis(targets, order, axis=1)
-
-    def ranks_at(points: np.ndarray) -> np.ndarray:
-        return np.array(list(map(np.searchsorted, ascending, points)), rank_type)[:, :, None]
-
-    starts = ranks_at(queries - search.half_window)
-    widths = ranks_at(queries + search.half_window) - starts
-    needed = search.min_collisions
-    for strip, due in tile.strips(PAIRS_PER_STRIP):
-        collisions = np.zeros(due.shape, np.uint8)
-        for rank, start, width in zip(ranks, starts[:, strip], widths[:, strip], strict=True):
-            # Unsigned subtraction wraps the ranks before the window around to beyond its end.
-            collisions += (rank - start < width).view(np.uint8)
-        yield strip, due & (collisions >= needed)
+def _frequent_colliders(search: CollisionSearch, tile: Tile) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Strip by strip: some queries, some targets, and the mask of their pairs that reach the count.
+
+    A pair that meets in several sweeps is left to the first.
+    """
+    keys, earlier_sweeps, needed = tile.rows["key"].to_numpy(), tile.matrix("keys").T, search.min_collisions
+    marks, numbers = joined_bytes(tile.rows["marks"])[0].reshape(len(keys), -1).T.copy(), np.arange(len(keys))
+    for queries, targets in _windows(tile, keys):
+        # Unsigned subtraction wraps what lies before a window around to beyond its end.
+        offsets = marks[:, None, targets] - (marks[:, queries, None] - np.uint8(WINDOW_STEPS))
+        collisions = (offsets <= 2 * WINDOW_STEPS).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        due = (collisions >= needed) & (numbers[queries, None] < numbers[targets])
+        if due.any():
+            rows, columns = due.any(axis=1), due.any(axis=0)
+            left, right = numbers[queries][rows], numbers[targets][columns]
+            due = due[np.ix_(rows, columns)] & (np.abs(keys[left, None] - keys[right]) <= WINDOW_STEPS)
+            for earlier in earlier_sweeps:
+                due &= np.abs(earlier[left, None] - earlier[right]) > WINDOW_STEPS
+            yield left, right, due
+
+
+def _windows(tile: Tile, keys: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Strips of queries in sorted order, each with the targets that its windows hold and no earlier strip has met."""
+    for start in range(0, tile.n_first, QUERIES_PER_STRIP):
+        stop = min(start + QUERIES_PER_STRIP, tile.n_first)
+        edges = keys[start] - WINDOW_STEPS, keys[stop - 1] + WINDOW_STEPS + 1
+        low, high = tile.targets.start + np.searchsorted(keys[tile.targets], edges)
+        yield slice(start, stop), slice(max(low, start + 1), high)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -6,7 +6,8 @@ import pytest
 
 from ratewright.llm import similar_embeddings
 from ratewright.llm.queries import embedding_duplicates
-from ratewright.llm.similar_embeddings import CollisionSearch, embedding_groups
+from ratewright.llm.similar_embeddings import POSITION_BITS, WINDOW_STEPS, CollisionSearch, embedding_groups
+from ratewright.llm.tiles import map_tiles
 from ratewright.sizing import local_frame
 from tests.llm.support import smallest_reachable
 from tests.support import bag
@@ -48,7 +49,42 @@ def test_the_collision_count_keeps_its_recall_and_rejects_unrelated_vectors():
         return (collisions >= search.min_collisions).mean()
 
     assert share_passing(partners) >= 0.9995 and share_passing(vectors[::-1]) <= 0.001
-    assert (search.cells(vectors, 10) == search.cells(partners, 10)).any(axis=1).mean() >= 0.9995
+
+
+@pytest.mark.parametrize("bits", [0, 4, 10])
+def test_sweeps_keep_their_recall_and_visit_a_third_of_a_cell(bits):
+    rng, search = np.random.default_rng(1), CollisionSearch()
+    vectors = unit(rng.standard_normal((20_000, 64)))
+    partners = at_cosine(rng, vectors, search.min_cosine)
+    keys, of_partners = search.sweep_keys(vectors, bits), search.sweep_keys(partners, bits)
+    assert (np.abs(keys - of_partners) <= WINDOW_STEPS).any(axis=1).mean() >= 0.9995
+    same_cell = keys >> POSITION_BITS == keys[::-1] >> POSITION_BITS
+    assert (np.abs(keys - keys[::-1]) <= WINDOW_STEPS).sum() < 0.4 * same_cell.sum()
+
+
+@pytest.mark.parametrize("min_cosine", [0.5, 0.93, 0.9999])
+def test_rounding_to_a_byte_loses_no_collision(min_cosine):
+    rng, search = np.random.default_rng(3), CollisionSearch(min_cosine)
+    vectors = unit(rng.standard_normal((2000, 16)))
+    partners = at_cosine(rng, vectors, min_cosine)
+    collides = np.abs((vectors - partners) @ search.lines(16, search.n_projections)) < search.half_window
+    steps = (search.marks(vectors) - search.marks(partners)).view(np.int8).astype(int)
+    assert (np.abs(steps[collides]) <= WINDOW_STEPS).all()
+
+
+def test_only_the_vectors_of_frequent_colliders_reach_a_tile(spark, monkeypatch):
+    def recording(tiled, *arguments):
+        sent.append(tiled.toArrow())
+        return map_tiles(tiled, *arguments)
+
+    sent, rng = [], np.random.default_rng(4)
+    monkeypatch.setattr(similar_embeddings, "map_tiles", recording)
+    seeds = unit(rng.standard_normal((1500, 256)))
+    vectors = np.vstack([seeds, at_cosine(rng, seeds[:20], 0.97)])
+    rows = [(key, vector, 1) for key, vector in enumerate(vectors.tolist())]
+    assert bag(embedding_groups(local_frame(spark, rows, SCHEMA))) == brute_force(rows)
+    screened, verified = sent
+    assert "embedding" not in screened.column_names and verified.num_rows < 0.02 * screened.num_rows
 
 
 @pytest.mark.parametrize("cell_vectors", [512, 4])
