@@ -5,10 +5,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ratewright.llm.queries import toxicity_scores
 from ratewright.llm.tables import SCHEMAS, read_corpus_table
 from ratewright.sizing import local_frame
 from ratewright.storage.scratch import materialize
 from tests.llm.support import edited, nonsense
+from tests.llm.test_decontamination import brute_force as plain_leaks
+from tests.llm.test_near_duplicates import brute_force as plain_groups
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, library_ids):
@@ -46,12 +49,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, library_
     assert np.frombuffer(ids, "<u4").tolist() == [*library_ids(masked.text), 0]
 
 
-def test_a_run_packs_most_of_the_sample_into_full_sequences(spark, sample_dir, sample_texts):
+def test_a_run_packs_exactly_the_clean_documents_into_full_sequences(spark, sample_dir, sample_texts):
     pieces = corpus_pipeline.run(spark, sample_dir)
     fills = [row[1] for row in pieces.groupBy("sequence_id").sum("length").collect()]
     assert max(fills) == 2048 and sum(fills) > 0.99 * 2048 * len(fills)
-    kept = [sample_texts[row.doc_id] for row in pieces.where("piece = 0").select("doc_id").collect()]
-    assert 0.8 * len(sample_texts) < len(kept) == len(set(kept)) < len(set(sample_texts.values()))
+
+    toxic = {row.doc_id for row in toxicity_scores(spark, sample_dir).collect() if row.predicted}
+    labels, items = (pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in ("labels", "benchmark"))
+    # The sample has only some forty toxic texts to learn from, so a few mistakes are allowed.
+    assert np.mean([label["doc_id"] in toxic for label in labels if label["toxic"] == 0]) < 0.02
+    harmless = {doc_id: text for doc_id, text in sample_texts.items() if doc_id not in toxic}
+    unique = {doc_id: harmless[doc_id] for doc_id, *_, is_kept in plain_groups(harmless, 5) if is_kept}
+    leaked = {doc_id for doc_id, *_ in plain_leaks(unique.items(), [tuple(item.values()) for item in items])}
+    assert toxic and leaked and len(unique) < len(harmless)
+    kept = [row.doc_id for row in pieces.where("piece = 0").select("doc_id").collect()]
+    assert sorted(kept) == sorted(unique.keys() - leaked)
 
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
