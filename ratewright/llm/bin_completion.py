@@ -27,7 +27,9 @@ def pack_lengths(lengths: Sequence[int], capacity: int, steps_per_bin: int) -> l
     search = _Search(sorted(lengths), capacity, steps_per_bin)
     breadth = 1
     while not search.finished() and search.run(breadth):
-        search.await_next_saving()
+        if breadth == 1:
+            # The first descent may take all the steps. Wider passes share one allowance, which only a saving renews.
+            search.await_next_saving()
         breadth *= 2
     return search.incumbent
 

@@ -77,6 +77,14 @@ def test_a_search_that_saves_nothing_gives_up_after_the_steps_for_one_bin(monkey
     assert searches[0]._withheld > 3 * 100_000
 
 
+def test_a_pass_that_spends_its_steps_without_a_saving_is_the_last(monkeypatch):
+    breadths, run = [], bin_completion._Search.run
+    monkeypatch.setattr(bin_completion._Search, "run", lambda own, wide: breadths.append(wide) or run(own, wide))
+    lengths = random.Random(1).choices(range(300, 901), k=4096)
+    assert len(pack_lengths(lengths, 2048, 1_000_000)) == len(best_fit_decreasing(lengths, 2048)) - 26
+    assert breadths == [1, 2]
+
+
 def test_a_length_that_fits_no_bin_is_refused():
     with pytest.raises(ValueError, match="between 1 and 10"):
         pack_lengths([11], 10, 100)
