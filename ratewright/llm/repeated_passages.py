@@ -35,12 +35,12 @@ _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end:
 _MARK = np.dtype([("offset", "<u4"), ("count", "<u4")])
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, whole_characters: bool = False) -> DataFrame:
     """Cut out every byte in a string of `min_bytes` that also stands in a document with a smaller `doc_id`.
 
     Returns one row per row of `docs`: doc_id, `n_bytes` of its text in UTF-8, the maximal removed `spans` (start,
-    end) and the `kept` bytes. A cut may fall inside a character. The result is exact, and strings are judged on the
-    input, not on what is left of it.
+    end) and the `kept` bytes. The result is exact, and strings are judged on the input, not on what is left of it.
+    A cut may fall inside a character. With `whole_characters` such a character stays, so `kept` is valid text.
 
     A null text counts as empty. Rows that tie in their id, such as repeated rows, remove nothing from each other,
     and neither does a text from itself. A row without an id is kept whole and removes nothing. Other columns are
@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
         yield from _merge_runs(parcels, min_bytes) if key[0].as_py() else parcels
 
     def cut_out(texts: pa.Table, parcels: pa.Table) -> pa.Table:
-        return _cut_out(Block.of(texts), unpack(parcels, _MARK)[0], min_bytes)
+        return _cut_out(Block.of(texts), unpack(parcels, _MARK)[0], min_bytes, whole_characters)
 
     marks = (
         shared_passages(blocks, n_blocks, min_bytes)
@@ -141,7 +141,7 @@ def _marks(places: np.ndarray) -> pa.Table:
     return pack(places[firsts] >> OFFSET_BITS, marks)
 
 
-def _cut_out(block: Block, marks: np.ndarray, length: int) -> pa.Table:
+def _cut_out(block: Block, marks: np.ndarray, length: int, whole_characters: bool) -> pa.Table:
     """The `_RESULT` for the documents of a block."""
     firsts = marks["offset"].astype(np.int64)
     # Each document is shifted by its number, so that spans on the two sides of a border do not touch.
@@ -150,6 +150,11 @@ def _cut_out(block: Block, marks: np.ndarray, length: int) -> pa.Table:
     borders = block.offsets + np.arange(len(block.offsets))
     owners = np.searchsorted(borders, starts, "right") - 1
     first_spans = np.searchsorted(starts, borders)
+    if whole_characters:
+        # In UTF-8, up to three bytes of the form 10xxxxxx continue a character.
+        continues = np.append(block.text >> 6 == 0b10, False)
+        for _ in range(3):
+            starts, ends = starts + continues[starts - owners], ends - continues[ends - owners]
 
     spans = pa.StructArray.from_arrays([starts - borders[owners], ends - borders[owners]], ["start", "end"])
     kept = block.text[~inside(starts - owners, ends - owners, len(block.text))]

@@ -110,6 +110,22 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_equals_plain(remove_repeats(docs), rows)
 
 
+def test_a_character_that_only_partly_repeats_can_be_kept(spark):
+    one, two = ("".join(nonsense(random.Random(seed), 20)) for seed in range(2))
+    # The characters before a passage differ only in their first byte, and those after it only in their last.
+    rows = [(1, f"\U00050001{one}\U0001f3ac"), (2, f"\U00010001{one}\U0001f3ad"), (3, f"©{two}é"), (4, f"é{two}è")]
+    docs = docs_frame(spark, [*rows, (5, f"é{two}è"), (6, None)])
+    found = remove_repeats(docs, whole_characters=True).collect()
+    assert {row.doc_id: (row.spans, row.kept.decode()) for row in found} == {
+        1: ([], rows[0][1]),
+        2: ([(4, 4 + len(one))], "\U00010001\U0001f3ad"),
+        3: ([], rows[2][1]),
+        4: ([(2, 2 + len(two))], "éè"),
+        5: ([(0, 4 + len(two))], ""),
+        6: ([], ""),
+    }
+
+
 def test_an_empty_table_no_repeat_and_a_bad_length(spark):
     assert remove_repeats(docs_frame(spark, [])).collect() == []
     assert_equals_plain(remove_repeats(docs_frame(spark, [(1, "short")])), [(1, "short")])
