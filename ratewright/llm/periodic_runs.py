@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ratewright.llm.arrays import group_heads, inside, merge_intervals, ranges, sort_with_order
 from ratewright.llm.columns import text_or_empty, unused_name, with_python_column
 from ratewright.llm.grammar import Grammar, re_pair
+from ratewright.llm.parcels import cut_bytes, joined_bytes
 from ratewright.llm.suffix_array import refinements
 from ratewright.llm.words import Words, offsets_of, ragged, split_on_spaces, text_slices
 
@@ -48,15 +49,16 @@ class _Nonterminals(NamedTuple):
     ends: np.ndarray
 
 
-def collapse_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+def collapse_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS, keep_layout: bool = False) -> DataFrame:
     """Add `n_words`, `runs` and `collapsed` to every row, in place of any columns of those names. Nothing is shuffled.
 
     Words lie between ASCII white space, are compared exactly and are numbered from 0. A run is a stretch of at least
     `min_words` that holds its smallest period twice and that no neighbouring word extends. `runs` lists (start,
     length, period) by start, and by period where starts tie. `collapsed` has the words, joined by one space, that no
-    run holds after its first period.
+    run holds after its first period. With `keep_layout`, the other words are cut out with the white space before each,
+    so lines and indents stay, and a text without runs comes back as it was.
 
-    A null or blank text has no words and no runs, and collapses to the empty string. Repeated rows and other columns
+    A null text counts as empty, and like a blank one it has no words and no runs. Repeated rows and other columns
     pass through, and an empty table stays empty. A text of any length is searched whole, within one task.
     """
     if min_words < 2:
@@ -65,7 +67,7 @@ def collapse_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _FIELDS.items()))
     def analyse(texts: pa.Array) -> pa.Array:
         parts = text_slices([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([_analyse(part["text"], min_words) for part in parts])
+        return pa.concat_arrays([_analyse(part["text"], min_words, keep_layout) for part in parts])
 
     found = unused_name(docs, "periodicity")
     searched = with_python_column(docs, found, analyse, text_or_empty())
@@ -88,18 +90,33 @@ def find_runs(words: Words, min_words: int = MIN_RUN_WORDS) -> Runs:
     return _maximal(Runs(*map(np.concatenate, zip(*pieces, strict=True))), len(ids))
 
 
-def _analyse(texts: pa.Array, min_words: int) -> pa.StructArray:
+def _analyse(texts: pa.Array, min_words: int, keep_layout: bool) -> pa.StructArray:
     words = split_on_spaces(texts)
     starts, ends, periods = find_runs(words, min_words)
     first_words = words.offsets[np.searchsorted(words.offsets, starts, "right") - 1]
     runs = pa.StructArray.from_arrays([starts - first_words, ends - starts, periods], ["start", "length", "period"])
-    kept = ~inside(*merge_intervals(starts + periods, ends), len(words.index))
-    kept_words = ragged(offsets_of(kept)[words.offsets], words.distinct.take(words.index[kept]))
-    collapsed = pc.binary_join(kept_words, pa.scalar(" ", texts.type))
+    dropped = merge_intervals(starts + periods, ends)
+    if keep_layout:
+        collapsed = _cut_words(texts, *dropped)
+    else:
+        kept = ~inside(*dropped, len(words.index))
+        kept_words = ragged(offsets_of(kept)[words.offsets], words.distinct.take(words.index[kept]))
+        collapsed = pc.binary_join(kept_words, pa.scalar(" ", texts.type))
     per_text = [np.diff(words.offsets), ragged(np.searchsorted(starts, words.offsets), runs), collapsed]
     return pa.StructArray.from_arrays(per_text, list(_FIELDS))
 
 
+def _cut_words(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts without these intervals of words, none of which begins with the first word of a text."""
+    text, offsets = joined_bytes(texts.cast(pa.large_binary()))
+    in_word = ~np.isin(text, list(b" \t\n\v\f\r"))
+    goes_on = np.append(in_word, False)
+    goes_on[offsets] = False
+    word_ends = np.flatnonzero(in_word & ~goes_on[1:]) + 1
+    kept = ~inside(word_ends[starts - 1], word_ends[ends - 1], len(text))
+    return cut_bytes(text[kept], offsets_of(kept)[offsets]).cast(texts.type)
+
+
 def _nonterminals(grammar: Grammar, text_offsets: np.ndarray) -> _Nonterminals:
     """The rules, and after them the symbols of a balanced tree that joins what is left of each text."""
     starts = grammar.uses[grammar.use_offsets[:-1]]

@@ -120,3 +120,16 @@ def test_on_the_sample_documents(spark, sample_texts):
     found = collapse_runs(docs_frame(spark, sample_texts.items())).select("doc_id", "runs").collect()
     assert dict(found) == {doc_id: plain_runs(plain_words(text), 12) for doc_id, text in sample_texts.items()}
     assert any(runs for _, runs in found)
+
+
+def test_collapsing_can_keep_lines_and_indents(spark):
+    kept = {
+        None: "",
+        " \n": " \n",
+        "No  run\n\there": "No  run\n\there",
+        " ".join(["é"] * 40): "é",
+        "Title\n\n" + "  go\ton\n" * 9 + "End ": "Title\n\n  go\ton\nEnd ",
+        "a " * 12 + "\r\nthen" + "\fb\u00a0c" * 12 + "\n": "a \r\nthen\fb\u00a0c\n",
+    }
+    docs = docs_frame(spark, list(enumerate(kept))).coalesce(1)
+    assert {row.text: row.collapsed for row in collapse_runs(docs, keep_layout=True).collect()} == kept
