@@ -11,6 +11,7 @@ from ratewright.functions.draws import DEFAULT_SEED
 from ratewright.operators.holdout import HOLDOUT_FRACTION
 from ratewright.plans.drift import report_drift, store_profile
 from ratewright.plans.model_refresh import refresh_and_score
+from ratewright.plans.model_revision import revise_and_score
 from ratewright.plans.neighbourhood import try_neighbourhoods
 from ratewright.plans.point_in_time import store_training_table
 from ratewright.plans.predictions import export_from_sets, train_and_export
@@ -41,6 +42,7 @@ TABLE_JOBS = {
     "profile": (store_profile, ("ratings", "movies"), "/profile"),
     "drift": (report_drift, ("rating_feed", "movies"), "/report"),
     "refresh": (refresh_and_score, ("ratings", "rating_feed", "movies", "test_ratings"), "/predictions"),
+    "revise": (revise_and_score, ("ratings", "rating_feed", "movies", "test_ratings"), "/predictions"),
 }
 INPUTS = {
     "ratings": "text files of user_id::movie_id::rating::ts; needs --movies",

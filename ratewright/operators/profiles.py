@@ -15,7 +15,7 @@ from ratewright.functions.genres import tags
 from ratewright.operators.features import by_tag
 from ratewright.operators.lookup import lookup
 from ratewright.operators.salting import Salting
-from ratewright.operators.tallies import merge_tallies, own_details, unit_tallies
+from ratewright.operators.tallies import merge_tallies, negated_tallies, own_details, unit_tallies
 
 PROFILES = "user_id bigint, n bigint, total double, tastes map<string, struct<n: bigint, total: double>>"
 
@@ -59,6 +59,18 @@ def merge_profiles(profiles: DataFrame, key: str = "user_id") -> DataFrame:
     return _fold_tags(repeated.selectExpr("*", "taste.n AS tag_n", "taste.total AS tag_total"), key)
 
 
+def negated_profiles(profiles: DataFrame) -> DataFrame:
+    """The profiles that take these out again when they are added."""
+    tastes = F.transform_values("tastes", lambda _, own: F.struct((-own.n).alias("n"), (-own.total).alias("total")))
+    return negated_tallies(profiles).withColumn("tastes", tastes)
+
+
+def net_profiles(profiles: DataFrame, key: str = "user_id") -> DataFrame:
+    """Add up profiles of either sign, and leave out the tags and the users in which they cancel."""
+    tastes = F.map_filter("tastes", lambda _, taste: (taste.n != 0) | (taste.total != 0))
+    return merge_profiles(profiles, key).withColumn("tastes", tastes).where("n != 0 OR total != 0 OR size(tastes) > 0")
+
+
 def _fold_tags(repeated: DataFrame, key: str) -> DataFrame:
     # A tally counts towards its user's own under its first tag, or under null if it has none.
     sums = ["sum(tag_n) AS n", "sum(tag_total) AS total"]

@@ -63,6 +63,16 @@ def merge_tallies(tallies: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return tallies.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
+def negated_tallies(tallies: DataFrame) -> DataFrame:
+    """The tallies that take these out again when they are added."""
+    return tallies.withColumns({"n": -F.col("n"), "total": -F.col("total")})
+
+
+def net_tallies(tallies: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Add up tallies of either sign, and leave out the groups in which they cancel."""
+    return merge_tallies(tallies, *keys).where("n != 0 OR total != 0")
+
+
 def tally_mean() -> Column:
     """The mean rating of a tally."""
     return F.col("total") / F.col("n")

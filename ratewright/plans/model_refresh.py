@@ -1,43 +1,25 @@
-"""Keep the final model up to date from batches of events, without going back to the history.
-
-The model is stored as tallies by movie and as user profiles, so a batch writes one row for each movie and user that
-it touches. The two tables cannot change in one step. A batch is therefore logged first, and whatever a stop leaves
-undone is finished from that log before the model is used again.
-"""
-
-from collections.abc import Callable
-from functools import partial
+"""Keep the final model up to date from batches of events, without going back to the history."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ratewright.concurrency import run_together
-from ratewright.models.additive import FINAL_MODEL, fit_tallies
-from ratewright.models.store import for_users_of
-from ratewright.operators.profiles import PROFILES, merge_profiles, user_profiles
-from ratewright.operators.tallies import TrainingTallies, merge_tallies, tally
+from ratewright.operators.profiles import user_profiles
+from ratewright.operators.tallies import tally
 from ratewright.plans.effect_refresh import cut_by_receipt, uncounted
-from ratewright.storage.batch_tables import HISTORY_BATCH, MAX_DELTAS, AppendTable, MergeTable
-from ratewright.storage.parquet import write_table
-from ratewright.storage.scratch import materialize, scratch_scope
-from ratewright.storage.versions import VersionedFolder
+from ratewright.plans.stored_model import StoredModel, Updates, update_and_score
+from ratewright.storage.batch_tables import HISTORY_BATCH, MAX_DELTAS
+from ratewright.storage.scratch import scratch_scope
 
-_LOG = "event_id bigint, user_id bigint, movie_id bigint, rating double, batch int"
-_MOVIE_TALLIES = "movie_id bigint, n bigint, total double"
+_EVENTS = "event_id bigint, user_id bigint, movie_id bigint, rating double"
 
 
-class RefreshableModel:
-    """The stored tallies behind every additive model without time terms.
+class RefreshableModel(StoredModel):
+    """A stored model in which every rating counts, also where its user has rated the movie before.
 
     A rating counts under the tags that its movie has in `movies` when the rating is added.
     """
 
     def __init__(self, movies: DataFrame, path: str, max_deltas: int = MAX_DELTAS):
-        spark = movies.sparkSession
-        self._movies = movies
-        self._log = AppendTable(spark, f"{path}/log", _LOG, max_deltas)
-        self._by_movie = MergeTable(spark, f"{path}/by_movie", _MOVIE_TALLIES, ["movie_id"], merge_tallies, max_deltas)
-        self._by_user = MergeTable(spark, f"{path}/by_user", PROFILES, ["user_id"], merge_profiles, max_deltas)
+        super().__init__(movies, path, _EVENTS, max_deltas)
 
     def load_history(self, ratings: DataFrame) -> None:
         """Start from the rating log. If the model has been started, the ratings are not read."""
@@ -47,41 +29,13 @@ class RefreshableModel:
         """Count the events that the model has not counted yet. Batches may repeat, overlap or be cut anew."""
         batch = self._catch_up() + 1
         with scratch_scope():
-            fresh = materialize(uncounted(events, self._log.read()))
-            if not fresh.isEmpty():
-                self._log.add(batch, fresh.withColumn("batch", F.lit(batch)))
-                self._add(batch, fresh)
-
-    def tallies(self) -> TrainingTallies:
-        """The tallies by movie and the user profiles of everything counted so far."""
-        self._catch_up()
-        return TrainingTallies(materialize(self._by_movie.read()), self._by_user.read())
-
-    def predict(self, rows: DataFrame, model: str = FINAL_MODEL) -> DataFrame:
-        """Add `pred`, as from one fit on everything counted so far. Only wanted or changed profiles are shuffled."""
-        effects = fit_tallies(self.tallies(), self._movies, [model])
-        return for_users_of(effects, rows).predict(rows, model, self._movies)
-
-    def _catch_up(self) -> int:
-        """Finish the last logged batch if a stop cut it short, and return its number."""
-        added = min(self._by_movie.last_batch(), self._by_user.last_batch())
-        if added < HISTORY_BATCH:
-            raise ValueError("the history must be loaded first")
-        logged = self._log.last_batch()
-        if logged > added:
-            self._add(logged, self._log.read().where(F.col("batch") == logged))
-        return max(logged, added)
-
-    def _add(self, batch: int, ratings: DataFrame) -> None:
-        def add_to(table: MergeTable, reduced: Callable[[], DataFrame]) -> None:
-            if table.last_batch() < batch:
-                table.add(batch, reduced())
+            self._log_and_add(batch, uncounted(events, self._log.read()))
 
-        run_together(
-            ratings.sparkSession,
-            partial(add_to, self._by_movie, lambda: tally(ratings, "movie_id")),
-            partial(add_to, self._by_user, lambda: user_profiles(ratings, self._movies)),
-        )
+    def _updates(self) -> Updates:
+        return {
+            self._by_movie: lambda ratings: tally(ratings, "movie_id"),
+            self._by_user: lambda ratings: user_profiles(ratings, self._movies),
+        }
 
 
 def refresh_and_score(
@@ -92,8 +46,4 @@ def refresh_and_score(
     The folder holds `model` and `predictions`. A rating in the `rows` to predict is ignored.
     """
     model = RefreshableModel(movies, f"{out_dir}/model")
-    model.load_history(history)
-    for events in cut_by_receipt(feed, n_batches):
-        model.apply(events)
-    with VersionedFolder(rows.sparkSession, f"{out_dir}/predictions").publish() as folder:
-        return write_table(model.predict(rows.drop("rating")), f"{folder}/rows")
+    return update_and_score(model, history, cut_by_receipt(feed, n_batches), rows, f"{out_dir}/predictions")

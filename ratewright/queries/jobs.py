@@ -7,6 +7,7 @@ from ratewright.plans.current_ratings import upsert_ratings
 from ratewright.plans.drift import report_drift, store_profile
 from ratewright.plans.effect_refresh import cut_by_receipt, refresh_effects
 from ratewright.plans.model_refresh import refresh_and_score
+from ratewright.plans.model_revision import revise_and_score
 from ratewright.plans.neighbourhood import try_neighbourhoods
 from ratewright.plans.point_in_time import store_training_table
 from ratewright.plans.predictions import score_and_export, train_and_export, train_and_store
@@ -174,6 +175,17 @@ def refresh_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESH_FINAL_MODEL_SQL = f"{sql.WITH_LOG_AND_FEED} SELECT test_id, user_id, movie_id, ts, final AS pred FROM scored"
 
 
+def revise_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the final model of the current ratings, let the feed add to and replace them, and predict the test rows."""
+    tables = read_tables(spark, data_dir, "ratings", "rating_feed", "movies", "test_ratings")
+    return revise_and_score(*tables, scratch_path(spark, "revised"), REFRESH_BATCHES)
+
+
+REVISE_FINAL_MODEL_SQL = f"""WITH training AS ({UPSERT_RATING_FEED_SQL}),
+validation AS (SELECT * FROM test_ratings), {sql.MODELS}
+SELECT test_id, user_id, movie_id, ts, final AS pred FROM scored"""
+
+
 def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rating with the model's terms and prediction as they stood just before it, and return the table."""
     tables = read_tables(spark, data_dir, "ratings", "movies")

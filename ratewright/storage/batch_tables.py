@@ -106,6 +106,15 @@ class MergeTable(AppendTable):
         merged = self._merge(base.join(changed, self._keys, "left_semi").unionByName(changes), *self._keys)
         return merged.unionByName(base.join(changed, self._keys, "left_anti"))
 
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows of `read` whose key is among the `wanted`. Of the base, only those are shuffled."""
+        parts, keys = self._folder.live(), wanted.select(*self._keys)
+        found = self._scan(parts[1:]).join(keys, self._keys, "left_semi")
+        if parts:
+            base = read_bucketed(self._spark, f"{parts[0].path}/rows", self._schema, self._keys)
+            found = base.join(keys, self._keys, "left_semi").unionByName(found)
+        return self._merge(found, *self._keys)
+
     def _write(self, rows: DataFrame, path: str, is_base: bool) -> None:
         merged = self._merge(rows, *self._keys)
         if is_base:
