@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.models import evaluation
+from ratewright.models import evaluation, leave_one_out
 from ratewright.models.additive import ALL_MODELS, BASELINE_MODEL, FINAL_MODEL
 from ratewright.models.resampling import backtest_by_year, cross_validate
 from ratewright.operators.cohorts import keep_informative_users
@@ -36,6 +36,43 @@ MODEL_LEADERBOARD_SQL = f"""WITH {sql.LOG_HOLDOUT}, {sql.REPAIRED}, {sql.MODELS}
 SELECT *, CAST(row_number() OVER (ORDER BY rmse NULLS LAST, model) AS INTEGER) AS place FROM ({_EVERY_MODEL_SQL})"""
 
 
+def leave_one_out_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the movie, user and taste models on every rating of the log, with and without having seen it."""
+    return leave_one_out.left_out_errors(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
+_BOTH_PREDICTIONS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{model}' AS model, count(*) AS n, count(*) - count(left_out) AS n_missing,
+           {sql.rmse("left_out")} AS rmse_left_out, {sql.rmse("IF(left_out IS NULL, NULL, fitted)")} AS rmse_fitted
+    FROM rated JOIN (
+        SELECT user_id, movie_id, max({sql.prediction(model)}) FILTER (k > 0) AS left_out,
+               max({sql.prediction(model)}) FILTER (k = 0) AS fitted
+        FROM pair_terms GROUP BY ALL) USING (user_id, movie_id)"""
+    for model in leave_one_out.MODELS
+)
+
+LEAVE_ONE_OUT_ERRORS_SQL = f"""{sql.WITH_LOG},
+removals AS (
+    SELECT *, ((SELECT sum(rating) FROM rated) - s) / nullif((SELECT count(*) FROM rated) - k, 0) AS mu
+    FROM (SELECT user_id, movie_id, unnest([0, count(*)]) AS k, unnest([0, sum(rating)]) AS s
+          FROM rated GROUP BY user_id, movie_id)),
+remaining_tastes AS (
+    SELECT user_id, movie_id, k, sum((total - s) / (n - k) - mu) AS total, avg((total - s) / (n - k) - mu) AS mean
+    FROM removals JOIN movie_tags USING (movie_id)
+    JOIN (SELECT user_id, genre, count(*) AS n, sum(rating) AS total FROM tagged GROUP BY ALL) USING (user_id, genre)
+    WHERE n > k GROUP BY user_id, movie_id, k),
+pair_terms AS MATERIALIZED (
+    SELECT user_id, movie_id, k, mu, (m.total - s) / nullif(m.n - k, 0) - mu AS b_movie,
+           (u.total - s) / nullif(u.n - k, 0) - mu AS b_user,
+           coalesce(t.total, 0) AS b_taste_sum, coalesce(t.mean, 0) AS b_taste_mean
+    FROM removals
+    JOIN (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM rated GROUP BY ALL) m USING (movie_id)
+    JOIN (SELECT user_id, count(*) AS n, sum(rating) AS total FROM rated GROUP BY ALL) u USING (user_id)
+    LEFT JOIN remaining_tastes t USING (user_id, movie_id, k))
+SELECT *, rmse_left_out - rmse_fitted AS optimism FROM ({_BOTH_PREDICTIONS_SQL})"""
+
+
 def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the size and direction of the final model's errors under each tag."""
     return evaluation.errors_by_tag(*read_tables(spark, data_dir, "ratings", "test_ratings", "movies"))
