@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.functions.draws import DEFAULT_SEED
 from ratewright.operators.holdout import HOLDOUT_FRACTION
 from ratewright.plans.drift import report_drift, store_profile
+from ratewright.plans.intervals import predict_with_intervals
 from ratewright.plans.model_refresh import refresh_and_score
 from ratewright.plans.model_revision import revise_and_score
 from ratewright.plans.neighbourhood import try_neighbourhoods
@@ -39,6 +40,7 @@ JOBS = {
 TABLE_JOBS = {
     "point-in-time": (store_training_table, ("ratings", "movies"), ""),
     "neighbours": (try_neighbourhoods, ("ratings", "movies", "test_ratings"), ""),
+    "intervals": (predict_with_intervals, ("ratings", "movies", "test_ratings"), ""),
     "profile": (store_profile, ("ratings", "movies"), "/profile"),
     "drift": (report_drift, ("rating_feed", "movies"), "/report"),
     "refresh": (refresh_and_score, ("ratings", "rating_feed", "movies", "test_ratings"), "/predictions"),

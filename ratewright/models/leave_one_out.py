@@ -18,7 +18,7 @@ from ratewright.models.effects import matched_tastes
 from ratewright.operators.lookup import lookup_all
 from ratewright.operators.profiles import user_profiles
 from ratewright.operators.reshape import aggregate_cases
-from ratewright.operators.tallies import rated, rows_where, tally, tally_mean
+from ratewright.operators.tallies import TrainingTallies, rated, rows_where, tally, tally_mean
 from ratewright.storage.scratch import materialize
 
 TERMS = ("movie", "user", "taste_sum", "taste_mean")
@@ -30,8 +30,20 @@ def left_out_predictions(ratings: DataFrame, movies: DataFrame, model: str = FIN
 
     It is null where that fit lacks a term, as for a movie that nobody else has rated.
     """
+    return left_out_with_support(ratings, movies, model).drop("user_n", "movie_n")
+
+
+def left_out_with_support(
+    ratings: DataFrame, movies: DataFrame, model: str = FINAL_MODEL, tallies: TrainingTallies | None = None
+) -> DataFrame:
+    """`left_out_predictions` with `user_n` and `movie_n`, the numbers of ratings that remain of the user and the movie.
+
+    A job that holds the movies' tallies and the users' profiles of these ratings can pass them as `tallies`.
+    """
     pred = _prediction("left_out", model).alias("pred")
-    return _pair_terms(ratings, movies).select("user_id", "movie_id", "n", tally_mean().alias("mean_rating"), pred)
+    support = [F.expr(f"of_{owner}.n - n AS {owner}_n") for owner in ("user", "movie")]
+    pairs = _pair_terms(ratings, movies, tallies)
+    return pairs.select("user_id", "movie_id", "n", tally_mean().alias("mean_rating"), pred, *support)
 
 
 def left_out_errors(ratings: DataFrame, movies: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
@@ -56,9 +68,9 @@ def left_out_errors(ratings: DataFrame, movies: DataFrame, models: Sequence[str]
     return errors.withColumn("optimism", F.col("rmse_left_out") - F.col("rmse_fitted"))
 
 
-def _pair_terms(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def _pair_terms(ratings: DataFrame, movies: DataFrame, tallies: TrainingTallies | None = None) -> DataFrame:
     """The tally of each user and movie, with the terms of the fit on everything and of the fit without it."""
-    by_movie, profiles = run_together(
+    by_movie, profiles = tallies or run_together(
         ratings.sparkSession, lambda: materialize(tally(ratings, "movie_id")), lambda: user_profiles(ratings, movies)
     )
     n, total = by_movie.agg(F.sum("n"), F.sum("total")).first()
@@ -73,6 +85,8 @@ def _pair_terms(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     joined = lookup_all(pairs, tables, like=ratings, in_place="user_id").withColumn("matched", matched_tastes())
     return joined.select(
         *pairs.columns,
+        "of_movie",
+        "of_user",
         _terms_without(overall, F.lit(0), F.lit(0.0)).alias("fitted"),
         _terms_without(overall, F.col("n"), F.col("total")).alias("left_out"),
     )
