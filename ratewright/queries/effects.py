@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.models import effects
 from ratewright.models.additive import fit
 from ratewright.models.explain import slot_effects
+from ratewright.models.pooling import taste_variances
 from ratewright.queries import sql
 from ratewright.queries.features import GENRE_SLOTS_SQL
 from ratewright.sources.tables import read_table, read_tables
@@ -78,3 +79,12 @@ slots AS (
     FROM test_ratings LEFT JOIN ({GENRE_SLOTS_SQL}) USING (movie_id))
 SELECT test_id, slot, genre, g.effect AS genre_effect, u.effect AS user_genre_effect
 FROM slots LEFT JOIN tag_effects g USING (genre) LEFT JOIN user_tag_effects u USING (user_id, genre)"""
+
+
+def taste_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the users' differences under each tag into real taste and chance, and say how many ratings show a taste."""
+    return taste_variances(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
+TASTE_RELIABILITY_SQL = f"""{sql.WITH_LOG}, {sql.TASTE_VARIANCES}
+SELECT *, noise_variance / nullif(taste_variance, 0) AS ratings_needed FROM variances"""

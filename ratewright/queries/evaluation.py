@@ -52,24 +52,7 @@ _BOTH_PREDICTIONS_SQL = " UNION ALL ".join(
     for model in leave_one_out.MODELS
 )
 
-LEAVE_ONE_OUT_ERRORS_SQL = f"""{sql.WITH_LOG},
-removals AS (
-    SELECT *, ((SELECT sum(rating) FROM rated) - s) / nullif((SELECT count(*) FROM rated) - k, 0) AS mu
-    FROM (SELECT user_id, movie_id, unnest([0, count(*)]) AS k, unnest([0, sum(rating)]) AS s
-          FROM rated GROUP BY user_id, movie_id)),
-remaining_tastes AS (
-    SELECT user_id, movie_id, k, sum((total - s) / (n - k) - mu) AS total, avg((total - s) / (n - k) - mu) AS mean
-    FROM removals JOIN movie_tags USING (movie_id)
-    JOIN (SELECT user_id, genre, count(*) AS n, sum(rating) AS total FROM tagged GROUP BY ALL) USING (user_id, genre)
-    WHERE n > k GROUP BY user_id, movie_id, k),
-pair_terms AS MATERIALIZED (
-    SELECT user_id, movie_id, k, mu, (m.total - s) / nullif(m.n - k, 0) - mu AS b_movie,
-           (u.total - s) / nullif(u.n - k, 0) - mu AS b_user,
-           coalesce(t.total, 0) AS b_taste_sum, coalesce(t.mean, 0) AS b_taste_mean
-    FROM removals
-    JOIN (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM rated GROUP BY ALL) m USING (movie_id)
-    JOIN (SELECT user_id, count(*) AS n, sum(rating) AS total FROM rated GROUP BY ALL) u USING (user_id)
-    LEFT JOIN remaining_tastes t USING (user_id, movie_id, k))
+LEAVE_ONE_OUT_ERRORS_SQL = f"""{sql.WITH_LOG}, {sql.PAIR_TERMS}
 SELECT *, rmse_left_out - rmse_fitted AS optimism FROM ({_BOTH_PREDICTIONS_SQL})"""
 
 
@@ -89,8 +72,8 @@ def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ERROR_BY_USER_ACTIVITY_SQL = f"""{sql.WITH_LOG}
-SELECT CASE WHEN user_n >= 100 THEN '100+' WHEN user_n >= 10 THEN '10-99' WHEN user_n >= 1 THEN '1-9' ELSE '0' END
-       AS band, count(*) AS n, {sql.rmse("final")} AS rmse_final, {sql.rmse("mu + b_movie")} AS rmse_movie
+SELECT {sql.activity_band("user_n")} AS band, count(*) AS n,
+       {sql.rmse("final")} AS rmse_final, {sql.rmse("mu + b_movie")} AS rmse_movie
 FROM scored WHERE final - rating IS NOT NULL GROUP BY band"""
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.models.additive import ALL_MODELS
+from ratewright.models.additive import ALL_MODELS, FINAL_MODEL
 from ratewright.plans.current_ratings import upsert_ratings
 from ratewright.plans.drift import report_drift, store_profile
 from ratewright.plans.effect_refresh import cut_by_receipt, refresh_effects
+from ratewright.plans.intervals import predict_with_intervals
 from ratewright.plans.model_refresh import refresh_and_score
 from ratewright.plans.model_revision import revise_and_score
 from ratewright.plans.neighbourhood import try_neighbourhoods
@@ -264,3 +265,27 @@ neighbours AS (
     FROM test_ratings JOIN residuals USING (user_id) JOIN pairs USING (movie_id, similar_movie_id) GROUP BY test_id)
 SELECT test_id, coalesce(n, 0) AS n_neighbours, {sql.capped("mu + b_movie + b_user + coalesce(residual, 0)")} AS pred
 FROM terms LEFT JOIN neighbours USING (test_id)"""
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every test row the final model's prediction and an interval that should hold nine in ten ratings."""
+    tables = read_tables(spark, data_dir, "ratings", "movies", "test_ratings")
+    published = predict_with_intervals(*tables, scratch_path(spark, "intervals"))
+    return published.predictions.select("test_id", "user_band", "movie_band", "pred", "low", "high")
+
+
+_BANDS_SQL = f"{sql.activity_band('user_n')} AS user_band, {sql.activity_band('movie_n')} AS movie_band"
+
+PREDICTION_INTERVALS_SQL = f"""{sql.WITH_LOG}, {sql.PAIR_TERMS},
+errors AS (
+    SELECT {_BANDS_SQL}, floor((s / k - {sql.prediction(FINAL_MODEL)} + 1e-8) * 100) AS step
+    FROM pair_terms WHERE k > 0 AND movie_n > 0),
+margins AS (
+    SELECT user_band, movie_band, steps[tail] / 100 AS below, (steps[-tail] + 1) / 100 AS above
+    FROM (SELECT user_band, movie_band, list(step ORDER BY step) AS steps, (count(*) + 1) // 20 AS tail
+          FROM errors GROUP BY user_band, movie_band)
+    WHERE tail > 0)
+SELECT test_id, user_band, movie_band, pred,
+       CASE WHEN pred IS NOT NULL THEN least(greatest(coalesce(pred + below, 0.5), 0.5), 5) END AS low,
+       CASE WHEN pred IS NOT NULL THEN least(greatest(coalesce(pred + above, 5), 0.5), 5) END AS high
+FROM (SELECT test_id, {_BANDS_SQL}, final AS pred FROM scored) LEFT JOIN margins USING (user_band, movie_band)"""

@@ -158,6 +158,47 @@ WITH_LOG_AND_FEED = f"""WITH training AS (
     UNION ALL SELECT user_id, movie_id, rating, ts FROM (SELECT DISTINCT * FROM rating_feed)),
 validation AS (SELECT * FROM test_ratings), {MODELS}"""
 
+# Needs `FEATURES`. `pair_terms`: a user and movie's terms, fitted without their `k` ratings of sum `s`, and with all.
+PAIR_TERMS = """
+removals AS (
+    SELECT *, ((SELECT sum(rating) FROM rated) - s) / nullif((SELECT count(*) FROM rated) - k, 0) AS mu
+    FROM (SELECT user_id, movie_id, unnest([0, count(*)]) AS k, unnest([0, sum(rating)]) AS s
+          FROM rated GROUP BY user_id, movie_id)),
+remaining_tastes AS (
+    SELECT user_id, movie_id, k, sum((total - s) / (n - k) - mu) AS total, avg((total - s) / (n - k) - mu) AS mean
+    FROM removals JOIN movie_tags USING (movie_id)
+    JOIN (SELECT user_id, genre, count(*) AS n, sum(rating) AS total FROM tagged GROUP BY ALL) USING (user_id, genre)
+    WHERE n > k GROUP BY user_id, movie_id, k),
+pair_terms AS MATERIALIZED (
+    SELECT user_id, movie_id, k, s, mu, m.n - k AS movie_n, u.n - k AS user_n,
+           (m.total - s) / nullif(m.n - k, 0) - mu AS b_movie,
+           (u.total - s) / nullif(u.n - k, 0) - mu AS b_user,
+           coalesce(t.total, 0) AS b_taste_sum, coalesce(t.mean, 0) AS b_taste_mean
+    FROM removals
+    JOIN (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM rated GROUP BY ALL) m USING (movie_id)
+    JOIN (SELECT user_id, count(*) AS n, sum(rating) AS total FROM rated GROUP BY ALL) u USING (user_id)
+    LEFT JOIN remaining_tastes t USING (user_id, movie_id, k))"""
+
+# Needs `FEATURES`. `gaps` of each user's tag means to their own mean, and `variances` of taste and noise per tag.
+TASTE_VARIANCES = """
+gaps AS (
+    SELECT user_id, genre, n, scatter, CASE WHEN n < own_n THEN mean - own_mean END AS gap,
+           CASE WHEN n < own_n THEN 1 / n - 1 / own_n END AS noise_share
+    FROM (SELECT user_id, genre, count(*) AS n, avg(rating) AS mean, count(*) * var_pop(rating) AS scatter
+          FROM tagged GROUP BY ALL)
+    JOIN (SELECT user_id, count(*) AS own_n, avg(rating) AS own_mean FROM rated GROUP BY ALL) USING (user_id)),
+variances AS (
+    SELECT * EXCLUDE (rest), CASE WHEN rest < 1e-12 THEN 0 ELSE rest END AS taste_variance
+    FROM (SELECT genre, count(gap) AS n_users, avg(gap) AS mean_gap,
+                 sum(scatter) / nullif(sum(n - 1), 0) AS noise_variance,
+                 var_samp(gap) - noise_variance * avg(noise_share) AS rest
+          FROM gaps GROUP BY genre))"""
+
+
+def activity_band(n: str) -> str:
+    """The band of a number of ratings; null counts as none."""
+    return f"CASE WHEN {n} >= 100 THEN '100+' WHEN {n} >= 10 THEN '10-99' WHEN {n} > 0 THEN '1-9' ELSE '0' END"
+
 
 def prediction(model: str) -> str:
     """The capped prediction, over `terms`, of the model whose terms are joined with `+` in its name."""
