@@ -4,10 +4,14 @@ The integral of (zI - V)^-1 around an interval projects onto the eigenvectors wh
 quadrature turns it into a few solves with complex shifts, which filter a block of trial vectors, and Rayleigh-Ritz
 reads the eigenpairs off that block. By Sylvester's law of inertia, the signs of the pivots of V - sI count the
 eigenvalues above s. Those counts place the intervals, size the blocks and show that no eigenpair was missed.
+
+V is rotated into tridiagonal form once, so that none of the many solves and counts has to factorise a dense matrix.
 """
 
 import numpy as np
 
+from ratewright.llm.tridiagonal import Tridiagonal
+
 # Nodes on the upper half of a circle. Those on the lower half give the conjugates of the same solves.
 QUADRATURE_NODES = 8
 MAX_ITERATIONS = 20
@@ -16,81 +20,54 @@ NOISE_FLOOR = 1e-12
 TOLERANCE = 2e-14
 
 
-class Inertia:
-    """Counts of eigenvalues, from the pivots of a tridiagonal matrix that is similar to the given symmetric one."""
-
-    def __init__(self, matrix: np.ndarray):
-        rest, self._diagonal, self._couplings = matrix.astype(float), [], [0.0]
-        while len(rest):
-            self._diagonal.append(float(rest[0, 0]))
-            mirror, rest = rest[1:, 0].copy(), rest[1:, 1:]
-            self._couplings.append(float(mirror @ mirror))
-            if self._couplings[-1] > np.finfo(float).tiny:
-                # The Householder reflection that turns the column into a multiple of its first axis.
-                mirror[0] += np.copysign(np.linalg.norm(mirror), mirror[0])
-                mirror /= np.linalg.norm(mirror)
-                image = rest @ mirror
-                image = 2 * (image - (mirror @ image) * mirror)
-                rest = rest - np.column_stack([mirror, image]) @ np.vstack([image, mirror])
-
-    def above(self, shift: float) -> int:
-        """The number of eigenvalues that exceed `shift`."""
-        count, pivot = 0, 1.0
-        for entry, coupling in zip(self._diagonal, self._couplings[:-1], strict=True):
-            pivot = (entry - shift - coupling / pivot) or -1e-300
-            count += pivot > 0
-        return count
-
-
 def leading_eigenpairs(covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The `count` largest eigenvalues, falling, and their unit eigenvectors as columns; fewer if the rest are noise."""
     trace = float(np.trace(covariance))
     values, vectors = np.empty(0), np.empty((len(covariance), 0))
     if not trace > 0:
         return values, vectors
-    matrix = covariance / trace
-    inertia, high = Inertia(matrix), 1.5
-    wanted = min(count, inertia.above(NOISE_FLOOR))
+    matrix, high = Tridiagonal(covariance / trace), 1.5
+    wanted = min(count, matrix.above(NOISE_FLOOR))
     # Intervals halve, so that small eigenvalues are set apart as sharply as large ones.
     while len(values) < wanted:
-        low = _lower_end(inertia, high, wanted)
-        if inertia.above(low) > len(values):
-            found = _eigenpairs_between(matrix, low, high, inertia, vectors)
+        low = _lower_end(matrix, high, wanted)
+        if matrix.above(low) > len(values):
+            found = _eigenpairs_between(matrix, low, high, vectors)
             values, vectors = np.append(values, found[0]), np.hstack([vectors, found[1]])
         high = low
-    return values[:wanted] * trace, vectors[:, :wanted]
+    return values[:wanted] * trace, matrix.to_original(vectors[:, :wanted])
 
 
-def _lower_end(inertia: Inertia, high: float, wanted: int) -> float:
+def _lower_end(matrix: Tridiagonal, high: float, wanted: int) -> float:
     """About half of `high`, or more if that still takes in the `wanted` largest; and clear of any eigenvalue."""
     low, too_high = high / 2, high
     for _ in range(8):
         middle = (low + too_high) / 2
-        low, too_high = (middle, too_high) if inertia.above(middle) >= wanted else (low, middle)
+        low, too_high = (middle, too_high) if matrix.above(middle) >= wanted else (low, middle)
     margin = max(1e-6 * low, TOLERANCE / 2)
-    while inertia.above(low - margin) != inertia.above(low + margin):
+    while matrix.above(low - margin) != matrix.above(low + margin):
         low -= 2 * margin
     return low
 
 
 def _eigenpairs_between(
-    matrix: np.ndarray, low: float, high: float, inertia: Inertia, known: np.ndarray
+    matrix: Tridiagonal, low: float, high: float, known: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """All eigenpairs of an interval, falling, given the eigenvectors above it."""
     centre, radius = (high + low) / 2, (high - low) / 2
-    expected = inertia.above(low) - known.shape[1]
+    expected = matrix.above(low) - known.shape[1]
     # With a trial vector for every eigenvalue within twice the radius, an iteration damps all others 2**15 times.
-    n_trials = inertia.above(low - radius) - known.shape[1]
-    block = np.random.default_rng(0).standard_normal((len(matrix), n_trials))
+    n_trials = matrix.above(low - radius) - known.shape[1]
+    block = np.random.default_rng(0).standard_normal((len(known), n_trials))
     spokes = radius * np.exp(1j * np.pi * (np.arange(QUADRATURE_NODES) + 0.5) / QUADRATURE_NODES)
-    identity, last_residual = np.eye(len(matrix)), np.inf
+    last_residual = np.inf
     for _ in range(MAX_ITERATIONS):
-        filtered = sum((spoke * np.linalg.solve((centre + spoke) * identity - matrix, block)).real for spoke in spokes)
+        filtered = sum((spoke * matrix.solve_shifted(centre + spoke, block)).real for spoke in spokes)
         basis = np.linalg.qr(np.hstack([known, filtered])).Q[:, known.shape[1] :]
-        values, rotation = np.linalg.eigh(basis.T @ matrix @ basis)
+        values, rotation = np.linalg.eigh(basis.T @ matrix.times(basis))
         block = basis @ rotation
         values, vectors = values[values > low][::-1], block[:, values > low][:, ::-1]
-        residual = np.linalg.norm(matrix @ vectors - vectors * values, axis=0).max(initial=0)
+        residual = np.linalg.norm(matrix.times(vectors) - vectors * values, axis=0).max(initial=0)
         # Small eigenvalues meet the tolerance early, so the iteration goes on for as long as it gains.
         is_gaining = np.finfo(float).eps * low < residual < last_residual / 16
         if len(values) == expected and residual <= TOLERANCE and not is_gaining:

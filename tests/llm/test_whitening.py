@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratewright.llm import feast
-from ratewright.llm.feast import Inertia, leading_eigenpairs
+from ratewright.llm.feast import leading_eigenpairs
+from ratewright.llm.tridiagonal import Tridiagonal
 from ratewright.llm.whitening import Whitening, fit_whitening
 from ratewright.sizing import local_frame
 from tests.support import physical_plan, stopped_before_publishing
@@ -54,9 +55,24 @@ def test_any_spectrum(spectrum, count):
 
 
 def test_inertia_counts_the_eigenvalues_above_a_shift():
-    inertia = Inertia(with_spectrum([-2, 0, 1, 1, 7]))
+    inertia = Tridiagonal(with_spectrum([-2, 0, 1, 1, 7]))
     assert [inertia.above(shift) for shift in (-3, -1, 0.5, 1.5, 8)] == [5, 4, 3, 1, 0]
-    assert Inertia(np.array([[1.0, 1.0], [1.0, 1.0]])).above(1.0) == 1
+    assert Tridiagonal(np.array([[1.0, 1.0], [1.0, 1.0]])).above(1.0) == 1
+
+
+@pytest.mark.parametrize("size", [1, 2, 31, 32, 33, 100])
+def test_the_tridiagonal_form_multiplies_and_solves_like_the_matrix(size):
+    matrix = with_spectrum(np.linspace(0, 1, size))
+    form, identity, shift = Tridiagonal(matrix), np.eye(size), 0.3 + 0.01j
+    rotation = form.to_original(identity)
+    np.testing.assert_allclose(rotation @ form.times(rotation.T), matrix, atol=1e-14)
+    inverse = rotation @ form.solve_shifted(shift, rotation.T)
+    np.testing.assert_allclose((shift * identity - matrix) @ inverse, identity, atol=1e-12)
+
+
+def test_components_of_a_thousand_dimensions():
+    spectrum = 1 / np.arange(1, 1025)
+    assert_leading(with_spectrum(spectrum), spectrum, 64)
 
 
 def test_a_search_that_falls_short_of_the_count_fails(monkeypatch):
