@@ -6,7 +6,6 @@ boundary, and what is found is copied to all places where the rule is used. A ru
 seen in pieces, which are merged into maximal intervals. No comparison relies on a hash.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +22,8 @@ from ratewright.llm.suffix_array import refinements
 from ratewright.llm.words import Words, offsets_of, ragged, split_on_spaces, text_slices
 
 MIN_RUN_WORDS = 12
-# At most this many periods, and those of one more symbol, are tried at a time.
-PERIODS_PER_STEP = 2**20
+# At most this many periods are tried at a time, however often one word recurs.
+PERIODS_PER_STEP = 2**16
 
 _FIELDS = {
     "n_words": "bigint",
@@ -83,11 +82,8 @@ def find_runs(words: Words, min_words: int = MIN_RUN_WORDS) -> Runs:
 
     grammar = re_pair(ids)
     nodes = _nonterminals(grammar, words.offsets)
-    pieces = [
-        _at_every_use(grammar, found_in, runs)
-        for found_in, runs in _crossing_runs(nodes, ids, sorted_ids * len(ids) + places, min_words)
-    ]
-    return _maximal(Runs(*map(np.concatenate, zip(*pieces, strict=True))), len(ids))
+    found_in, *runs = _crossing_runs(nodes, ids, sorted_ids * len(ids) + places, min_words)
+    return _maximal(_at_every_use(grammar, found_in, Runs(*runs)), len(ids))
 
 
 def _analyse(texts: pa.Array, min_words: int, keep_layout: bool) -> pa.StructArray:
@@ -133,10 +129,8 @@ def _nonterminals(grammar: Grammar, text_offsets: np.ndarray) -> _Nonterminals:
     return _Nonterminals(*map(np.concatenate, zip(rules, tree, strict=True)))
 
 
-def _crossing_runs(
-    nodes: _Nonterminals, ids: np.ndarray, occurrences: np.ndarray, min_words: int
-) -> Iterator[tuple[np.ndarray, Runs]]:
-    """In steps, the runs across each nonterminal's boundary as far as they lie within it, and that nonterminal.
+def _crossing_runs(nodes: _Nonterminals, ids: np.ndarray, occurrences: np.ndarray, min_words: int) -> np.ndarray:
+    """A column (nonterminal, start, end, period) for each run across a boundary, as far as it lies in that symbol.
 
     A run has a whole period on one side of the boundary, so the word after the boundary recurs one period away.
     `occurrences` lists id * len(ids) + place for all words, in order.
@@ -145,11 +139,14 @@ def _crossing_runs(
     wide = np.flatnonzero(nodes.ends - nodes.starts >= min_words)
     bases = ids[nodes.boundaries[wide]] * len(ids)
     firsts, lasts = (np.searchsorted(occurrences, bases + edge[wide]) for edge in (nodes.starts, nodes.ends))
-    counts = lasts - firsts
-    cuts = np.flatnonzero(np.diff(offsets_of(counts)[:-1] // PERIODS_PER_STEP)) + 1
-    for step in map(slice, [0, *cuts], [*cuts, None]):
-        node = np.repeat(wide[step], counts[step])
-        twins, boundaries = occurrences[ranges(firsts[step], counts[step])] % len(ids), nodes.boundaries[node]
+    offsets, found = offsets_of(lasts - firsts), [np.empty((4, 0), np.int64)]
+    for start in range(0, offsets[-1], PERIODS_PER_STEP):
+        end = min(start + PERIODS_PER_STEP, offsets[-1])
+        step = slice(np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, end))
+        done = np.maximum(start - offsets[step], 0)
+        counts = np.diff(offsets[step] + done, append=end)
+        node = np.repeat(wide[step], counts)
+        twins, boundaries = occurrences[ranges(firsts[step] + done, counts)] % len(ids), nodes.boundaries[node]
         left, right = np.minimum(twins, boundaries), np.maximum(twins, boundaries)
         needed = np.maximum(right - left, min_words - (right - left))
         hopeful = (left < right) & extents.may_reach(left, right, needed)
@@ -157,11 +154,15 @@ def _crossing_runs(
 
         before = np.minimum(extents.backward(left, right), left - nodes.starts[node])
         after = np.minimum(extents.forward(left, right), nodes.ends[node] - right)
-        found = np.stack([node, left - before, right + after, right - left])[:, before + after >= needed]
-        # A multiple of a run's period finds the same interval again.
-        found = found[:, np.lexsort(found[::-1])]
-        node, *runs = found[:, group_heads(*found[:3])]
-        yield node, Runs(*runs)
+        runs = np.stack([node, left - before, right + after, right - left])
+        found.append(_smallest_periods(runs[:, before + after >= needed]))
+    return _smallest_periods(np.hstack(found))
+
+
+def _smallest_periods(found: np.ndarray) -> np.ndarray:
+    """Keep each interval of a nonterminal once. A multiple of a run's period finds the same interval again."""
+    found = found[:, np.lexsort(found[::-1])]
+    return found[:, group_heads(*found[:3])]
 
 
 def _at_every_use(grammar: Grammar, found_in: np.ndarray, runs: Runs) -> Runs:

@@ -1,6 +1,7 @@
 """Runs against their definition. All texts are made up for the tests."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 
@@ -133,3 +134,22 @@ def test_collapsing_can_keep_lines_and_indents(spark):
     }
     docs = docs_frame(spark, list(enumerate(kept))).coalesce(1)
     assert {row.text: row.collapsed for row in collapse_runs(docs, keep_layout=True).collect()} == kept
+
+
+@pytest.mark.parametrize("periods", [1, 2, 7])
+def test_the_periods_of_one_symbol_may_fall_into_several_steps(monkeypatch, periods):
+    monkeypatch.setattr(periodic_runs, "PERIODS_PER_STEP", periods)
+    texts = [["a"] * 40, [], ["a", "b"] * 21 + ["c"] + ["a", "b", "a"] * 9, fibonacci_words(60)]
+    assert runs_of(texts, 4) == [plain_runs(text, 4) for text in texts]
+
+
+def test_a_text_of_one_repeated_word_needs_little_memory():
+    size = 500_000
+    words = split_on_spaces(pa.array(["a " * size]))
+    tracemalloc.start()
+    try:
+        runs, peak = find_runs(words), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert list(zip(*runs, strict=True)) == [(0, size, 1)]
+    assert peak < 300 * size
