@@ -68,7 +68,8 @@ def _stored_tallies(ratings: DataFrame, movies: DataFrame) -> list[DataFrame]:
 
 def _gaps(profiles: DataFrame) -> DataFrame:
     """Per user and tag: both tallies, the `gap` of their means, and its `noise_share` of one rating's variance."""
-    cells = profiles.selectExpr("user_id", "n AS own_n", "total AS own_total", "explode_outer(tastes) AS (genre, taste)")
+    owners = profiles.withColumnsRenamed({"n": "own_n", "total": "own_total"})
+    cells = owners.select("user_id", "own_n", "own_total", F.explode_outer("tastes").alias("genre", "taste"))
     # The tag's ratings are part of the user's own, so the two means share some of their noise.
     measures = {"gap": "total / n - own_total / own_n", "noise_share": "1 / n - 1 / own_n"}
     where_apart = {name: F.when(F.expr("n < own_n"), F.expr(value)) for name, value in measures.items()}
