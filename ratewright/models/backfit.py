@@ -1,9 +1,10 @@
 """Fit movie and user effects jointly, so that a movie is not credited for having generous raters."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.models.alternating import alternate
+from ratewright.models.alternating import Refit, alternate
 from ratewright.models.effects import overall_mean
 from ratewright.operators.reshape import union_labelled
 from ratewright.operators.tallies import rated
@@ -19,9 +20,15 @@ def backfit(ratings: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """
     rows = rated(ratings).select("user_id", "movie_id", (F.col("rating") - overall_mean(ratings)).alias("deviation"))
 
-    def mean_residual(with_other: DataFrame, key: str) -> DataFrame:
-        return with_other.groupBy(key).agg(F.count("*").alias("n"), F.expr("avg(deviation - effect) AS effect"))
+    def residuals(effects: np.ndarray, deviations: np.ndarray) -> list[np.ndarray]:
+        return [deviations - effects[:, 0], np.ones(len(deviations))]
 
-    movies, users = alternate(rows, lambda first: first.withColumn("effect", F.lit(0.0)), mean_residual, sweeps)
-    sides = {"movie": movies, "user": users}
-    return union_labelled({kind: side.toDF("entity_id", "n", "effect") for kind, side in sides.items()}, "kind")
+    def mean_and_count(sums: np.ndarray) -> np.ndarray:
+        return np.column_stack([sums[:, 0] / sums[:, 1], sums[:, 1]])
+
+    movies, users = alternate(rows, lambda _: F.array(F.lit(0.0)), Refit(1, 2, residuals, mean_and_count), sweeps)
+    sides = {
+        kind: side.selectExpr(f"{kind}_id AS entity_id", "CAST(weights[1] AS BIGINT) AS n", "weights[0] AS effect")
+        for kind, side in {"movie": movies, "user": users}.items()
+    }
+    return union_labelled(sides, "kind")
