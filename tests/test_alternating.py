@@ -45,3 +45,16 @@ def test_factors_equal_plain_ridge_regressions_and_only_weights_are_shuffled(spa
         ids, weights = zip(*sorted(table.collect()), strict=True)
         assert list(ids) == sorted(fitted[key])
         np.testing.assert_allclose(weights, [fitted[key][one] for one in ids], atol=1e-9)
+
+
+def test_backfitted_effects_equal_plain_sweeps_and_no_sums_are_shuffled_by_user(spark, ratings):
+    log = ratings.toPandas()
+    other, expected = 0.0, {}
+    for kind in ["movie", "user"] * 3:
+        residuals = (log.rating - log.rating.mean() - other).groupby(log[f"{kind}_id"])
+        expected |= {(kind, one): (len(own), pytest.approx(own.mean(), abs=1e-9)) for one, own in residuals}
+        other = residuals.transform("mean")
+    with recorded_plans(spark) as plans:
+        rows = backfit(ratings, sweeps=3).collect()
+    assert sorted(rows) == [(*key, *expected[key]) for key in sorted(expected)]
+    assert not any("hashpartitioning(user_id" in plan for plan in plans if "Sample" not in plan)
