@@ -16,6 +16,7 @@ from ratewright.operators.features import by_tag
 from ratewright.operators.lookup import lookup
 from ratewright.operators.salting import Salting
 from ratewright.operators.tallies import merge_tallies, negated_tallies, own_details, unit_tallies
+from ratewright.sizing import partition_by
 
 PROFILES = "user_id bigint, n bigint, total double, tastes map<string, struct<n: bigint, total: double>>"
 
@@ -33,9 +34,9 @@ def gather_by_user(ratings: DataFrame, movies: DataFrame | None, *keys: str, hot
         return listed.select("user_id", "genres", *keys, "n", "total")
 
     if not hot.hot_hashes:
-        return with_genres(rows).repartition("user_id")
+        return partition_by(with_genres(rows), "user_id")
     reduced = merge_tallies(with_genres(rows.where(hot.is_hot())), "user_id", "genres", *keys)
-    return with_genres(rows.where(~hot.is_hot())).unionByName(reduced).repartition("user_id")
+    return partition_by(with_genres(rows.where(~hot.is_hot())).unionByName(reduced), "user_id")
 
 
 def user_tag_tallies(ratings: DataFrame, movies: DataFrame | None, *keys: str, hot: Salting | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ def user_profiles(ratings: DataFrame, movies: DataFrame | None, hot: Salting | N
 
 def merge_profiles(profiles: DataFrame, key: str = "user_id") -> DataFrame:
     """Add up, tag by tag, the profiles of each user. That gives the profile of all their ratings together."""
-    repeated = profiles.repartition(key).select("*", F.posexplode_outer("tastes").alias("slot", "genre", "taste"))
+    repeated = partition_by(profiles, key).select("*", F.posexplode_outer("tastes").alias("slot", "genre", "taste"))
     return _fold_tags(repeated.selectExpr("*", "taste.n AS tag_n", "taste.total AS tag_total"), key)
 
 

@@ -1,5 +1,6 @@
 """Size checks, and the few places where data may leave or enter the cluster."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -8,6 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MIN_PARTITION_BYTES = 2**20
+# This much Parquet holds half a million ratings, whose tallies per user and tag fill about 100 MB of memory.
+SCANNED_BYTES_PER_TASK = 2**22
+# Spark refuses more buckets than this.
+MAX_PARTITIONS = 100_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,6 +37,40 @@ def partitions_for(rows: DataFrame, at_least: int = 1) -> int:
     return min(filled, shuffle_partitions(spark))
 
 
+def needed_partitions(rows: DataFrame) -> int:
+    """How many partitions the files behind `rows` need, at `SCANNED_BYTES_PER_TASK`. Joins do not inflate this."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    # A table counts once, however often it is scanned.
+    tables = {scan.relation().hashCode(): scan.relation() for scan in scans if scan.nodeName() == "LogicalRelation"}
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    scanned = sum(size for table in tables.values() if (size := table.sizeInBytes()) < unknown)
+    return min(math.ceil(scanned / SCANNED_BYTES_PER_TASK), MAX_PARTITIONS)
+
+
+def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition for a stage that holds far more than it receives, so that its tasks do not grow with the input.
+
+    Adaptive execution goes by shuffled bytes, and never exceeds the session's partitions. It is left the small inputs.
+    """
+    partitions = _bounded_partitions(rows)
+    return rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+
+
+def kept_partitions(rows: DataFrame) -> int | None:
+    """The number of partitions that `partition_by` gave the rows, if they are still in them."""
+    partitions = _bounded_partitions(rows)
+    if partitions and rows._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions() == partitions:
+        return partitions
+    return None
+
+
+def _bounded_partitions(rows: DataFrame) -> int | None:
+    """The `needed_partitions`, in whole waves of the cores; None if they would not keep the cores busy."""
+    needed, cores = needed_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return min(math.ceil(needed / cores) * cores, MAX_PARTITIONS) if needed > cores else None
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary that should be tiny, and fail rather than truncate if it is not."""
     collected = rows.limit(limit + 1).collect()

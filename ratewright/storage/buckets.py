@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.sizing import partitions_for
+from ratewright.sizing import kept_partitions, partitions_for
 from ratewright.storage.files import SharedPath
 
 MAX_LISTED_KEYS = 256
@@ -19,7 +19,7 @@ MAX_LISTED_KEYS = 256
 
 def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write one sorted file per bucket below the new `path`. The number of buckets follows the size of the rows."""
-    buckets = partitions_for(rows)
+    buckets = kept_partitions(rows) or partitions_for(rows)
     writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
     # The catalog would take a relative path to lie in the warehouse.
     folder = SharedPath(rows.sparkSession, f"{path}/buckets-{buckets}").qualified()
