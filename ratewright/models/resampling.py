@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ratewright.functions.arrays import mean_over
 from ratewright.functions.dates import review_year
 from ratewright.functions.draws import DEFAULT_SEED, pair_fold
+from ratewright.functions.genres import tags
 from ratewright.functions.metrics import rmse
 from ratewright.functions.stars import cap
-from ratewright.operators.features import by_tag, movie_tags
 from ratewright.operators.lookup import lookup_all
 from ratewright.operators.profiles import gather_by_user, map_of_tags
 from ratewright.operators.tallies import rated, tally, tally_mean
@@ -16,27 +16,32 @@ from ratewright.storage.scratch import materialize
 
 FOLDS = 10
 
+# No tag is empty, so the empty string can stand for all of a user's ratings.
+_ANY_TAG = ""
+
 
 def cross_validate(ratings: DataFrame, movies: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per `fold`, the errors of the movie and user model and of the final model, fitted on the other folds.
 
     Both are measured on the `n_scored` of the fold's `n` ratings whose user and movie occur elsewhere.
-    Each movie, user and user's tag gets an array of means, of which the k-th leaves out fold k.
+    Each movie, user and user's tag gets an array of means, of which the k-th leaves out fold k. A rating takes
+    only its own fold's movie mean on to its user, whose arrays stay in the partition where they were computed.
     """
     pairs = rated(ratings).select("user_id", "movie_id", "rating")
     rows = materialize(pairs.withColumn("fold", pair_fold(folds, seed)))
     means = F.array(*[F.expr(f"avg(rating) FILTER (WHERE fold != {fold})") for fold in range(folds)])
     mu = F.get(F.lit(rows.agg(means).first()[0]).cast("array<double>"), F.col("fold"))
-    tables = [
+    of_movies = [
         (materialize(rows.groupBy("movie_id").agg(means.alias("movie_means"))), "movie_id"),
-        (movie_tags(movies), "movie_id"),
-        (rows.groupBy("user_id").agg(means.alias("user_means")), "user_id"),
-        (_tag_means_without_each_fold(rows, movies, folds), "user_id"),
+        (movies.select("movie_id", "genres"), "movie_id"),
     ]
-    movie_mean, user_mean = F.expr("get(movie_means, fold)"), F.expr("get(user_means, fold)")
-    tag_means = F.expr("array_compact(transform(coalesce(tags, array()), tag -> get(tastes[tag].means, fold)))")
+    own_mean = F.expr("get(movie_means, fold) AS movie_mean")
+    rows = materialize(lookup_all(rows, of_movies).select(*rows.columns, "genres", own_mean))
+    movie_mean, user_mean = F.col("movie_mean"), F.expr(f"get(tastes['{_ANY_TAG}'].means, fold)")
+    tag_means = F.expr("array_compact(transform(tags, tag -> get(tastes[tag].means, fold)))")
     return (
-        lookup_all(rows, tables)
+        lookup_all(rows, [(_tag_means_without_each_fold(rows, folds), "user_id")], in_place="user_id")
+        .withColumn("tags", tags())
         .withColumns({"baseline": cap(movie_mean + user_mean - mu), "tag_means": tag_means})
         .withColumn("final", F.when(F.isnotnull("baseline"), movie_mean + mean_over("tag_means", lambda m: m - mu)))
         .groupBy("fold")
@@ -71,10 +76,11 @@ def backtest_by_year(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _tag_means_without_each_fold(rows: DataFrame, movies: DataFrame, folds: int) -> DataFrame:
+def _tag_means_without_each_fold(rows: DataFrame, folds: int) -> DataFrame:
     means = [f"sum(total) FILTER (WHERE fold != {k}) / sum(n) FILTER (WHERE fold != {k})" for k in range(folds)]
     return (
-        by_tag(gather_by_user(rows, movies, "fold"), None)
+        gather_by_user(rows, None, "fold")
+        .withColumn("genre", F.explode(F.array_append(tags(), _ANY_TAG)))
         .groupBy("user_id", "genre")
         .agg(F.array(*map(F.expr, means)).alias("means"))
         .groupBy("user_id")

@@ -120,3 +120,9 @@ def test_a_job_reads_the_raw_ratings_once_and_leaves_no_scratch_table(spark, ste
 def test_scoring_shuffles_the_rows_once_by_movie_and_once_by_user(plan_of):
     above_the_test_rows = plan_of("predict_genre_models").partition("/test_ratings.parquet")[0]
     assert re.findall(r"Exchange hashpartitioning\((\w+)", above_the_test_rows) == ["user_id", "movie_id"]
+
+
+def test_cross_validation_carries_no_array_of_movie_means_to_the_users(plan_of):
+    plan = plan_of("cross_validate_models")
+    assert "movie_means" not in plan
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["fold", "user_id", "user_id"]
