@@ -11,7 +11,7 @@ from ratewright.functions.metrics import rmse
 from ratewright.models.additive import fit
 from ratewright.models.evaluation import compare_after_repair
 from ratewright.models.store import load_model, save_model
-from ratewright.operators.holdout import HOLDOUT_FRACTION, hold_out
+from ratewright.operators.holdout import HOLDOUT_FRACTION, hold_out, with_lots
 from ratewright.operators.tallies import rated
 from ratewright.sources.csv_files import BLANK, write_csv
 from ratewright.storage.parquet import write_table
@@ -45,7 +45,9 @@ def select_and_publish(
     """
     spark = ratings.sparkSession
     with VersionedFolder(spark, out_dir).publish() as folder:
-        compared = compare_after_repair(*hold_out(rated(ratings), None, fraction, seed), movies)
+        # Every pass over either set would otherwise hash all ratings again.
+        drawn = materialize(with_lots(rated(ratings), seed))
+        compared = compare_after_repair(*hold_out(drawn, None, fraction, seed), movies)
         comparison = write_table(compared, f"{folder}/comparison")
         eligible = comparison.where("rmse IS NOT NULL OR model = 'mean'")
         best = eligible.orderBy(F.round("rmse", TIE_DECIMALS), "model").first()

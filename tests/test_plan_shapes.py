@@ -126,3 +126,7 @@ def test_cross_validation_carries_no_array_of_movie_means_to_the_users(plan_of):
     plan = plan_of("cross_validate_models")
     assert "movie_means" not in plan
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["fold", "user_id", "user_id"]
+
+
+def test_choosing_a_model_hashes_the_log_once(steps_of):
+    assert "".join(steps_of("select_and_publish_model", "10m")).count("substring(md5") == 1
