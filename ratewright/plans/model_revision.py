@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from ratewright.operators.lookup import lookup
 from ratewright.operators.profiles import negated_profiles, user_profiles
+from ratewright.operators.salting import Salting
 from ratewright.operators.tallies import negated_tallies, rated, unit_tallies
 from ratewright.plans.current_ratings import as_changes
 from ratewright.plans.effect_refresh import cut_by_receipt
 from ratewright.plans.stored_model import StoredModel, Updates, update_and_score
+from ratewright.sizing import partition_by
 from ratewright.storage.batch_tables import HISTORY_BATCH, MAX_DELTAS, MergeTable
 from ratewright.storage.scratch import materialize, scratch_scope
 
@@ -40,7 +42,7 @@ class RevisableModel(StoredModel):
     def load_history(self, ratings: DataFrame) -> None:
         """Start from the newest rating of each pair in the log. If the model has been started, it is not read."""
         if self._current.last_batch() < HISTORY_BATCH:
-            self._current.add(HISTORY_BATCH, self._with_genres(as_changes(ratings)))
+            self._current.add(HISTORY_BATCH, self._gather_by_pair(as_changes(ratings)))
         self._add(HISTORY_BATCH, self._current.stored_rows().withColumn("replaced", F.lit(None).cast(_REPLACED)))
 
     def apply(self, events: DataFrame) -> None:
@@ -69,6 +71,14 @@ class RevisableModel(StoredModel):
             is_newer = F.isnull("recency") | (F.struct(*_RECENCY) > F.col("recency"))
             self._log_and_add(batch, offered.join(stored, _PAIR, "left").where(is_newer).drop("recency"))
 
+    def _gather_by_pair(self, changes: DataFrame) -> DataFrame:
+        """Few pairs repeat, so only the hot ones are worth a sort before the shuffle."""
+        hot = Salting.measure(changes, _PAIR)
+        rows = self._with_genres(changes.where(~hot.is_hot()))
+        if hot.hot_hashes:
+            rows = rows.unionByName(_newest(self._with_genres(changes.where(hot.is_hot())), *_PAIR))
+        return partition_by(rows, *_PAIR)
+
     def _with_genres(self, changes: DataFrame) -> DataFrame:
         return lookup(changes, self._movies.select("movie_id", "genres"), "movie_id")
 

@@ -31,3 +31,7 @@ def assert_tasks_follow_the_log(spark, awkward_dir, monkeypatch):
 
 def test_refreshing_a_model(assert_tasks_follow_the_log):
     assert_tasks_follow_the_log("refresh_final_model")
+
+
+def test_revising_a_model(assert_tasks_follow_the_log):
+    assert_tasks_follow_the_log("revise_final_model")
