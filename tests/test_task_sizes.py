@@ -35,3 +35,7 @@ def test_refreshing_a_model(assert_tasks_follow_the_log):
 
 def test_revising_a_model(assert_tasks_follow_the_log):
     assert_tasks_follow_the_log("revise_final_model")
+
+
+def test_pooling_tastes(assert_tasks_follow_the_log):
+    assert_tasks_follow_the_log("predict_pooled_tastes")
