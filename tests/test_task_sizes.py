@@ -39,3 +39,7 @@ def test_revising_a_model(assert_tasks_follow_the_log):
 
 def test_pooling_tastes(assert_tasks_follow_the_log):
     assert_tasks_follow_the_log("predict_pooled_tastes")
+
+
+def test_calibrating_intervals(assert_tasks_follow_the_log):
+    assert_tasks_follow_the_log("prediction_intervals")
