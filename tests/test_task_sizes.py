@@ -43,3 +43,7 @@ def test_pooling_tastes(assert_tasks_follow_the_log):
 
 def test_calibrating_intervals(assert_tasks_follow_the_log):
     assert_tasks_follow_the_log("prediction_intervals")
+
+
+def test_separating_taste_from_chance(assert_tasks_follow_the_log):
+    assert_tasks_follow_the_log("taste_reliability")
