@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from ratewright.models import alternating
 from ratewright.models.backfit import backfit
 from ratewright.models.factors import FactorSettings, train_factors
+from ratewright.sizing import local_frame
+from ratewright.sources.tables import RATINGS
 from tests.support import every_key_hot, exchanges_above, recorded_plans, session_settings
 
 
@@ -58,3 +60,25 @@ def test_backfitted_effects_equal_plain_sweeps_and_no_sums_are_shuffled_by_user(
         rows = backfit(ratings, sweeps=3).collect()
     assert sorted(rows) == [(*key, *expected[key]) for key in sorted(expected)]
     assert not any("hashpartitioning(user_id" in plan for plan in plans if "Sample" not in plan)
+
+
+def test_a_packed_rating_takes_under_five_bytes(spark):
+    n = 60_000
+    rows = spark.range(n).selectExpr(
+        "5000000000 + pmod(xxhash64(id), 6000) AS user_id",
+        "pmod(xxhash64(id, 1), 1000) AS movie_id",
+        "(1 + pmod(hash(id), 10)) / 2 - e() AS deviation",
+    )
+    cells = alternating._cells(rows, *[alternating._Side.measure(rows, name, 2) for name in ("movie", "user")])
+    assert 0 < sum(len(array) for cell in cells.drop("movie_block", "user_block").collect() for array in cell) < 5 * n
+
+
+def test_ids_at_both_ends_of_the_range_survive_the_packing(spark):
+    low, high = -(2**63), 2**63 - 1
+    log = local_frame(spark, [(low, high, 1.0, 0), (high, low, 4.0, 0)], RATINGS)
+    assert sorted(backfit(log, sweeps=1).collect()) == [
+        ("movie", low, 1, 1.5),
+        ("movie", high, 1, -1.5),
+        ("user", low, 1, 0.0),
+        ("user", high, 1, 0.0),
+    ]
