@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from ratewright.concurrency import run_together
 from ratewright.operators.salting import SALT, TICKET, Salting, with_ticket
-from ratewright.sizing import is_small, partitions_for
+from ratewright.sizing import bounded_partitions, is_small, partitions_for
 
 Keys = str | Sequence[str]
 
@@ -39,13 +39,17 @@ def lookup_all(
     how: str = "left",
     like: DataFrame | None = None,
     in_place: str | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Look up several (table, keys), and add their columns in that order. List the widest table last.
 
     `in_place` names a key by which its tables are already partitioned. They stay so, but for the rows of hot keys.
+    `bounded` gives the other joins with large tables as many tasks as the files behind the rows need, so that what a
+    task sorts does not grow with them. It costs a shuffle if the rows are already partitioned by such a join's keys.
     """
     keyed = [(table, [on] if isinstance(on, str) else list(on)) for table, on in tables]
-    joined = _join(rows, keyed, how, rows if like is None else like, in_place)
+    partitions = bounded_partitions(rows) if bounded else None
+    joined = _join(rows, keyed, how, rows if like is None else like, in_place, partitions)
     present = set(joined.columns)
     in_order = dict.fromkeys(chain(rows.columns, *[table.columns for table, _ in tables]))
     return joined.select(*[name for name in in_order if name in present])
@@ -57,7 +61,12 @@ def _wanted_part(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFram
 
 
 def _join(
-    rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str, like: DataFrame, in_place: str | None
+    rows: DataFrame,
+    tables: Sequence[tuple[DataFrame, list[str]]],
+    how: str,
+    like: DataFrame,
+    in_place: str | None,
+    partitions: int | None,
 ) -> DataFrame:
     """Large tables with the same keys share a sample and a shuffle. Small ones follow, and so add to no shuffle."""
     large, small = defaultdict(list), []
@@ -67,29 +76,37 @@ def _join(
         else:
             large[tuple(keys)].append(_wanted_part(table, like, keys))
 
-    measured = run_together(rows.sparkSession, *[partial(Salting.measure, like, keys) for keys in large])
+    measured = run_together(rows.sparkSession, *[partial(Salting.measure, like, keys, partitions) for keys in large])
     saltings = dict(zip(large, measured, strict=True))
     joined = with_ticket(rows) if any(salting.hot_hashes for salting in saltings.values()) else rows
     for keys, salting in saltings.items():
-        join = _join_hot_keys_apart if salting.hot_hashes and keys == (in_place,) else _join_salted
-        joined = join(joined, large[keys], salting, how)
+        join = _join_in_place if keys == (in_place,) else _join_salted
+        joined = join(joined, large[keys], salting, how, partitions)
     for table, keys in small:
         joined = joined.join(table, keys, how)
     return joined
 
 
-def _join_salted(rows: DataFrame, tables: Sequence[DataFrame], salting: Salting, how: str) -> DataFrame:
+def _join_salted(
+    rows: DataFrame, tables: Sequence[DataFrame], salting: Salting, how: str, partitions: int | None = None
+) -> DataFrame:
     joined = salting.scatter(rows)
+    if partitions:
+        joined = joined.repartition(partitions, *salting.join_keys)
     for table in tables:
         joined = joined.join(salting.copy(table), salting.join_keys, how)
     return joined
 
 
-def _join_hot_keys_apart(rows: DataFrame, tables: Sequence[DataFrame], salting: Salting, how: str) -> DataFrame:
-    """A salt among the keys would shuffle a whole table again. This reads both sides a second time instead."""
+def _join_in_place(
+    rows: DataFrame, tables: Sequence[DataFrame], salting: Salting, how: str, partitions: int | None
+) -> DataFrame:
+    """A salt among the keys would shuffle a whole table again. For hot keys, this reads both sides twice instead."""
+    if not salting.hot_hashes:
+        return _join_salted(rows, tables, salting, how)
     is_hot = salting.is_hot()
     ordinary = _join_salted(rows.where(~is_hot), tables, replace(salting, hot_hashes=[]), how)
-    hot = _join_salted(rows.where(is_hot), [table.where(is_hot) for table in tables], salting, how)
+    hot = _join_salted(rows.where(is_hot), [table.where(is_hot) for table in tables], salting, how, partitions)
     return ordinary.drop(SALT).unionByName(hot.drop(SALT))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.genres import tags
 from ratewright.operators.features import by_tag
-from ratewright.operators.lookup import lookup
+from ratewright.operators.lookup import lookup_all
 from ratewright.operators.salting import Salting
 from ratewright.operators.tallies import merge_tallies, negated_tallies, own_details, unit_tallies
 from ratewright.sizing import partition_by
@@ -30,8 +30,9 @@ def gather_by_user(ratings: DataFrame, movies: DataFrame | None, *keys: str, hot
     hot = hot or Salting.measure(ratings, ["user_id"])
 
     def with_genres(part: DataFrame) -> DataFrame:
-        listed = part if movies is None else lookup(part, movies.select("movie_id", "genres"), "movie_id")
-        return listed.select("user_id", "genres", *keys, "n", "total")
+        if movies is not None:
+            part = lookup_all(part, [(movies.select("movie_id", "genres"), "movie_id")], bounded=True)
+        return part.select("user_id", "genres", *keys, "n", "total")
 
     if not hot.hot_hashes:
         return partition_by(with_genres(rows), "user_id")

@@ -52,10 +52,13 @@ class Salting:
     salts: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the keys with more than `ROWS_PER_SALT` rows, by one sampled scan of the key columns."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> "Salting":
+        """Find the keys with more than `ROWS_PER_SALT` rows, by one sampled scan of the key columns.
+
+        A shuffle with its own number of `partitions` may have as many salts, however few the session's are.
+        """
         counts = steering_sample(rows.select(*keys)).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-        return cls._of_hottest(counts, ROWS_PER_SALT * SAMPLE_FRACTION, rows, keys)
+        return cls._of_hottest(counts, ROWS_PER_SALT * SAMPLE_FRACTION, rows, keys, partitions)
 
     @classmethod
     def of_counts(cls, counts: DataFrame, keys: Sequence[str]) -> "Salting":
@@ -64,9 +67,11 @@ class Salting:
         return cls._of_hottest(hashed, ROWS_PER_SALT, counts, keys)
 
     @classmethod
-    def _of_hottest(cls, counts: DataFrame, per_salt: float, rows: DataFrame, keys: Sequence[str]) -> "Salting":
+    def _of_hottest(
+        cls, counts: DataFrame, per_salt: float, rows: DataFrame, keys: Sequence[str], partitions: int | None = None
+    ) -> "Salting":
         """The list grows with the cluster: a key that is not on it holds under an eighth of a partition's rows."""
-        useful = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        useful = max(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), partitions or 0)
         by_size = counts.where(F.col("count") > per_salt).orderBy(F.desc("count"))
         hottest = by_size.limit(max(MIN_LISTED_KEYS, useful)).collect()
         wanted = math.ceil(hottest[0]["count"] / per_salt) if hottest else 1

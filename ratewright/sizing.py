@@ -53,19 +53,19 @@ def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution goes by shuffled bytes, and never exceeds the session's partitions. It is left the small inputs.
     """
-    partitions = _bounded_partitions(rows)
+    partitions = bounded_partitions(rows)
     return rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
 
 
 def kept_partitions(rows: DataFrame) -> int | None:
     """The number of partitions that `partition_by` gave the rows, if they are still in them."""
-    partitions = _bounded_partitions(rows)
+    partitions = bounded_partitions(rows)
     if partitions and rows._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions() == partitions:
         return partitions
     return None
 
 
-def _bounded_partitions(rows: DataFrame) -> int | None:
+def bounded_partitions(rows: DataFrame) -> int | None:
     """The `needed_partitions`, in whole waves of the cores; None if they would not keep the cores busy."""
     needed, cores = needed_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
     return min(math.ceil(needed / cores) * cores, MAX_PARTITIONS) if needed > cores else None

@@ -5,9 +5,18 @@ import re
 import pytest
 
 from ratewright import sizing
+from ratewright.operators.salting import Salting
 from ratewright.queries.index import all_queries, sql_of
 from ratewright.sources.tables import read_table
-from tests.support import assert_same_rows, recorded_plans, run_sql, session_settings
+from tests.support import (
+    assert_same_rows,
+    every_key_hot,
+    exchanges_above,
+    physical_plan,
+    recorded_plans,
+    run_sql,
+    session_settings,
+)
 
 
 @pytest.fixture
@@ -47,3 +56,39 @@ def test_calibrating_intervals(assert_tasks_follow_the_log):
 
 def test_separating_taste_from_chance(assert_tasks_follow_the_log):
     assert_tasks_follow_the_log("taste_reliability")
+
+
+@pytest.fixture(params=[False, True], ids=["even", "hot"])
+def plans_without_broadcasts(request, spark, awkward_dir, monkeypatch):
+    """Holds a query to its SQL as if all its tables were large, in two shuffle partitions, and gives its plans."""
+    smaller = min(sizing.estimated_bytes(read_table(spark, awkward_dir, name)) for name in ("ratings", "test_ratings"))
+    monkeypatch.setattr(sizing, "SCANNED_BYTES_PER_TASK", smaller // (spark.sparkContext.defaultParallelism + 1))
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+    def run(name):
+        query = all_queries()[name]
+        with every_key_hot(request.param), session_settings(spark, settings), recorded_plans(spark) as plans:
+            result = query(spark, awkward_dir)
+            plans.append(physical_plan(result))
+            assert_same_rows(result.toArrow(), run_sql(sql_of(query), awkward_dir))
+        return plans
+
+    return run
+
+
+def fewest_tasks(plan, *keys):
+    """The least number of partitions among the shuffles by these keys, salted or not."""
+    columns = "".join(rf"{key}#\w+, " for key in keys)
+    return min(map(int, re.findall(rf"Exchange hashpartitioning\({columns}(?:_salt#\w+, )?(\d+)\)", plan)))
+
+
+def test_the_log_meets_a_large_catalogue_in_tasks_that_follow_its_size(spark, plans_without_broadcasts):
+    building = next(plan for plan in plans_without_broadcasts("taste_reliability") if "Generate posexplode" in plan)
+    assert fewest_tasks(building, "movie_id") > spark.sparkContext.defaultParallelism
+    assert len(exchanges_above(building, "/ratings.parquet")[0]) == 2
+
+
+def test_a_hot_key_is_dealt_over_more_salts_in_a_shuffle_with_more_partitions(spark):
+    rows = spark.range(5000).selectExpr("7 AS movie_id")
+    with every_key_hot(), session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert [Salting.measure(rows, ["movie_id"], partitions).salts for partitions in (None, 100)] == [16, 100]
