@@ -131,7 +131,8 @@ class FittedEffects:
         _require_details(rows, movies, self.tables)
         if own_details(rows, movies) == ["title", "genres"]:
             rows = rows.withColumns({"tags": tags(), "release_yr": release_year()})
-        joined = lookup_all(rows, self._movie_lookups(rows, movies) + self._user_lookups(), in_place="user_id")
+        lookups = self._movie_lookups(rows, movies) + self._user_lookups()
+        joined = lookup_all(rows, lookups, in_place="user_id", bounded=True)
         if "time" in self.tables:
             joined = self._with_time_terms(joined)
         if "genre" in self.tables:

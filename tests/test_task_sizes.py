@@ -92,3 +92,9 @@ def test_a_hot_key_is_dealt_over_more_salts_in_a_shuffle_with_more_partitions(sp
     rows = spark.range(5000).selectExpr("7 AS movie_id")
     with every_key_hot(), session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         assert [Salting.measure(rows, ["movie_id"], partitions).salts for partitions in (None, 100)] == [16, 100]
+
+
+def test_rows_to_score_meet_a_large_catalogue_in_tasks_that_follow_their_size(spark, plans_without_broadcasts):
+    scoring = plans_without_broadcasts("predict_pooled_tastes")[-1]
+    assert fewest_tasks(scoring, "movie_id") > spark.sparkContext.defaultParallelism
+    assert {len(crossed) for crossed in exchanges_above(scoring, "/test_ratings.parquet")} == {2}
