@@ -18,7 +18,9 @@ from ratewright.models.effects import matched_tastes
 from ratewright.operators.lookup import lookup_all
 from ratewright.operators.profiles import user_profiles
 from ratewright.operators.reshape import aggregate_cases
-from ratewright.operators.tallies import TrainingTallies, rated, rows_where, tally, tally_mean
+from ratewright.operators.salting import Salting
+from ratewright.operators.tallies import TrainingTallies, rows_where, tally, tally_mean, unit_tallies
+from ratewright.sizing import partition_by
 from ratewright.storage.scratch import materialize
 
 TERMS = ("movie", "user", "taste_sum", "taste_mean")
@@ -75,15 +77,14 @@ def _pair_terms(ratings: DataFrame, movies: DataFrame, tallies: TrainingTallies
     )
     n, total = by_movie.agg(F.sum("n"), F.sum("total")).first()
     overall = F.struct(F.lit(n or 0).alias("n"), F.lit(total or 0.0).alias("total"))
-    sums = ("count(*) AS n", "sum(rating) AS total", "sum(rating * rating) AS squares")
-    pairs = rated(ratings).groupBy("user_id", "movie_id").agg(*map(F.expr, sums))
+    pairs = _pair_tallies(ratings)
     tables = [
         (by_movie.select("movie_id", F.struct("n", "total").alias("of_movie")), "movie_id"),
         (movies.select("movie_id", tags().alias("tags")), "movie_id"),
         (profiles.select("user_id", F.struct("n", "total").alias("of_user"), "tastes"), "user_id"),
     ]
-    joined = lookup_all(pairs, tables, like=ratings, in_place="user_id").withColumn("matched", matched_tastes())
-    return joined.select(
+    joined = lookup_all(pairs, tables, like=ratings, in_place="user_id", bounded=True)
+    return joined.withColumn("matched", matched_tastes()).select(
         *pairs.columns,
         "of_movie",
         "of_user",
@@ -92,6 +93,24 @@ def _pair_terms(ratings: DataFrame, movies: DataFrame, tallies: TrainingTallies
     )
 
 
+def _pair_tallies(ratings: DataFrame) -> DataFrame:
+    """The tally of each user and movie, with the sum of `squares`.
+
+    Few pairs repeat, so tallying where the ratings are read would hold a whole split in memory and shrink nothing.
+    Only hot pairs are tallied there. The others are gathered first, into tasks that are sized by the log.
+    """
+    pair = ["user_id", "movie_id"]
+
+    def merged(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(*pair).agg(*[F.sum(name).alias(name) for name in ("n", "total", "squares")])
+
+    rows = unit_tallies(ratings, *pair).withColumn("squares", F.expr("total * total"))
+    hot = Salting.measure(ratings, pair)
+    if hot.hot_hashes:
+        rows = rows.where(~hot.is_hot()).unionByName(merged(rows.where(hot.is_hot())))
+    return merged(partition_by(rows, *pair))
+
+
 def _terms_without(overall: Column, n: Column, total: Column) -> Column:
     """A struct of `mu` and the `TERMS`, after `n` ratings with this `total` are taken out of each tally."""
 

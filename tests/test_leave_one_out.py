@@ -7,7 +7,7 @@ from ratewright.sizing import local_frame
 from ratewright.sources.tables import MOVIES, RATINGS
 from tests.plain import Answers, Model, grouped, mean, rmse
 from tests.samples import awkward_tables
-from tests.support import assert_close_rows, every_key_hot, session_settings
+from tests.support import assert_close_rows, every_key_hot, exchanges_above, physical_plan, session_settings
 
 GIVEN = awkward_tables(size=400)
 
@@ -55,6 +55,17 @@ def test_a_repeated_rating_does_not_predict_itself(spark, tables):
     assert left_out_predictions(ratings, tables[1], "mean").collect() == [(1, 1, 3, 3.5, None)]
 
 
+def test_only_a_hot_pair_is_tallied_before_it_is_gathered(spark):
+    ratings = spark.range(300).selectExpr(
+        "IF(id < 298, 1, id) AS user_id", "1 + id DIV 300 AS movie_id", "2D + id % 2 AS rating"
+    )
+    with every_key_hot():
+        left_out = left_out_predictions(ratings, local_frame(spark, [(1, "Film", "A")], MOVIES), "movie")
+    assert sorted(left_out.collect()) == [(1, 1, 298, 2.5, 2.5), (298, 1, 1, 2, 748 / 299), (299, 1, 1, 3, 747 / 299)]
+    ordinary, hot = exchanges_above(physical_plan(left_out), "Range (0, 300")[:2]
+    assert (ordinary.count("user_id,movie_id"), hot.count("user_id,movie_id")) == (1, 2)
+
+
 def test_a_model_with_other_terms_is_refused(tables):
     with pytest.raises(ValueError, match="has terms beside"):
         left_out_errors(*tables, ["movie+user+age"])

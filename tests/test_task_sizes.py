@@ -98,3 +98,10 @@ def test_rows_to_score_meet_a_large_catalogue_in_tasks_that_follow_their_size(sp
     scoring = plans_without_broadcasts("predict_pooled_tastes")[-1]
     assert fewest_tasks(scoring, "movie_id") > spark.sparkContext.defaultParallelism
     assert {len(crossed) for crossed in exchanges_above(scoring, "/test_ratings.parquet")} == {2}
+
+
+def test_pairs_are_tallied_and_left_out_in_tasks_that_follow_the_log(spark, plans_without_broadcasts):
+    calibration = next(plan for plan in plans_without_broadcasts("prediction_intervals") if "of_movie" in plan)
+    gathered = re.findall(r"hashpartitioning\(user_id#\w+, movie_id#\w+, (\d+)\), REPARTITION", calibration)
+    joined = [fewest_tasks(calibration, key) for key in ("movie_id", "user_id")]
+    assert gathered and min(*map(int, gathered), *joined) > spark.sparkContext.defaultParallelism
